@@ -90,20 +90,30 @@ def word_influence(followed_scores: DataFrame) -> DataFrame:
     mean score of the whole campaign.
     """
     post = ["post_id", "lang", "campaign_ids", "positives", "negatives", "neutrals", "score"]
-    uses = entries(followed_scores, post).groupBy(*post, "word").agg(
-        *(F.count_if(F.col("polarity") == side).alias(f"as_{side}") for side in SIDES)
+    # The null word stands for the post itself, so that the same pass counts each campaign's rows.
+    words = F.concat("positive_words", "negative_words", F.array(F.lit(None)))
+    is_positive = F.col("position") < F.col("positives")
+    uses = (
+        followed_scores.select(*post, F.posexplode(words).alias("position", "word"))
+        .groupBy(*post, "word")
+        .agg(F.count_if(is_positive).alias("as_positive"), F.count_if(~is_positive).alias("as_negative"))
     )
-    as_positive, as_negative = F.col("as_positive"), F.col("as_negative")
     unlisted_score = scores.score(
-        F.col("positives") - as_positive,
-        F.col("negatives") - as_negative,
-        F.col("neutrals") + F.greatest(as_positive, as_negative),
+        F.col("positives") - F.col("as_positive"),
+        F.col("negatives") - F.col("as_negative"),
+        F.col("neutrals") + F.greatest("as_positive", "as_negative"),
     )
-    per_word = by_campaign(uses.withColumn("new_score", unlisted_score)).groupBy("campaign_id", "lang", "word").agg(
-        F.count("*").alias("posts"),
-        F.count_if(F.signum("new_score") != F.signum("score")).alias("sign_changes"),
-        F.sum(scores.cents("new_score") - scores.cents()).alias("cents"),
+    # A campaign has at most one row per listed word by the time its total is looked up.
+    all_posts = F.sum(F.when(F.col("word").isNull(), F.col("posts"))).over(Window.partitionBy("campaign_id"))
+    return (
+        by_campaign(uses.withColumn("new_score", unlisted_score))
+        .groupBy("campaign_id", "lang", "word")
+        .agg(
+            F.count("*").alias("posts"),
+            F.count_if(F.signum("new_score") != F.signum("score")).alias("sign_changes"),
+            F.sum(scores.cents("new_score") - scores.cents()).alias("cents"),
+        )
+        .withColumn("shift", F.col("cents") / (all_posts * 100))
+        .where(F.col("word").isNotNull())
+        .drop("cents")
     )
-    # The empty word stands for the rows themselves. A campaign has one row here per listed word at most.
-    all_posts = F.sum(F.when(F.col("word") == "", F.col("posts"))).over(Window.partitionBy("campaign_id"))
-    return per_word.withColumn("shift", F.col("cents") / (all_posts * 100)).where(F.col("word") != "").drop("cents")

@@ -7,10 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearsay.operators import history, reports
+from hearsay.operators import history
+from hearsay.operators.reports import TOP_WORDS, report, report_text
 from hearsay.plans.shaping import spread
+from hearsay.sources import schemas
 from hearsay.sources.files import Folder
-from hearsay.sources.stores import read_writes
+from hearsay.sources.readers import read_any_table
 
 _LOG = logging.getLogger(__name__)
 
@@ -27,13 +29,13 @@ class ReportOutcome:
     skipped: dict[str, int]
 
 
-def write_report(rows: DataFrame, output_path: str, top: int = reports.TOP_WORDS) -> ReportOutcome:
+def write_report(rows: DataFrame, output_path: str, top: int = TOP_WORDS) -> ReportOutcome:
     """Overwrite the file ``output_path`` with the report on scored rows. All its fields come from one scan."""
     if not output_path:
         raise ValueError("the report needs an output path")
     flags = {f"skipped_{cell}": F.isnull(column).cast("long") for cell, column in _CELLS.items()}
-    report = reports.report(rows.withColumns(flags), top=top, sums=list(flags))
-    text, count, *skipped = report.select(reports.report_text(), "posts", *flags).first()
+    summary = report(rows.withColumns(flags), top=top, sums=list(flags))
+    text, count, *skipped = summary.select(report_text(), "posts", *flags).first()
     folder, name = posixpath.split(output_path)
     Folder(rows.sparkSession, folder or ".").overwrite_text(name, text)
     outcome = ReportOutcome(text, count, dict(zip(_CELLS, skipped)))
@@ -42,9 +44,18 @@ def write_report(rows: DataFrame, output_path: str, top: int = reports.TOP_WORDS
     return outcome
 
 
-def report_keyed_store(spark: SparkSession, store_path: str, output_path: str, top: int = reports.TOP_WORDS) -> ReportOutcome:
-    """``write_report`` on the current rows of a keyed store, all campaigns together."""
-    if not store_path:
-        raise ValueError("the report needs the path of a store")
-    writes = spread(read_writes(spark, store_path), "row_key")
+def report_keyed_store(spark: SparkSession, store_path: str, output_path: str, top: int = TOP_WORDS) -> ReportOutcome:
+    """``write_report`` on the current rows of a store of text cells, all campaigns together."""
+    writes = spread(_read_store(spark, store_path, schemas.STORE_WRITES), "row_key")
     return write_report(history.readable_cells(writes), output_path, top)
+
+
+def report_scored_store(spark: SparkSession, store_path: str, output_path: str, top: int = TOP_WORDS) -> ReportOutcome:
+    """``write_report`` on a store of typed rows, all campaigns together."""
+    return write_report(_read_store(spark, store_path, schemas.CAMPAIGN_SCORES), output_path, top)
+
+
+def _read_store(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    if not path:
+        raise ValueError("the report needs the path of a store")
+    return read_any_table(spark, path, schema)

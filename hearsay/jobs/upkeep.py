@@ -69,7 +69,7 @@ def rescore_history(rows: DataFrame, copy_path: str, campaigns: Campaigns, lexic
     rescored, measured = materialize_measured(rescored, untouched=F.count(F.when(unknown, 1)))
 
     store = ScoredStore(rows.sparkSession, copy_path, schemas.HISTORY)
-    store.replace(rescored)
+    store.replace(rescored, divided=False)
     level = logging.WARNING if measured["untouched"] else logging.INFO
     _LOG.log(level, "%d rows of unknown or multilingual campaigns were left untouched", measured["untouched"])
     changes = rescored.where(F.col("score") != F.col("old_score")).select(

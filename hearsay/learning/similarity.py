@@ -8,35 +8,52 @@ from hearsay.functions.text import has_delimiter
 from hearsay.operators.languages import scorable
 from hearsay.operators.lexicon import KINDS, NEUTRAL, POLARITIES, Lexicon
 from hearsay.operators.reports import SIDES
-from hearsay.plans.groups import last_by_key
+from hearsay.plans.groups import last_by_key, sum_by_key
 from hearsay.plans.joins import lookup_join
-from hearsay.plans.scratch import materialize
+from hearsay.plans.scratch import materialize, materialize_measured
 
 # A context counts as if it had also been seen this often with words of all kinds in their usual mix.
 _SMOOTHING = 50
 
-# Shorter words are too often one letter away from an unrelated word.
-_MIN_SPELLING_LENGTH = 5
+# Without this floor, a frequent word such as a brand name would gather enough evidence from a faint leaning.
+_MIN_EVIDENCE_PER_USE = 0.15
+
+# A word one letter off a listed word is taken for a slip only if that word is this long and this much commoner.
+_MIN_SLIP_LENGTH = 5
+_SLIP_RARITY = 20
+
+# The accented letters of the supported languages, and the same letters without accents.
+_ACCENTED = "àáâãäçèéêëìíîïñòóôõöùúûüÿ"
+_UNACCENTED = "aaaaaceeeeiiiinooooouuuuy"
 
 
 def similar_words(posts: DataFrame, lexicon: Lexicon, min_uses: int = 5, min_evidence: float = 4.0) -> DataFrame:
-    """Unlisted words with the ``kind`` of list that they probably belong on, and the grounds for it.
+    """Unlisted words with the ``kind`` of list that they probably belong on, and the ``grounds`` for it.
 
-    Each use of a word has three contexts: the token before, the token after, and the tone of the rest of the
+    Each use of a word has as contexts the token before, the token after, and the tone of the rest of the
     post. The listed words show which contexts go with which list. ``evidence`` is the log of how much likelier
-    a word's contexts are under that list than under any other or none. A word is proposed by 'usage' if that
-    reaches ``min_evidence``, and by 'spelling' if it is one slip away from ``listed_word`` and its contexts do
-    not speak as strongly against it.
+    a word's contexts are under that list than under any other or none. Reposts are left out. The grounds are:
+
+    - 'variant': it is ``listed_word`` but for accents, drawn-out letters or punctuation stuck to it;
+    - 'slip': it is one letter off a much commoner ``listed_word``, and its contexts do not disagree;
+    - 'usage': its contexts alone give ``min_evidence``.
     """
     contexts = materialize(_contexts(lexicon.classify(scorable(posts).where(F.col("repost_of_id").isNull()))))
     fits = materialize(_fits(contexts))
-    slips = _near_spellings(fits.select("lang", "word").distinct(), lexicon)
-    by_usage = (F.col("evidence") >= min_evidence) & (F.col("uses") >= min_uses)
-    by_spelling = F.col("listed_word").isNotNull() & (F.col("evidence") > -min_evidence)
-    grounds = F.concat_ws(" and ", F.when(by_usage, "usage"), F.when(by_spelling, "spelling"))
-    proposals = fits.join(slips, ["lang", "word", "kind"], "left").where(by_usage | by_spelling)
-    best = last_by_key(proposals.withColumn("grounds", grounds), ["lang", "word"], F.struct("evidence", "kind"))
-    return best.select("lang", "word", "kind", "grounds", "listed_word", "uses", "evidence")
+    unlisted = fits.where(F.col("word_class") == NEUTRAL)
+    options = unlisted.unpivot(["lang", "word", "uses"], list(KINDS), "kind", "evidence")
+    options = options.join(_near_spellings(unlisted, lexicon, fits), ["lang", "word", "kind"], "left")
+
+    evidence, uses = F.col("evidence"), F.col("uses")
+    grounds = (
+        F.when(F.col("is_variant"), "variant")
+        .when((F.col("listed_uses") >= _SLIP_RARITY * uses) & (evidence >= 0), "slip")
+        .when((evidence >= min_evidence) & (evidence >= _MIN_EVIDENCE_PER_USE * uses) & (uses >= min_uses), "usage")
+    )
+    proposals = options.withColumn("grounds", grounds).where(F.col("grounds").isNotNull())
+    best = last_by_key(proposals, ["lang", "word"], F.struct(F.col("grounds") == "variant", "evidence", "kind"))
+    listed_word = F.when(F.col("grounds") != "usage", F.col("listed_word")).alias("listed_word")
+    return best.select("lang", "word", "kind", "grounds", listed_word, "uses", "evidence")
 
 
 def _contexts(classified: DataFrame) -> DataFrame:
@@ -46,67 +63,73 @@ def _contexts(classified: DataFrame) -> DataFrame:
     position = F.col("position")
     word_class = F.col("classes")[position]
     own_positive, own_negative = (word_class.isin(*POLARITIES[side]).cast("int") for side in SIDES)
-    contexts = F.array(
-        F.concat_ws(" ", F.lit("after"), F.get("tokens", position - 1)),
-        F.concat_ws(" ", F.lit("before"), F.get("tokens", position + 1)),
-        tone(F.col("balance") - own_positive + own_negative),
-    )
     uses = posts.select("*", F.posexplode("tokens").alias("position", "word")).where(F.col("word") != "")
-    uses = uses.select("lang", "word", word_class.alias("word_class"), F.explode(contexts).alias("context"))
-    return uses.groupBy(*uses.columns).agg(F.count("*").alias("n"))
+    contexts = uses.select(
+        "lang",
+        "word",
+        word_class.alias("word_class"),
+        F.get("tokens", position - 1).alias("previous"),
+        F.get("tokens", position + 1).alias("next"),
+        tone(F.col("balance") - own_positive + own_negative).alias("tone"),
+    ).unpivot(["lang", "word", "word_class"], None, "slot", "context")
+    return contexts.dropna().groupBy(*contexts.columns).agg(F.count("*").alias("n"))
 
 
 def _fits(contexts: DataFrame) -> DataFrame:
-    """``(lang, word, uses, kind, evidence)`` for each unlisted word and each kind of list."""
-    # Each distinct word counts once per context, or a few frequent words would decide what a list is like.
-    per_kind = [F.count_if(F.col("word_class") == word_class).alias(kind) for kind, word_class in KINDS.items()]
-    seen = contexts.groupBy("lang", "context").agg(F.count("*").alias("words"), *per_kind)
-    usual = contexts.groupBy("lang").agg(
-        *(F.avg((F.col("word_class") == word_class).cast("double")).alias(f"usual_{kind}") for kind, word_class in KINDS.items())
+    """Each word with its ``uses`` and, in a column per kind of list, the evidence that it belongs there."""
+    of_kind = {kind: F.when(F.col("word_class") == value, F.col("n")).otherwise(0) for kind, value in KINDS.items()}
+    context = ["lang", "slot", "context"]
+    counted = contexts.withColumns(of_kind).select(*context, F.col("n").alias("total"), *KINDS)
+    seen = materialize(sum_by_key(counted, context))
+    usual = seen.groupBy("lang", "slot").agg(
+        F.sum("total").alias("slot_total"), *((F.sum(kind) / F.sum("total")).alias(f"usual_{kind}") for kind in KINDS)
     )
 
-    def affinity(kind: str) -> Column:
-        expected = F.col(f"usual_{kind}")
-        # One word is taken off for the unlisted word being judged, which must not vouch for itself.
-        return F.log(F.try_divide(F.col(kind) + _SMOOTHING * expected, (F.col("words") - 1 + _SMOOTHING) * expected))
-
-    # There is one row of usual shares per supported language.
-    affinities = seen.where(F.col("words") > 1).join(F.broadcast(usual), "lang")
-    affinities = materialize(affinities.select("lang", "context", *(affinity(kind).alias(kind) for kind in KINDS)))
-    unlisted = lookup_join(contexts.where(F.col("word_class") == NEUTRAL), affinities, ["lang", "context"], "left")
-    totals = unlisted.groupBy("lang", "word").agg(
-        (F.sum("n") / 3).cast("long").alias("uses"), *(F.sum(F.col("n") * F.col(kind)).alias(kind) for kind in KINDS)
-    )
-
-    def lead(kind: str) -> Column:
-        rivals = F.greatest(F.lit(0.0), *(other for other in KINDS if other != kind))
-        return F.round(F.coalesce(kind, F.lit(0.0)) - rivals, 3).alias(kind)
+    def support(kind: str) -> Column:
+        """The word's own uses are left out of its contexts, and so must be left out of the usual mix too."""
+        share, by_other_words = F.col(f"usual_{kind}"), F.col("total") - F.col("n")
+        ratio = F.try_divide(F.col(kind) + _SMOOTHING * share, (by_other_words + _SMOOTHING) * share)
+        rest_of_mix = 1 - F.sum(F.when(F.col("slot") == "tone", F.col("n") / F.col("slot_total")))
+        return F.coalesce(F.sum(F.col("n") * F.log(ratio)) + F.sum("n") * F.log(rest_of_mix), F.lit(0.0)).alias(kind)
 
-    return totals.select("lang", "word", "uses", *map(lead, KINDS)).unpivot(["lang", "word", "uses"], None, "kind", "evidence")
+    # There are three rows of usual shares per supported language.
+    placed = lookup_join(contexts, seen, context).join(F.broadcast(usual), ["lang", "slot"])
+    uses = F.sum(F.when(F.col("slot") == "tone", F.col("n"))).alias("uses")
+    words = placed.groupBy("lang", "word", "word_class").agg(uses, *map(support, KINDS))
+    rivals = {kind: F.greatest(F.lit(0.0), *(other for other in KINDS if other != kind)) for kind in KINDS}
+    return words.withColumns({kind: F.round(F.col(kind) - rivals[kind], 2) for kind in KINDS})
 
 
-def _near_spellings(words: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """For each word and side, a ``listed_word`` that is one added, missing, changed or swapped letter away.
+def _near_spellings(words: DataFrame, lexicon: Lexicon, fits: DataFrame) -> DataFrame:
+    """For each word and side, the best ``listed_word`` that is at most one added, changed or swapped letter away.
 
     Two such words become equal once at most one letter is deleted from each, so they are found by joining on
-    those shortened forms and not by comparing every word with every entry. Drawn-out letters count as one.
+    those shortened forms and not by comparing every word with every entry.
     """
-    listed = lexicon.entries.where(F.col("kind").isin(*SIDES) & ~has_delimiter(F.col("word")))
-    listed = listed.where(F.length("word") >= _MIN_SPELLING_LENGTH).withColumnRenamed("word", "listed_word")
-    longest = listed.agg(F.max(F.length("listed_word"))).first()[0] or 0
-    words = words.where(F.length(_squeezed("word")).between(1, longest + 1))
-    pairs = lookup_join(_shortened(words, "word"), _shortened(listed, "listed_word"), ["lang", "form"])
-    distance = F.levenshtein(_squeezed("word"), _squeezed("listed_word"))
-    same_letters = F.sort_array(F.split(_squeezed("word"), "")) == F.sort_array(F.split(_squeezed("listed_word"), ""))
-    nearest = F.min_by("listed_word", F.struct(F.levenshtein("word", "listed_word"), "listed_word"))
-    return pairs.where((distance <= 1) | same_letters).groupBy("lang", "word", "kind").agg(nearest.alias("listed_word"))
+    entries = lexicon.entries.where(F.col("kind").isin(*SIDES) & ~has_delimiter(F.col("word"))).distinct()
+    listed = entries.join(fits, ["lang", "word"], "left").select("lang", "kind", "word", "uses", _plain("word"))
+    listed = listed.toDF("lang", "kind", "listed_word", "listed_uses", "target").where(F.col("target") != "")
+    listed, measured = materialize_measured(listed, longest=F.max(F.length("target")))
+
+    undrawn = F.array(*(F.regexp_replace(_plain("word"), r"(.)\1{2,}+", letters) for letters in ("$1", "$1$1")))
+    readings = words.select("lang", "word", F.explode(F.array_distinct(undrawn)).alias("reading"))
+    readings = readings.where(F.length("reading") <= (measured["longest"] or 0) + 1)
+    pairs = lookup_join(_shortened(readings, "reading"), _shortened(listed, "target"), ["lang", "form"])
+
+    is_variant = (F.col("reading") == F.col("target")).alias("is_variant")
+    is_swap = F.sort_array(F.split("reading", "")) == F.sort_array(F.split("target", ""))
+    is_slip = (F.length("target") >= _MIN_SLIP_LENGTH) & ((F.levenshtein("reading", "target") == 1) | is_swap)
+    best = F.max(F.struct(is_variant, "listed_uses", "listed_word")).alias("best")
+    nearest = pairs.where(is_variant | is_slip).groupBy("lang", "word", "kind").agg(best)
+    return nearest.select("lang", "word", "kind", "best.*")
 
 
-def _squeezed(column: str) -> Column:
-    return F.regexp_replace(F.lower(column), r"(.)\1++", "$1")
+def _plain(column: str) -> Column:
+    """Only the letters and digits of a word, in lower case and without accents."""
+    return F.translate(F.regexp_replace(F.lower(column), r"\P{javaLetterOrDigit}", ""), _ACCENTED, _UNACCENTED)
 
 
 def _shortened(rows: DataFrame, column: str) -> DataFrame:
-    """One row per ``form`` of the word: as it is, and without each of its letters in turn."""
-    cuts = rows.withColumn("form", _squeezed(column)).withColumn("cut", F.explode(F.sequence(F.lit(1), F.length("form") + 1)))
-    return cuts.withColumn("form", F.overlay("form", F.lit(""), "cut", 1)).drop("cut")
+    """One row per ``form`` of the word: without each of its letters in turn, and as it is."""
+    cuts = rows.withColumn("cut", F.explode(F.sequence(F.lit(1), F.length(column) + 1)))
+    return cuts.withColumn("form", F.overlay(column, F.lit(""), "cut", 1)).drop("cut")

@@ -19,6 +19,7 @@ MISCELLANEOUS = 0
 
 _GROUP = ["campaign_id", "lang"]
 _CENTROID_WORDS = 30
+_SPLINTER_SHARE = 1 / 3
 
 
 def complaint_topics(
@@ -27,21 +28,28 @@ def complaint_topics(
     """Group the negative posts of each campaign and language into up to ``themes`` themes, largest first.
 
     A neutral word weighs as much as it is more common in the campaign's complaints than in its language as a
-    whole, so everyday words and the campaign's own keywords form no theme. Every complaint is in exactly one
-    theme, if need be ``MISCELLANEOUS``.
+    whole, so everyday words and the campaign's own keywords form no theme. Themes are learned from original
+    posts, or each viral post would be one. Every complaint, reposts included, then goes into exactly one theme,
+    if need be ``MISCELLANEOUS``.
     """
-    scored = lexicon.score(campaigns.tag(scorable(posts)))
-    complained_to = F.when(F.col("score") < 0, F.col("campaign_ids")).otherwise(F.array())
-    scored = scored.withColumns({"campaign_ids": complained_to, "neutral_words": F.array_distinct("neutral_words")})
-    scored = materialize(distinct_posts(scored.select("post_id", "lang", "score", "campaign_ids", "neutral_words")))
+    scored = lexicon.score(campaigns.tag(scorable(posts))).select(
+        "post_id",
+        "lang",
+        "score",
+        F.col("repost_of_id").isNull().alias("is_original"),
+        F.when(F.col("score") < 0, F.col("campaign_ids")).otherwise(F.array()).alias("campaign_ids"),
+        F.array_distinct("neutral_words").alias("neutral_words"),
+    )
+    scored = materialize(distinct_posts(scored))
+    weights = materialize(_word_weights(typical_words(scored.where("is_original"), campaigns, min_inside=2)))
 
-    uses = entries(scored.withColumn("campaign_id", F.explode("campaign_ids")), [*_GROUP, "post_id", "score"], ["neutral"])
-    weights = materialize(_word_weights(typical_words(scored, campaigns, min_inside=2)))
+    complaint = [*_GROUP, "post_id", "score", "is_original"]
+    uses = entries(scored.withColumn("campaign_id", F.explode("campaign_ids")), complaint, ["neutral"])
     telling = F.collect_list(F.when(F.col("weight").isNotNull(), F.struct("salience", "word", "weight")))
-    complaints = lookup_join(uses, weights, [*_GROUP, "word"], "left").groupBy(*_GROUP, "post_id", "score")
-    complaints = materialize(complaints.agg(F.sort_array(telling, asc=False).alias("words")))
+    weighed = lookup_join(uses, weights, [*_GROUP, "word"], "left")
+    complaints = materialize(weighed.groupBy(*complaint).agg(F.sort_array(telling, asc=False).alias("words")))
 
-    assigned = _seed(complaints, themes)
+    assigned = _seed(complaints.where("is_original"), themes)
     for _ in range(iterations):
         assigned = _assign(complaints, materialize(_centroids(assigned)))
     return _describe(materialize(assigned), top)
@@ -60,17 +68,30 @@ def _seed(complaints: DataFrame, themes: int) -> DataFrame:
 
 
 def _leading_words(assigned: DataFrame, limit: int) -> DataFrame:
-    uses = assigned.select(*_GROUP, "seed", F.inline("words"))
+    uses = assigned.where(F.col("is_original") & (F.col("seed") != "")).select(*_GROUP, "seed", F.inline("words"))
     counts = uses.groupBy(*_GROUP, "seed", "word", "weight").agg(F.count("*").alias("n"))
     weighed = counts.withColumn("mass", F.col("n") * F.col("weight"))
     return top_rows(weighed, [*_GROUP, "seed"], [F.desc("mass"), "word"], limit)
 
 
 def _centroids(assigned: DataFrame) -> DataFrame:
-    """Each theme as a vector of unit length over its heaviest words."""
-    heaviest = _leading_words(assigned.where(F.col("seed") != ""), _CENTROID_WORDS)
-    length = F.sqrt(F.sum(F.col("mass") ** 2).over(Window.partitionBy(*_GROUP, "seed")))
-    return heaviest.select(*_GROUP, "word", "seed", (F.col("mass") / length).alias("pull"))
+    """Each theme as a vector of unit length over its heaviest words.
+
+    A theme whose seed is common in larger themes is only a splinter of them, and is dissolved.
+    """
+    theme = Window.partitionBy(*_GROUP, "seed")
+    larger = Window.partitionBy(*_GROUP, "word").orderBy(F.desc("size"), "seed")
+    in_larger = F.sum("n").over(larger.rowsBetween(Window.unboundedPreceding, -1))
+    is_splinter = (F.col("word") == F.col("seed")) & (F.col("in_larger") >= _SPLINTER_SHARE * F.col("n"))
+    return (
+        _leading_words(assigned, _CENTROID_WORDS)
+        .repartition(*_GROUP)
+        .withColumns({"size": F.max("n").over(theme), "length": F.sqrt(F.sum(F.col("mass") ** 2).over(theme))})
+        .withColumn("in_larger", in_larger)
+        .withColumn("dissolved", F.count_if(is_splinter).over(theme) > 0)
+        .where("not dissolved")
+        .select(*_GROUP, "word", "seed", (F.col("mass") / F.col("length")).alias("pull"))
+    )
 
 
 def _assign(complaints: DataFrame, centroids: DataFrame) -> DataFrame:

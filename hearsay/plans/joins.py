@@ -13,6 +13,9 @@ FIELD_BYTES = 8
 # Only this many of the busiest keys are salted. Any other key holds under a thousandth of the rows.
 _SALTED_KEYS = 1_000
 
+# Salts reach tasks by hash. With only one salt per task, some tasks would get several and others none.
+_SALTS_PER_TASK = 4
+
 
 def size_in_bytes(rows: DataFrame) -> int:
     """Measure a table with one scan."""
@@ -45,7 +48,7 @@ class LookupJoin:
         if not self._hot_hashes:
             return self._many.join(one, self._keys, how)
         tasks = int(one.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = F.when(F.xxhash64(*self._keys).isin(self._hot_hashes), tasks).otherwise(1)
+        salts = F.when(F.xxhash64(*self._keys).isin(self._hot_hashes), tasks * _SALTS_PER_TASK).otherwise(1)
         # Salting by input partition also separates identical rows, and is the same when a task is retried.
         many = self._many.withColumn("_salt", F.spark_partition_id() % salts)
         one = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearsay.sources.files import Folder
+from hearsay.sources.table import Table
 
 
 def read_table(spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> DataFrame:
@@ -13,6 +14,12 @@ def read_table(spark: SparkSession, path: str, schema: str, file_format: str = "
     return spark.read.schema(schema).format(file_format).load(path)
 
 
+def read_any_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read plain Parquet, or a ``Table`` that a job has published. Its superseded rows are not merged away."""
+    table = Table(spark, path, schema)
+    return table.read_unmerged() if table.exists() else read_table(spark, path, schema)
+
+
 def read_stream(
     spark: SparkSession, path: str, schema: str, file_format: str = "parquet", files_per_batch: int | None = None
 ) -> DataFrame:

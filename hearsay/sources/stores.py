@@ -8,36 +8,42 @@ from pyspark.sql import functions as F
 from hearsay.functions import cells, times
 from hearsay.operators.history import current_writes
 from hearsay.sources import schemas
-from hearsay.sources.readers import read_table
 from hearsay.sources.table import Batch, Table
 
+# The folder for rows that are not divided by campaign. No campaign's own folder has this name.
+_SHARED_FOLDER = "shared"
+
 
 class ScoredStore:
-    """Typed scored rows, in a folder per UTC day of ``ts`` and, inside it, per campaign."""
+    """Typed scored rows, in a folder per UTC day of ``ts`` and, inside it, per campaign.
+
+    A file per campaign and micro-batch would be mostly overhead, so appended rows share one folder per day.
+    ``divide`` moves them to their campaigns' folders once the day is over.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str = schemas.CAMPAIGN_SCORES):
         self.table = Table(spark, path, f"{schema}, day date, campaign string", ["day", "campaign"])
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows."""
-        self.table.append(self._placed(rows), batch)
+        self.table.append(_placed(rows, divided=False), batch)
 
-    def replace(self, rows: DataFrame, days: Collection[str] | None = None) -> None:
+    def replace(self, rows: DataFrame, days: Collection[str] | None = None, divided: bool = True) -> None:
         """Put rows in the place of the whole store, or of all campaigns' rows of some days."""
-        self.table.replace(self._placed(rows), days)
+        self.table.replace(_placed(rows, divided), days)
+
+    def divide(self, days: Collection[str]) -> None:
+        """Rewrite some days as few files, in a folder per campaign."""
+        self.table.compact(days, lambda rows: _placed(rows, divided=True))
 
     def read(self, days: Collection[str] | None = None, campaign_id: str | None = None) -> DataFrame:
         """The stored rows. Naming days or a campaign skips the other folders."""
         rows = self.table.read(days)
         if campaign_id is not None:
-            in_folder = F.col("campaign") == cells.folder_name(F.lit(campaign_id))
+            in_folder = F.col("campaign").isin(cells.folder_name(F.lit(campaign_id)), F.lit(_SHARED_FOLDER))
             rows = rows.where(in_folder & (F.col("campaign_id") == campaign_id))
         return rows.drop("day", "campaign")
 
-    @staticmethod
-    def _placed(rows: DataFrame) -> DataFrame:
-        return rows.withColumns({"day": times.utc_day(), "campaign": cells.folder_name(F.col("campaign_id"))})
-
 
 class KeyedStore:
     """Rows of text cells. Each ``row_key`` holds its write with the highest ``write_id``, whenever that came.
@@ -50,6 +56,10 @@ class KeyedStore:
 
     def upsert(self, writes: DataFrame, batch: Batch | None = None) -> None:
         """Apply writes. Keys and cells are neither checked nor changed."""
+        self.append(current_writes(writes), batch)
+
+    def append(self, writes: DataFrame, batch: Batch | None = None) -> None:
+        """Like ``upsert``, but all the writes stay in the files until the store is compacted."""
         self.table.append(writes.withColumn("day", cells.key_day(F.col("row_key"))), batch)
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
@@ -57,7 +67,6 @@ class KeyedStore:
         return self.table.read(days).drop("day")
 
 
-def read_writes(spark: SparkSession, path: str) -> DataFrame:
-    """The writes in a ``KeyedStore`` or in plain Parquet files. A key may occur more than once."""
-    table = KeyedStore(spark, path).table
-    return table.read_unmerged().drop("day") if table.exists() else read_table(spark, path, schemas.STORE_WRITES)
+def _placed(rows: DataFrame, divided: bool) -> DataFrame:
+    folder = cells.folder_name(F.col("campaign_id")) if divided else F.lit(_SHARED_FOLDER)
+    return rows.withColumns({"day": times.utc_day(), "campaign": folder})

@@ -7,7 +7,7 @@ not at all, and a job that stops halfway leaves the table as it was.
 
 import json
 import time
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
@@ -15,12 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hearsay.plans.groups import last_by_key, sum_by_key
+from hearsay.session import temporary_settings
 from hearsay.sources.files import Folder
 
-Merge = Callable[[DataFrame], DataFrame]
+Transform = Callable[[DataFrame], DataFrame]
 
 _VERSIONS = "versions"
 
+# With folders inside each day, time goes by files and not by bytes: all tasks write, and days are listed at once.
+_MANY_FOLDERS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1",
+}
+
 
 class Batch(NamedTuple):
     """A micro-batch of a stream. Tables remember the last one of each stream, and ignore it if it comes again."""
@@ -45,6 +52,10 @@ class _Version(NamedTuple):
     batches: dict[str, int]
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 class Table:
     """A lasting table. If it is partitioned, the first partition column must be ``day``.
 
@@ -60,13 +71,19 @@ class Table:
     grace_seconds = 24 * 3600
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = (), merge: Merge | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        merge: Transform | None = None,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(schema)
         self._partition_by = list(partition_by)
-        self._merge = merge or (lambda rows: rows)
+        self._merge = merge or _unchanged
+        self._settings = _MANY_FOLDERS if len(partition_by) > 1 else {}
         self._retired: dict[str, float] = {}
 
     def exists(self) -> bool:
@@ -77,10 +94,6 @@ class Table:
         """The days that have rows, in order."""
         return sorted({part.day for part in self._current().parts})
 
-    def has_applied(self, batch: Batch | None) -> bool:
-        """Whether the table already holds the changes of a micro-batch."""
-        return batch is not None and self._current().batches.get(batch.stream, -1) >= batch.number
-
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """The rows now in force, of all days or some. Later changes do not affect the result."""
         return self._merged(self._parts(days))
@@ -89,37 +102,43 @@ class Table:
         """The rows as they lie in the files, superseded ones included."""
         return self._scan(self._parts(None))
 
+    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Merge rows among themselves, then append them."""
+        self.append(self._merge(self._conform(rows)), batch)
+
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows, or upsert them if the table has a merge rule."""
-        if self.has_applied(batch):
+        """Add rows as they are."""
+        if self._skips(rows, batch):
             return
-        self._publish(self._write(self._merge(self._conform(rows))), [], batch)
-        tiers = defaultdict(list)
-        for part in self._parts(None):
-            tiers[part.day, part.folds].append(part)
-        for parts in tiers.values():
-            if len(parts) >= self.fold_at:
-                self._fold(parts)
+        self._publish(self._write(self._conform(rows)), [], batch)
+        while crowded := _crowded(self._parts(None), self.fold_at):
+            self._fold(crowded, self._merged(crowded))
 
     def replace(self, rows: DataFrame, days: Collection[str] | None = None, batch: Batch | None = None) -> None:
         """Put ``rows`` in the place of all that is stored, or of what is stored for some days."""
-        if self.has_applied(batch):
+        if self._skips(rows, batch):
             return
         replaced = self._parts(days)
         if not self._publish(self._write(self._merge(self._conform(rows))), replaced, batch):
             raise ConcurrentChange(self._folder.path)
 
-    def compact(self) -> None:
-        """Rewrite each day that is spread over several appends as few files, without superseded rows."""
-        by_day = defaultdict(list)
-        for part in self._parts(None):
-            by_day[part.day].append(part)
-        scattered = [part for parts in by_day.values() if len(parts) > 1 for part in parts]
-        if scattered and not self._fold(scattered):
+    def compact(self, days: Collection[str] | None = None, rearrange: Transform = _unchanged) -> None:
+        """Rewrite days as few files without superseded rows; by default, all that span several appends."""
+        if days is None:
+            days = {day for day, count in Counter(part.day for part in self._parts(None)).items() if count > 1}
+        parts = self._parts(days)
+        if parts and not self._fold(parts, rearrange(self._merged(parts))):
             raise ConcurrentChange(self._folder.path)
 
-    def _fold(self, parts: list[_Part]) -> bool:
-        return self._publish(self._write(self._merged(parts), 1 + max(part.folds for part in parts)), parts)
+    def _skips(self, rows: DataFrame, batch: Batch | None) -> bool:
+        """Whether the table holds this batch already. Its rows are computed anyway, to advance any stream state."""
+        if batch is None or self._current().batches.get(batch.stream, -1) < batch.number:
+            return False
+        rows.write.format("noop").mode("append").save()
+        return True
+
+    def _fold(self, parts: list[_Part], rows: DataFrame) -> bool:
+        return self._publish(self._write(rows, 1 + max(part.folds for part in parts)), parts)
 
     def _parts(self, days: Collection[str] | None) -> list[_Part]:
         return [part for part in self._current().parts if days is None or part.day in days]
@@ -130,8 +149,11 @@ class Table:
     def _scan(self, parts: list[_Part]) -> DataFrame:
         root = self._folder.path
         paths = [f"{root}/{part.folder}" + (f"/day={part.day}" if part.day else "") for part in parts]
-        reader = self._spark.read.schema(self._schema)
-        return (reader.option("basePath", root) if paths else reader).parquet(*paths).drop("write")
+        if not paths:
+            return self._spark.read.schema(self._schema).parquet().limit(0)
+        with temporary_settings(self._spark, self._settings):
+            rows = self._spark.read.schema(self._schema).option("basePath", root).parquet(*paths)
+        return rows.drop(*(name for name in rows.columns if name not in self._schema.names))
 
     def _merged(self, parts: list[_Part]) -> DataFrame:
         rows = self._scan(parts)
@@ -141,7 +163,8 @@ class Table:
         folder = self._folder.new_subfolder("write=")
         # Rebalancing gathers each partition into few files, and splits one that is too large for a task.
         writer = rows.hint("rebalance", *self._partition_by).write.partitionBy(self._partition_by)
-        writer.mode("append").parquet(f"{self._folder.path}/{folder}")
+        with temporary_settings(rows.sparkSession, self._settings):
+            writer.mode("append").parquet(f"{self._folder.path}/{folder}")
         if not self._partition_by:
             return [_Part(folder, None, folds)]
         return [_Part(folder, name.removeprefix("day="), folds) for name in self._folder.names(folder)]
@@ -174,15 +197,23 @@ class Table:
             del self._retired[name]
 
 
-def latest_batch(keys: Sequence[str]) -> Merge:
+def latest_batch(keys: Sequence[str]) -> Transform:
     """Merge rule: a key holds its row with the highest ``batch`` number."""
     return lambda rows: last_by_key(rows, keys, "batch")
 
 
-def adding_up(keys: Sequence[str]) -> Merge:
+def adding_up(keys: Sequence[str]) -> Transform:
     """Merge rule: all other columns of a key are summed."""
     return lambda rows: sum_by_key(rows, keys)
 
 
+def _crowded(parts: list[_Part], limit: int) -> list[_Part]:
+    """The least folded of the parts that share their day and number of folds with ``limit - 1`` others."""
+    peers = Counter((part.day, part.folds) for part in parts)
+    crowded = [part for part in parts if peers[part.day, part.folds] >= limit]
+    fewest = min((part.folds for part in crowded), default=0)
+    return [part for part in crowded if part.folds == fewest]
+
+
 def _version_file(version: _Version) -> str:
     return f"{_VERSIONS}/{version.number:012}.json"

@@ -63,8 +63,8 @@ class NegativeBursts(ScoringJob):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
-            self.slots.append(rows, batch)
-            self.slot_authors.append(rows.where(F.col("author_id").isNotNull()), batch)
+            self.slots.upsert(rows, batch)
+            self.slot_authors.upsert(rows.where(F.col("author_id").isNotNull()), batch)
         # A burst only ever gains posts, so one with the same start and size as before has the same authors.
         identity = ["campaign_id", "first_ts", "posts"]
         known = self.bursts.read().select(*identity, "authors")

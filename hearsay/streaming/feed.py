@@ -31,7 +31,7 @@ class FeedIngest(StreamJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         with cached(feed.parse_lines(spread(rows, "line_id"))) as lines:
             self.quarantine.append(feed.lines_of_kind(lines, feed.BROKEN), batch)
-            self.posts.append(feed.lines_of_kind(lines, feed.POST), batch)
+            self.posts.upsert(feed.lines_of_kind(lines, feed.POST), batch)
 
     def read(self) -> DataFrame:
         return self.posts.read().drop("line_id")
@@ -64,8 +64,8 @@ class WithdrawableScores(ScoringJob):
             posts = self.campaigns.tag(feed.first_lines(feed.lines_of_kind(lines, feed.POST)))
             scored = self.lexicon.score(posts).withColumn("withdrawn", F.lit(False))
             removals = notices.withColumn("withdrawn", F.lit(True))
-            self.withdrawn.append(notices, batch)
-            self.scores.append(scored.unionByName(removals, allowMissingColumns=True), batch)
+            self.withdrawn.upsert(notices, batch)
+            self.scores.upsert(scored.unionByName(removals, allowMissingColumns=True), batch)
 
     def read(self) -> DataFrame:
         standing = by_campaign(self.scores.read().where(~F.col("withdrawn")))

@@ -13,7 +13,7 @@ from hearsay.operators.campaigns import Campaigns
 from hearsay.operators.lexicon import Lexicon
 from hearsay.plans.scratch import scratch_scope
 from hearsay.session import temporary_settings
-from hearsay.sources.table import Batch, Merge, Table
+from hearsay.sources.table import Batch, Table, Transform
 
 BATCH_INTERVAL = "3 seconds"
 
@@ -61,7 +61,7 @@ class StreamJob(ABC):
         self._start(source, availableNow=True).awaitTermination()
         return self
 
-    def _table(self, name: str, schema: str, partition_by: Sequence[str] = (), merge: Merge | None = None) -> Table:
+    def _table(self, name: str, schema: str, partition_by: Sequence[str] = (), merge: Transform | None = None) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", schema, partition_by, merge)
 
     def _start(self, source: DataFrame, **trigger) -> StreamingQuery:

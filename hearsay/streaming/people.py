@@ -68,7 +68,7 @@ class ComplaintReplies(ScoringJob):
             .unionByName(new_complaints.withColumn("answers", F.lit(0)), allowMissingColumns=True)
         )
         # The complaints go first: they need the replies as they were, also when the batch is delivered again.
-        self.complaints.append(changes, batch)
+        self.complaints.upsert(changes, batch)
         self.replies.append(new_replies, batch)
 
     def read(self) -> DataFrame:
@@ -134,7 +134,7 @@ class AuthorTurns(ScoringJob):
         return authors.where(F.col("opinions") > 1).withColumn("turn", turn)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.turns.append(rows.withColumn("batch", F.lit(batch.number)), batch)
+        self.turns.upsert(rows.withColumn("batch", F.lit(batch.number)), batch)
 
     def read(self) -> DataFrame:
         return self.turns.read().where(F.col("turn").isNotNull()).drop("batch")

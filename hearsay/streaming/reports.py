@@ -84,8 +84,8 @@ class IncrementalReport(StreamJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         writes = materialize(history.current_writes(rows).withColumn("day", cells.key_day(F.col("row_key"))))
         # The tallies go first: they need the store as it was, also when the batch is delivered again.
-        self.tallies.append(_tally_changes(writes.drop("day"), self.store.read(distinct_days(writes))), batch)
-        self.store.upsert(writes, batch)
+        self.tallies.upsert(_tally_changes(writes.drop("day"), self.store.read(distinct_days(writes))), batch)
+        self.store.append(writes, batch)
         leading = reports.leaders(_without_minutes(self.tallies.read()), _CAMPAIGN, self.top)
         self.published.replace(reports.assemble(leading, _CAMPAIGN), batch=batch)
 

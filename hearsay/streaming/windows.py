@@ -88,7 +88,7 @@ class WindowCounts(ScoringJob):
         shares = {"posts": 1 - late, "late_posts": late, "cents": (1 - late) * scores.cents()}
         with cached(rows):
             self.late.append(rows.where("is_late"), batch)
-            self.windows.append(rows.withColumns(shares).withColumn("day", times.utc_day("window_start")), batch)
+            self.windows.upsert(rows.withColumns(shares).withColumn("day", times.utc_day("window_start")), batch)
 
     def read(self) -> DataFrame:
         reputation = scores.mean_of(F.col("cents"), F.col("posts")).alias("reputation")
@@ -130,7 +130,7 @@ class SlidingReputation(ScoringJob):
         )
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.windows.append(rows.withColumn("batch", F.lit(batch.number)), batch)
+        self.windows.upsert(rows.withColumn("batch", F.lit(batch.number)), batch)
 
     def read(self) -> DataFrame:
         return self.windows.read().drop("batch", "day")
