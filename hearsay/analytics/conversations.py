@@ -48,7 +48,7 @@ def thread_reputation(posts: DataFrame) -> DataFrame:
 
     A reply belongs to a thread only if the post it answers is present and older, so threads have no cycles.
     """
-    posts = materialize(posts.select(F.col("post_id").alias("node"), F.col("reply_to_id").alias("parent"), "author_id", "score"))
+    posts = materialize(posts.selectExpr("post_id as node", "reply_to_id as parent", "author_id", "score"))
     replies = posts.where(F.col("parent") < F.col("node"))
     links = lookup_join(replies, posts.select(F.col("node").alias("parent")), ["parent"], "left_semi")
     descendants = graphs.tree_roots(links)

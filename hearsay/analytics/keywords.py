@@ -8,7 +8,7 @@ from hearsay.operators import reports
 from hearsay.operators.campaigns import EVERY_POST, Campaigns
 from hearsay.operators.languages import scorable
 from hearsay.operators.lexicon import Lexicon
-from hearsay.operators.scoring import distinct_posts
+from hearsay.operators.scoring import distinct_posts, score_with_replays
 from hearsay.plans.groups import top_rows
 from hearsay.plans.joins import lookup_join
 from hearsay.plans.scratch import materialize
@@ -18,10 +18,11 @@ UNDETERMINED_LANGUAGE = "und"
 
 def language_mix(posts: DataFrame, campaigns: Campaigns) -> DataFrame:
     """Per campaign and language tag: posts that its keywords match, and how many its language filter keeps."""
-    matches = campaigns.match(posts, any_language=True).select("post_id", "lang", F.explode_outer("matches").alias("term"))
     tag = F.coalesce("lang", F.lit(UNDETERMINED_LANGUAGE)).alias("lang")
     pairs = (
-        matches.where(F.col("term").isNotNull())
+        campaigns.match(posts, any_language=True)
+        .withColumn("term", F.explode_outer("matches"))
+        .where(F.col("term").isNotNull())
         .groupBy("term.campaign_id", "post_id", tag)
         .agg(F.bool_or(F.col("term.lang") == F.col("lang")).alias("is_kept"))
     )
@@ -33,7 +34,7 @@ def term_reputation(posts: DataFrame, campaigns: Campaigns, lexicon: Lexicon) ->
     """What each term brings to its campaign: posts, posts that no other term finds, and their reputation."""
     term = F.array_join("words", " ").alias("term")
     is_term = F.col("term") != EVERY_POST
-    matches = lexicon.score(campaigns.follow(posts)).select("post_id", "score", F.inline_outer("matches"))
+    matches = score_with_replays(posts, campaigns, lexicon).select("post_id", "score", F.inline_outer("matches"))
     found = (
         matches.select("campaign_id", "post_id", "score", term)
         .where(is_term)
@@ -49,7 +50,9 @@ def term_reputation(posts: DataFrame, campaigns: Campaigns, lexicon: Lexicon) ->
     )
 
 
-def suggestions(posts: DataFrame, campaigns: Campaigns, lexicon: Lexicon, top: int = 10, min_inside: int = 3) -> DataFrame:
+def suggestions(
+    posts: DataFrame, campaigns: Campaigns, lexicon: Lexicon, top: int = 10, min_inside: int = 3
+) -> DataFrame:
     """The ``typical_words`` with the greatest lift among those that also occur in posts the campaign misses."""
     tagged = lexicon.classify(campaigns.tag(scorable(posts)))
     tagged = distinct_posts(tagged.withColumn("neutral_words", F.array_distinct("neutral_words")))

@@ -11,7 +11,13 @@ from hearsay.plans.scratch import materialize
 from hearsay.sources import feed
 from hearsay.sources.schemas import WORD_COLUMNS
 
-_LINE_COUNTS = {"blanks": feed.BLANK, "posts": feed.POST, "deletes": feed.DELETE, "limits": feed.LIMIT, "broken": feed.BROKEN}
+_LINE_COUNTS = {
+    "blanks": feed.BLANK,
+    "posts": feed.POST,
+    "deletes": feed.DELETE,
+    "limits": feed.LIMIT,
+    "broken": feed.BROKEN,
+}
 
 
 def feed_health(lines: DataFrame) -> DataFrame:

@@ -13,16 +13,10 @@ from hearsay.functions.scores import cents, mean_cents, mean_of, tone
 from hearsay.operators import reports
 from hearsay.operators.campaigns import Campaigns, by_campaign
 from hearsay.operators.lexicon import Lexicon
-from hearsay.operators.scoring import distinct_posts
+from hearsay.operators.scoring import distinct_posts, score_with_replays
 from hearsay.plans.groups import top_rows
 
-GRAINS = {
-    "campaign_lang_day": ("campaign_id", "lang", "day"),
-    "campaign_lang": ("campaign_id", "lang"),
-    "campaign": ("campaign_id",),
-    "lang": ("lang",),
-    "all": (),
-}
+GRAINS = [("campaign_id", "lang", "day"), ("campaign_id", "lang"), ("campaign_id",), ("lang",), ()]
 PERCENTILES = {"p10": 10, "median": 50, "p90": 90}
 NOMINAL_LIMIT = 100
 
@@ -56,17 +50,17 @@ def daily(scores: DataFrame) -> DataFrame:
 
 def rollup(scores: DataFrame) -> DataFrame:
     """Counts and reputation at each of the ``GRAINS``. ``scored`` counts rows, and ``posts`` distinct posts."""
-    keys = GRAINS["campaign_lang_day"]
-    grain_of_id = F.create_map(*(F.lit(item) for name, kept in GRAINS.items() for item in (_grouping_id(keys, kept), name)))
+    keys = GRAINS[0]
     posts = F.when(F.grouping("campaign_id") == 0, F.sum("scored")).otherwise(F.sum("firsts"))
-    totals = _by_campaign_lang_day(scores).groupingSets(list(GRAINS.values()), *keys).agg(
-        grain_of_id[F.grouping_id()].alias("grain"),
+    grains = _by_campaign_lang_day(scores).groupingSets(GRAINS, *keys)
+    totals = grains.agg(
         F.sum("scored").alias("scored"),
         posts.alias("posts"),
         *(F.sum(name).alias(name) for name in ("positive", "negative", "zero")),
         mean_of(F.sum("cents"), F.sum("scored")).alias("reputation"),
     )
-    return totals.select("grain", *totals.drop("grain").columns)
+    named = F.concat_ws("_", *(F.when(F.col(key).isNotNull(), key.removesuffix("_id")) for key in keys))
+    return totals.select(F.when(named != "", named).otherwise("all").alias("grain"), "*")
 
 
 def share_of_voice(scores: DataFrame) -> DataFrame:
@@ -111,7 +105,7 @@ def distribution(scores: DataFrame) -> DataFrame:
 
 def extreme_posts(posts: DataFrame, campaigns: Campaigns, lexicon: Lexicon, top: int = 5) -> DataFrame:
     """Each campaign's warmest and harshest posts of every day, reposts aside. Ties go to the earlier post."""
-    originals = lexicon.score(campaigns.follow(posts.where(F.col("repost_of_id").isNull())))
+    originals = score_with_replays(posts.where(F.col("repost_of_id").isNull()), campaigns, lexicon)
     opinions = by_campaign(distinct_posts(originals.where(F.col("score") != 0)))
     sided = opinions.withColumns({"day": times.utc_day(), "side": tone(F.col("score"))})
     chosen = top_rows(sided, ["campaign_id", "day", "side"], [F.abs("score").desc(), "ts", "post_id"], top)
@@ -151,8 +145,7 @@ def document_reports(documents: DataFrame, lexicon: Lexicon, languages: Sequence
     """Score whole documents ``(doc_id, lang, text)`` as if they were posts, and report per language."""
     chosen = documents.where(F.col("text").isNotNull() & F.col("lang").isin(*languages))
     scored = lexicon.require(languages).score(chosen, "doc_id").withColumn("ts", F.lit(None).cast("timestamp"))
-    documents_counted = F.col("posts").alias("documents")
-    return reports.report(scored, ["lang"]).select("lang", documents_counted, "top_positive", "top_negative", "evaluation")
+    return reports.report(scored, ["lang"]).withColumnRenamed("posts", "documents").drop("start_date", "stop_date")
 
 
 def _by_campaign_lang_day(scores: DataFrame) -> DataFrame:
@@ -165,7 +158,3 @@ def _by_campaign_lang_day(scores: DataFrame) -> DataFrame:
         F.count_if(F.col("score") == 0).alias("zero"),
         F.sum(cents()).alias("cents"),
     )
-
-
-def _grouping_id(keys: Sequence[str], kept: Sequence[str]) -> int:
-    return sum(1 << position for position, key in enumerate(reversed(keys)) if key not in kept)

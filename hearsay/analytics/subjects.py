@@ -8,7 +8,7 @@ from hearsay.functions.scores import cents, mean_of, mean_score
 from hearsay.operators.campaigns import Campaigns, by_campaign
 from hearsay.operators.lexicon import NEUTRAL, OPINIONS, POLARITIES, STOP, Lexicon
 from hearsay.operators.reports import ROW, SIDES, entries
-from hearsay.operators.scoring import distinct_posts
+from hearsay.operators.scoring import distinct_posts, score_with_replays
 from hearsay.plans.groups import top_rows
 from hearsay.plans.joins import lookup_join
 from hearsay.plans.scratch import materialize
@@ -18,7 +18,8 @@ from hearsay.plans.shaping import computed_once
 def subject_words(scores: DataFrame, min_posts: int = 5) -> DataFrame:
     """Per campaign and neutral word, the reputation of the posts that hold it and of those that do not."""
     once_per_post = scores.withColumn("neutral_words", F.array_distinct("neutral_words"))
-    counts = entries(once_per_post, ["campaign_id", "score"], ["neutral"]).groupBy("campaign_id", "polarity", "word").agg(
+    uses = entries(once_per_post, ["campaign_id", "score"], ["neutral"])
+    counts = uses.groupBy("campaign_id", "polarity", "word").agg(
         F.count("*").alias("posts"),
         F.count_if(F.col("score") > 0).alias("positive_posts"),
         F.count_if(F.col("score") < 0).alias("negative_posts"),
@@ -26,7 +27,7 @@ def subject_words(scores: DataFrame, min_posts: int = 5) -> DataFrame:
     )
     counts = materialize(counts.where(F.col("posts") >= min_posts))
     is_total = F.col("polarity") == ROW
-    totals = counts.where(is_total).select("campaign_id", "posts", "cents").toDF("campaign_id", "all_posts", "all_cents")
+    totals = counts.where(is_total).selectExpr("campaign_id", "posts as all_posts", "cents as all_cents")
     return lookup_join(counts.where(~is_total), totals, ["campaign_id"]).select(
         "campaign_id",
         "word",
@@ -56,7 +57,7 @@ def trending_words(scores: DataFrame, top: int = 5) -> DataFrame:
 
 def hashtag_reputation(posts: DataFrame, campaigns: Campaigns, lexicon: Lexicon) -> DataFrame:
     """Per campaign and hashtag: posts, authors, first use and reputation."""
-    scored = lexicon.score(campaigns.follow(posts.where(F.col("text").contains("#"))))
+    scored = score_with_replays(posts.where(F.col("text").contains("#")), campaigns, lexicon)
     tagged = distinct_posts(scored.withColumn("hashtags", text.hashtags(text.clean(F.col("text")))))
     return by_campaign(tagged).withColumn("hashtag", F.explode("hashtags")).groupBy("campaign_id", "hashtag").agg(
         F.count("*").alias("posts"),
@@ -66,7 +67,9 @@ def hashtag_reputation(posts: DataFrame, campaigns: Campaigns, lexicon: Lexicon)
     )
 
 
-def opinion_pairs(posts: DataFrame, campaigns: Campaigns, lexicon: Lexicon, reach: int = 3, min_posts: int = 2) -> DataFrame:
+def opinion_pairs(
+    posts: DataFrame, campaigns: Campaigns, lexicon: Lexicon, reach: int = 3, min_posts: int = 2
+) -> DataFrame:
     """Pair each opinion word with the nearest neutral word within ``reach``, the later one on a tie.
 
     Stop words and empty tokens take up no place.

@@ -55,9 +55,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Score a stream of posts into a store, and keep a preview of the newest ones."""
-    campaigns, horizon = _campaigns(spark, args), args.replay_horizon
-    job_type = KeyedScoreStream if args.cells else ScoreStream
-    scoring = job_type(spark, args.folder, campaigns, _lexicon(spark, args), replay_horizon=horizon)
+    campaigns, lexicon, horizon = _campaigns(spark, args), _lexicon(spark, args), args.replay_horizon
+    if args.cells:
+        scoring = KeyedScoreStream(spark, args.folder, campaigns, lexicon)
+    else:
+        scoring = ScoreStream(spark, args.folder, campaigns, lexicon, replay_horizon=horizon)
     preview = LatestPreview(spark, f"{args.folder}/preview", campaigns, replay_horizon=horizon)
     _run_streams([scoring, preview], with_times(_source(spark, args, schemas.POSTS)), args)
 

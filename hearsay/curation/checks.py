@@ -9,8 +9,8 @@ from hearsay.operators.languages import scorable
 from hearsay.operators.lexicon import BOTH, OPINIONS, STOP, Lexicon, count_of, tokens_of
 from hearsay.operators.reports import ROW, SIDES, count_words, entries, of_rows
 from hearsay.operators.scoring import distinct_posts
-from hearsay.plans.lookup import WordIndex
 from hearsay.plans.groups import sum_by_key
+from hearsay.plans.lookup import WordIndex
 
 
 def audit(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -52,9 +52,10 @@ def coverage(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     }
     per_post = distinct_posts(lexicon.classify(scorable(posts)).withColumns(counts | {"day": times.utc_day()}))
     per_word = sum_by_key(entries(per_post, ["lang", "day", *counts], ["neutral"]), ["lang", "day", "polarity", "word"])
+    unknown_words = F.count_if(F.col("polarity") != ROW).alias("unknown_words")
     return (
         per_word.groupBy("lang", "day")
-        .agg(*(of_rows(name).alias(name) for name in counts), F.count_if(F.col("polarity") != ROW).alias("unknown_words"))
+        .agg(*(of_rows(name).alias(name) for name in counts), unknown_words)
         .withColumn("coverage", F.try_divide("opinion_tokens", F.col("tokens") - F.col("stop_tokens")))
     )
 
@@ -75,7 +76,7 @@ def phrase_matches(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     starts = WordIndex(phrases, F.array()).look_up(tokenized, "post_id", F.col("lang"), "tokens", "starts")
 
     def found_at(candidates: Column, position: Column) -> Column:
-        return F.filter(candidates, lambda phrase: F.slice("tokens", position + 1, F.size(phrase.words)) == phrase.words)
+        return F.filter(candidates, lambda entry: F.slice("tokens", position + 1, F.size(entry.words)) == entry.words)
 
     found = starts.select("post_id", F.posexplode(F.flatten(F.transform("starts", found_at))).alias("number", "found"))
     phrase = F.array_join("found.words", " ").alias("phrase")

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from hearsay.functions.scores import mean_score
 from hearsay.operators.campaigns import Campaigns, by_campaign
 from hearsay.operators.lexicon import KINDS, NEUTRAL, Lexicon, class_of, with_score
-from hearsay.operators.scoring import distinct_posts
-from hearsay.plans.lookup import WordIndex
+from hearsay.operators.scoring import distinct_posts, score_with_replays
 from hearsay.plans.groups import last_by_key
+from hearsay.plans.lookup import WordIndex
 from hearsay.plans.shaping import computed_once
 
 _ENTRY = ["lang", "kind", "word"]
@@ -30,7 +30,7 @@ class DatedLexicon(Lexicon):
         self.edits = edits
 
     @cached_property
-    def _index(self) -> WordIndex:
+    def index(self) -> WordIndex:
         """For each word, the class that it had after each change, newest first."""
         so_far = Window.partitionBy("lang", "word").orderBy("edited_at", "edit_id")
         list_bits = sum(
@@ -46,13 +46,13 @@ class DatedLexicon(Lexicon):
             past = F.filter(timeline, lambda change: change.edited_at.isNull() | (change.edited_at <= F.col("ts")))
             return F.coalesce(F.get(past, 0).word_class, F.lit(NEUTRAL))
 
-        looked_up = self._index.look_up(rows, key, F.col("lang"), "tokens", "classes")
+        looked_up = self.index.look_up(rows, key, F.col("lang"), "tokens", "classes")
         return computed_once(looked_up, "classes", F.transform("classes", class_then))
 
 
 def edit_impact(posts: DataFrame, campaigns: Campaigns, before: Lexicon, after: Lexicon) -> DataFrame:
     """How the scores of each campaign and language differ between two lexicons. Each text is split only once."""
-    scored = before.score(campaigns.follow(posts)).withColumnRenamed("score", "old_score")
+    scored = score_with_replays(posts, campaigns, before).withColumnRenamed("score", "old_score")
     scored = with_score(after.classify_tokens(scored, "post_id"))
     old, new = F.col("old_score"), F.col("score")
     return by_campaign(distinct_posts(scored)).groupBy("campaign_id", "lang").agg(

@@ -7,8 +7,8 @@ from hearsay.operators.languages import scorable
 from hearsay.operators.lexicon import BOTH, NEGATIVE, NEUTRAL, POSITIVE, Lexicon, tokens_of
 from hearsay.plans.joins import FIELD_BYTES, LookupJoin, lookup_join
 from hearsay.plans.scratch import materialize, materialize_counted
-from hearsay.plans.shaping import cached
 
+_ITERATIONS_PER_WRITE = 5
 _UNDECIDED = 0.5
 _LISTED_VALUES = {POSITIVE: 1.0, NEGATIVE: 0.0, BOTH: _UNDECIDED}
 
@@ -27,11 +27,12 @@ def propagate_polarity(posts: DataFrame, lexicon: Lexicon, iterations: int = 10,
     leanings = vocabulary.select("word_id", F.lit(_UNDECIDED).alias("leaning"))
     post_value = (F.col("listed_total") + F.sum("leaning").over(Window.partitionBy("post_id"))) / F.col("size")
     # While the leanings can be broadcast, the links stay where they are and only sums per word are shuffled.
-    with cached(links.repartition("post_id").sortWithinPartitions("post_id")) as links:
-        by_word = LookupJoin(links, ["word_id"], words * 2 * FIELD_BYTES)
-        for _ in range(iterations):
+    with LookupJoin(links, ["word_id"], words * 2 * FIELD_BYTES).repeatedly("post_id") as by_word:
+        for remaining in reversed(range(iterations)):
             valued = by_word.join(leanings).withColumn("post_value", post_value)
-            leanings = materialize(valued.groupBy("word_id").agg(F.avg("post_value").alias("leaning")))
+            leanings = valued.groupBy("word_id").agg(F.avg("post_value").alias("leaning"))
+            if remaining % _ITERATIONS_PER_WRITE == 0:
+                leanings = materialize(leanings)
     common = vocabulary.where(F.col("posts") >= min_posts)
     return common.join(leanings, "word_id").select("lang", "word", "posts", "leaning")
 

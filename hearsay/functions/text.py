@@ -1,5 +1,9 @@
 """Cleaning post texts and splitting them into words."""
 
+import re
+from collections.abc import Collection
+from itertools import groupby
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,6 +53,12 @@ def words(text: Column) -> Column:
     return _extract(F.lower(text), _WORD)
 
 
+def words_among(text: Column, vocabulary: Collection[str]) -> Column:
+    """Those of the text's ``words`` that are in a vocabulary. The others are passed over without being copied."""
+    choices = _any_of(sorted(set(vocabulary) - {""})) or "(?!)"
+    return _extract(F.concat(F.lit(" "), F.lower(text)), f"[{_NARROW}]({choices})(?![^{_NARROW}])", group=1)
+
+
 def hashtags(cleaned: Column) -> Column:
     """The distinct tokens that directly follow a '#'."""
     return F.array_distinct(_extract(cleaned, f"#({_WORD})", group=1))
@@ -59,5 +69,15 @@ def has_delimiter(text: Column) -> Column:
     return F.translate(text, DELIMITERS, "") != text
 
 
+def _any_of(choices: list[str], depth: int = 5) -> str:
+    """A pattern for any of some sorted words. It branches by letter, so few are tried however many there are."""
+    if depth == 0 or len(choices) == 1:
+        return "|".join(map(re.escape, choices))
+    return "|".join(
+        f"{re.escape(letter)}(?:{_any_of([word[1:] for word in group], depth - 1)})"
+        for letter, group in groupby(choices, key=lambda word: word[:1])
+    )
+
+
 def _extract(text: Column, pattern: str, group: int = 0) -> Column:
     return F.regexp_extract_all(F.regexp_replace(text, _WIDE_DELIMITER, " "), F.lit(pattern), group)

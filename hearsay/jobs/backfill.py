@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hearsay.functions import scores, times
 from hearsay.operators.campaigns import Campaigns
 from hearsay.operators.lexicon import POLARITIES, Lexicon
-from hearsay.operators.scoring import campaign_scores
+from hearsay.operators.scoring import campaign_scores, check_lists
 from hearsay.plans.shaping import spread
 from hearsay.sources import schemas
 from hearsay.sources.readers import read_table
@@ -30,7 +30,7 @@ def backfill(
     """
     if first_day and last_day and first_day > last_day:
         raise ValueError(f"the range of days ends on {last_day}, before it starts on {first_day}")
-    lexicon.require(campaigns.languages)
+    check_lists(campaigns, lexicon)
     store = ScoredStore(spark, store_path)
     posts = read_table(spark, archive_path, schemas.POSTS)
     days = store.table.days()

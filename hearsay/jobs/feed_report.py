@@ -7,6 +7,7 @@ from hearsay.functions.cells import folder_name
 from hearsay.operators import reports
 from hearsay.operators.campaigns import Campaigns, by_campaign
 from hearsay.operators.lexicon import Lexicon
+from hearsay.operators.scoring import check_lists
 from hearsay.plans.shaping import spread
 from hearsay.sources.stores import ScoredStore
 from hearsay.sources.table import Table
@@ -21,7 +22,7 @@ def feed_to_reports(lines: DataFrame, folder: str, campaigns: Campaigns, lexicon
     can be stopped anywhere and run again. Returns ``(campaign_id, posts, report)``.
     """
     spark = lines.sparkSession
-    lexicon.require(campaigns.languages)
+    check_lists(campaigns, lexicon)
     posts = FeedIngest(spark, f"{folder}/feed").drain(lines).read()
 
     store = ScoredStore(spark, f"{folder}/scores")

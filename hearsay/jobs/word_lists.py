@@ -13,7 +13,9 @@ from hearsay.sources.table import Table
 from hearsay.sources.word_lists import read_word_lists
 
 
-def load_word_lists(spark: SparkSession, lists_folder: str, table_path: str, languages: Sequence[str] = LANGUAGES) -> Table:
+def load_word_lists(
+    spark: SparkSession, lists_folder: str, table_path: str, languages: Sequence[str] = LANGUAGES
+) -> Table:
     """Load list files into a table of distinct entries and their ``copies``. A missing list is an error."""
     lines = Lexicon(read_word_lists(spark, lists_folder)).require(languages).entries
     table = Table(spark, table_path, f"{schemas.LEXICON}, copies long")

@@ -1,14 +1,15 @@
 """From the uncapped word-list score to the chance that a person would rate a post positive, or negative."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearsay.operators.reports import SIDES
 from hearsay.plans.joins import lookup_join
 from hearsay.plans.scratch import materialize, materialize_measured
+from hearsay.plans.shaping import concurrently, no_rows
 
 CALIBRATION_SCHEMA = "lang string, score double, posts long, p_positive double, p_negative double"
 
@@ -21,16 +22,9 @@ def fit_calibration(labelled: DataFrame) -> DataFrame:
     shares = (F.avg((F.col("label") == side).cast("double")).alias(side) for side in SIDES)
     points = labelled.groupBy("lang", "score").agg(F.count("*").alias("posts"), *shares)
     points, measured = materialize_measured(points, languages=F.collect_set("lang"))
-    fits = [labelled.sparkSession.createDataFrame([], CALIBRATION_SCHEMA).limit(0)]
-    for lang in measured["languages"]:
-        fitted = own = points.where(F.col("lang") == lang)
-        for side in SIDES:
-            regression = IsotonicRegression(
-                featuresCol="score", labelCol=side, weightCol="posts", predictionCol=f"p_{side}", isotonic=side == "positive"
-            )
-            fitted = regression.fit(own).transform(fitted)
-        fits.append(fitted.drop(*SIDES))
-    return reduce(DataFrame.unionByName, fits)
+    spark = labelled.sparkSession
+    fits = concurrently(spark, *(partial(_fit, points.where(F.col("lang") == lang)) for lang in measured["languages"]))
+    return reduce(DataFrame.unionByName, fits) if fits else no_rows(spark, CALIBRATION_SCHEMA)
 
 
 def apply_calibration(scored: DataFrame, calibration: DataFrame) -> DataFrame:
@@ -41,3 +35,24 @@ def apply_calibration(scored: DataFrame, calibration: DataFrame) -> DataFrame:
     anywhere = upward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     filled = {name: F.coalesce(F.last(name, True).over(upward), F.first(name, True).over(anywhere)) for name in chances}
     return lookup_join(scored, materialize(grid.withColumns(filled)), ["lang", "score"], "left")
+
+
+def expected_ratings(scores: DataFrame, calibration: DataFrame) -> DataFrame:
+    """Per campaign, the shares of its scored posts that people would be expected to rate positive and negative."""
+    histogram = materialize(scores.groupBy("campaign_id", "lang", "score").agg(F.count("*").alias("n")))
+
+    def share(side: str) -> Column:
+        chance = F.col(f"p_{side}")
+        return (F.sum(F.col("n") * chance) / F.sum(F.when(chance.isNotNull(), F.col("n")))).alias(f"{side}_share")
+
+    campaigns = apply_calibration(histogram, calibration).groupBy("campaign_id")
+    return campaigns.agg(F.sum("n").alias("posts"), *map(share, SIDES))
+
+
+def _fit(points: DataFrame) -> DataFrame:
+    fitted = points
+    for side in SIDES:
+        regression = IsotonicRegression(featuresCol="score", labelCol=side, weightCol="posts")
+        model = regression.setIsotonic(side == "positive").setPredictionCol(f"p_{side}").fit(points)
+        fitted = model.transform(fitted)
+    return fitted.drop(*SIDES)

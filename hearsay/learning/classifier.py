@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, SQLTransformer
+from pyspark.ml.feature import CountVectorizer, SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,10 +25,11 @@ _LOG = logging.getLogger(__name__)
 TEST_EVERY = 5
 
 _ROWS_PER_TASK = 50_000
-_MAX_FEATURES = 2**20
+_MAX_FEATURES = 2**18
+_MAX_ITERATIONS = 20
 
 # Strength of the L2 penalty, in rows. Being a fixed prior, it matters less the more labels there are.
-_PRIOR_ROWS = 3.0
+_PRIOR_ROWS = 10.0
 
 
 @dataclass(frozen=True)
@@ -67,39 +68,53 @@ def train(labelled: DataFrame) -> PipelineModel:
     examples, count = materialize_counted(labelled.select("post_id", _terms().alias("terms"), target.alias("target")))
     if count == 0:
         return PipelineModel([SQLTransformer(statement="SELECT *, 0D AS prediction FROM __THIS__")])
-    hashing = HashingTF(inputCol="terms", outputCol="features", binary=True, numFeatures=min(8 * count + 1024, _MAX_FEATURES))
+    # Hashed features would leave most weights zero, and Spark predicts very slowly from a sparse weight matrix.
+    vectorizer = CountVectorizer(
+        inputCol="terms", outputCol="features", binary=True, minDF=min(count, 2), vocabSize=_MAX_FEATURES
+    )
     regression = LogisticRegression(
-        labelCol="target", family="multinomial", regParam=_PRIOR_ROWS / count, standardization=False, maxIter=40, tol=1e-4
+        labelCol="target",
+        rawPredictionCol="",
+        probabilityCol="",
+        family="multinomial",
+        regParam=_PRIOR_ROWS / count,
+        standardization=False,
+        maxIter=_MAX_ITERATIONS,
+        tol=1e-4,
     )
     # A fixed layout of the examples makes the model independent of the order in which they were read.
     laid_out = examples.repartition(count // _ROWS_PER_TASK + 1, "post_id").sortWithinPartitions("post_id")
-    return Pipeline(stages=[hashing, regression]).fit(laid_out)
+    return Pipeline(stages=[vectorizer, regression]).fit(laid_out)
 
 
 def predict(model: PipelineModel, classified: DataFrame) -> DataFrame:
     """Add ``predicted`` to posts that a ``Lexicon`` has classified."""
     verdict = F.lit(list(VERDICTS))[F.col("prediction").cast("int")]
-    return model.transform(classified.withColumn("terms", _terms())).select(*classified.columns, verdict.alias("predicted"))
+    predicted = model.transform(classified.withColumn("terms", _terms()))
+    return predicted.select(*classified.columns, verdict.alias("predicted"))
 
 
 def _terms() -> Column:
     """What the model sees of a post: its words, its counts of opinion words, and what stands before those.
 
     Scoring drops negations as stop words. Pairing each opinion word's side with the word before it lets the
-    model learn which words turn an opinion around.
+    model learn which words turn an opinion around. Every post has the empty term, which stands for nothing.
     """
 
-    def word(token: Column, position: Column) -> Column:
-        return F.when(F.col("classes")[position] != STOP, F.concat_ws(" ", "lang", token))
+    def word(token: Column, word_class: Column) -> Column:
+        return F.when(word_class != STOP, F.concat_ws(" ", "lang", token)).otherwise("")
 
-    def lead_in(token: Column, position: Column) -> Column:
-        next_class = F.get("classes", position + 1)
-        return F.when(next_class.isin(*OPINIONS), F.concat_ws(" ", "lang", token, next_class.cast("string")))
+    def lead_in(token: Column, next_class: Column) -> Column:
+        return F.when(next_class.isin(*OPINIONS), F.concat_ws(" ", "lang", token, next_class)).otherwise("")
 
     positives, negatives = F.col("positives"), F.col("negatives")
-    counts = F.array(
-        F.format_string("positives=%d", F.least(positives, F.lit(3))),
-        F.format_string("negatives=%d", F.least(negatives, F.lit(3))),
-        F.concat(F.lit("tone="), tone(positives - negatives)),
+    counts = {
+        "positives": F.least(positives, F.lit(3)),
+        "negatives": F.least(negatives, F.lit(3)),
+        "tone": tone(positives - negatives),
+    }
+    return F.concat(
+        F.zip_with("tokens", "classes", word),
+        F.zip_with("tokens", F.slice("classes", 2, F.size("classes")), lead_in),
+        F.array(F.lit(""), *(F.concat_ws("=", F.lit(name), value) for name, value in counts.items())),
     )
-    return F.array_compact(F.concat(F.transform("tokens", word), F.transform("tokens", lead_in), counts))

@@ -27,6 +27,11 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def calibrated_reputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each campaign's reputation on a scale that people can read: the expected shares of praise and blame."""
+    return calibration.expected_ratings(Dataset(spark, data_dir).campaign_scores, score_calibration(spark, data_dir))
+
+
 def sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A learned verdict on every post, and the part that the post played in learning."""
     data = Dataset(spark, data_dir)

@@ -1,23 +1,28 @@
-"""Themes in each campaign's complaints, found by spherical k-means run for all campaigns at once."""
+"""Themes in each campaign's complaints, found by spherical k-means run for all campaigns at once.
+
+While it is being learned, a theme goes by its ``seed``, the word that it started from.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearsay.analytics.keywords import typical_words
 from hearsay.functions.scores import mean_score
-from hearsay.operators.campaigns import Campaigns
+from hearsay.operators.campaigns import Campaigns, by_campaign
 from hearsay.operators.languages import scorable
 from hearsay.operators.lexicon import Lexicon
-from hearsay.operators.reports import entries
 from hearsay.operators.scoring import distinct_posts
 from hearsay.plans.groups import top_rows
 from hearsay.plans.joins import lookup_join
 from hearsay.plans.scratch import materialize
+from hearsay.plans.shaping import cached
 
 # The theme of complaints that share no telling word with any other theme.
 MISCELLANEOUS = 0
 
 _GROUP = ["campaign_id", "lang"]
+_COMPLAINT = [*_GROUP, "post_id"]
+_THEME = [*_GROUP, "seed"]
 _CENTROID_WORDS = 30
 _SPLINTER_SHARE = 1 / 3
 
@@ -41,81 +46,65 @@ def complaint_topics(
         F.array_distinct("neutral_words").alias("neutral_words"),
     )
     scored = materialize(distinct_posts(scored))
-    weights = materialize(_word_weights(typical_words(scored.where("is_original"), campaigns, min_inside=2)))
-
-    complaint = [*_GROUP, "post_id", "score", "is_original"]
-    uses = entries(scored.withColumn("campaign_id", F.explode("campaign_ids")), complaint, ["neutral"])
-    telling = F.collect_list(F.when(F.col("weight").isNotNull(), F.struct("salience", "word", "weight")))
-    weighed = lookup_join(uses, weights, [*_GROUP, "word"], "left")
-    complaints = materialize(weighed.groupBy(*complaint).agg(F.sort_array(telling, asc=False).alias("words")))
-
-    assigned = _seed(complaints.where("is_original"), themes)
-    for _ in range(iterations):
-        assigned = _assign(complaints, materialize(_centroids(assigned)))
-    return _describe(materialize(assigned), top)
-
+    complaints = by_campaign(scored)
+    typical = typical_words(scored.where("is_original"), campaigns, min_inside=2)
+    weights = materialize(typical.select(*_GROUP, "word", "inside", F.log("lift").alias("weight")))
+    words = complaints.select(*_COMPLAINT, "is_original", F.explode("neutral_words").alias("word"))
 
-def _word_weights(typical: DataFrame) -> DataFrame:
-    weight = F.log("lift")
-    return typical.select(*_GROUP, "word", weight.alias("weight"), (weight * F.col("inside")).alias("salience"))
+    with cached(lookup_join(words, weights, [*_GROUP, "word"]).repartition(*_COMPLAINT)) as uses:
+        assigned = _seed(uses.where("is_original"), themes)
+        for _ in range(iterations):
+            assigned = _assign(uses, materialize(_centroids(_leading_words(uses, assigned, _CENTROID_WORDS))))
+        return materialize(_describe(complaints, assigned, _leading_words(uses, assigned, top)))
 
 
-def _seed(complaints: DataFrame, themes: int) -> DataFrame:
+def _seed(uses: DataFrame, themes: int) -> DataFrame:
     """Put each complaint under its most salient word; the words that draw most complaints start the themes."""
-    drawn = complaints.withColumn("seed", F.get("words", 0).word).where(F.col("seed").isNotNull())
-    seeds = top_rows(drawn.groupBy(*_GROUP, "seed").count(), _GROUP, [F.desc("count"), "seed"], themes)
-    return lookup_join(drawn, materialize(seeds.select(*_GROUP, "seed")), [*_GROUP, "seed"], "left_semi")
+    salience = F.struct(F.col("weight") * F.col("inside"), "word")
+    drawn = uses.groupBy(*_COMPLAINT).agg(F.max_by("word", salience).alias("seed"))
+    seeds = top_rows(drawn.groupBy(*_THEME).count(), _GROUP, [F.desc("count"), "seed"], themes)
+    return lookup_join(drawn, materialize(seeds.select(*_THEME)), _THEME, "left_semi")
 
 
-def _leading_words(assigned: DataFrame, limit: int) -> DataFrame:
-    uses = assigned.where(F.col("is_original") & (F.col("seed") != "")).select(*_GROUP, "seed", F.inline("words"))
-    counts = uses.groupBy(*_GROUP, "seed", "word", "weight").agg(F.count("*").alias("n"))
-    weighed = counts.withColumn("mass", F.col("n") * F.col("weight"))
-    return top_rows(weighed, [*_GROUP, "seed"], [F.desc("mass"), "word"], limit)
+def _leading_words(uses: DataFrame, assigned: DataFrame, limit: int) -> DataFrame:
+    """The words with most ``mass`` in each theme: their weight times the ``n`` original posts that hold them."""
+    members = uses.where("is_original").join(assigned, _COMPLAINT)
+    counts = members.groupBy(*_THEME, "word", "weight").agg(F.count("*").alias("n"))
+    return top_rows(counts.withColumn("mass", F.col("n") * F.col("weight")), _THEME, [F.desc("mass"), "word"], limit)
 
 
-def _centroids(assigned: DataFrame) -> DataFrame:
-    """Each theme as a vector of unit length over its heaviest words.
-
-    A theme whose seed is common in larger themes is only a splinter of them, and is dissolved.
-    """
-    theme = Window.partitionBy(*_GROUP, "seed")
+def _centroids(leading_words: DataFrame) -> DataFrame:
+    """Each theme as a vector of unit length. One whose seed is common in larger themes is dissolved into them."""
+    theme = Window.partitionBy(*_THEME)
     larger = Window.partitionBy(*_GROUP, "word").orderBy(F.desc("size"), "seed")
-    in_larger = F.sum("n").over(larger.rowsBetween(Window.unboundedPreceding, -1))
     is_splinter = (F.col("word") == F.col("seed")) & (F.col("in_larger") >= _SPLINTER_SHARE * F.col("n"))
     return (
-        _leading_words(assigned, _CENTROID_WORDS)
-        .repartition(*_GROUP)
+        leading_words.repartition(*_GROUP)
         .withColumns({"size": F.max("n").over(theme), "length": F.sqrt(F.sum(F.col("mass") ** 2).over(theme))})
-        .withColumn("in_larger", in_larger)
+        .withColumn("in_larger", F.sum("n").over(larger.rowsBetween(Window.unboundedPreceding, -1)))
         .withColumn("dissolved", F.count_if(is_splinter).over(theme) > 0)
         .where("not dissolved")
-        .select(*_GROUP, "word", "seed", (F.col("mass") / F.col("length")).alias("pull"))
+        .select(*_THEME, "word", (F.col("mass") / F.col("length")).alias("pull"))
     )
 
 
-def _assign(complaints: DataFrame, centroids: DataFrame) -> DataFrame:
-    """Give each complaint the ``seed`` of the nearest centroid, or an empty one if it has none of their words."""
-    uses = complaints.select("*", F.inline_outer("words"))
-    pulled = lookup_join(uses, centroids, [*_GROUP, "word"], "left").fillna({"seed": "", "pull": 0.0})
+def _assign(uses: DataFrame, centroids: DataFrame) -> DataFrame:
+    """The ``seed`` of the nearest centroid, for each complaint that has a word of any."""
     # Summed as whole millionths, so that ties do not depend on the order of the rows.
     closeness = F.sum((F.col("weight") * F.col("pull") * 1e6).cast("long")).alias("closeness")
-    options = pulled.groupBy(*complaints.columns, "seed").agg(closeness)
-    return options.groupBy(*complaints.columns).agg(F.max_by("seed", F.struct("closeness", "seed")).alias("seed"))
+    options = lookup_join(uses, centroids, [*_GROUP, "word"]).groupBy(*_COMPLAINT, "seed").agg(closeness)
+    return options.groupBy(*_COMPLAINT).agg(F.max_by("seed", F.struct("closeness", "seed")).alias("seed"))
 
 
-def _describe(assigned: DataFrame, top: int) -> DataFrame:
-    theme = [*_GROUP, "seed"]
-    sizes = assigned.groupBy(*theme).agg(
-        F.count("*").alias("posts"),
-        mean_score().alias("reputation"),
-        F.min_by("post_id", F.struct("score", "post_id")).alias("harshest_post_id"),
-    )
-    words = _leading_words(assigned, top).groupBy(*theme)
-    words = words.agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("leading_words"))
-    campaign, is_rest = Window.partitionBy(*_GROUP), F.col("seed") == ""
+def _describe(complaints: DataFrame, assigned: DataFrame, leading_words: DataFrame) -> DataFrame:
+    harshest = F.min_by("post_id", F.struct("score", "post_id")).alias("harshest_post_id")
+    members = complaints.join(assigned, _COMPLAINT, "left")
+    sizes = members.groupBy(*_THEME).agg(F.count("*").alias("posts"), mean_score().alias("reputation"), harshest)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    words = leading_words.groupBy(*_THEME).agg(in_order.alias("leading_words"))
+    campaign, is_rest = Window.partitionBy(*_GROUP), F.col("seed").isNull()
     number = F.row_number().over(campaign.orderBy(is_rest, F.desc("posts"), "seed"))
-    return sizes.join(words, theme, "left").select(
+    return sizes.join(words, _THEME, "left").select(
         *_GROUP,
         F.when(is_rest, MISCELLANEOUS).otherwise(number).alias("theme"),
         "posts",

@@ -14,6 +14,9 @@ from hearsay.plans.shaping import computed_once
 EVERY_POST = ""
 _ANY_LANGUAGE = ""
 
+# Up to this many distinct keywords are picked out of a text by one pattern; with more, all its words are looked up.
+_PATTERN_WORDS = 10_000
+
 
 class Campaigns:
     """Launches of campaigns, from rows of ``(campaign_id, lang, keywords)``.
@@ -50,10 +53,10 @@ class Campaigns:
             .distinct()
         )
 
-    @property
-    def is_inline(self) -> bool:
-        """Whether the terms are few enough to be matched without a shuffle, and so on a stream."""
-        return self._own_language_index.is_inline
+    @cached_property
+    def index(self) -> WordIndex:
+        """The terms that are filed under each word, by language."""
+        return self._index_by(F.col("lang"))
 
     def match(self, posts: DataFrame, any_language: bool = False) -> DataFrame:
         """Add ``matches``, the rows of ``terms`` in the post's language (or in any) that match its text.
@@ -61,9 +64,11 @@ class Campaigns:
         Each term is filed under one of its words, so a post is only tested against terms it shares that
         word with, however many campaigns there are.
         """
-        index = self._any_language_index if any_language else self._own_language_index
+        index = self._any_language_index if any_language else self.index
         scope = F.lit(_ANY_LANGUAGE) if any_language else F.col("lang")
-        text_words = F.array_union(text.words(F.col("text")), F.array(F.lit(EVERY_POST)))
+        is_short = index.is_inline and len(index.words) <= _PATTERN_WORDS
+        found = text.words_among(F.col("text"), index.words) if is_short else text.words(F.col("text"))
+        text_words = F.array_union(found, F.array(F.lit(EVERY_POST)))
         posts = posts.withColumn("text_words", F.coalesce(text_words, F.array()))
         posts = index.look_up(posts, "post_id", scope, "text_words", "candidates")
         matches = F.filter(
@@ -81,22 +86,18 @@ class Campaigns:
         """The posts that at least one campaign follows, with their ``matches`` and ``campaign_ids``."""
         return self.tag(scorable(posts)).where(F.size("campaign_ids") > 0)
 
-    @cached_property
-    def _own_language_index(self) -> WordIndex:
-        return self._index(F.col("lang"))
-
     @cached_property
     def _any_language_index(self) -> WordIndex:
-        return self._index(F.lit(_ANY_LANGUAGE))
+        return self._index_by(F.lit(_ANY_LANGUAGE))
 
-    def _index(self, scope: Column) -> WordIndex:
+    def _index_by(self, scope: Column) -> WordIndex:
         """File each term under the word that it shares with the fewest other terms."""
         term = F.struct("campaign_id", "lang", "words").alias("term")
+        rarest = F.first("word").over(Window.partitionBy("scope", "term").orderBy("sharers", "word"))
         filed = (
             self.terms.select(scope.alias("scope"), term, F.explode("words").alias("word"))
             .withColumn("sharers", F.count("*").over(Window.partitionBy("scope", "word")))
-            .groupBy("scope", "term")
-            .agg(F.min_by("word", F.struct("sharers", "word")).alias("word"))
+            .withColumn("term", F.when(F.col("word") == rarest, F.col("term")))
         )
         return WordIndex(filed.groupBy("scope", "word").agg(F.collect_list("term").alias("value")), F.array())
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import cache, cached_property, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +35,11 @@ def class_of(list_bits: Column) -> Column:
 @cache
 def tokens_of(*classes: int) -> Column:
     """The ``tokens`` of a classified row that have one of these classes, in order and with repeats."""
-    return F.filter("tokens", lambda _, position: F.col("classes")[position].isin(*classes))
+
+    def is_wanted(_: Column, position: Column) -> Column:
+        return reduce(or_, (F.col("classes")[position] == word_class for word_class in classes))
+
+    return F.filter("tokens", is_wanted)
 
 
 @cache
@@ -86,11 +91,12 @@ class Lexicon:
         return with_score(self.classify(rows, key))
 
     @cached_property
-    def _index(self) -> WordIndex:
+    def index(self) -> WordIndex:
+        """The class of each word, by language."""
         return WordIndex(self.word_classes.toDF("scope", "word", "value"), default=F.lit(NEUTRAL))
 
     def _with_classes(self, rows: DataFrame, key: str) -> DataFrame:
-        looked_up = self._index.look_up(rows, key, F.col("lang"), "tokens", "classes")
+        looked_up = self.index.look_up(rows, key, F.col("lang"), "tokens", "classes")
         return computed_once(looked_up, "classes", F.col("classes"))
 
 

@@ -32,7 +32,9 @@ def entries(rows: DataFrame, columns: Sequence[Column | str], polarities: Sequen
     return unfolded.where((F.col("word") != "") | (F.col("polarity") == ROW))
 
 
-def tally(rows: DataFrame, keys: Sequence[str], polarities: Sequence[str] = SIDES, sums: Sequence[str] = ()) -> DataFrame:
+def tally(
+    rows: DataFrame, keys: Sequence[str], polarities: Sequence[str] = SIDES, sums: Sequence[str] = ()
+) -> DataFrame:
     """Add up the ``entries`` of scored rows per key, polarity and word. Null scores and times are skipped."""
     return (
         entries(rows, [*keys, *sums, "ts", scores.cents().alias("cents")], polarities)

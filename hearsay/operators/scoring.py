@@ -11,6 +11,13 @@ from hearsay.operators.campaigns import Campaigns, by_campaign
 from hearsay.operators.languages import is_scorable, scorable
 from hearsay.operators.lexicon import Lexicon
 from hearsay.plans.joins import lookup_join
+from hearsay.plans.shaping import concurrently
+
+
+def check_lists(campaigns: Campaigns, lexicon: Lexicon) -> None:
+    """Load campaigns and lexicon, and raise ``MissingWordList`` if a campaign's language lacks a list."""
+    steps = lambda: lexicon.require(campaigns.languages), lambda: campaigns.index, lambda: lexicon.index
+    concurrently(lexicon.entries.sparkSession, *steps)
 
 
 def distinct_posts(posts: DataFrame) -> DataFrame:
@@ -41,9 +48,15 @@ def campaign_posts(posts: DataFrame, campaigns: Campaigns) -> DataFrame:
     return by_campaign(distinct_posts(campaigns.follow(posts)))
 
 
+def score_with_replays(posts: DataFrame, campaigns: Campaigns, lexicon: Lexicon) -> DataFrame:
+    """The followed posts, scored, with the ``campaign_ids`` that follow them. Replays are still among them."""
+    concurrently(posts.sparkSession, lambda: campaigns.index, lambda: lexicon.index)
+    return lexicon.score(campaigns.follow(posts))
+
+
 def score_followed(posts: DataFrame, campaigns: Campaigns, lexicon: Lexicon) -> DataFrame:
     """Each followed post once, scored, with the ``campaign_ids`` that follow it."""
-    return distinct_posts(lexicon.score(campaigns.follow(posts)))
+    return distinct_posts(score_with_replays(posts, campaigns, lexicon))
 
 
 def campaign_scores(posts: DataFrame, campaigns: Campaigns, lexicon: Lexicon) -> DataFrame:

@@ -36,16 +36,6 @@ def arrival_counts(posts: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame
     )
 
 
-def closed_window_counts(posts: DataFrame, delay: str, seconds: int = WINDOW_SECONDS) -> DataFrame:
-    """Posts per campaign and window of a stream, for sinks that can only append.
-
-    A window is emitted once, when a post ``delay`` past its end has been seen; posts after that are not counted.
-    """
-    windows = posts.withWatermark("ts", delay).groupBy("campaign_id", F.window("ts", f"{seconds} seconds"))
-    counts = windows.count().select("campaign_id", "window.start", "window.end", "count")
-    return counts.toDF("campaign_id", "window_start", "window_end", "posts")
-
-
 def previews(posts: DataFrame, seconds: int = WINDOW_SECONDS, size: int = PREVIEW_SIZE) -> DataFrame:
     """The first posts of each campaign and window of post time, in lower case but otherwise untouched."""
     first = top_rows(with_window(posts, "ts", seconds), ["campaign_id", "window_start"], ["ts", "post_id"], size)

@@ -66,9 +66,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components, known_bytes = merges.pop() if merges else (edges.toDF("node", "component"), 0)
     for merge, merge_bytes in reversed(merges):
         joined = LookupJoin(merge, ["component"], known_bytes).join(components.toDF("component", "final"), "left")
-        components = materialize(joined.select("node", F.coalesce("final", "component").alias("component")))
+        components = joined.select("node", F.coalesce("final", "component").alias("component"))
         known_bytes = merge_bytes
-    return components
+    return materialize(components)
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -80,16 +80,16 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     """
     nodes, node_count = materialize_counted(nodes)
     edges, edge_count = materialize_counted(edges)
-    from_sources = LookupJoin(edges, ["source"], min(node_count, edge_count) * 2 * FIELD_BYTES)
     even_share = 1 / max(node_count, 1)
     base = even_share
     received = nodes.select("node", F.lit(0.0).alias("received")).limit(0)
     gain = F.coalesce("received", F.lit(0.0))
-    for _ in range(iterations):
-        flows = from_sources.join(received.withColumnRenamed("node", "source"), "left")
-        inflow = F.sum(F.col("share") * (gain + base)) * damping
-        received, measured = materialize_measured(
-            flows.groupBy(F.col("target").alias("node")).agg(inflow.alias("received")), total=F.sum("received")
-        )
-        base = (1 - (measured["total"] or 0.0)) * even_share
+    with LookupJoin(edges, ["source"], min(node_count, edge_count) * 2 * FIELD_BYTES).repeatedly() as by_source:
+        for _ in range(iterations):
+            flows = by_source.join(received.withColumnRenamed("node", "source"), "left")
+            inflow = (F.sum(F.col("share") * (gain + base)) * damping).alias("received")
+            received, measured = materialize_measured(
+                flows.groupBy(F.col("target").alias("node")).agg(inflow), total=F.sum("received")
+            )
+            base = (1 - (measured["total"] or 0.0)) * even_share
     return nodes.join(received, "node", "left").withColumn("rank", gain + base).drop("received")

@@ -1,12 +1,14 @@
 """Many-to-one joins that hold up when one key has a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from hearsay.plans.limits import BROADCAST_BYTES, HOT_KEY_ROWS
+from hearsay.plans.shaping import cached
 
 FIELD_BYTES = 8
 
@@ -32,34 +34,51 @@ class LookupJoin:
 
     Lookup tables within the broadcast limit are broadcast. For larger ones the busiest keys of ``many`` are
     found once; their rows are then spread over all tasks, and their lookup rows repeated to meet them.
-    Iterative jobs keep one instance and join it to a new lookup table at every step.
     """
 
     def __init__(self, many: DataFrame, keys: Sequence[str], lookup_bytes: int):
         self._many = many
         self._keys = list(keys)
         self._broadcast = lookup_bytes <= BROADCAST_BYTES.of(many.sparkSession)
-        self._hot_hashes = [] if self._broadcast else self._find_hot_hashes()
+        self._salts = None if self._broadcast else _salts_per_key(many, keys)
+        if self._salts is not None:
+            # Salting by input partition also separates identical rows, and is the same when a task is retried.
+            self._many = many.withColumn("_salt", F.spark_partition_id() % self._salts)
+            self._keys.append("_salt")
 
     def join(self, one: DataFrame, how: str = "inner") -> DataFrame:
         """Join to a table with few rows per key. ``how`` is 'inner' or one of the left joins."""
         if self._broadcast:
-            return self._many.join(F.broadcast(one), self._keys, how)
-        if not self._hot_hashes:
-            return self._many.join(one, self._keys, how)
-        tasks = int(one.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = F.when(F.xxhash64(*self._keys).isin(self._hot_hashes), tasks * _SALTS_PER_TASK).otherwise(1)
-        # Salting by input partition also separates identical rows, and is the same when a task is retried.
-        many = self._many.withColumn("_salt", F.spark_partition_id() % salts)
-        one = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return many.join(one, [*self._keys, "_salt"], how).drop("_salt")
-
-    def _find_hot_hashes(self) -> list[int]:
-        sizes = self._many.groupBy(F.xxhash64(*self._keys).alias("hash")).count()
-        hot = sizes.where(F.col("count") > HOT_KEY_ROWS.of(sizes.sparkSession))
-        return [row.hash for row in hot.orderBy(F.desc("count")).take(_SALTED_KEYS)]
+            one = F.broadcast(one)
+        elif self._salts is not None:
+            one = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts - 1)))
+        return self._many.join(one, self._keys, how).drop("_salt")
+
+    @contextmanager
+    def repeatedly(self, *next_keys: str) -> Iterator["LookupJoin"]:
+        """Keep the "many" side cached for a series of joins, laid out so that it is not shuffled for any of them.
+
+        A broadcast join needs no layout, so the rows are then laid out for the step after it, by ``next_keys``.
+        """
+        original, layout = self._many, next_keys if self._broadcast else self._keys
+        laid_out = original.repartition(*layout).sortWithinPartitions(*layout) if layout else original
+        self._many = laid_out
+        with cached(laid_out):
+            yield self
+        self._many = original
 
 
 def lookup_join(many: DataFrame, one: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Measure ``one`` and join it to ``many``. Either may be read twice, so both should be cheap to read."""
     return LookupJoin(many, keys, size_in_bytes(one)).join(one, how)
+
+
+def _salts_per_key(many: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many parts the rows of a key are cut; None if no key is busy enough to be cut."""
+    spark, key_hash = many.sparkSession, F.xxhash64(*keys)
+    sizes = many.groupBy(key_hash.alias("hash")).count()
+    hot = sizes.where(F.col("count") > HOT_KEY_ROWS.of(spark)).orderBy(F.desc("count")).take(_SALTED_KEYS)
+    if not hot:
+        return None
+    salts = int(spark.conf.get("spark.sql.shuffle.partitions")) * _SALTS_PER_TASK
+    return F.when(key_hash.isin([row.hash for row in hot]), salts).otherwise(1)

@@ -26,7 +26,9 @@ class WordIndex:
         limit = INLINE_WORDS.of(spark)
         head = self._entries.withColumn("hash", F.hash("word")).limit(limit + 1).toArrow()
         self.is_inline = head.num_rows <= limit and head.nbytes <= BROADCAST_BYTES.of(spark)
+        self.words: list[str] | None = None
         if self.is_inline:
+            self.words = head["word"].unique().to_pylist()
             self._buckets_by_scope = spark.createDataFrame(_as_buckets(head))
 
     def look_up(self, rows: DataFrame, key: str, scope: Column, words: str, into: str) -> DataFrame:

@@ -1,10 +1,13 @@
 """Small nudges that decide where and how often Spark evaluates costly expressions."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -28,6 +31,11 @@ def gathered(rows: DataFrame) -> DataFrame:
     return rows.coalesce(1) if rows.rdd.getNumPartitions() == 1 else rows
 
 
+def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """An empty table that Catalyst knows to be empty, so that joins and unions with it cost nothing."""
+    return spark.read.schema(schema).parquet().limit(0)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows cached for the length of a block. Blocks lost with an executor are computed again."""
@@ -36,3 +44,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps, each too small to fill the cluster, at the same time and return their results."""
+    with ThreadPoolExecutor() as pool:
+        pending = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in pending]

@@ -11,7 +11,9 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every column expression triples the time it takes to build a plan.
+    # A stream runs the same few hundred generated classes in every batch; by default only 100 are kept.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression makes plans slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

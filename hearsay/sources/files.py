@@ -24,6 +24,11 @@ class Folder:
         found = (status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
         return sorted(entry for entry in found if not entry.startswith(("_", ".")))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The last, in sorted order, of the file names that match a glob pattern."""
+        matches = self._fs.globStatus(self._at(pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def is_file(self, name: str) -> bool:
         """Whether a name stands for a file."""
         return self._fs.isFile(self._at(name))

@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hearsay.plans.groups import last_by_key, sum_by_key
+from hearsay.plans.shaping import no_rows
 from hearsay.session import temporary_settings
 from hearsay.sources.files import Folder
 
 Transform = Callable[[DataFrame], DataFrame]
 
 _VERSIONS = "versions"
+_VERSION_GRACE_SECONDS = 600
 
 # With folders inside each day, time goes by files and not by bytes: all tasks write, and days are listed at once.
 _MANY_FOLDERS = {
@@ -150,7 +152,7 @@ class Table:
         root = self._folder.path
         paths = [f"{root}/{part.folder}" + (f"/day={part.day}" if part.day else "") for part in parts]
         if not paths:
-            return self._spark.read.schema(self._schema).parquet().limit(0)
+            return no_rows(self._spark, self._schema)
         with temporary_settings(self._spark, self._settings):
             rows = self._spark.read.schema(self._schema).option("basePath", root).parquet(*paths)
         return rows.drop(*(name for name in rows.columns if name not in self._schema.names))
@@ -170,10 +172,10 @@ class Table:
         return [_Part(folder, name.removeprefix("day="), folds) for name in self._folder.names(folder)]
 
     def _current(self) -> _Version:
-        names = self._folder.names(_VERSIONS)
-        if not names:
+        newest = self._folder.last_name(f"{_VERSIONS}/*.json")
+        if newest is None:
             return _Version(0, [], {})
-        saved = json.loads(self._folder.read_text(f"{_VERSIONS}/{names[-1]}"))
+        saved = json.loads(self._folder.read_text(f"{_VERSIONS}/{newest}"))
         return _Version(saved["number"], [_Part(*part) for part in saved["parts"]], saved["batches"])
 
     def _publish(self, added: list[_Part], removed: list[_Part], batch: Batch | None = None) -> bool:
@@ -191,8 +193,9 @@ class Table:
     def _retire(self, old: _Version, new: _Version) -> None:
         now = time.monotonic()
         unused = {part.folder for part in old.parts} - {part.folder for part in new.parts}
-        self._retired |= {name: now for name in (*unused, _version_file(old)) if self._folder.made(name)}
-        for name in [name for name, since in self._retired.items() if now - since >= self.grace_seconds]:
+        graces = dict.fromkeys(unused, self.grace_seconds) | {_version_file(old): _VERSION_GRACE_SECONDS}
+        self._retired |= {name: now + grace for name, grace in graces.items() if self._folder.made(name)}
+        for name in [name for name, deadline in self._retired.items() if deadline <= now]:
             self._folder.discard(name)
             del self._retired[name]
 

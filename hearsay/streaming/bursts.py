@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearsay.functions import times
-from hearsay.operators.campaigns import by_campaign
 from hearsay.plans.joins import lookup_join
 from hearsay.plans.scratch import materialize
 from hearsay.plans.shaping import cached
@@ -48,23 +47,10 @@ class NegativeBursts(ScoringJob):
         """The published bursts."""
         return self._table("bursts", f"campaign_id string, {_FIGURES_SCHEMA}, authors long, worst_score double")
 
-    def plan(self, source: DataFrame) -> DataFrame:
-        slot = times.period_start("ts", self._gap_micros)
-        return by_campaign(self._scored(source).where(F.col("score") < 0)).select(
-            "campaign_id",
-            "author_id",
-            slot.alias("slot"),
-            times.utc_day(slot).alias("day"),
-            F.col("ts").alias("first_ts"),
-            F.col("ts").alias("last_ts"),
-            F.lit(1).alias("posts"),
-            F.col("score").alias("worst_score"),
-        )
-
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(rows):
-            self.slots.upsert(rows, batch)
-            self.slot_authors.upsert(rows.where(F.col("author_id").isNotNull()), batch)
+        with cached(self._as_slots(self._scores(rows).where(F.col("score") < 0))) as new:
+            self.slots.upsert(new, batch)
+            self.slot_authors.upsert(new.where(F.col("author_id").isNotNull()), batch)
         # A burst only ever gains posts, so one with the same start and size as before has the same authors.
         identity = ["campaign_id", "first_ts", "posts"]
         known = self.bursts.read().select(*identity, "authors")
@@ -81,6 +67,19 @@ class NegativeBursts(ScoringJob):
     def _gap_micros(self) -> int:
         return self.gap // timedelta(microseconds=1)
 
+    def _as_slots(self, negative: DataFrame) -> DataFrame:
+        slot = times.period_start("ts", self._gap_micros)
+        return negative.select(
+            "campaign_id",
+            "author_id",
+            slot.alias("slot"),
+            times.utc_day(slot).alias("day"),
+            F.col("ts").alias("first_ts"),
+            F.col("ts").alias("last_ts"),
+            F.lit(1).alias("posts"),
+            F.col("score").alias("worst_score"),
+        )
+
     def _chain(self, slots: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("campaign_id").orderBy("slot")
         pause = times.micros_between(F.lag("last_ts").over(in_order), "first_ts")

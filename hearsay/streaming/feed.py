@@ -6,12 +6,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearsay.operators.campaigns import by_campaign
+from hearsay.operators.campaigns import Campaigns, by_campaign
+from hearsay.operators.lexicon import Lexicon
+from hearsay.operators.scoring import check_lists
 from hearsay.plans.groups import last_by_key
 from hearsay.plans.shaping import cached, spread
 from hearsay.sources import feed, schemas
 from hearsay.sources.table import Batch, Table
-from hearsay.streaming.job import ScoringJob, StreamJob
+from hearsay.streaming.job import StreamJob
 
 
 @dataclass
@@ -38,13 +40,19 @@ class FeedIngest(StreamJob):
 
 
 @dataclass
-class WithdrawableScores(ScoringJob):
+class WithdrawableScores(StreamJob):
     """Score the posts in feed lines, and honour delete notices whether they come before or after the post.
 
     A notice overwrites the post's row with an empty one that outranks every line of the post, so a later copy
     cannot bring it back. Compacting ``scores`` then takes the post's words out of the files in force.
     """
 
+    campaigns: Campaigns
+    lexicon: Lexicon
+
+    def __post_init__(self):
+        check_lists(self.campaigns, self.lexicon)
+
     @cached_property
     def scores(self) -> Table:
         """One row per post with all its campaigns, so that one notice reaches them all."""

@@ -9,20 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hearsay.operators.campaigns import Campaigns
+from hearsay.operators.campaigns import Campaigns, by_campaign
+from hearsay.operators.languages import scorable
 from hearsay.operators.lexicon import Lexicon
+from hearsay.operators.scoring import check_lists
 from hearsay.plans.scratch import scratch_scope
 from hearsay.session import temporary_settings
 from hearsay.sources.table import Batch, Table, Transform
 
 BATCH_INTERVAL = "3 seconds"
 
-# Unless the session says otherwise, state is kept on disk, where it can outgrow the memory of the executors.
-_STATE_DEFAULTS = {
+# Settings for every stream, unless the session has its own.
+_STREAM_DEFAULTS = {
+    # State is kept on disk, where it can outgrow the memory of the executors.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Text costs far more to process than to read, so even a small batch is worth splitting.
+    "spark.sql.files.openCostInBytes": "1m",
 }
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
@@ -66,7 +71,7 @@ class StreamJob(ABC):
 
     def _start(self, source: DataFrame, **trigger) -> StreamingQuery:
         writer = self.plan(source).writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch)
-        settings = {key: self.spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
+        settings = {key: self.spark.conf.get(key, default) for key, default in _STREAM_DEFAULTS.items()}
         with temporary_settings(self.spark, settings):
             return writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
@@ -89,8 +94,16 @@ class FollowingJob(StreamJob, ABC):
     _: KW_ONLY
     replay_horizon: str | None = None
 
-    def _followed(self, posts: DataFrame) -> DataFrame:
-        return self._first_copies(self.campaigns.follow(posts).drop("matches"))
+    def plan(self, source: DataFrame) -> DataFrame:
+        """Each post once. Keywords that are too many to match on the stream are left to ``_followed``."""
+        return self._followed_stream(source) if self.campaigns.index.is_inline else self._first_copies(scorable(source))
+
+    def _followed(self, batch_rows: DataFrame) -> DataFrame:
+        """The followed posts in a batch of ``plan``."""
+        return batch_rows if self.campaigns.index.is_inline else self.campaigns.follow(batch_rows)
+
+    def _followed_stream(self, source: DataFrame) -> DataFrame:
+        return self._first_copies(self.campaigns.follow(source).drop("matches"))
 
     def _first_copies(self, posts: DataFrame) -> DataFrame:
         if self.replay_horizon is None:
@@ -102,16 +115,20 @@ class FollowingJob(StreamJob, ABC):
 
 @dataclass
 class ScoringJob(FollowingJob, ABC):
-    """A job on the scores of followed posts. It refuses to start if a campaign's language lacks a list."""
+    """A job on the scores of followed posts. It cannot be made if a campaign's language lacks a list."""
 
     lexicon: Lexicon
 
-    def _start(self, source: DataFrame, **trigger) -> StreamingQuery:
-        self.lexicon.require(self.campaigns.languages)
-        return super()._start(source, **trigger)
+    def __post_init__(self):
+        check_lists(self.campaigns, self.lexicon)
+
+    def _scores(self, batch_rows: DataFrame) -> DataFrame:
+        """One scored row per campaign and post in a batch of ``plan``, with lists and keywords of any size."""
+        return by_campaign(self.lexicon.score(self._followed(batch_rows)))
 
-    def _scored(self, posts: DataFrame) -> DataFrame:
-        return self.lexicon.score(self._followed(posts))
+    def _score_stream(self, source: DataFrame) -> DataFrame:
+        """The same rows as a stream, to aggregate with state. Lists and keywords must be small enough to inline."""
+        return by_campaign(self.lexicon.score(self._followed_stream(source)))
 
 
 def distinct_days(rows: DataFrame) -> set[str]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hearsay.functions import times
 from hearsay.operators.campaigns import by_campaign
+from hearsay.operators.languages import is_scorable
 from hearsay.plans.joins import lookup_join
 from hearsay.plans.scratch import materialize
 from hearsay.sources.table import Batch, Table, latest_batch
@@ -44,16 +45,19 @@ class ComplaintReplies(ScoringJob):
         return self._table("replies", schema, ["day"])
 
     def plan(self, source: DataFrame) -> DataFrame:
-        may_complain = (F.size("campaign_ids") > 0) & F.col("repost_of_id").isNull()
-        is_reply = F.col("reply_to_id") != F.col("post_id")
-        posts = self.campaigns.tag(source).where(may_complain | is_reply)
-        posts = self._first_copies(posts.withColumn("text", F.when(may_complain, F.col("text")).otherwise("")))
-        scored = self.lexicon.score(posts).where((F.col("score") < 0) | is_reply)
-        return scored.withColumn("day", times.utc_day()).select(*_COMPLAINT, "reply_to_id")
+        """Each post once that may be a complaint or an answer."""
+        may_complain = is_scorable() & F.col("repost_of_id").isNull()
+        if self.campaigns.index.is_inline:
+            source = self.campaigns.tag(source).drop("matches")
+            may_complain &= F.size("campaign_ids") > 0
+        wanted = source.where(may_complain | F.col("reply_to_id").isNotNull())
+        return self._first_copies(wanted.withColumn("text", F.when(may_complain, F.col("text")).otherwise("")))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        posts = materialize(rows)
-        new_complaints = posts.where(F.col("score") < 0).select(*_COMPLAINT)
+        tagged = rows if self.campaigns.index.is_inline else self.campaigns.tag(rows)
+        scored = self.lexicon.score(tagged).withColumn("day", times.utc_day())
+        posts = materialize(scored.select(*_COMPLAINT, "reply_to_id"))
+        new_complaints = posts.where((F.col("score") < 0) & (F.size("campaign_ids") > 0)).select(*_COMPLAINT)
         new_replies = (
             posts.where(F.col("reply_to_id") != F.col("post_id"))
             .select("reply_to_id", "post_id", "ts", "author_id", "day")
@@ -121,9 +125,9 @@ class AuthorTurns(ScoringJob):
         return self._table("turns", schema, merge=latest_batch(["campaign_id", "author_id"]))
 
     def plan(self, source: DataFrame) -> DataFrame:
-        opinions = self._scored(source.where(F.col("author_id").isNotNull())).where(F.col("score") != 0)
+        opinions = self._score_stream(source.where(F.col("author_id").isNotNull())).where(F.col("score") != 0)
         in_order = F.struct("ts", "post_id")
-        authors = by_campaign(opinions).groupBy("campaign_id", "author_id").agg(
+        authors = opinions.groupBy("campaign_id", "author_id").agg(
             F.count("*").alias("opinions"),
             F.min_by("score", in_order).alias("first_score"),
             F.max_by("score", in_order).alias("latest_score"),

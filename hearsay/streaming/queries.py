@@ -9,21 +9,21 @@ from hearsay.operators.lexicon import POLARITIES
 from hearsay.plans.scratch import scratch_folder
 from hearsay.streaming.bursts import NegativeBursts
 from hearsay.streaming.feed import FeedIngest, WithdrawableScores
-from hearsay.streaming.job import ScoringJob
+from hearsay.streaming.job import StreamJob
 from hearsay.streaming.people import AuthorTurns, ComplaintReplies
 from hearsay.streaming.reports import IncrementalReport, RunningReport
 from hearsay.streaming.stores import KeyedScoreStream, ScoreStream, UpsertStream
-from hearsay.streaming.windows import LatestPreview, SlidingReputation, WindowCounts
+from hearsay.streaming.windows import ClosedWindows, LatestPreview, SlidingReputation, WindowCounts
 
 
 def stream_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store that the scoring job fills: one scored row per campaign and post."""
-    return _run_scoring_job(ScoreStream, spark, data_dir)
+    return _run(ScoreStream, spark, data_dir)
 
 
 def stream_keyed_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring job's output as text cells, one row per campaign and millisecond."""
-    return _run_scoring_job(KeyedScoreStream, spark, data_dir)
+    return _run(KeyedScoreStream, spark, data_dir)
 
 
 def stream_lexicon_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,32 +43,38 @@ def latest_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's posts and reputation per 30 seconds, and the number of posts that came too late."""
-    return _run_scoring_job(WindowCounts, spark, data_dir)
+    return _run(WindowCounts, spark, data_dir)
+
+
+def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each campaign's posts per 30 seconds, for the windows that a 30-second watermark has closed."""
+    data = Dataset(spark, data_dir)
+    return ClosedWindows(spark, scratch_folder(spark, "stream"), data.campaigns).drain(data.stream("posts")).read()
 
 
 def stream_sliding_reputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's reputation over an hour, every 15 minutes."""
-    return _run_scoring_job(SlidingReputation, spark, data_dir)
+    return _run(SlidingReputation, spark, data_dir)
 
 
 def stream_running_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running report of each campaign and language."""
-    return _run_scoring_job(RunningReport, spark, data_dir)
+    return _run(RunningReport, spark, data_dir)
 
 
 def stream_negative_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's runs of five or more negative posts at most five minutes apart."""
-    return _run_scoring_job(NegativeBursts, spark, data_dir)
+    return _run(NegativeBursts, spark, data_dir)
 
 
 def stream_complaint_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's complaints, with the answers they had within an hour."""
-    return _run_scoring_job(ComplaintReplies, spark, data_dir)
+    return _run(ComplaintReplies, spark, data_dir)
 
 
 def stream_author_turns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The authors whom each campaign has won over or lost."""
-    return _run_scoring_job(AuthorTurns, spark, data_dir)
+    return _run(AuthorTurns, spark, data_dir)
 
 
 def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +85,7 @@ def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of the posts in the raw feed that were never withdrawn."""
-    scores = _run_scoring_job(WithdrawableScores, spark, data_dir, source="feed_lines")
+    scores = _run(WithdrawableScores, spark, data_dir, source="feed_lines")
     return scores.select("campaign_id", "post_id", "ts", "score")
 
 
@@ -95,7 +101,7 @@ def report_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return IncrementalReport(spark, scratch_folder(spark, "stream")).drain(writes).read()
 
 
-def _run_scoring_job(job_type: type[ScoringJob], spark: SparkSession, data_dir: str, source: str = "posts") -> DataFrame:
+def _run(job_type: type[StreamJob], spark: SparkSession, data_dir: str, source: str = "posts") -> DataFrame:
     data = Dataset(spark, data_dir)
     job = job_type(spark, scratch_folder(spark, "stream"), data.campaigns, data.lexicon)
     return job.drain(data.stream(source)).read()

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from hearsay.functions import cells, scores, times
 from hearsay.operators import history, reports
-from hearsay.operators.campaigns import by_campaign
 from hearsay.plans.groups import last_by_key
 from hearsay.plans.scratch import materialize
 from hearsay.sources.stores import KeyedStore
@@ -43,7 +42,7 @@ class RunningReport(ScoringJob):
         return self._table("reports", f"campaign_id string, lang string, {reports.REPORT_SCHEMA}")
 
     def plan(self, source: DataFrame) -> DataFrame:
-        return reports.tally(by_campaign(self._scored(source)), _CAMPAIGN_AND_LANG)
+        return reports.tally(self._score_stream(source), _CAMPAIGN_AND_LANG)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         contenders = rows.unionByName(self.leaders.read().drop("place"))
@@ -100,7 +99,8 @@ def _tally_changes(writes: DataFrame, stored: DataFrame) -> DataFrame:
     # The semi join can be a broadcast of a small batch, and then the stored rows are filtered where they lie.
     old = old.join(writes.select("row_key"), "row_key", "left_semi")
     effective = new.join(old, "row_key", "left").where("old is null or new.write_id > old.write_id")
-    signed = history.valid_rows(history.validate(effective.select(F.inline(F.array_compact(F.array("new", "old"))))), "n")
+    both = effective.select(F.inline(F.array_compact(F.array("new", "old"))))
+    signed = history.valid_rows(history.validate(both), "n")
     is_row = F.col("polarity") == reports.ROW
     return reports.entries(signed, ["campaign_id", "ts", "score", "n"]).withColumns(
         {"minute": F.when(is_row, times.period_start("ts", times.MINUTE)), "cents": F.col("n") * scores.cents()}

@@ -5,9 +5,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from hearsay.operators.campaigns import by_campaign
+from hearsay.operators.campaigns import Campaigns, by_campaign
 from hearsay.operators.history import as_writes
-from hearsay.operators.languages import scorable
+from hearsay.operators.lexicon import Lexicon
+from hearsay.operators.scoring import check_lists
 from hearsay.plans.shaping import spread
 from hearsay.sources.stores import KeyedStore, ScoredStore
 from hearsay.sources.table import Batch
@@ -16,34 +17,33 @@ from hearsay.streaming.job import ScoringJob, StreamJob
 
 @dataclass
 class ScoreStream(ScoringJob):
-    """The scoring job: follow each campaign's keywords in its language, and store every post's score once.
-
-    Posts are scored inside each batch, so word lists and keywords may be of any size.
-    """
+    """The scoring job: follow each campaign's keywords in its language, and store every post's score once."""
 
     @cached_property
     def store(self) -> ScoredStore:
         """Where the scored rows go."""
         return ScoredStore(self.spark, f"{self.folder}/scores")
 
-    def plan(self, source: DataFrame) -> DataFrame:
-        return self._followed(source) if self.campaigns.is_inline else self._first_copies(scorable(source))
-
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        followed = rows if self.campaigns.is_inline else self.campaigns.follow(rows)
-        self.store.append(by_campaign(self.lexicon.score(followed)), batch)
+        self.store.append(self._scores(rows), batch)
 
     def read(self) -> DataFrame:
         return self.store.read()
 
 
 @dataclass
-class KeyedScoreStream(ScoringJob):
+class KeyedScoreStream(StreamJob):
     """The scoring job with text cells as output, under a key of campaign and millisecond.
 
     Of posts that share a key the highest id wins. A replay rewrites its own row, so the job keeps no state.
     """
 
+    campaigns: Campaigns
+    lexicon: Lexicon
+
+    def __post_init__(self):
+        check_lists(self.campaigns, self.lexicon)
+
     @cached_property
     def store(self) -> KeyedStore:
         """Where the cells go."""

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearsay.functions import scores, times
-from hearsay.operators.campaigns import by_campaign
+from hearsay.operators.campaigns import Campaigns, by_campaign
 from hearsay.operators.windows import PREVIEW_SIZE, WINDOW_SECONDS, preview_line, with_window
 from hearsay.plans.groups import last_by_key, sum_by_key, top_rows
 from hearsay.plans.shaping import cached
 from hearsay.sources.table import Batch, Table, adding_up, latest_batch
-from hearsay.streaming.job import FollowingJob, ScoringJob
+from hearsay.streaming.job import FollowingJob, ScoringJob, StreamJob
 
 _WINDOW = ["campaign_id", "window_start", "window_end"]
 _WINDOW_SCHEMA = "campaign_id string, window_start timestamp, window_end timestamp"
@@ -34,16 +34,13 @@ class LatestPreview(FollowingJob):
         shown = "array<struct<arrived_at: timestamp, post_id: long, text: string>>"
         return self._table("previews", f"{_WINDOW_SCHEMA}, posts long, preview string, shown {shown}")
 
-    def plan(self, source: DataFrame) -> DataFrame:
-        posts = with_window(by_campaign(self._followed(source)), "arrived_at", self.window_seconds)
-        return posts.select(*_WINDOW, "arrived_at", "post_id", "text")
-
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         published = self.previews.read()
-        with cached(rows):
-            counts = rows.select(*_WINDOW, F.lit(1).alias("posts")).unionByName(published.select(*_WINDOW, "posts"))
+        posts = with_window(by_campaign(self._followed(rows)), "arrived_at", self.window_seconds)
+        with cached(posts.select(*_WINDOW, "arrived_at", "post_id", "text")) as new:
+            counts = new.select(*_WINDOW, F.lit(1).alias("posts")).unionByName(published.select(*_WINDOW, "posts"))
             newest = last_by_key(sum_by_key(counts, _WINDOW), ["campaign_id"], "window_start")
-            candidates = rows.unionByName(published.select(*_WINDOW, F.inline("shown")))
+            candidates = new.unionByName(published.select(*_WINDOW, F.inline("shown")))
             shown = (
                 top_rows(candidates, ["campaign_id"], [F.desc("window_start"), "arrived_at", "post_id"], self.size)
                 .groupBy(*_WINDOW)
@@ -78,23 +75,55 @@ class WindowCounts(ScoringJob):
         """The rows that came too late to count."""
         return self._table("late", f"{_WINDOW_SCHEMA}, post_id long, ts timestamp, arrived_at timestamp, score double")
 
-    def plan(self, source: DataFrame) -> DataFrame:
-        rows = with_window(by_campaign(self._scored(source)), "ts", self.window_seconds)
-        is_late = times.micros_between("window_end", "arrived_at") > self.grace_seconds * times.SECOND
-        return rows.select(*_WINDOW, "post_id", "ts", "arrived_at", "score", is_late.alias("is_late"))
-
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        late = F.col("is_late").cast("long")
+        is_late = times.micros_between("window_end", "arrived_at") > self.grace_seconds * times.SECOND
+        late = is_late.cast("long")
         shares = {"posts": 1 - late, "late_posts": late, "cents": (1 - late) * scores.cents()}
-        with cached(rows):
-            self.late.append(rows.where("is_late"), batch)
-            self.windows.upsert(rows.withColumns(shares).withColumn("day", times.utc_day("window_start")), batch)
+        placed = with_window(self._scores(rows), "ts", self.window_seconds)
+        with cached(placed.select(*_WINDOW, "post_id", "ts", "arrived_at", "score")) as new:
+            self.late.append(new.where(is_late), batch)
+            self.windows.upsert(new.withColumns(shares).withColumn("day", times.utc_day("window_start")), batch)
 
     def read(self) -> DataFrame:
         reputation = scores.mean_of(F.col("cents"), F.col("posts")).alias("reputation")
         return self.windows.read().select(*_WINDOW, "posts", "late_posts", reputation)
 
 
+@dataclass
+class ClosedWindows(StreamJob):
+    """Each campaign's posts per window of post time, for consumers that need every figure to be final.
+
+    A window is published once, when a post ``delay`` past its end has been seen, so the state stays small. Posts
+    that lag more than ``delay`` behind those of earlier batches are not counted; ``WindowCounts`` keeps them all.
+    """
+
+    campaigns: Campaigns
+    window_seconds: int = WINDOW_SECONDS
+    delay: str = "30 seconds"
+
+    @cached_property
+    def windows(self) -> Table:
+        """One row per campaign and closed window."""
+        return self._table("windows", f"{_WINDOW_SCHEMA}, posts long")
+
+    def plan(self, source: DataFrame) -> DataFrame:
+        return (
+            self.campaigns.follow(source)
+            .withWatermark("ts", self.delay)
+            .dropDuplicates(["post_id", "ts"])
+            .transform(by_campaign)
+            .groupBy("campaign_id", F.window("ts", f"{self.window_seconds} seconds"))
+            .agg(F.count("*").alias("posts"))
+            .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+        )
+
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
+        self.windows.append(rows, batch)
+
+    def read(self) -> DataFrame:
+        return self.windows.read()
+
+
 @dataclass
 class SlidingReputation(ScoringJob):
     """A live curve of each campaign's reputation in overlapping windows of post time.
@@ -118,7 +147,7 @@ class SlidingReputation(ScoringJob):
 
     def plan(self, source: DataFrame) -> DataFrame:
         return (
-            by_campaign(self._scored(source))
+            self._score_stream(source)
             .groupBy("campaign_id", F.window("ts", self.length, self.slide))
             .agg(
                 F.count("*").alias("posts"),

@@ -115,10 +115,11 @@ def _feed_lines(rng: random.Random) -> list[tuple]:
     payloads += [message(id=wrong) for wrong in (None, "12", 1.5, 2**63, True, [1])]
     payloads += [message(text=wrong) for wrong in (None, 12, {"a": "b"})]
     payloads += [message(timestamp_ms=wrong) for wrong in (12, "", "12\n", "-1", "1" * 14, "١٢")]
-    payloads += [message()[:-1], message() + " x", message() * 2, message() + "]", f"[{message()}]", f" {message()}\r\n"]
+    payloads += [message()[:-1], message() + " x", message() * 2, message() + "]"]
+    payloads += [f"[{message()}]", f" {message()}\r\n", message(delete={"status": {"id": first_id}})]
     payloads += [None, "", " \t\r\n", "\u00a0", "null", "12", "{}", "{'limit': {'track': 1}}", "<html>", "{},1"]
     payloads += [json.dumps({"delete": {"status": {"id": first_id + rng.randrange(70)}}}) for _ in range(20)]
-    payloads += [json.dumps({"delete": {"status": {"id": str(first_id)}}}), message(delete={"status": {"id": first_id}})]
+    payloads += [json.dumps({"delete": {"status": {"id": str(first_id)}}})]
     payloads += [json.dumps({"limit": {"track": track}}) for track in (5, -1, 2**31 - 1, 2**31 - 1, 2**31, "5", None)]
     rng.shuffle(payloads)
     lines = [(number, at(rng.randrange(4) * 1800), payload) for number, payload in enumerate(payloads)]
@@ -147,7 +148,8 @@ def _writes(rng: random.Random) -> list[dict]:
     ]
     keys += ["", "probe", "2023123123590007", "c12023023023590007", "c12023123124000007", "c12023123123596007"] * 2
     words = ["good", "bad", "sick", "shop", "phone", "the", "", " good", "é", "\U0001f600", "￮", 'a"b\\']
-    scores = ["50.0", "-33.33", "0.0", "-0.0", "12.5", "300.0"] * 6 + ["999999.99", "1000000.0", "12,5", "NaN", "5", None]
+    scores = ["50.0", "-33.33", "0.0", "-0.0", "12.5", "300.0"] * 6
+    scores += ["999999.99", "1000000.0", "12,5", "NaN", "5", None]
     stamps = ["2023-12-28-23-59", "2023-12-31-23-59", "2024-02-30-10-00", "2023-2-5-10-00", "2020-01-01-00-00\n", None]
 
     def cell() -> str | None:
@@ -156,6 +158,7 @@ def _writes(rng: random.Random) -> list[dict]:
     writes = []
     for write_id in range(0, 1000, 2):
         cells = {"positive_words": cell(), "negative_words": cell(), "neutral_words": cell()}
-        writes.append(write(write_id, rng.choice(keys), score=rng.choice(scores), date_stamp=rng.choice(stamps), **cells))
+        key = rng.choice(keys)
+        writes.append(write(write_id, key, score=rng.choice(scores), date_stamp=rng.choice(stamps), **cells))
     writes += [row | {"write_id": row["write_id"] + 1} for row in rng.sample(writes, 30)]
     return rng.sample(writes, len(writes))

@@ -117,14 +117,15 @@ def test_row_keys_are_read_back(spark):
     valid = {"c12024010100000007": "c1", "2020240101000000007": "20", "a\n2024010100000007": "a\n"}
     assert_maps(spark, cells.key_campaign, valid)
     assert_maps(spark, cells.key_time, dict.fromkeys(valid, at(0.007)))
-    invalid = ["", "2024010100000007", "c2024023000000007", "c2024010100006007", "c1924010100000007", "c202401010000007"]
-    assert_maps(spark, cells.key_time, dict.fromkeys(invalid))
+    invalid = ["2024010100000007", "c2024023000000007", "c2024010100006007", "c1924010100000007", "c202401010000007"]
+    assert_maps(spark, cells.key_time, dict.fromkeys(["", *invalid]))
 
 
 def test_score_cells(spark):
     expected = {0.0: "0.0", 12.5: "12.5", -33.33: "-33.33", 100.0: "100.0", 2e7: "20000000.0"}
     assert_maps(spark, cells.score_cell, expected, "double")
-    assert_maps(spark, cells.parse_score, {"-33.33": -33.33} | dict.fromkeys(["12,5", "NaN", "", "5", "1.234", "1.0\n"]))
+    malformed = ["12,5", "NaN", "", "5", "1.234", "1.0\n"]
+    assert_maps(spark, cells.parse_score, {"-33.33": -33.33} | dict.fromkeys(malformed))
 
 
 def test_folder_names_are_plain_and_distinct(spark):

@@ -4,11 +4,12 @@ from collections import Counter, defaultdict
 from statistics import fmean
 
 import pytest
+from pyspark.sql import functions as F
 
 from hearsay import catalog
 from hearsay.analytics.queries import author_influence
 from hearsay.curation.queries import polarity_propagation
-from hearsay.learning.calibration import CALIBRATION_SCHEMA, apply_calibration
+from hearsay.learning.calibration import CALIBRATION_SCHEMA, apply_calibration, expected_ratings
 from hearsay.learning.queries import score_calibration
 from tests.compare import rows_of, run_sql
 from tests.rows import frame
@@ -89,3 +90,5 @@ def test_calibration_applies_to_scores_that_were_never_rated(spark):
     scored = frame(spark, "lang string, score double", [("en", -9.0), ("en", 49.0), ("en", 300.0), ("fr", 1.0)])
     chances = apply_calibration(scored, calibration).select("score", "p_positive")
     assert dict(rows_of(chances)) == {-9.0: 0.2, 49.0: 0.2, 300.0: 0.9, 1.0: None}
+    shares = expected_ratings(scored.withColumn("campaign_id", F.lit("c")), calibration)
+    assert rows_of(shares) == [("c", 4, pytest.approx(1.3 / 3), pytest.approx(1.5 / 3))]

@@ -34,7 +34,8 @@ def test_report_counts_skipped_cells_and_overwrites_its_output(spark, tmp_path):
         write(2, "a", positive_words=",été,été", score="50.0", date_stamp="2024-02-30-10-00"),
         write(3, "b", negative_words=None, score="12,5"),
     ]
-    store, output = f"{awkward.write_tables(tmp_path, {'store_writes': writes})}/store_writes.parquet", tmp_path / "r.json"
+    awkward.write_tables(tmp_path, {"store_writes": writes})
+    store, output = f"{tmp_path}/store_writes.parquet", tmp_path / "report.json"
     output.write_text("an older and much longer report " * 20)
     outcome = report_keyed_store(spark, store, str(output))
     assert outcome.skipped == {"date_stamp": 1, "positive_words": 0, "negative_words": 1, "score": 1}

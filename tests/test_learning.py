@@ -48,7 +48,9 @@ def test_classifier_learns_negation_and_ignores_test_labels(spark, tmp_path, lex
     assert_same(relabelled.predictions, outcome.predictions)
 
 
-@pytest.mark.parametrize(("rated", "verdict"), [({5: "negative"}, "neutral"), ({1: "neutral"}, "neutral"), ({1: "negative"}, "negative")])
+@pytest.mark.parametrize(
+    ("rated", "verdict"), [({5: "negative"}, "neutral"), ({1: "neutral"}, "neutral"), ({1: "negative"}, "negative")]
+)
 def test_classifier_with_one_label_or_none_to_learn_from(spark, tmp_path, lexicon, rated, verdict):
     posts = posts_frame(spark, [post(1, "good"), post(2, ""), post(3, "?!"), post(5, "unseen")])
     outcome = classify_posts(posts, ratings_frame(spark, rated), lexicon, str(tmp_path / "model"))

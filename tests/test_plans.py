@@ -110,7 +110,8 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark, large_scale):
 
 
 @pytest.mark.parametrize(
-    "name", ["stream_lexicon_refresh", "keyword_suggestions", "phrase_matches", "history_rescore", "repost_spread"]
+    "name",
+    ["stream_lexicon_refresh", "stream_complaint_replies", "keyword_suggestions", "history_rescore", "repost_spread"],
 )
 def test_results_are_the_same_when_nothing_may_be_broadcast(spark, awkward_dir, large_scale, name):
     assert_same(catalog.queries()[name](spark, awkward_dir), run_sql(awkward_dir, catalog.sql_for(name)))

@@ -9,8 +9,6 @@ from pyspark.errors import StreamingQueryException
 
 from hearsay import Dataset, Lexicon, MissingWordList, catalog
 from hearsay.dataset import TABLES
-from hearsay.operators.campaigns import by_campaign
-from hearsay.operators.windows import closed_window_counts
 from hearsay.sources import schemas
 from hearsay.sources.readers import read_stream
 from hearsay.sources.table import Table
@@ -19,7 +17,7 @@ from hearsay.streaming.feed import FeedIngest, WithdrawableScores
 from hearsay.streaming.people import AuthorTurns, ComplaintReplies
 from hearsay.streaming.reports import IncrementalReport, RunningReport
 from hearsay.streaming.stores import KeyedScoreStream, ScoreStream, UpsertStream
-from hearsay.streaming.windows import LatestPreview, SlidingReputation, WindowCounts
+from hearsay.streaming.windows import ClosedWindows, LatestPreview, SlidingReputation, WindowCounts
 from tests import awkward
 from tests.compare import assert_same, rows_of, run_sql
 from tests.rows import arrow_table, at, post
@@ -155,7 +153,8 @@ def test_late_rows_go_to_a_side_table(job, inbox):
 def test_a_late_post_unites_two_bursts(job, inbox):
     def after(*seconds):
         posts = [post(second, "bad phone", second, author_id=second % 2) for second in seconds]
-        return rows_of(job(NegativeBursts, min_posts=2).drain(inbox.add(posts)).read().select("first_ts", "posts", "authors"))
+        bursts = job(NegativeBursts, min_posts=2).drain(inbox.add(posts)).read()
+        return rows_of(bursts.select("first_ts", "posts", "authors"))
 
     assert set(after(0, 2, 600, 602)) == {(at(0), 2, 1), (at(600), 2, 1)}
     assert after(301) == [(at(0), 5, 2)]
@@ -199,11 +198,12 @@ def test_broken_lines_are_quarantined_with_a_reason(spark, tmp_path):
     assert dict(rows_of(ingest.quarantine.read().select("payload", "reason"))) == reasons
 
 
-def test_closed_windows_are_emitted_once_the_watermark_has_passed(spark, tmp_path, inbox, phone_campaign):
-    counts = closed_window_counts(by_campaign(phone_campaign.follow(inbox.stream)), "30 seconds")
-    writer = counts.writeStream.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "checkpoint"))
-    for seconds in ([0, 29.999, 30], [10, 125], [5, 300]):
-        inbox.add([post(int(second), "phone", second) for second in seconds])
-        writer.start(str(tmp_path / "out")).awaitTermination()
-    emitted = spark.read.parquet(str(tmp_path / "out")).select("window_start", "posts")
-    assert dict(rows_of(emitted)) == {at(0): 3, at(30): 1, at(120): 1}
+def test_closed_windows_are_published_once_the_watermark_has_passed(spark, tmp_path, inbox, phone_campaign):
+    def after(*seconds):
+        stream = inbox.add([post(int(second), "phone", second) for second in seconds])
+        windows = ClosedWindows(spark, str(tmp_path / "job"), phone_campaign).drain(stream).read()
+        return dict(rows_of(windows.select("window_start", "posts")))
+
+    assert after(0, 29.999, 30) == {}
+    assert after(10, 30, 125) == {at(0): 3, at(30): 1}
+    assert after(5, 300) == {at(0): 3, at(30): 1, at(120): 1}
