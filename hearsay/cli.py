@@ -21,6 +21,7 @@ from hearsay.session import build_session
 from hearsay.sources import schemas
 from hearsay.sources.readers import read_any_table, read_stream, with_times
 from hearsay.sources.stores import KeyedStore, ScoredStore
+from hearsay.sources.table import leftovers
 from hearsay.sources.word_lists import read_word_lists
 from hearsay.streaming.bursts import NegativeBursts
 from hearsay.streaming.feed import FeedIngest, WithdrawableScores
@@ -127,6 +128,11 @@ def _divide(spark: SparkSession, args: Namespace) -> None:
     ScoredStore(spark, args.store).divide([day.isoformat() for day in args.days])
 
 
+def _leftovers(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that a table no longer uses. Nothing is removed."""
+    print("\n".join(leftovers(spark, args.table)))
+
+
 def _load_lists(spark: SparkSession, args: Namespace) -> None:
     """Check the word-list files of all languages and publish them as a table."""
     load_word_lists(spark, args.source, args.output)
@@ -211,6 +217,7 @@ def _parser() -> ArgumentParser:
     add("rescore", _rescore, scoring, store="the imported store", output="the copy to write")
     add("compact", _compact, store="the keyed store")
     add("divide", _divide, store="the scored store").add_argument("days", nargs="+", type=date.fromisoformat)
+    add("leftovers", _leftovers, table="a store or other published table")
     add("load-lists", _load_lists, source="the folder of word lists", output="the table to publish")
     add("edit-lists", _edit_lists, source="the table of entries", edits="the edits", output="the table to publish")
 

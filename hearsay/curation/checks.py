@@ -19,8 +19,10 @@ def audit(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     'delimiter' and 'altered' entries can never equal a token, 'stopped' ones are overruled by the stop list,
     and 'both' ones count on both sides.
     """
-    classified = lexicon.classify(posts.where(F.col("text").isNotNull()))
-    listed = classified.select("post_id", "lang", F.sort_array(tokens_of(STOP, *OPINIONS)).alias("words")).distinct()
+    # With every entry on one list, the class of a token says whether it is an entry at all.
+    one_list = Lexicon(lexicon.entries.withColumn("kind", F.lit("stop")))
+    classified = one_list.classify(posts.where(F.col("text").isNotNull()))
+    listed = classified.select("post_id", "lang", F.sort_array(tokens_of(STOP)).alias("words")).distinct()
     usage = count_words(listed, ["lang"])
     word, is_opinion = F.col("word"), F.col("kind").isin(*SIDES)
     status = (

@@ -4,6 +4,7 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
 
 from hearsay.plans.groups import last_by_key
 from hearsay.plans.shaping import computed_once
@@ -24,6 +25,8 @@ MESSAGE_FIELDS = {
     "withheld": ("limit.track", "bigint"),
 }
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``kind``, the ``reason`` if it is broken, and the columns of a post or notice.
@@ -47,21 +50,27 @@ def first_lines(posts: DataFrame) -> DataFrame:
 
 
 def _wrapped_message() -> Column:
-    """The payload and its own hash as a JSON array.
+    """The payload, and an object with its hash, parsed as a JSON array.
 
-    The parser ignores whatever follows the first complete value. Finding the hash in second place proves
-    that the payload was exactly one value.
+    The parser ignores whatever follows the first complete value, so finding the hash in second place is what
+    proves that the payload was exactly one. Fields are read as variants, which keep their JSON type.
     """
-    return F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(","), F.xxhash64("payload"), F.lit("]")))
+    top_level = sorted({path.partition(".")[0] for path, _ in MESSAGE_FIELDS.values()})
+    schema = ArrayType(StructType([StructField(name, VariantType()) for name in (*top_level, "payload_hash")]))
+    wrapped = F.concat(F.lit("["), "payload", F.lit(',{"payload_hash":'), F.xxhash64("payload"), F.lit("}]"))
+    return F.from_json(wrapped, schema, _STRICT_JSON)
 
 
 @cache
 def _fields() -> Column:
     def typed(path: str, data_type: str) -> Column:
-        value = F.try_variant_get("wrapped", f"$[0].{path}", "variant")
+        name, _, inner_path = path.partition(".")
+        value = F.get("wrapped", 0)[name]
+        if inner_path:
+            value = F.try_variant_get(value, f"$.{inner_path}", "variant")
         return F.when(F.schema_of_variant(value) == data_type.upper(), value.try_cast(data_type))
 
-    is_json = F.try_variant_get("wrapped", "$[1]", "bigint").eqNullSafe(F.xxhash64("payload"))
+    is_json = F.get("wrapped", 1)["payload_hash"].try_cast("long").eqNullSafe(F.xxhash64("payload"))
     return F.struct(is_json.alias("is_json"), *(typed(*field).alias(name) for name, field in MESSAGE_FIELDS.items()))
 
 
@@ -85,7 +94,7 @@ def _kind() -> Column:
 def _reason() -> Column:
     return (
         F.when(F.col("kind") != BROKEN, None)
-        .when(~F.col("is_json"), "not one complete JSON value")
+        .when(~F.col("is_json"), "not one complete JSON object")
         .when(F.col("post_id").isNull() & F.col("text").isNull(), "unknown message")
         .when(F.col("post_id").isNull(), "id is not a 64-bit integer")
         .when(F.col("text").isNull(), "text is not a string")

@@ -56,17 +56,22 @@ class KeyedStore:
 
     def upsert(self, writes: DataFrame, batch: Batch | None = None) -> None:
         """Apply writes. Keys and cells are neither checked nor changed."""
-        self.append(current_writes(writes), batch)
+        self.table.upsert(with_key_day(writes), batch)
 
     def append(self, writes: DataFrame, batch: Batch | None = None) -> None:
         """Like ``upsert``, but all the writes stay in the files until the store is compacted."""
-        self.table.append(writes.withColumn("day", cells.key_day(F.col("row_key"))), batch)
+        self.table.append(with_key_day(writes), batch)
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """The current write of each key."""
         return self.table.read(days).drop("day")
 
 
+def with_key_day(writes: DataFrame) -> DataFrame:
+    """Add the ``day`` under which a ``KeyedStore`` keeps each write."""
+    return writes.withColumn("day", cells.key_day(F.col("row_key")))
+
+
 def _placed(rows: DataFrame, divided: bool) -> DataFrame:
     folder = cells.folder_name(F.col("campaign_id")) if divided else F.lit(_SHARED_FOLDER)
     return rows.withColumns({"day": times.utc_day(), "campaign": folder})

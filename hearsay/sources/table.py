@@ -21,6 +21,7 @@ from hearsay.sources.files import Folder
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_WRITE = "write="
 _VERSIONS = "versions"
 _VERSION_GRACE_SECONDS = 600
 
@@ -43,28 +44,35 @@ class ConcurrentChange(RuntimeError):
 
 
 class _Part(NamedTuple):
+    """What one write put into one day, whether it has one row per key, and how many folds it has been through."""
+
     folder: str
     day: str | None
+    merged: bool
     folds: int
 
+    @property
+    def path(self) -> str:
+        return self.folder if self.day is None else f"{self.folder}/day={self.day}"
+
 
 class _Version(NamedTuple):
     number: int
     parts: list[_Part]
     batches: dict[str, int]
 
-
-def _unchanged(rows: DataFrame) -> DataFrame:
-    return rows
+    @property
+    def path(self) -> str:
+        return f"{_VERSIONS}/{self.number:012}.json"
 
 
 class Table:
     """A lasting table. If it is partitioned, the first partition column must be ``day``.
 
-    With ``merge``, rows are upserted: it must reduce rows to one per key, in any order and any number of steps,
-    and a key must stay in one day. An append writes only its own rows, and they are merged with the older ones
-    on reading. Whenever ``fold_at`` appends of similar age have gathered they are folded into one, so a row is
-    rewritten a logarithmic number of times.
+    A ``merge`` rule makes it a keyed table. The rule must reduce rows to one per key, in any order and any number
+    of steps, and a key must stay in one day. A change writes only its own rows, which are merged with the older
+    ones on reading. Whenever ``fold_at`` writes of similar age have gathered they are folded into one, so a row
+    is rewritten a logarithmic number of times.
     """
 
     fold_at = 16
@@ -84,37 +92,33 @@ class Table:
         self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(schema)
         self._partition_by = list(partition_by)
-        self._merge = merge or _unchanged
+        self._merge_rule = merge
         self._settings = _MANY_FOLDERS if len(partition_by) > 1 else {}
         self._retired: dict[str, float] = {}
 
     def exists(self) -> bool:
         """Whether anything was ever published here."""
-        return self._current().number > 0
+        return _newest_version(self._folder).number > 0
 
     def days(self) -> list[str]:
         """The days that have rows, in order."""
-        return sorted({part.day for part in self._current().parts})
+        return sorted({part.day for part in self._parts()})
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """The rows now in force, of all days or some. Later changes do not affect the result."""
-        return self._merged(self._parts(days))
+        return self._scan_merged(self._parts(days))
 
     def read_unmerged(self) -> DataFrame:
         """The rows as they lie in the files, superseded ones included."""
-        return self._scan(self._parts(None))
-
-    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Merge rows among themselves, then append them."""
-        self.append(self._merge(self._conform(rows)), batch)
+        return self._scan(self._parts())
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows as they are."""
-        if self._skips(rows, batch):
-            return
-        self._publish(self._write(self._conform(rows)), [], batch)
-        while crowded := _crowded(self._parts(None), self.fold_at):
-            self._fold(crowded, self._merged(crowded))
+        self._add(self._conform(rows), self._merge_rule is None, batch)
+
+    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Merge rows among themselves, and add them."""
+        self._add(self._merge(self._conform(rows)), True, batch)
 
     def replace(self, rows: DataFrame, days: Collection[str] | None = None, batch: Batch | None = None) -> None:
         """Put ``rows`` in the place of all that is stored, or of what is stored for some days."""
@@ -124,76 +128,78 @@ class Table:
         if not self._publish(self._write(self._merge(self._conform(rows))), replaced, batch):
             raise ConcurrentChange(self._folder.path)
 
-    def compact(self, days: Collection[str] | None = None, rearrange: Transform = _unchanged) -> None:
-        """Rewrite days as few files without superseded rows; by default, all that span several appends."""
-        if days is None:
-            days = {day for day, count in Counter(part.day for part in self._parts(None)).items() if count > 1}
-        parts = self._parts(days)
-        if parts and not self._fold(parts, rearrange(self._merged(parts))):
+    def compact(self, days: Collection[str] | None = None, rearrange: Transform = lambda rows: rows) -> None:
+        """Rewrite days as few files without superseded rows; by default, all days that could gain from it."""
+        parts = self._parts(_unmerged_days(self._parts()) if days is None else days)
+        if parts and not self._fold(parts, rearrange(self._scan_merged(parts))):
             raise ConcurrentChange(self._folder.path)
 
+    def _add(self, rows: DataFrame, merged: bool, batch: Batch | None) -> None:
+        if self._skips(rows, batch):
+            return
+        self._publish(self._write(rows, merged), [], batch)
+        while crowded := _crowded(self._parts(), self.fold_at):
+            self._fold(crowded, self._scan_merged(crowded))
+
     def _skips(self, rows: DataFrame, batch: Batch | None) -> bool:
         """Whether the table holds this batch already. Its rows are computed anyway, to advance any stream state."""
-        if batch is None or self._current().batches.get(batch.stream, -1) < batch.number:
+        if batch is None or _newest_version(self._folder).batches.get(batch.stream, -1) < batch.number:
             return False
         rows.write.format("noop").mode("append").save()
         return True
 
     def _fold(self, parts: list[_Part], rows: DataFrame) -> bool:
-        return self._publish(self._write(rows, 1 + max(part.folds for part in parts)), parts)
+        return self._publish(self._write(rows, folds=1 + max(part.folds for part in parts)), parts)
 
-    def _parts(self, days: Collection[str] | None) -> list[_Part]:
-        return [part for part in self._current().parts if days is None or part.day in days]
+    def _parts(self, days: Collection[str] | None = None) -> list[_Part]:
+        return [part for part in _newest_version(self._folder).parts if days is None or part.day in days]
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"cast(`{f.name}` as {f.dataType.simpleString()})" for f in self._schema))
 
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return self._merge_rule(rows).selectExpr(*self._schema.names) if self._merge_rule else rows
+
     def _scan(self, parts: list[_Part]) -> DataFrame:
-        root = self._folder.path
-        paths = [f"{root}/{part.folder}" + (f"/day={part.day}" if part.day else "") for part in parts]
-        if not paths:
+        if not parts:
             return no_rows(self._spark, self._schema)
+        reader = self._spark.read.schema(self._schema).option("basePath", self._folder.path)
         with temporary_settings(self._spark, self._settings):
-            rows = self._spark.read.schema(self._schema).option("basePath", root).parquet(*paths)
-        return rows.drop(*(name for name in rows.columns if name not in self._schema.names))
-
-    def _merged(self, parts: list[_Part]) -> DataFrame:
-        rows = self._scan(parts)
-        return rows if len({part.day for part in parts}) == len(parts) else self._merge(rows)
-
-    def _write(self, rows: DataFrame, folds: int = 0) -> list[_Part]:
-        folder = self._folder.new_subfolder("write=")
+            rows = reader.parquet(*(f"{self._folder.path}/{part.path}" for part in parts))
+        return rows.selectExpr(*self._schema.names)
+
+    def _scan_merged(self, parts: list[_Part]) -> DataFrame:
+        """Only the days that need it are shuffled; the others are read as they lie."""
+        days = _unmerged_days(parts)
+        settled = self._scan([part for part in parts if part.day not in days])
+        unsettled = [part for part in parts if part.day in days]
+        return settled.unionByName(self._merge(self._scan(unsettled))) if unsettled else settled
+
+    def _write(self, rows: DataFrame, merged: bool = True, folds: int = 0) -> list[_Part]:
+        folder = self._folder.new_subfolder(_WRITE)
         # Rebalancing gathers each partition into few files, and splits one that is too large for a task.
         writer = rows.hint("rebalance", *self._partition_by).write.partitionBy(self._partition_by)
         with temporary_settings(rows.sparkSession, self._settings):
             writer.mode("append").parquet(f"{self._folder.path}/{folder}")
-        if not self._partition_by:
-            return [_Part(folder, None, folds)]
-        return [_Part(folder, name.removeprefix("day="), folds) for name in self._folder.names(folder)]
-
-    def _current(self) -> _Version:
-        newest = self._folder.last_name(f"{_VERSIONS}/*.json")
-        if newest is None:
-            return _Version(0, [], {})
-        saved = json.loads(self._folder.read_text(f"{_VERSIONS}/{newest}"))
-        return _Version(saved["number"], [_Part(*part) for part in saved["parts"]], saved["batches"])
+        days = [name.removeprefix("day=") for name in self._folder.names(folder)] if self._partition_by else [None]
+        return [_Part(folder, day, merged, folds) for day in days]
 
     def _publish(self, added: list[_Part], removed: list[_Part], batch: Batch | None = None) -> bool:
         """Add the next version, retrying if another writer takes its number. False if ``removed`` is gone."""
         while True:
-            old = self._current()
+            old = _newest_version(self._folder)
             if not set(removed) <= set(old.parts):
                 return False
             parts = sorted(set(old.parts) - set(removed)) + added
-            new = _Version(old.number + 1, parts, old.batches | dict([batch] if batch else []))
-            if self._folder.create_text(_version_file(new), json.dumps(new._asdict())):
+            new = _Version(old.number + 1, parts, old.batches | ({batch.stream: batch.number} if batch else {}))
+            if self._folder.create_text(new.path, json.dumps(new._asdict())):
                 self._retire(old, new)
                 return True
 
     def _retire(self, old: _Version, new: _Version) -> None:
         now = time.monotonic()
         unused = {part.folder for part in old.parts} - {part.folder for part in new.parts}
-        graces = dict.fromkeys(unused, self.grace_seconds) | {_version_file(old): _VERSION_GRACE_SECONDS}
+        graces = dict.fromkeys(unused, self.grace_seconds) | {old.path: _VERSION_GRACE_SECONDS}
         self._retired |= {name: now + grace for name, grace in graces.items() if self._folder.made(name)}
         for name in [name for name, deadline in self._retired.items() if deadline <= now]:
             self._folder.discard(name)
@@ -210,13 +216,33 @@ def adding_up(keys: Sequence[str]) -> Transform:
     return lambda rows: sum_by_key(rows, keys)
 
 
+def leftovers(spark: SparkSession, path: str) -> list[str]:
+    """The folders in a table that are not in force. A write that is still under way is among them."""
+    root = Folder(spark, path)
+    parts = _newest_version(root).parts
+    unused = {name for name in root.names() if name.startswith(_WRITE)} - {part.folder for part in parts}
+    for folder in {part.folder for part in parts if part.day is not None}:
+        unused |= {f"{folder}/{day}" for day in root.names(folder)}
+    return sorted(f"{root.path}/{name}" for name in unused - {part.path for part in parts})
+
+
+def _newest_version(root: Folder) -> _Version:
+    name = root.last_name(f"{_VERSIONS}/*.json")
+    if name is None:
+        return _Version(0, [], {})
+    saved = json.loads(root.read_text(f"{_VERSIONS}/{name}"))
+    return _Version(saved["number"], [_Part(*part) for part in saved["parts"]], saved["batches"])
+
+
+def _unmerged_days(parts: list[_Part]) -> set[str | None]:
+    """The days in which a key may have more than one row."""
+    writes = Counter(part.day for part in parts)
+    return {part.day for part in parts if writes[part.day] > 1 or not part.merged}
+
+
 def _crowded(parts: list[_Part], limit: int) -> list[_Part]:
     """The least folded of the parts that share their day and number of folds with ``limit - 1`` others."""
     peers = Counter((part.day, part.folds) for part in parts)
     crowded = [part for part in parts if peers[part.day, part.folds] >= limit]
     fewest = min((part.folds for part in crowded), default=0)
     return [part for part in crowded if part.folds == fewest]
-
-
-def _version_file(version: _Version) -> str:
-    return f"{_VERSIONS}/{version.number:012}.json"

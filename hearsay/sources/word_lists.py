@@ -6,11 +6,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearsay.plans.shaping import no_rows
+from hearsay.sources import schemas
+
 
 def read_word_lists(spark: SparkSession, folder: str) -> DataFrame:
     """``(lang, kind, word)`` for every line of every list, exactly as written."""
     lines = spark.read.schema("word string, lang string, kind string").text(folder)
-    return lines.select("lang", "kind", "word")
+    return lines.select("lang", "kind", "word") if lines.inputFiles() else no_rows(spark, schemas.LEXICON)
 
 
 def read_list_files(spark: SparkSession, paths: Mapping[tuple[str, str], str]) -> DataFrame:

@@ -6,11 +6,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearsay.functions import cells, scores, times
+from hearsay.functions import scores, times
 from hearsay.operators import history, reports
 from hearsay.plans.groups import last_by_key
 from hearsay.plans.scratch import materialize
-from hearsay.sources.stores import KeyedStore
+from hearsay.sources.stores import KeyedStore, with_key_day
 from hearsay.sources.table import Batch, Table, adding_up
 from hearsay.streaming.job import ScoringJob, StreamJob, distinct_days
 
@@ -81,7 +81,7 @@ class IncrementalReport(StreamJob):
         return self._table("reports", f"campaign_id string, {reports.REPORT_SCHEMA}")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        writes = materialize(history.current_writes(rows).withColumn("day", cells.key_day(F.col("row_key"))))
+        writes = materialize(with_key_day(history.current_writes(rows)))
         # The tallies go first: they need the store as it was, also when the batch is delivered again.
         self.tallies.upsert(_tally_changes(writes.drop("day"), self.store.read(distinct_days(writes))), batch)
         self.store.append(writes, batch)

@@ -4,9 +4,11 @@ import math
 import random
 from collections import Counter
 from datetime import date
+from functools import reduce
 from statistics import fmean, pstdev, stdev
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearsay import score_posts
@@ -19,10 +21,11 @@ DAY = 86_400
 
 
 def test_audience(spark, tmp_path):
-    authors_by_day = [range(60_000), range(30_000, 100_000), [None], [5, 5, None, 200_000]]
-    rows = [("c", at(day * DAY), author) for day, authors in enumerate(authors_by_day) for author in authors]
+    crowds = [spark.range(60_000), spark.range(30_000, 100_000)]
+    handfuls = [frame(spark, "id long", zip(authors)) for authors in ([None], [5, 5, None, 200_000])]
+    daily = [rows.toDF("author_id").withColumn("ts", F.lit(at(n * DAY))) for n, rows in enumerate(crowds + handfuls)]
     sketches = estimates.AudienceSketches(spark, str(tmp_path))
-    sketches.write(frame(spark, "campaign_id string, ts timestamp, author_id long", rows))
+    sketches.write(reduce(DataFrame.union, daily).withColumn("campaign_id", F.lit("c")))
 
     days = sketches.daily().orderBy("day").collect()
     assert [day.posts for day in days] == [60_000, 70_000, 1, 4]

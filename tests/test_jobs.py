@@ -123,6 +123,11 @@ def test_loading_word_lists_needs_all_twelve(spark, tmp_path, lexicon):
     assert ("en", "positive", "good", 2) in rows_of(table.read())
 
 
+def test_a_folder_without_any_list_fails_clearly(spark, tmp_path):
+    with pytest.raises(MissingWordList, match="en/positive"):
+        load_word_lists(spark, str(tmp_path), f"{tmp_path}/table")
+
+
 def test_applying_edits_again_changes_nothing(spark, awkward_dir, tmp_path):
     data = Dataset(spark, awkward_dir)
     once = publish_edited_lists(data.table("lexicon"), data.table("lexicon_edits"), str(tmp_path)).read()

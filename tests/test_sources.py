@@ -1,7 +1,5 @@
 """Lasting tables, the two stores, word-list files and readers."""
 
-from datetime import date
-
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -10,7 +8,7 @@ from hearsay.sources import schemas
 from hearsay.sources.files import Folder
 from hearsay.sources.readers import read_any_table, with_times
 from hearsay.sources.stores import KeyedStore, ScoredStore
-from hearsay.sources.table import Batch, ConcurrentChange, Table, adding_up
+from hearsay.sources.table import Batch, ConcurrentChange, Table, adding_up, leftovers
 from hearsay.sources.word_lists import read_list_files, read_word_lists, write_word_lists
 from tests.compare import assert_same, rows_of
 from tests.rows import at, frame, post, posts_frame, write
@@ -89,6 +87,7 @@ def test_scored_store_keeps_odd_ids_apart_and_reads_one_campaign(spark, tmp_path
     assert len(store.read(["2024-01-01"]).inputFiles()) == len(ids)
     assert len(store.read(["2024-01-02"]).inputFiles()) == 1
     assert rows_of(store.read(campaign_id="7").select("campaign_id", "post_id")) == [("7", 0), ("7", 1)]
+    assert [path.rpartition("/")[2] for path in leftovers(spark, str(tmp_path))] == ["day=2024-01-01"]
     assert_same(read_any_table(spark, str(tmp_path), schemas.CAMPAIGN_SCORES), rows)
 
 
@@ -98,7 +97,17 @@ def test_keyed_store_holds_the_highest_write_whole(spark, tmp_path):
     for writes in ([write(2, key, score=None), write(3, "probe")], [write(1, key, score="1.0")], [write(3, "probe")]):
         store.upsert(frame(spark, schemas.STORE_WRITES, writes))
     assert rows_of(store.read().select("row_key", "score", "neutral_words")) == [(key, None, ""), ("probe", "0.0", "")]
-    assert store.table.days() == [date(2024, 1, 1).isoformat(), "unknown"]
+    assert store.table.days() == ["2024-01-01", "unknown"]
+
+
+def test_a_single_append_to_the_keyed_store_is_merged_too(spark, tmp_path):
+    store = KeyedStore(spark, str(tmp_path))
+    store.append(frame(spark, schemas.STORE_WRITES, [write(1, "probe"), write(2, "probe")]))
+    assert rows_of(store.read().select("write_id")) == [(2,)]
+    [appended] = tmp_path.glob("write=*")
+    store.table.compact()
+    assert rows_of(store.table.read_unmerged().select("write_id")) == [(2,)]
+    assert leftovers(spark, str(tmp_path)) == [str(appended)]
 
 
 def test_word_lists_come_back_exactly_as_written(spark, tmp_path):

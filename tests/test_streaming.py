@@ -186,8 +186,8 @@ def test_a_withdrawn_post_stays_out_and_leaves_the_files(spark, tmp_path, job):
 def test_broken_lines_are_quarantined_with_a_reason(spark, tmp_path):
     # Deliberately corrupted feed lines, made up for the test.
     reasons = {
-        '{"id": 1, "text": "cut': "not one complete JSON value",
-        '{"limit": {"track": 1}} {}': "not one complete JSON value",
+        '{"id": 1, "text": "cut': "not one complete JSON object",
+        '{"limit": {"track": 1}} {}': "not one complete JSON object",
         '{"warning": {}}': "unknown message",
         '{"id": "1", "text": "a", "timestamp_ms": "5"}': "id is not a 64-bit integer",
         '{"id": 1, "text": 2, "timestamp_ms": "5"}': "text is not a string",
