@@ -11,17 +11,17 @@ from hearsay import catalog
 from hearsay.curation.edits import DatedLexicon
 from hearsay.jobs.backfill import backfill
 from hearsay.jobs.feed_report import feed_to_reports
-from hearsay.jobs.report import report_keyed_store, report_scored_store
+from hearsay.jobs.report import report_store
 from hearsay.jobs.upkeep import compact_keyed_store, import_keyed_store, rescore_history
 from hearsay.jobs.word_lists import load_word_lists, publish_edited_lists
 from hearsay.operators.campaigns import Campaigns
-from hearsay.operators.lexicon import Lexicon
+from hearsay.operators.lexicon import Lexicon, MissingWordList
 from hearsay.operators.reports import TOP_WORDS
 from hearsay.session import build_session
 from hearsay.sources import schemas
-from hearsay.sources.readers import read_any_table, read_stream, with_times
+from hearsay.sources.readers import complete_posts, read_any_table, read_stream
 from hearsay.sources.stores import KeyedStore, ScoredStore
-from hearsay.sources.table import leftovers
+from hearsay.sources.table import leftovers, published_columns
 from hearsay.sources.word_lists import read_word_lists
 from hearsay.streaming.bursts import NegativeBursts
 from hearsay.streaming.feed import FeedIngest, WithdrawableScores
@@ -51,7 +51,10 @@ def main(argv: Sequence[str] | None = None) -> None:
             parser.error("give either --campaigns, or all of --campaign, --lang and --keywords")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("hearsay").setLevel(logging.INFO)
-    args.run(build_session(f"hearsay {args.command}"), args)
+    try:
+        args.run(build_session(f"hearsay {args.command}"), args)
+    except (MissingWordList, FileNotFoundError) as error:
+        parser.exit(1, f"hearsay: error: {error}\n")
 
 
 def _score(spark: SparkSession, args: Namespace) -> None:
@@ -62,14 +65,14 @@ def _score(spark: SparkSession, args: Namespace) -> None:
     else:
         scoring = ScoreStream(spark, args.folder, campaigns, lexicon, replay_horizon=horizon)
     preview = LatestPreview(spark, f"{args.folder}/preview", campaigns, replay_horizon=horizon)
-    _run_streams([scoring, preview], with_times(_source(spark, args, schemas.POSTS)), args)
+    _run_streams([scoring, preview], complete_posts(_source(spark, args, schemas.POSTS)), args)
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Keep a live view of a stream of posts."""
     inputs = _campaigns(spark, args), _lexicon(spark, args)
     job = LIVE_VIEWS[args.view](spark, args.folder, *inputs, replay_horizon=args.replay_horizon)
-    _run_streams([job], with_times(_source(spark, args, schemas.POSTS)), args)
+    _run_streams([job], complete_posts(_source(spark, args, schemas.POSTS)), args)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
@@ -91,8 +94,7 @@ def _upsert(spark: SparkSession, args: Namespace) -> None:
 
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Write one JSON report on a whole store."""
-    job = report_scored_store if args.typed else report_keyed_store
-    print(job(spark, args.store, args.output, args.top).text)
+    print(report_store(spark, args.store, args.output, args.top).text)
 
 
 def _feed_report(spark: SparkSession, args: Namespace) -> None:
@@ -120,16 +122,19 @@ def _rescore(spark: SparkSession, args: Namespace) -> None:
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a keyed store as few files, without overwritten rows."""
+    _stored_columns(spark, args.store)
     compact_keyed_store(KeyedStore(spark, args.store)).orderBy("day", ascending=False).show()
 
 
 def _divide(spark: SparkSession, args: Namespace) -> None:
     """Rewrite finished days of a scored store as few files, in a folder per campaign."""
-    ScoredStore(spark, args.store).divide([day.isoformat() for day in args.days])
+    schema = schemas.HISTORY if "row_key" in _stored_columns(spark, args.store) else schemas.CAMPAIGN_SCORES
+    ScoredStore(spark, args.store, schema).divide([day.isoformat() for day in args.days])
 
 
 def _leftovers(spark: SparkSession, args: Namespace) -> None:
     """List the folders that a table no longer uses. Nothing is removed."""
+    _stored_columns(spark, args.table)
     print("\n".join(leftovers(spark, args.table)))
 
 
@@ -169,6 +174,13 @@ def _lexicon(spark: SparkSession, args: Namespace) -> Lexicon:
     return Lexicon(entries)
 
 
+def _stored_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns of a table that must exist."""
+    if columns := published_columns(spark, path):
+        return columns
+    raise FileNotFoundError(f"no table has been published at {path}")
+
+
 def _source(spark: SparkSession, args: Namespace, schema: str) -> DataFrame:
     return read_stream(spark, args.source, schema, args.format, args.files_per_batch)
 
@@ -207,10 +219,9 @@ def _parser() -> ArgumentParser:
     command.add_argument("--with-reports", action="store_true", help="also keep a report per campaign current")
 
     command = add("report", _report, store="the store to read", output="the JSON file to overwrite")
-    command.add_argument("--typed", action="store_true", help="the store holds typed rows and not text cells")
     command.add_argument("--top", type=int, default=TOP_WORDS, help="words per side (default: %(default)s)")
     add("feed-report", _feed_report, scoring, source="Parquet feed lines", folder="where all outputs go")
-    command = add("backfill", _backfill, scoring, source="Parquet posts", store="the scored store")
+    command = add("backfill", _backfill, scoring, source="the archive of posts", store="the scored store")
     command.add_argument("--first-day", type=date.fromisoformat, help="first UTC day to score, as yyyy-mm-dd")
     command.add_argument("--last-day", type=date.fromisoformat, help="last UTC day to score")
     add("import-store", _import_store, source="the keyed store", store="the typed store", quarantine="invalid rows")

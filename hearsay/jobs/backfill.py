@@ -10,8 +10,7 @@ from hearsay.operators.campaigns import Campaigns
 from hearsay.operators.lexicon import POLARITIES, Lexicon
 from hearsay.operators.scoring import campaign_scores, check_lists
 from hearsay.plans.shaping import spread
-from hearsay.sources import schemas
-from hearsay.sources.readers import read_table
+from hearsay.sources.readers import read_posts
 from hearsay.sources.stores import ScoredStore
 
 
@@ -32,7 +31,7 @@ def backfill(
         raise ValueError(f"the range of days ends on {last_day}, before it starts on {first_day}")
     check_lists(campaigns, lexicon)
     store = ScoredStore(spark, store_path)
-    posts = read_table(spark, archive_path, schemas.POSTS)
+    posts = read_posts(spark, archive_path)
     days = store.table.days()
     if first_day:
         posts = posts.where(F.col("ts") >= datetime.combine(first_day, time.min, UTC))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearsay.dataset import Dataset
 from hearsay.jobs.backfill import backfill, daily_totals
 from hearsay.jobs.feed_report import feed_to_reports
-from hearsay.jobs.report import report_keyed_store
+from hearsay.jobs.report import report_store
 from hearsay.jobs.upkeep import import_keyed_store, rescore_history
 from hearsay.jobs.word_lists import publish_edited_lists
 from hearsay.plans.scratch import scratch_folder
@@ -17,7 +17,7 @@ from hearsay.plans.scratch import scratch_folder
 def report_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON report on the whole keyed store."""
     output = f"{scratch_folder(spark, 'report')}/report.json"
-    report_keyed_store(spark, Dataset(spark, data_dir).path("store_writes"), output)
+    report_store(spark, Dataset(spark, data_dir).path("store_writes"), output)
     return spark.read.text(output, wholetext=True).toDF("report")
 
 

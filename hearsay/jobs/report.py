@@ -13,6 +13,8 @@ from hearsay.plans.shaping import spread
 from hearsay.sources import schemas
 from hearsay.sources.files import Folder
 from hearsay.sources.readers import read_any_table
+from hearsay.sources.stores import ScoredStore
+from hearsay.sources.table import published_columns
 
 _LOG = logging.getLogger(__name__)
 
@@ -44,18 +46,11 @@ def write_report(rows: DataFrame, output_path: str, top: int = TOP_WORDS) -> Rep
     return outcome
 
 
-def report_keyed_store(spark: SparkSession, store_path: str, output_path: str, top: int = TOP_WORDS) -> ReportOutcome:
-    """``write_report`` on the current rows of a store of text cells, all campaigns together."""
-    writes = spread(_read_store(spark, store_path, schemas.STORE_WRITES), "row_key")
-    return write_report(history.readable_cells(writes), output_path, top)
-
-
-def report_scored_store(spark: SparkSession, store_path: str, output_path: str, top: int = TOP_WORDS) -> ReportOutcome:
-    """``write_report`` on a store of typed rows, all campaigns together."""
-    return write_report(_read_store(spark, store_path, schemas.CAMPAIGN_SCORES), output_path, top)
-
-
-def _read_store(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if not path:
+def report_store(spark: SparkSession, store_path: str, output_path: str, top: int = TOP_WORDS) -> ReportOutcome:
+    """``write_report`` on all campaigns of a ``ScoredStore``, a ``KeyedStore``, or Parquet files of keyed writes."""
+    if not store_path:
         raise ValueError("the report needs the path of a store")
-    return read_any_table(spark, path, schema)
+    if "ts" in published_columns(spark, store_path):
+        return write_report(ScoredStore(spark, store_path).read(), output_path, top)
+    writes = spread(read_any_table(spark, store_path, schemas.STORE_WRITES), "row_key")
+    return write_report(history.readable_cells(writes), output_path, top)

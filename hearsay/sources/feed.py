@@ -2,12 +2,14 @@
 
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
 
 from hearsay.plans.groups import last_by_key
 from hearsay.plans.shaping import computed_once
+from hearsay.sources import schemas
+from hearsay.sources.table import Table
 
 BLANK, POST, DELETE, LIMIT, BROKEN = "blank", "post", "delete", "limit", "broken"
 
@@ -49,6 +51,11 @@ def first_lines(posts: DataFrame) -> DataFrame:
     return last_by_key(posts, ["post_id"], F.bitwise_not("line_id"))
 
 
+def ingested_posts(spark: SparkSession, path: str) -> Table:
+    """The table in which posts from the feed are kept, each from its lowest line even if that line comes last."""
+    return Table(spark, path, f"{schemas.POSTS}, line_id long", merge=first_lines)
+
+
 def _wrapped_message() -> Column:
     """The payload, and an object with its hash, parsed as a JSON array.
 

@@ -5,8 +5,10 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearsay.sources import schemas
+from hearsay.sources.feed import ingested_posts
 from hearsay.sources.files import Folder
-from hearsay.sources.table import Table
+from hearsay.sources.table import Table, published_columns
 
 
 def read_table(spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> DataFrame:
@@ -16,8 +18,16 @@ def read_table(spark: SparkSession, path: str, schema: str, file_format: str = "
 
 def read_any_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read plain Parquet, or a ``Table`` that a job has published. Its superseded rows are not merged away."""
-    table = Table(spark, path, schema)
-    return table.read_unmerged() if table.exists() else read_table(spark, path, schema)
+    if published_columns(spark, path):
+        return Table(spark, path, schema).read_unmerged()
+    return read_table(spark, path, schema)
+
+
+def read_posts(spark: SparkSession, path: str) -> DataFrame:
+    """Read an archive of posts: plain Parquet, or the table that ingesting the feed has filled."""
+    if published_columns(spark, path):
+        return ingested_posts(spark, path).read().drop("line_id")
+    return read_table(spark, path, schemas.POSTS)
 
 
 def read_stream(
@@ -34,9 +44,9 @@ def read_stream(
     return reader.load(path)
 
 
-def with_times(posts: DataFrame) -> DataFrame:
-    """Complete the times of posts from a source that gives only one of them, or none."""
+def complete_posts(posts: DataFrame) -> DataFrame:
+    """Fill in what a plain source may lack: one time from the other or from the clock, and an id from the rest."""
     now = F.current_timestamp()
-    return posts.withColumns(
-        {"ts": F.coalesce("ts", "arrived_at", now), "arrived_at": F.coalesce("arrived_at", "ts", now)}
-    )
+    times = {"ts": F.coalesce("ts", "arrived_at", now), "arrived_at": F.coalesce("arrived_at", "ts", now)}
+    content_id = F.xxhash64("ts", "lang", "text", "author_id")
+    return posts.withColumns(times).withColumn("post_id", F.coalesce("post_id", content_id))

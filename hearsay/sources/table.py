@@ -58,6 +58,7 @@ class _Part(NamedTuple):
 
 class _Version(NamedTuple):
     number: int
+    columns: list[str]
     parts: list[_Part]
     batches: dict[str, int]
 
@@ -96,10 +97,6 @@ class Table:
         self._settings = _MANY_FOLDERS if len(partition_by) > 1 else {}
         self._retired: dict[str, float] = {}
 
-    def exists(self) -> bool:
-        """Whether anything was ever published here."""
-        return _newest_version(self._folder).number > 0
-
     def days(self) -> list[str]:
         """The days that have rows, in order."""
         return sorted({part.day for part in self._parts()})
@@ -188,10 +185,13 @@ class Table:
         """Add the next version, retrying if another writer takes its number. False if ``removed`` is gone."""
         while True:
             old = _newest_version(self._folder)
+            if old.number and old.columns != self._schema.names:
+                raise ValueError(f"{self._folder.path} holds another kind of table, with the columns {old.columns}")
             if not set(removed) <= set(old.parts):
                 return False
             parts = sorted(set(old.parts) - set(removed)) + added
-            new = _Version(old.number + 1, parts, old.batches | ({batch.stream: batch.number} if batch else {}))
+            batches = old.batches | ({batch.stream: batch.number} if batch else {})
+            new = _Version(old.number + 1, self._schema.names, parts, batches)
             if self._folder.create_text(new.path, json.dumps(new._asdict())):
                 self._retire(old, new)
                 return True
@@ -216,6 +216,11 @@ def adding_up(keys: Sequence[str]) -> Transform:
     return lambda rows: sum_by_key(rows, keys)
 
 
+def published_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns of the table at a path; none if nothing was ever published there."""
+    return _newest_version(Folder(spark, path)).columns
+
+
 def leftovers(spark: SparkSession, path: str) -> list[str]:
     """The folders in a table that are not in force. A write that is still under way is among them."""
     root = Folder(spark, path)
@@ -229,9 +234,9 @@ def leftovers(spark: SparkSession, path: str) -> list[str]:
 def _newest_version(root: Folder) -> _Version:
     name = root.last_name(f"{_VERSIONS}/*.json")
     if name is None:
-        return _Version(0, [], {})
+        return _Version(0, [], [], {})
     saved = json.loads(root.read_text(f"{_VERSIONS}/{name}"))
-    return _Version(saved["number"], [_Part(*part) for part in saved["parts"]], saved["batches"])
+    return _Version(**saved | {"parts": [_Part(*part) for part in saved["parts"]]})
 
 
 def _unmerged_days(parts: list[_Part]) -> set[str | None]:

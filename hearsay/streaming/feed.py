@@ -22,8 +22,8 @@ class FeedIngest(StreamJob):
 
     @cached_property
     def posts(self) -> Table:
-        """Each post from its lowest line, even if that line is read last."""
-        return self._table("posts", f"{schemas.POSTS}, line_id long", merge=feed.first_lines)
+        """The posts, each with the ``line_id`` that it came from."""
+        return feed.ingested_posts(self.spark, f"{self.folder}/posts")
 
     @cached_property
     def quarantine(self) -> Table:

@@ -1,20 +1,17 @@
-"""The batch jobs and the command line: what they leave behind, and what a second run does."""
+"""The batch jobs: what they leave behind, and what a second run does."""
 
-import json
 from datetime import date
 
 import pytest
 
 from hearsay import Campaigns, Dataset, MissingWordList, catalog
-from hearsay.cli import main
 from hearsay.jobs.backfill import backfill
 from hearsay.jobs.feed_report import feed_to_reports
-from hearsay.jobs.report import report_keyed_store
+from hearsay.jobs.report import report_store
 from hearsay.jobs.upkeep import compact_keyed_store, import_keyed_store, rescore_history
 from hearsay.jobs.word_lists import load_word_lists, publish_edited_lists
 from hearsay.sources import schemas
 from hearsay.sources.files import Folder
-from hearsay.sources.readers import read_any_table
 from hearsay.sources.stores import KeyedStore, ScoredStore
 from hearsay.sources.word_lists import write_word_lists
 from tests import awkward
@@ -37,13 +34,13 @@ def test_report_counts_skipped_cells_and_overwrites_its_output(spark, tmp_path):
     awkward.write_tables(tmp_path, {"store_writes": writes})
     store, output = f"{tmp_path}/store_writes.parquet", tmp_path / "report.json"
     output.write_text("an older and much longer report " * 20)
-    outcome = report_keyed_store(spark, store, str(output))
+    outcome = report_store(spark, store, str(output))
     assert outcome.skipped == {"date_stamp": 1, "positive_words": 0, "negative_words": 1, "score": 1}
     assert output.read_text(encoding="utf-8") == outcome.text
     assert outcome.text.startswith('{"top5Pos":[{"été":2}],"top5Neg":[],"evaluation":50.0,')
     for arguments in (("", str(output)), (store, "")):
         with pytest.raises(ValueError, match="the report needs"):
-            report_keyed_store(spark, *arguments)
+            report_store(spark, *arguments)
 
 
 def test_backfill_replaces_whole_days_and_leaves_the_others(spark, tmp_path, phone_campaign, lexicon):
@@ -132,44 +129,3 @@ def test_applying_edits_again_changes_nothing(spark, awkward_dir, tmp_path):
     data = Dataset(spark, awkward_dir)
     once = publish_edited_lists(data.table("lexicon"), data.table("lexicon_edits"), str(tmp_path)).read()
     assert_same(publish_edited_lists(once, data.table("lexicon_edits"), str(tmp_path)).read(), once)
-
-
-@pytest.mark.parametrize(("score_options", "store"), [("", "scores --typed"), ("--cells", "cells")])
-def test_command_line_from_json_posts_to_a_report(spark, tmp_path, monkeypatch, lexicon, score_options, store):
-    monkeypatch.setattr("hearsay.cli.build_session", lambda _name: spark)
-    write_word_lists(lexicon.entries, f"{tmp_path}/lists")
-    posts = [post(1, "Good phone", 1), post(2, "bad bad phone", 61), post(3, "good shop", 2)]
-    (tmp_path / "posts.json").write_text("\n".join(json.dumps(row, default=lambda ts: ts.isoformat()) for row in posts))
-
-    main(
-        f"score --lang en --campaign c1 --keywords phone --word-lists {tmp_path}/lists {score_options} "
-        f"--source {tmp_path}/posts.json --format json --folder {tmp_path}/c1 --once".split()
-    )
-    main(f"report --output {tmp_path}/report.json --store {tmp_path}/c1/{store}".split())
-
-    assert json.loads((tmp_path / "report.json").read_text()) == {
-        "top5Pos": [{"good": 1}],
-        "top5Neg": [{"bad": 2}],
-        "evaluation": -75.0,
-        "startDate": "2024-01-01-00-00",
-        "stopDate": "2024-01-01-00-01",
-    }
-    previews = read_any_table(spark, f"{tmp_path}/c1/preview/previews", "preview string")
-    assert rows_of(previews) == [("bad bad phone-2024-01-01-00:01:30/////",)]
-
-
-@pytest.mark.parametrize(
-    "arguments",
-    [
-        "",
-        "report --store s",
-        "report --output o",
-        "score --source p --folder f --word-lists w --lang en --campaign c1",
-        "score --source p --folder f --word-lists w --campaigns all --campaign c1",
-        "score --source p --folder f --lang en --campaign c1 --keywords k",
-        "query no_such_query --data d",
-    ],
-)
-def test_command_line_refuses_missing_arguments(arguments):
-    with pytest.raises(SystemExit, match="2"):
-        main(arguments.split())

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from hearsay.sources import schemas
 from hearsay.sources.files import Folder
-from hearsay.sources.readers import read_any_table, with_times
+from hearsay.sources.readers import complete_posts, read_any_table
 from hearsay.sources.stores import KeyedStore, ScoredStore
 from hearsay.sources.table import Batch, ConcurrentChange, Table, adding_up, leftovers
 from hearsay.sources.word_lists import read_list_files, read_word_lists, write_word_lists
@@ -127,11 +127,22 @@ def test_list_files_may_lie_anywhere(spark, tmp_path):
 
 def test_missing_times_are_filled_in(spark):
     posts = [post(1, "a", 5, ts=None), post(2, "a", 6, arrived_at=None), post(3, "a", ts=None, arrived_at=None)]
-    rows = rows_of(with_times(posts_frame(spark, posts)).select("post_id", "ts", "arrived_at"))
+    rows = rows_of(complete_posts(posts_frame(spark, posts)).select("post_id", "ts", "arrived_at"))
     assert rows[:2] == [(1, at(5), at(5)), (2, at(6), at(6))]
     assert rows[2][1] == rows[2][2] > at(DAY)
 
 
+def test_posts_without_an_id_are_told_apart_by_their_content(spark):
+    posts = posts_frame(spark, [post(None, "a"), post(None, "a"), post(None, "b"), post(None, "a", 1)])
+    assert complete_posts(posts).select("post_id").distinct().count() == 3
+
+
+def test_a_table_refuses_a_writer_with_other_columns(spark, tmp_path):
+    Table(spark, str(tmp_path), COUNTS).append(counts(spark, a=1))
+    with pytest.raises(ValueError, match="another kind of table"):
+        Table(spark, str(tmp_path), "key string").replace(counts(spark, a=1))
+
+
 def test_a_folder_removes_and_overwrites_nothing_that_others_made(spark, tmp_path):
     (tmp_path / "theirs").mkdir()
     folder = Folder(spark, str(tmp_path))
