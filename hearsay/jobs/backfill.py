@@ -9,7 +9,6 @@ from hearsay.functions import scores, times
 from hearsay.operators.campaigns import Campaigns
 from hearsay.operators.lexicon import POLARITIES, Lexicon
 from hearsay.operators.scoring import campaign_scores, check_lists
-from hearsay.plans.shaping import spread
 from hearsay.sources.readers import read_posts
 from hearsay.sources.stores import ScoredStore
 
@@ -39,7 +38,7 @@ def backfill(
     if last_day:
         posts = posts.where(F.col("ts") <= datetime.combine(last_day, time.max, UTC))
         days = [day for day in days if day <= last_day.isoformat()]
-    store.replace(campaign_scores(spread(posts, "post_id"), campaigns, lexicon), days)
+    store.replace(campaign_scores(posts, campaigns, lexicon), days)
     return store
 
 

@@ -8,7 +8,7 @@ from hearsay.operators import reports
 from hearsay.operators.campaigns import Campaigns, by_campaign
 from hearsay.operators.lexicon import Lexicon
 from hearsay.operators.scoring import check_lists
-from hearsay.plans.shaping import spread
+from hearsay.sources.readers import read_posts
 from hearsay.sources.stores import ScoredStore
 from hearsay.sources.table import Table
 from hearsay.streaming.feed import FeedIngest
@@ -23,10 +23,11 @@ def feed_to_reports(lines: DataFrame, folder: str, campaigns: Campaigns, lexicon
     """
     spark = lines.sparkSession
     check_lists(campaigns, lexicon)
-    posts = FeedIngest(spark, f"{folder}/feed").drain(lines).read()
+    FeedIngest(spark, f"{folder}/feed").drain(lines)
 
+    posts = read_posts(spark, f"{folder}/feed/posts")
     store = ScoredStore(spark, f"{folder}/scores")
-    store.replace(by_campaign(lexicon.score(campaigns.follow(spread(posts, "post_id")))))
+    store.replace(by_campaign(lexicon.score(campaigns.follow(posts))))
 
     published = Table(spark, f"{folder}/reports", "campaign_id string, posts long, report string")
     per_campaign = reports.campaign_reports(store.read(), campaigns.launches)

@@ -10,6 +10,8 @@ from hearsay.plans.limits import BROADCAST_BYTES, INLINE_WORDS
 from hearsay.plans.scratch import materialize
 from hearsay.plans.shaping import computed_once
 
+_WORDS_PER_BUCKET = 2
+
 
 class WordIndex:
     """A table of ``(scope, word, value)`` with one row per scope and word. The scope is usually a language.
@@ -17,6 +19,8 @@ class WordIndex:
     Within the size limits, the table travels with the plan as a one-row subquery and words are looked up
     inside their row. That takes no shuffle and keeps no state, so it also runs on streams. A larger table is
     joined to the exploded words, which works on batches and inside ``foreachBatch``.
+
+    ``is_inline`` says which way was taken. If it is the first, ``words`` lists the distinct words.
     """
 
     def __init__(self, entries: DataFrame, default: Column):
@@ -74,7 +78,7 @@ def _as_buckets(entries: pa.Table) -> pa.Table:
     """
     scopes = entries["scope"].combine_chunks().dictionary_encode()
     scope_count = len(scopes.dictionary)
-    per_scope = entries.num_rows // max(scope_count, 1) + 1
+    per_scope = entries.num_rows // (max(scope_count, 1) * _WORDS_PER_BUCKET) + 1
     bucket = scopes.indices.to_numpy() * per_scope + entries["hash"].to_numpy() % per_scope
     ordered = entries.take(np.argsort(bucket))
     starts = np.searchsorted(np.sort(bucket), np.arange(scope_count * per_scope + 1))

@@ -21,7 +21,7 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal out an input that has too few splits to keep the cores busy. Large inputs pass untouched."""
+    """Deal out a scan that has too few splits to keep the cores busy. Large inputs pass untouched."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, key) if rows.rdd.getNumPartitions() * 2 <= cores else rows
 

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Unlike the default encoding, this one has statistics, so a filter on time can skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a skewed join even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A stream runs the same few hundred generated classes in every batch; by default only 100 are kept.
@@ -16,18 +18,27 @@ DEFAULTS = {
     # Recording the Python call site of every column expression makes plans slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def build_session(app_name: str = "hearsay", settings: dict[str, str] | None = None) -> SparkSession:
     """Get or start a session. Results do not depend on these defaults, so any other session works too."""
     conf = SparkConf().setAll(list({**DEFAULTS, **(settings or {})}.items()))
     spark = SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
-    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
-        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    for key, value in unless_set(spark, local_defaults(spark)).items():
+        spark.conf.set(key, value)
     return spark
 
 
+def local_defaults(spark: SparkSession) -> dict[str, str]:
+    """On one machine, a shuffle partition per core. A stream would otherwise keep 200 state stores."""
+    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
+
+
+def unless_set(spark: SparkSession, settings: dict[str, str]) -> dict[str, str]:
+    """Those of some settings for which the session has no value of its own."""
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run on this machine."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -5,8 +5,9 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearsay.plans.shaping import spread
 from hearsay.sources import schemas
-from hearsay.sources.feed import ingested_posts
+from hearsay.sources.feed import first_lines, ingested_posts
 from hearsay.sources.files import Folder
 from hearsay.sources.table import Table, published_columns
 
@@ -26,8 +27,8 @@ def read_any_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def read_posts(spark: SparkSession, path: str) -> DataFrame:
     """Read an archive of posts: plain Parquet, or the table that ingesting the feed has filled."""
     if published_columns(spark, path):
-        return ingested_posts(spark, path).read().drop("line_id")
-    return read_table(spark, path, schemas.POSTS)
+        return first_lines(spread(ingested_posts(spark, path).read_unmerged(), "post_id")).drop("line_id")
+    return spread(read_table(spark, path, schemas.POSTS), "post_id")
 
 
 def read_stream(

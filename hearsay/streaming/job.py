@@ -13,8 +13,9 @@ from hearsay.operators.campaigns import Campaigns, by_campaign
 from hearsay.operators.languages import scorable
 from hearsay.operators.lexicon import Lexicon
 from hearsay.operators.scoring import check_lists
+from hearsay.plans.groups import without_nearby_copies
 from hearsay.plans.scratch import scratch_scope
-from hearsay.session import temporary_settings
+from hearsay.session import local_defaults, temporary_settings, unless_set
 from hearsay.sources.table import Batch, Table, Transform
 
 BATCH_INTERVAL = "3 seconds"
@@ -71,8 +72,7 @@ class StreamJob(ABC):
 
     def _start(self, source: DataFrame, **trigger) -> StreamingQuery:
         writer = self.plan(source).writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch)
-        settings = {key: self.spark.conf.get(key, default) for key, default in _STREAM_DEFAULTS.items()}
-        with temporary_settings(self.spark, settings):
+        with temporary_settings(self.spark, unless_set(self.spark, _STREAM_DEFAULTS | local_defaults(self.spark))):
             return writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def _run_batch(self, rows: DataFrame, number: int) -> None:
@@ -106,6 +106,7 @@ class FollowingJob(StreamJob, ABC):
         return self._first_copies(self.campaigns.follow(source).drop("matches"))
 
     def _first_copies(self, posts: DataFrame) -> DataFrame:
+        posts = without_nearby_copies(posts, "post_id")
         if self.replay_horizon is None:
             return posts.dropDuplicates(["post_id"])
         # The watermark runs on the job's own clock, so no post is ever behind it.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hearsay.functions import scores, times
 from hearsay.operators.campaigns import Campaigns, by_campaign
 from hearsay.operators.windows import PREVIEW_SIZE, WINDOW_SECONDS, preview_line, with_window
-from hearsay.plans.groups import last_by_key, sum_by_key, top_rows
+from hearsay.plans.groups import last_by_key, sum_by_key, top_rows, without_nearby_copies
 from hearsay.plans.shaping import cached
 from hearsay.sources.table import Batch, Table, adding_up, latest_batch
 from hearsay.streaming.job import FollowingJob, ScoringJob, StreamJob
@@ -109,6 +109,8 @@ class ClosedWindows(StreamJob):
     def plan(self, source: DataFrame) -> DataFrame:
         return (
             self.campaigns.follow(source)
+            .select("post_id", "ts", "campaign_ids")
+            .transform(without_nearby_copies, "post_id")
             .withWatermark("ts", self.delay)
             .dropDuplicates(["post_id", "ts"])
             .transform(by_campaign)

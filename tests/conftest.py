@@ -15,7 +15,7 @@ from tests.rows import frame
 def spark():
     """A local session in a time zone with an odd offset, so that any reliance on UTC shows."""
     settings = {
-        "spark.master": "local[4]",
+        "spark.master": "local[*]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "Pacific/Chatham",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hearsay import Dataset, catalog
 from hearsay.plans import graphs, limits
-from hearsay.plans.groups import running_total, top_rows
+from hearsay.plans.groups import running_total, top_rows, without_nearby_copies
 from hearsay.plans.joins import lookup_join
 from hearsay.plans.scratch import scratch_folder, scratch_scope
 from hearsay.session import temporary_settings
@@ -88,6 +88,12 @@ def test_lookup_join_spreads_a_hot_key(spark, large_scale):
     assert max(task_sizes.values()) < 1200
 
 
+def test_nearby_copies_are_dropped_where_they_lie(spark):
+    rows = spark.range(0, 6000, numPartitions=2).select(F.when(F.col("id") % 1000 == 1, F.col("id")).otherwise(0))
+    kept = Counter(row[0] for row in without_nearby_copies(rows.toDF("id"), "id").collect())
+    assert kept == {0: 2} | dict.fromkeys(range(1, 6000, 1000), 1)
+
+
 def test_running_total_across_slices(spark, large_scale):
     groups = {"hot": range(500), "small": range(3), "z": range(1)}
     rows = frame(spark, "key string, n long", [(key, n) for key, values in groups.items() for n in values])

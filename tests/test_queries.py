@@ -1,5 +1,6 @@
 """Every query that has SQL returns exactly what its SQL states: on realistic, on awkward and on empty tables."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -19,7 +20,7 @@ def results(request, spark):
         return QUERIES[name](spark.newSession(), data_dir).toArrow()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(os.cpu_count())
     yield {(c["name"], c["data"]): pool.submit(run, c["name"], request.getfixturevalue(c["data"])) for c in cases}
     pool.shutdown(cancel_futures=True)
 

@@ -8,7 +8,7 @@ from hearsay.sources import schemas
 from hearsay.sources.files import Folder
 from hearsay.sources.readers import complete_posts, read_any_table
 from hearsay.sources.stores import KeyedStore, ScoredStore
-from hearsay.sources.table import Batch, ConcurrentChange, Table, adding_up, leftovers
+from hearsay.sources.table import Batch, ConcurrentChange, Table, adding_up, leftovers, published_columns
 from hearsay.sources.word_lists import read_list_files, read_word_lists, write_word_lists
 from tests.compare import assert_same, rows_of
 from tests.rows import at, frame, post, posts_frame, write
@@ -23,7 +23,7 @@ def counts(spark, **values):
 
 def test_a_batch_is_applied_once_per_stream(spark, tmp_path):
     table = Table(spark, str(tmp_path), COUNTS, merge=adding_up(["key"]))
-    assert not table.exists() and rows_of(table.read()) == []
+    assert not published_columns(spark, str(tmp_path)) and rows_of(table.read()) == []
     for batch in (Batch("one", 0), Batch("one", 0), Batch("other", 0), Batch("one", 1), Batch("one", 0)):
         table.append(counts(spark, a=1), batch)
     assert rows_of(table.read()) == [("a", 3)]

@@ -1,5 +1,6 @@
 """Streams give the same result whatever the order, the batch boundaries and the moments at which they fail."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -93,7 +94,7 @@ def troubled_runs(request, spark, awkward_dir, tmp_path_factory):
         return restarted.read().toArrow(), failures
 
     names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
-    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(os.cpu_count()) as pool:
         patch.setattr(Table, "_publish", publish_and_fail)
         yield {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in names}
 
