@@ -15,14 +15,14 @@ from hearsay.jobs.report import report_store
 from hearsay.jobs.upkeep import compact_keyed_store, import_keyed_store, rescore_history
 from hearsay.jobs.word_lists import load_word_lists, publish_edited_lists
 from hearsay.operators.campaigns import Campaigns
-from hearsay.operators.lexicon import Lexicon, MissingWordList
+from hearsay.operators.lexicon import KINDS, Lexicon, MissingWordList
 from hearsay.operators.reports import TOP_WORDS
 from hearsay.session import build_session
 from hearsay.sources import schemas
 from hearsay.sources.readers import complete_posts, read_any_table, read_stream
 from hearsay.sources.stores import KeyedStore, ScoredStore
 from hearsay.sources.table import leftovers, published_columns
-from hearsay.sources.word_lists import read_word_lists
+from hearsay.sources.word_lists import read_list_files, read_word_lists
 from hearsay.streaming.bursts import NegativeBursts
 from hearsay.streaming.feed import FeedIngest, WithdrawableScores
 from hearsay.streaming.job import BATCH_INTERVAL, StreamJob
@@ -59,19 +59,18 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Score a stream of posts into a store, and keep a preview of the newest ones."""
-    campaigns, lexicon, horizon = _campaigns(spark, args), _lexicon(spark, args), args.replay_horizon
+    campaigns, lexicon = _scoring_inputs(spark, args)
     if args.cells:
         scoring = KeyedScoreStream(spark, args.folder, campaigns, lexicon)
     else:
-        scoring = ScoreStream(spark, args.folder, campaigns, lexicon, replay_horizon=horizon)
-    preview = LatestPreview(spark, f"{args.folder}/preview", campaigns, replay_horizon=horizon)
+        scoring = ScoreStream(spark, args.folder, campaigns, lexicon, replay_horizon=args.replay_horizon)
+    preview = LatestPreview(spark, f"{args.folder}/preview", campaigns, replay_horizon=args.replay_horizon)
     _run_streams([scoring, preview], complete_posts(_source(spark, args, schemas.POSTS)), args)
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Keep a live view of a stream of posts."""
-    inputs = _campaigns(spark, args), _lexicon(spark, args)
-    job = LIVE_VIEWS[args.view](spark, args.folder, *inputs, replay_horizon=args.replay_horizon)
+    job = LIVE_VIEWS[args.view](spark, args.folder, *_scoring_inputs(spark, args), replay_horizon=args.replay_horizon)
     _run_streams([job], complete_posts(_source(spark, args, schemas.POSTS)), args)
 
 
@@ -82,7 +81,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 def _score_feed(spark: SparkSession, args: Namespace) -> None:
     """Score a stream of raw feed lines, honouring its delete notices."""
-    job = WithdrawableScores(spark, args.folder, _campaigns(spark, args), _lexicon(spark, args))
+    job = WithdrawableScores(spark, args.folder, *_scoring_inputs(spark, args))
     _run_streams([job], _source(spark, args, schemas.FEED_LINES), args)
 
 
@@ -100,13 +99,12 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 def _feed_report(spark: SparkSession, args: Namespace) -> None:
     """Go from raw feed lines to one JSON report per campaign."""
     lines = read_stream(spark, args.source, schemas.FEED_LINES)
-    feed_to_reports(lines, args.folder, _campaigns(spark, args), _lexicon(spark, args))
+    feed_to_reports(lines, args.folder, *_scoring_inputs(spark, args))
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Score an archive of posts in one batch, replacing the days that it covers."""
-    inputs = _campaigns(spark, args), _lexicon(spark, args)
-    backfill(spark, args.source, args.store, *inputs, args.first_day, args.last_day)
+    backfill(spark, args.source, args.store, *_scoring_inputs(spark, args), args.first_day, args.last_day)
 
 
 def _import_store(spark: SparkSession, args: Namespace) -> None:
@@ -117,7 +115,7 @@ def _import_store(spark: SparkSession, args: Namespace) -> None:
 def _rescore(spark: SparkSession, args: Namespace) -> None:
     """Copy an imported store, bringing its rows up to the present word lists."""
     rows = read_any_table(spark, args.store, schemas.HISTORY)
-    rescore_history(rows, args.output, _campaigns(spark, args), _lexicon(spark, args))
+    rescore_history(rows, args.output, *_scoring_inputs(spark, args))
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
@@ -158,20 +156,23 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         result.show(truncate=80)
 
 
-def _campaigns(spark: SparkSession, args: Namespace) -> Campaigns:
+def _scoring_inputs(spark: SparkSession, args: Namespace) -> tuple[Campaigns, Lexicon]:
     if args.campaigns:
-        return Campaigns(read_any_table(spark, args.campaigns, schemas.CAMPAIGNS))
-    return Campaigns.single(spark, args.campaign, args.lang, args.keywords)
-
+        campaigns = Campaigns(read_any_table(spark, args.campaigns, schemas.CAMPAIGNS))
+    else:
+        campaigns = Campaigns.single(spark, args.campaign, args.lang, args.keywords)
 
-def _lexicon(spark: SparkSession, args: Namespace) -> Lexicon:
     if args.word_lists:
         entries = read_word_lists(spark, args.word_lists)
+    elif args.list_files:
+        files = {(lang, kind): path for lang in campaigns.languages for kind, path in zip(KINDS, args.list_files)}
+        entries = read_list_files(spark, files)
     else:
         entries = read_any_table(spark, args.lexicon, schemas.LEXICON)
+
     if args.edits:
-        return DatedLexicon(entries, read_any_table(spark, args.edits, schemas.LEXICON_EDITS))
-    return Lexicon(entries)
+        return campaigns, DatedLexicon(entries, read_any_table(spark, args.edits, schemas.LEXICON_EDITS))
+    return campaigns, Lexicon(entries)
 
 
 def _stored_columns(spark: SparkSession, path: str) -> list[str]:
@@ -257,6 +258,7 @@ def _scoring_options() -> ArgumentParser:
     options.add_argument("--campaigns", metavar="PATH", help="a table of launches, instead of the three above")
     lists = options.add_mutually_exclusive_group(required=True)
     lists.add_argument("--word-lists", metavar="PATH", help="text files in PATH/lang=CODE/kind=KIND/")
+    lists.add_argument("--list-files", nargs=3, metavar=tuple(map(str.upper, KINDS)), help="one text file per kind")
     lists.add_argument("--lexicon", metavar="PATH", help="a table of list entries")
     options.add_argument("--edits", metavar="PATH", help="dated edits; each post is scored by the lists of its time")
     return options

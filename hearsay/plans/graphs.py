@@ -1,6 +1,6 @@
 """Iterative graph algorithms on tables of whole-number node ids.
 
-Every step is written to shared storage, so a lost executor costs one step at most. Every join is a
+Every step is written to shared storage, so a lost executor costs one step at most. Edges are joined with a
 ``LookupJoin``, so a node with a large share of all edges does not end up in one task.
 """
 

@@ -110,7 +110,7 @@ def _add_up_answers(rows: DataFrame) -> DataFrame:
 class AuthorTurns(ScoringJob):
     """List the authors whose first and latest opinion in a campaign have opposite signs.
 
-    The state is three values per campaign and author, however much the author writes and in whatever order.
+    The state is one short row per campaign and author, however much the author writes and in whatever order.
     """
 
     output_mode = "update"

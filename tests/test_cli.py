@@ -10,6 +10,7 @@ from hearsay.sources import schemas
 from hearsay.sources.readers import read_any_table
 from hearsay.sources.stores import ScoredStore
 from hearsay.sources.word_lists import write_word_lists
+from tests import awkward
 from tests.compare import assert_same, rows_of, run_sql
 from tests.rows import post
 
@@ -35,6 +36,18 @@ def test_ingested_posts_can_be_backfilled(spark, awkward_dir, tmp_path):
     assert_same(ScoredStore(spark, f"{tmp_path}/scores").read(), run_sql(awkward_dir, from_feed))
 
 
+def test_backfill_with_three_list_files(spark, tmp_path):
+    for name, word in {"praise": "bon", "blame": "nul", "skip": "le"}.items():
+        (tmp_path / name).write_text(word)
+    awkward.write_tables(tmp_path, {"posts": [post(1, "le bon nul nul café", lang="fr")]})
+    main(
+        f"backfill --campaign c --lang fr --keywords café --list-files {tmp_path}/praise {tmp_path}/blame "
+        f"{tmp_path}/skip --source {tmp_path}/posts.parquet --store {tmp_path}/store".split()
+    )
+    stored = ScoredStore(spark, f"{tmp_path}/store").read().select(*schemas.WORD_COLUMNS)
+    assert rows_of(stored) == [(["bon"], ["nul", "nul"], ["café"])]
+
+
 def test_a_store_that_does_not_exist_is_an_error(tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         main(["compact", "--store", str(tmp_path)])
