@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from hearsay import Dataset, Lexicon
 from hearsay.learning.classifier import TEST_EVERY, classify_posts
-from hearsay.learning.ratings import labels
+from hearsay.learning.ratings import labelled_posts, labels, word_polarity, write_learned_lists
 from hearsay.learning.similarity import similar_words
 from hearsay.learning.topics import MISCELLANEOUS, complaint_topics
 from hearsay.sources import schemas
+from hearsay.sources.word_lists import read_word_lists
 from tests.compare import assert_same, rows_of
 from tests.rows import frame, post, posts_frame
 
@@ -21,6 +22,14 @@ def ratings_frame(spark, verdicts: dict[int, str]):
     return frame(spark, schemas.POST_RATINGS, [(post_id, post_id, 1, verdict) for post_id, verdict in verdicts.items()])
 
 
+def test_learned_words_are_written_as_lists_that_can_be_loaded(spark, tmp_path, lexicon):
+    posts = posts_frame(spark, [post(n, "the lovely phone" if n < 3 else "the dire phone") for n in range(6)])
+    ratings = ratings_frame(spark, {n: "positive" if n < 3 else "negative" for n in range(6)})
+    write_learned_lists(word_polarity(labelled_posts(posts, ratings, lexicon)), f"{tmp_path}/lists")
+    loaded = read_word_lists(spark, f"{tmp_path}/lists")
+    assert rows_of(loaded) == [("en", "negative", "dire"), ("en", "positive", "lovely")]
+
+
 @pytest.mark.parametrize("swap", [{}, {"positive": "negative", "negative": "positive"}], ids=["as rated", "swapped"])
 def test_classifier_beats_the_commonest_label_on_held_out_posts(spark, sample_dir, tmp_path, swap):
     data = Dataset(spark, sample_dir)

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from itertools import accumulate
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
@@ -123,6 +124,18 @@ def test_results_are_the_same_when_nothing_may_be_broadcast(spark, awkward_dir,
     assert_same(catalog.queries()[name](spark, awkward_dir), run_sql(awkward_dir, catalog.sql_for(name)))
 
 
+def test_lists_beyond_the_limit_are_refused_on_a_stream(spark, awkward_dir):
+    data = Dataset(spark, awkward_dir)
+    with temporary_settings(spark, {limits.INLINE_WORDS.key: "3"}), pytest.raises(ValueError, match="inlineWords"):
+        data.lexicon.score(data.stream("posts"))
+
+
+def test_a_cluster_must_name_a_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="set spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
+
+
 def test_scratch_folders_last_as_long_as_their_scope(spark):
     lasting = Path(scratch_folder(spark, "test").removeprefix("file:"))
     with scratch_scope():
