@@ -10,7 +10,7 @@ from hearsay.functions.scores import cents, mean_of, mean_score
 from hearsay.operators.lexicon import Lexicon
 from hearsay.operators.scoring import score_chosen
 from hearsay.plans import graphs
-from hearsay.plans.groups import running_total
+from hearsay.plans.groups import running_totals
 from hearsay.plans.joins import lookup_join
 from hearsay.plans.scratch import materialize
 
@@ -34,7 +34,7 @@ def repost_spread(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
             F.max("ts").alias("last_at"),
         )
     )
-    moments = running_total(reposts.groupBy("post_id", "ts").count(), ["post_id"], ["ts"], F.col("count"), "so_far")
+    moments = running_totals(reposts.groupBy("post_id", "ts").count(), ["post_id"], ["ts"], so_far=F.col("count"))
     so_far, half = F.col("so_far"), F.col("reposts") / 2
     halves = lookup_join(moments, totals, ["post_id"]).where((so_far >= half) & (so_far - F.col("count") < half))
     opinions = score_chosen(posts, totals.select("post_id"), lexicon).where(F.col("score") != 0)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearsay.functions import scores, times
-from hearsay.plans.groups import running_total, top_rows
+from hearsay.plans.groups import running_totals, top_rows
 
 TOP_WORDS = 5
 SIDES = ("positive", "negative")
@@ -117,7 +117,7 @@ def ranked_words(rows: DataFrame) -> DataFrame:
     """``count_words`` for every opinion word, with its ``place`` on its side."""
     lists = _stacked(rows, [], {side: F.sort_array(f"{side}_words") for side in SIDES})
     counts = count_words(lists, ["polarity"]).where(F.col("word") != "")
-    return running_total(counts, ["polarity"], [F.desc("n"), "word"], F.lit(1), "place")
+    return running_totals(counts, ["polarity"], [F.desc("n"), "word"], place=F.lit(1))
 
 
 def _stacked(rows: DataFrame, columns: Sequence[Column | str], lists: dict[str, Column]) -> DataFrame:

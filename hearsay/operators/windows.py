@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearsay.functions import times
-from hearsay.plans.groups import running_total, top_rows
+from hearsay.plans.groups import running_totals, top_rows
 from hearsay.plans.scratch import materialize
 
 WINDOW_SECONDS = 30
@@ -67,7 +67,7 @@ def quiet_spells(tagged_posts: DataFrame, seconds: int = WINDOW_SECONDS, min_win
     counts = materialize(arrivals.groupBy("campaign_id", "window_start", "window_end").count())
 
     feed = counts.where(F.col("campaign_id").isNull()).select("window_start", "count")
-    feed = running_total(feed, [], ["window_start"], F.col("count"), "feed_so_far")
+    feed = running_totals(feed, [], ["window_start"], feed_so_far=F.col("count"))
     in_order = Window.partitionBy("campaign_id").orderBy("window_start")
     quiet_from = F.lag("window_end").over(in_order)
     empty_windows = times.micros_between(quiet_from, "window_start") / (seconds * times.SECOND)

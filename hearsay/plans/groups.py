@@ -47,10 +47,8 @@ def without_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
     return rows.mapInArrow(first_rows, rows.schema)
 
 
-def running_total(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column, into: str
-) -> DataFrame:
-    """Add ``into``, the sum of ``value`` over the rows of the group up to and including this one.
+def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **values: Column) -> DataFrame:
+    """Add, under each given name, the sum of a value over the rows of the group up to and including this one.
 
     ``order`` must be unique within a group, and keys must not be null. Rows are cut into ordered slices of
     even size; each slice is summed on its own, starting from the total of the group's earlier slices.
@@ -59,14 +57,16 @@ def running_total(
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(*keys, "_slice")
-        .agg(F.sum(value).alias("_sum"))
-        .select(*keys, "_slice", F.sum("_sum").over(earlier_slices).alias("_carried"))
-        .where(F.col("_carried").isNotNull())
+        .agg(*(F.sum(value).alias(name) for name, value in values.items()))
+        .withColumn("_carried", F.struct(*(F.sum(name).over(earlier_slices).alias(name) for name in values)))
+        .withColumn("_earlier", F.count("*").over(earlier_slices))
+        .where(F.col("_earlier") > 0)
+        .select(*keys, "_slice", "_carried")
     )
     so_far = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = {
+        name: F.coalesce(F.col("_carried")[name], F.lit(0)) + F.sum(value).over(so_far)
+        for name, value in values.items()
+    }
     # Only the first group of a slice can have begun earlier, so at most one row per slice is broadcast.
-    return (
-        sliced.join(F.broadcast(carried), [*keys, "_slice"], "left")
-        .withColumn(into, F.coalesce("_carried", F.lit(0)) + F.sum(value).over(so_far))
-        .drop("_slice", "_carried")
-    )
+    return sliced.join(F.broadcast(carried), [*keys, "_slice"], "left").withColumns(totals).drop("_slice", "_carried")

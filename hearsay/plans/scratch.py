@@ -18,13 +18,12 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder under ``spark.checkpoint.dir`` that lasts until its scope or the application ends."""
-    root = Folder(spark, _shared_root(spark))
-    name = root.new_subfolder(f"hearsay-{label}-")
-    if scope := _scope.get():
-        scope.callback(root.discard, name)
-    else:
-        root.discard_at_exit(name)
-    return f"{root.path}/{name}"
+    return _new_folder(spark, label, _scope.get())
+
+
+def lasting_scratch_folder(spark: SparkSession, label: str) -> str:
+    """A ``scratch_folder`` that lasts until the application ends, even if it is made within a scope."""
+    return _new_folder(spark, label, None)
 
 
 @contextmanager
@@ -37,13 +36,17 @@ def scratch_scope() -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to a scratch table and read them back, to use them more than once or to cut lineage."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "step")
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, _scope.get())
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block. What the block itself materializes lasts as long as usual."""
+    with ExitStack() as scope:
+        yield _written(rows, scope)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
     """``materialize``, along with aggregates that are gathered while the rows are written."""
     observation = Observation()
     table = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
@@ -56,6 +59,23 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return table, measured["rows_written"]
 
 
+def _written(rows: DataFrame, scope: ExitStack | None) -> DataFrame:
+    spark = rows.sparkSession
+    path = _new_folder(spark, "step", scope)
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _new_folder(spark: SparkSession, label: str, scope: ExitStack | None) -> str:
+    root = Folder(spark, _shared_root(spark))
+    name = root.new_subfolder(f"hearsay-{label}-")
+    if scope:
+        scope.callback(root.discard, name)
+    else:
+        root.discard_at_exit(name)
+    return f"{root.path}/{name}"
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -17,6 +17,15 @@ class Folder:
         self._fs = self._root.getFileSystem(self._conf)
         self._made: set[str] = set()
 
+    @property
+    def uri(self) -> str:
+        """The full address, which means the same on every machine."""
+        return self._fs.makeQualified(self._root).toUri().toASCIIString()
+
+    def size_in_bytes(self, name: str) -> int:
+        """The size of a file, or of all files in a subfolder."""
+        return self._fs.getContentSummary(self._at(name)).getLength()
+
     def names(self, name: str = ".") -> list[str]:
         """The sorted names inside a subfolder, leaving out those that Spark treats as hidden."""
         if not self._fs.exists(self._at(name)):
@@ -42,9 +51,13 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> bool:
-        """Write a small new UTF-8 file, which appears whole or not at all. False if the name is taken."""
+        """``create_bytes`` for a text, in UTF-8."""
+        return self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> bool:
+        """Write a small new file, which appears whole or not at all. False if the name is taken."""
         target = self._at(name)
-        draft = self._write_draft(target, text)
+        draft = self._write_draft(target, content)
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             self._fs.delete(draft, False)
             return False
@@ -56,7 +69,7 @@ class Folder:
         target = self._at(name)
         if self._fs.isDirectory(target):
             raise IsADirectoryError(target.toString())
-        draft = self._write_draft(target, text)
+        draft = self._write_draft(target, text.encode())
         if not self._fs.rename(draft, target):
             # Some file systems refuse to rename onto an existing file.
             self._jvm.org.apache.hadoop.fs.FileUtil.copy(self._fs, draft, self._fs, target, True, self._conf)
@@ -82,11 +95,11 @@ class Folder:
         self._made.remove(name)
         self._fs.deleteOnExit(self._at(name))
 
-    def _write_draft(self, target, text: str):
+    def _write_draft(self, target, content: bytes):
         draft = self._path_type(target.getParent(), f"_draft-{uuid.uuid4()}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         return draft

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hearsay import Dataset, catalog
 from hearsay.plans import graphs, limits
-from hearsay.plans.groups import running_total, top_rows, without_nearby_copies
+from hearsay.plans.groups import running_totals, top_rows, without_nearby_copies
 from hearsay.plans.joins import lookup_join
 from hearsay.plans.scratch import scratch_folder, scratch_scope
 from hearsay.session import temporary_settings
@@ -99,7 +99,7 @@ def test_running_total_across_slices(spark, large_scale):
     groups = {"hot": range(500), "small": range(3), "z": range(1)}
     rows = frame(spark, "key string, n long", [(key, n) for key, values in groups.items() for n in values])
     expected = {(key, n, total) for key, values in groups.items() for n, total in zip(values, accumulate(values))}
-    assert set(rows_of(running_total(rows, ["key"], ["n"], F.col("n"), "total"))) == expected
+    assert set(rows_of(running_totals(rows, ["key"], ["n"], total=F.col("n")))) == expected
 
 
 def test_tree_roots_of_a_deep_chain_and_a_wide_star(spark, large_scale):
