@@ -14,8 +14,7 @@ from hearsay.functions.scores import tone
 from hearsay.learning.ratings import VERDICTS, labels
 from hearsay.operators.languages import scorable
 from hearsay.operators.lexicon import OPINIONS, STOP, Lexicon
-from hearsay.operators.scoring import score_chosen, score_posts
-from hearsay.plans.joins import lookup_join
+from hearsay.operators.scoring import distinct_posts, score_chosen
 from hearsay.plans.scratch import materialize, materialize_counted, materialize_measured
 from hearsay.sources.files import Folder
 
@@ -24,9 +23,11 @@ _LOG = logging.getLogger(__name__)
 # Labelled posts whose id is a multiple of this are held out of training.
 TEST_EVERY = 5
 
+# The most labelled posts that a model is fitted on. This is also what bounds its vocabulary.
+MAX_EXAMPLES = 2_000_000
+
 _ROWS_PER_TASK = 50_000
-_MAX_FEATURES = 2**18
-_MAX_ITERATIONS = 20
+_UNLIMITED = 2**31 - 1
 
 # Strength of the L2 penalty, in rows. Being a fixed prior, it matters less the more labels there are.
 _PRIOR_ROWS = 10.0
@@ -42,14 +43,17 @@ class Classification:
     word_list_accuracy: float | None
 
 
-def classify_posts(posts: DataFrame, ratings: DataFrame, lexicon: Lexicon, model_path: str) -> Classification:
+def classify_posts(
+    posts: DataFrame, ratings: DataFrame, lexicon: Lexicon, model_path: str, max_examples: int = MAX_EXAMPLES
+) -> Classification:
     """Train on the labelled posts that are not held out, save the model, and apply the saved copy to all posts."""
     role = F.when(F.col("post_id") % TEST_EVERY == 0, "test").otherwise("train")
     labelled = materialize(labels(ratings).withColumn("role", role))
-    train(score_chosen(posts, labelled.where(F.col("role") == "train"), lexicon)).save(model_path)
+    train(score_chosen(posts, labelled.where(F.col("role") == "train"), lexicon), max_examples).save(model_path)
 
-    scored = score_posts(lookup_join(scorable(posts), labelled, ["post_id"], "left"), lexicon)
-    predicted = predict(PipelineModel.load(model_path), scored).fillna({"role": "unlabelled"})
+    verdicts = predict(PipelineModel.load(model_path), lexicon.score(scorable(posts)))
+    narrow = distinct_posts(verdicts.select("post_id", "lang", "predicted", "score"))
+    predicted = narrow.join(labelled, "post_id", "left").fillna({"role": "unlabelled"})
     held_out = F.when(F.col("role") == "test", F.col("label"))
     predicted, measured = materialize_measured(
         predicted.select("post_id", "lang", "role", "predicted", "label", "score"),
@@ -62,15 +66,20 @@ def classify_posts(posts: DataFrame, ratings: DataFrame, lexicon: Lexicon, model
     return Classification(predicted.drop("label", "score"), **measured)
 
 
-def train(labelled: DataFrame) -> PipelineModel:
-    """Fit a logistic regression to classified posts with a ``label``. Without any, all posts are neutral."""
+def train(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> PipelineModel:
+    """Fit a logistic regression, until it converges, to classified posts with a ``label``.
+
+    Of more than ``max_examples`` posts, about that many are chosen by hash. Every term that two of them share gets
+    a weight. Without any posts, all will be called neutral.
+    """
     target = F.array_position(F.lit(list(VERDICTS)), F.col("label")) - 1
     examples, count = materialize_counted(labelled.select("post_id", _terms().alias("terms"), target.alias("target")))
+    if count > max_examples:
+        examples, count = materialize_counted(examples.where(F.pmod(F.xxhash64("post_id"), count) < max_examples))
     if count == 0:
         return PipelineModel([SQLTransformer(statement="SELECT *, 0D AS prediction FROM __THIS__")])
-    # Hashed features would leave most weights zero, and Spark predicts very slowly from a sparse weight matrix.
     vectorizer = CountVectorizer(
-        inputCol="terms", outputCol="features", binary=True, minDF=min(count, 2), vocabSize=_MAX_FEATURES
+        inputCol="terms", outputCol="features", binary=True, minDF=min(count, 2), vocabSize=_UNLIMITED
     )
     regression = LogisticRegression(
         labelCol="target",
@@ -79,7 +88,7 @@ def train(labelled: DataFrame) -> PipelineModel:
         family="multinomial",
         regParam=_PRIOR_ROWS / count,
         standardization=False,
-        maxIter=_MAX_ITERATIONS,
+        maxIter=_UNLIMITED,
         tol=1e-4,
     )
     # A fixed layout of the examples makes the model independent of the order in which they were read.

@@ -130,6 +130,7 @@ def _plain(column: str) -> Column:
 
 
 def _shortened(rows: DataFrame, column: str) -> DataFrame:
-    """One row per ``form`` of the word: without each of its letters in turn, and as it is."""
-    cuts = rows.withColumn("cut", F.explode(F.sequence(F.lit(1), F.length(column) + 1)))
+    """One row per ``form`` of the word: as it is and, if it is long enough for a slip, without each letter."""
+    uncut = F.length(column) + 1
+    cuts = rows.withColumn("cut", F.explode(F.sequence(F.when(uncut > _MIN_SLIP_LENGTH, 1).otherwise(uncut), uncut)))
     return cuts.withColumn("form", F.overlay(column, F.lit(""), "cut", 1)).drop("cut")

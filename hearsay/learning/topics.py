@@ -13,29 +13,28 @@ from hearsay.operators.languages import scorable
 from hearsay.operators.lexicon import Lexicon
 from hearsay.operators.scoring import distinct_posts
 from hearsay.plans.groups import top_rows
-from hearsay.plans.joins import lookup_join
-from hearsay.plans.scratch import materialize
+from hearsay.plans.joins import FIELD_BYTES, LookupJoin, lookup_join
+from hearsay.plans.scratch import materialize, materialize_measured
 from hearsay.plans.shaping import cached
 
-# The theme of complaints that share no telling word with any other theme.
+# The theme of complaints that have no telling word.
 MISCELLANEOUS = 0
 
 _GROUP = ["campaign_id", "lang"]
 _COMPLAINT = [*_GROUP, "post_id"]
 _THEME = [*_GROUP, "seed"]
-_CENTROID_WORDS = 30
 _SPLINTER_SHARE = 1 / 3
 
 
 def complaint_topics(
-    posts: DataFrame, campaigns: Campaigns, lexicon: Lexicon, themes: int = 6, iterations: int = 2, top: int = 5
+    posts: DataFrame, campaigns: Campaigns, lexicon: Lexicon, themes: int = 6, top: int = 5
 ) -> DataFrame:
     """Group the negative posts of each campaign and language into up to ``themes`` themes, largest first.
 
     A neutral word weighs as much as it is more common in the campaign's complaints than in its language as a
     whole, so everyday words and the campaign's own keywords form no theme. Themes are learned from original
-    posts, or each viral post would be one. Every complaint, reposts included, then goes into exactly one theme,
-    if need be ``MISCELLANEOUS``.
+    posts, or each viral post would be one, until no complaint changes its theme. Every complaint, reposts included,
+    then goes into exactly one; only those without any such word are ``MISCELLANEOUS``.
     """
     scored = lexicon.score(campaigns.tag(scorable(posts))).select(
         "post_id",
@@ -52,10 +51,18 @@ def complaint_topics(
     words = complaints.select(*_COMPLAINT, "is_original", F.explode("neutral_words").alias("word"))
 
     with cached(lookup_join(words, weights, [*_GROUP, "word"]).repartition(*_COMPLAINT)) as uses:
-        assigned = _seed(uses.where("is_original"), themes)
-        for _ in range(iterations):
-            assigned = _assign(uses, materialize(_centroids(_leading_words(uses, assigned, _CENTROID_WORDS))))
-        return materialize(_describe(complaints, assigned, _leading_words(uses, assigned, top)))
+        assigned, seen = _seed(uses.where("is_original"), themes), set()
+        while True:
+            counts, measured = materialize_measured(
+                _word_counts(uses, assigned),
+                state=F.bit_xor(F.xxhash64(*_THEME, "word", "n")),
+                size=F.sum(F.octet_length(F.concat(*_THEME, "word")) + 5 * FIELD_BYTES),
+            )
+            assigned = _assign(LookupJoin(uses, [*_GROUP, "word"], measured["size"] or 0).join(_centroids(counts)))
+            if measured["state"] in seen:
+                leading = top_rows(counts, _THEME, [F.desc("mass"), "word"], top)
+                return materialize(_describe(complaints, assigned, leading))
+            seen.add(measured["state"])
 
 
 def _seed(uses: DataFrame, themes: int) -> DataFrame:
@@ -66,20 +73,20 @@ def _seed(uses: DataFrame, themes: int) -> DataFrame:
     return lookup_join(drawn, materialize(seeds.select(*_THEME)), _THEME, "left_semi")
 
 
-def _leading_words(uses: DataFrame, assigned: DataFrame, limit: int) -> DataFrame:
-    """The words with most ``mass`` in each theme: their weight times the ``n`` original posts that hold them."""
-    members = uses.where("is_original").join(assigned, _COMPLAINT)
+def _word_counts(uses: DataFrame, assigned: DataFrame) -> DataFrame:
+    """Every word of each theme with its ``mass``: its weight times the ``n`` original posts that hold it."""
+    members = uses.where("is_original").join(assigned.hint("shuffle_hash"), _COMPLAINT)
     counts = members.groupBy(*_THEME, "word", "weight").agg(F.count("*").alias("n"))
-    return top_rows(counts.withColumn("mass", F.col("n") * F.col("weight")), _THEME, [F.desc("mass"), "word"], limit)
+    return counts.withColumn("mass", F.col("n") * F.col("weight"))
 
 
-def _centroids(leading_words: DataFrame) -> DataFrame:
+def _centroids(word_counts: DataFrame) -> DataFrame:
     """Each theme as a vector of unit length. One whose seed is common in larger themes is dissolved into them."""
     theme = Window.partitionBy(*_THEME)
     larger = Window.partitionBy(*_GROUP, "word").orderBy(F.desc("size"), "seed")
     is_splinter = (F.col("word") == F.col("seed")) & (F.col("in_larger") >= _SPLINTER_SHARE * F.col("n"))
     return (
-        leading_words.repartition(*_GROUP)
+        word_counts.repartition(*_GROUP)
         .withColumns({"size": F.max("n").over(theme), "length": F.sqrt(F.sum(F.col("mass") ** 2).over(theme))})
         .withColumn("in_larger", F.sum("n").over(larger.rowsBetween(Window.unboundedPreceding, -1)))
         .withColumn("dissolved", F.count_if(is_splinter).over(theme) > 0)
@@ -88,11 +95,11 @@ def _centroids(leading_words: DataFrame) -> DataFrame:
     )
 
 
-def _assign(uses: DataFrame, centroids: DataFrame) -> DataFrame:
-    """The ``seed`` of the nearest centroid, for each complaint that has a word of any."""
+def _assign(pulls: DataFrame) -> DataFrame:
+    """The ``seed`` of the nearest centroid, from the ``pull`` of each on the words of a complaint."""
     # Summed as whole millionths, so that ties do not depend on the order of the rows.
     closeness = F.sum((F.col("weight") * F.col("pull") * 1e6).cast("long")).alias("closeness")
-    options = lookup_join(uses, centroids, [*_GROUP, "word"]).groupBy(*_COMPLAINT, "seed").agg(closeness)
+    options = pulls.groupBy(*_COMPLAINT, "seed").agg(closeness)
     return options.groupBy(*_COMPLAINT).agg(F.max_by("seed", F.struct("closeness", "seed")).alias("seed"))
 
 
