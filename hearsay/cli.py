@@ -3,9 +3,9 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from hearsay import catalog
 from hearsay.curation.edits import DatedLexicon
@@ -19,13 +19,13 @@ from hearsay.operators.lexicon import KINDS, Lexicon, MissingWordList
 from hearsay.operators.reports import TOP_WORDS
 from hearsay.session import build_session
 from hearsay.sources import schemas
-from hearsay.sources.readers import complete_posts, read_any_table, read_stream
+from hearsay.sources.readers import read_any_table, read_stream
 from hearsay.sources.stores import KeyedStore, ScoredStore
 from hearsay.sources.table import leftovers, published_columns
 from hearsay.sources.word_lists import read_list_files, read_word_lists
 from hearsay.streaming.bursts import NegativeBursts
 from hearsay.streaming.feed import FeedIngest, WithdrawableScores
-from hearsay.streaming.job import BATCH_INTERVAL, StreamJob
+from hearsay.streaming.job import BATCH_INTERVAL, StreamJob, Together
 from hearsay.streaming.people import AuthorTurns, ComplaintReplies
 from hearsay.streaming.reports import IncrementalReport, RunningReport
 from hearsay.streaming.stores import KeyedScoreStream, ScoreStream, UpsertStream
@@ -53,42 +53,37 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("hearsay").setLevel(logging.INFO)
     try:
         args.run(build_session(f"hearsay {args.command}"), args)
-    except (MissingWordList, FileNotFoundError) as error:
+    except (MissingWordList, FileNotFoundError, FileExistsError) as error:
         parser.exit(1, f"hearsay: error: {error}\n")
 
 
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Score a stream of posts into a store, and keep a preview of the newest ones."""
     campaigns, lexicon = _scoring_inputs(spark, args)
-    if args.cells:
-        scoring = KeyedScoreStream(spark, args.folder, campaigns, lexicon)
-    else:
-        scoring = ScoreStream(spark, args.folder, campaigns, lexicon, replay_horizon=args.replay_horizon)
-    preview = LatestPreview(spark, f"{args.folder}/preview", campaigns, replay_horizon=args.replay_horizon)
-    _run_streams([scoring, preview], complete_posts(_source(spark, args, schemas.POSTS)), args)
+    scoring = (KeyedScoreStream if args.cells else ScoreStream)(spark, args.folder, campaigns, lexicon, args.store)
+    preview = LatestPreview(spark, f"{args.folder}/preview", campaigns)
+    _run_stream(Together(spark, args.folder, campaigns, [scoring, preview]), schemas.POSTS, args)
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Keep a live view of a stream of posts."""
-    job = LIVE_VIEWS[args.view](spark, args.folder, *_scoring_inputs(spark, args), replay_horizon=args.replay_horizon)
-    _run_streams([job], complete_posts(_source(spark, args, schemas.POSTS)), args)
+    _run_stream(LIVE_VIEWS[args.view](spark, args.folder, *_scoring_inputs(spark, args)), schemas.POSTS, args)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Turn a stream of raw feed lines into a table of posts."""
-    _run_streams([FeedIngest(spark, args.folder)], _source(spark, args, schemas.FEED_LINES), args)
+    _run_stream(FeedIngest(spark, args.folder), schemas.FEED_LINES, args)
 
 
 def _score_feed(spark: SparkSession, args: Namespace) -> None:
     """Score a stream of raw feed lines, honouring its delete notices."""
-    job = WithdrawableScores(spark, args.folder, *_scoring_inputs(spark, args))
-    _run_streams([job], _source(spark, args, schemas.FEED_LINES), args)
+    _run_stream(WithdrawableScores(spark, args.folder, *_scoring_inputs(spark, args)), schemas.FEED_LINES, args)
 
 
 def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Apply a stream of writes to a keyed store."""
     job_type = IncrementalReport if args.with_reports else UpsertStream
-    _run_streams([job_type(spark, args.folder)], _source(spark, args, schemas.STORE_WRITES), args)
+    _run_stream(job_type(spark, args.folder), schemas.STORE_WRITES, args)
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
@@ -119,7 +114,7 @@ def _rescore(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite a keyed store as few files, without overwritten rows."""
+    """Rewrite a keyed store as few files, without overwritten rows. The command leftovers lists the old files."""
     _stored_columns(spark, args.store)
     compact_keyed_store(KeyedStore(spark, args.store)).orderBy("day", ascending=False).show()
 
@@ -131,9 +126,10 @@ def _divide(spark: SparkSession, args: Namespace) -> None:
 
 
 def _leftovers(spark: SparkSession, args: Namespace) -> None:
-    """List the folders that a table no longer uses. Nothing is removed."""
+    """List the folders that a table no longer uses, one per line. Nothing is removed."""
     _stored_columns(spark, args.table)
-    print("\n".join(leftovers(spark, args.table)))
+    for path in leftovers(spark, args.table, timedelta(hours=args.hours)):
+        print(path)
 
 
 def _load_lists(spark: SparkSession, args: Namespace) -> None:
@@ -182,18 +178,12 @@ def _stored_columns(spark: SparkSession, path: str) -> list[str]:
     raise FileNotFoundError(f"no table has been published at {path}")
 
 
-def _source(spark: SparkSession, args: Namespace, schema: str) -> DataFrame:
-    return read_stream(spark, args.source, schema, args.format, args.files_per_batch)
-
-
-def _run_streams(jobs: Sequence[StreamJob], source: DataFrame, args: Namespace) -> None:
-    for job in jobs:
-        if args.once:
-            job.drain(source)
-        else:
-            job.start(source, args.interval)
-    if not args.once:
-        source.sparkSession.streams.awaitAnyTermination()
+def _run_stream(job: StreamJob, schema: str, args: Namespace) -> None:
+    source = read_stream(job.spark, args.source, schema, args.format, args.files_per_batch)
+    if args.once:
+        job.drain(source).tidy()
+    else:
+        job.run(source, args.interval)
 
 
 def _parser() -> ArgumentParser:
@@ -210,10 +200,8 @@ def _parser() -> ArgumentParser:
 
     score = add("score", _score, stream, scoring)
     score.add_argument("--cells", action="store_true", help="store text cells by row key instead of typed rows")
-    watch = add("watch", _watch, stream, scoring)
-    watch.add_argument("view", choices=LIVE_VIEWS)
-    for command in (score, watch):
-        command.add_argument("--replay-horizon", help='how long to remember post ids, such as "7 days"')
+    score.add_argument("--store", metavar="PATH", help="a store to share with other launches (default: in --folder)")
+    add("watch", _watch, stream, scoring).add_argument("view", choices=LIVE_VIEWS)
     add("ingest", _ingest, stream)
     add("score-feed", _score_feed, stream, scoring)
     command = add("upsert", _upsert, stream)
@@ -229,7 +217,8 @@ def _parser() -> ArgumentParser:
     add("rescore", _rescore, scoring, store="the imported store", output="the copy to write")
     add("compact", _compact, store="the keyed store")
     add("divide", _divide, store="the scored store").add_argument("days", nargs="+", type=date.fromisoformat)
-    add("leftovers", _leftovers, table="a store or other published table")
+    command = add("leftovers", _leftovers, table="a store or other published table")
+    command.add_argument("--hours", type=float, default=24, help="leave out younger folders (default: %(default)s)")
     add("load-lists", _load_lists, source="the folder of word lists", output="the table to publish")
     add("edit-lists", _edit_lists, source="the table of entries", edits="the edits", output="the table to publish")
 

@@ -9,7 +9,7 @@ from hearsay.functions.scores import mean_score
 from hearsay.operators.campaigns import Campaigns, by_campaign
 from hearsay.operators.lexicon import KINDS, NEUTRAL, Lexicon, class_of, with_score
 from hearsay.operators.scoring import distinct_posts, score_with_replays
-from hearsay.plans.groups import last_by_key
+from hearsay.plans import groups
 from hearsay.plans.lookup import WordIndex
 from hearsay.plans.shaping import computed_once
 
@@ -18,7 +18,7 @@ _ENTRY = ["lang", "kind", "word"]
 
 def apply_edits(entries: DataFrame, edits: DataFrame) -> DataFrame:
     """The entries that are listed in the end, with the time of the edit that decided it, if any."""
-    decided = last_by_key(_changes(entries, edits), _ENTRY, F.struct("edited_at", "edit_id"))
+    decided = groups.last_by_key(_changes(entries, edits), _ENTRY, F.struct("edited_at", "edit_id"))
     return decided.where("listed").select(*_ENTRY, "edited_at")
 
 
@@ -29,6 +29,11 @@ class DatedLexicon(Lexicon):
         super().__init__(entries)
         self.edits = edits
 
+    @cached_property
+    def digest(self) -> str:
+        """A short name that stays the same as long as the lists and their edits do."""
+        return groups.digest(_changes(self.entries, self.edits))
+
     @cached_property
     def index(self) -> WordIndex:
         """For each word, the class that it had after each change, newest first."""

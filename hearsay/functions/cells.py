@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 
 from hearsay.functions import times
 
-UNKNOWN_DAY = "unknown"
-
 
 def row_key(campaign_id: Column, ts: Column) -> Column:
     """The campaign id, directly followed by the millisecond stamp."""
@@ -23,11 +21,6 @@ def key_time(key: Column) -> Column:
     return times.parse_millisecond_stamp(_key_stamp(key))
 
 
-def key_day(key: Column) -> Column:
-    """The day of a row key as yyyy-MM-dd, or 'unknown'. All writes to one key share it."""
-    return F.coalesce(times.utc_day(key_time(key)).cast("string"), F.lit(UNKNOWN_DAY))
-
-
 def words_cell(words: Column) -> Column:
     """A list of words with commas between. A comma ends a token, so nothing needs escaping."""
     return F.array_join(words, ",")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hearsay.functions import scores, times
 from hearsay.operators.campaigns import Campaigns
+from hearsay.operators.languages import is_scorable
 from hearsay.operators.lexicon import POLARITIES, Lexicon
 from hearsay.operators.scoring import campaign_scores, check_lists
 from hearsay.sources.readers import read_posts
@@ -22,23 +23,24 @@ def backfill(
     first_day: date | None = None,
     last_day: date | None = None,
 ) -> ScoredStore:
-    """Score the archive's posts of a range of UTC days, both ends included, and replace those days in the store.
+    """Score the archive's posts of a range of UTC days, both ends included, in place of what was stored for them.
 
-    Either end may be left open. Other days are not touched, and the range is pushed down to the archive scan.
+    Either end may be left open. Other days are not touched, other campaigns keep their rows, and the range is
+    pushed down to the archive scan.
     """
     if first_day and last_day and first_day > last_day:
         raise ValueError(f"the range of days ends on {last_day}, before it starts on {first_day}")
     check_lists(campaigns, lexicon)
     store = ScoredStore(spark, store_path)
-    posts = read_posts(spark, archive_path)
-    days = store.table.days()
+    wanted, days = is_scorable(), store.table.divisions()
     if first_day:
-        posts = posts.where(F.col("ts") >= datetime.combine(first_day, time.min, UTC))
+        wanted &= F.col("ts") >= datetime.combine(first_day, time.min, UTC)
         days = [day for day in days if day >= first_day.isoformat()]
     if last_day:
-        posts = posts.where(F.col("ts") <= datetime.combine(last_day, time.max, UTC))
+        wanted &= F.col("ts") <= datetime.combine(last_day, time.max, UTC)
         days = [day for day in days if day <= last_day.isoformat()]
-    store.replace(campaign_scores(posts, campaigns, lexicon), days)
+    scored = campaign_scores(read_posts(spark, archive_path, wanted), campaigns, lexicon)
+    store.replace_campaigns(scored, campaigns.launches, days)
     return store
 
 

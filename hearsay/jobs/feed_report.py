@@ -1,39 +1,75 @@
 """From raw feed lines to one JSON report per campaign."""
 
+from dataclasses import dataclass
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearsay.functions import times
 from hearsay.functions.cells import folder_name
 from hearsay.operators import reports
 from hearsay.operators.campaigns import Campaigns, by_campaign
 from hearsay.operators.lexicon import Lexicon
 from hearsay.operators.scoring import check_lists
-from hearsay.sources.readers import read_posts
+from hearsay.plans.shaping import spread
+from hearsay.sources import feed
 from hearsay.sources.stores import ScoredStore
-from hearsay.sources.table import Table
+from hearsay.sources.table import Batch, Table, latest_batch
 from hearsay.streaming.feed import FeedIngest
 
 
 def feed_to_reports(lines: DataFrame, folder: str, campaigns: Campaigns, lexicon: Lexicon) -> DataFrame:
-    """Ingest what a stream of lines holds now, score all posts ingested so far, and report per campaign.
+    """Ingest what a stream of lines holds now, score the days that this changed, and report per campaign.
 
-    ``folder`` receives ``feed`` (posts and quarantine), ``scores``, ``reports`` and ``json``, which has a file
-    per campaign. Each stage reads what the one before has published and replaces its own output, so the job
-    can be stopped anywhere and run again. Returns ``(campaign_id, posts, report)``.
+    ``folder`` receives ``feed`` (posts and quarantine), ``scores``, their ``tallies`` per day, ``reports`` and
+    ``json``, which has a file per campaign. Other campaigns or word lists than last time have all days scored
+    again. The job can be stopped anywhere and run again. Returns ``(campaign_id, posts, report)``.
     """
     spark = lines.sparkSession
     check_lists(campaigns, lexicon)
-    FeedIngest(spark, f"{folder}/feed").drain(lines)
+    ingest = _TrackedIngest(spark, f"{folder}/feed").drain(lines)
+    tallies = Table(spark, f"{folder}/tallies", f"campaign_id string, {reports.TALLY_SCHEMA}, day date", ["day"])
 
-    posts = read_posts(spark, f"{folder}/feed/posts")
-    store = ScoredStore(spark, f"{folder}/scores")
-    store.replace(by_campaign(lexicon.score(campaigns.follow(posts))))
+    progress = Table(spark, f"{folder}/progress", "inputs string, batch long")
+    inputs, changes = f"{campaigns.digest} {lexicon.digest}", ingest.changes.read()
+    done = dict(progress.read().collect())
+    if days := _values(changes.where(F.col("batch") > done.get(inputs, -1)), "day"):
+        if done.keys() - {inputs}:
+            progress.replace(progress.read().limit(0))
+        ranges = _values(changes.where(F.col("day").isin(days)), "id_range")
+        posts = feed.first_lines(spread(ingest.posts.read_unmerged(ranges), "post_id"))
+        store = ScoredStore(spark, f"{folder}/scores")
+        store.replace(by_campaign(lexicon.score(campaigns.follow(posts.where(times.utc_day().isin(days))))), days)
+        tallies.replace(reports.tally(store.table.read(days), ["campaign_id", "day"]), days)
+        progress.replace(changes.agg(F.lit(inputs).alias("inputs"), F.max("batch").alias("batch")))
 
     published = Table(spark, f"{folder}/reports", "campaign_id string, posts long, report string")
-    per_campaign = reports.campaign_reports(store.read(), campaigns.launches)
+    per_campaign = reports.from_campaign_tallies(reports.combined(tallies.read(), ["campaign_id"]), campaigns.launches)
     published.replace(per_campaign.withColumn("report", reports.report_text()))
 
     files = published.read().select("report", folder_name(F.col("campaign_id")).alias("campaign"))
     writer = files.write.partitionBy("campaign").option("partitionOverwriteMode", "dynamic")
     writer.mode("overwrite").text(f"{folder}/json")
     return published.read()
+
+
+@dataclass
+class _TrackedIngest(FeedIngest):
+    """Also notes the days that each batch may have changed."""
+
+    @cached_property
+    def changes(self) -> Table:
+        """The last batch that concerned each day, by the range of ids in which the day's posts lie."""
+        return self._table("changes", "day date, id_range long, batch long", merge=latest_batch(["day", "id_range"]))
+
+    def _store(self, posts: DataFrame, batch: Batch) -> None:
+        # A line may outrank a stored one with another time, and then the post leaves that day.
+        stored = self.posts.read_unmerged(_values(posts, "id_range")).join(posts, "post_id", "left_semi")
+        both = posts.select("ts", "id_range").union(stored.select("ts", "id_range"))
+        self.changes.upsert(both.withColumns({"day": times.utc_day(), "batch": F.lit(batch.number)}), batch)
+        super()._store(posts, batch)
+
+
+def _values(rows: DataFrame, column: str) -> list[str]:
+    return [str(value) for value, in rows.select(column).distinct().collect()]

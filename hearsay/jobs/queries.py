@@ -32,7 +32,7 @@ def score_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     run = partial(backfill, spark, data.path("posts"), scratch_folder(spark, "scores"), data.campaigns, data.lexicon)
     store = run()
-    if days := store.table.days():
+    if days := store.table.divisions():
         latest = date.fromisoformat(days[-1])
         run(first_day=latest, last_day=latest)
     return daily_totals(store.read())

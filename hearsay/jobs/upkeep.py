@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from hearsay.plans.scratch import materialize, materialize_measured
 from hearsay.plans.shaping import computed_once
 from hearsay.sources import schemas
 from hearsay.sources.stores import KeyedStore, ScoredStore
-from hearsay.sources.table import Table
+from hearsay.sources.table import RETENTION, Table
 
 _LOG = logging.getLogger(__name__)
 
@@ -78,13 +79,15 @@ def rescore_history(rows: DataFrame, copy_path: str, campaigns: Campaigns, lexic
     return RescoreOutcome(store, changes, measured["untouched"])
 
 
-def compact_keyed_store(store: KeyedStore) -> DataFrame:
+def compact_keyed_store(store: KeyedStore, retention: timedelta = RETENTION) -> DataFrame:
     """Rewrite each day as few files without overwritten rows, and count rows and files before and after.
 
-    The new files take the place of the old in one step, so a stop at any point loses nothing.
+    The new files take the place of the old in one step, so a stop at any point loses nothing. Old files that ``store``
+    itself wrote are removed once they have been out of force for ``retention``; ``leftovers`` lists the others.
     """
-    before = _day_sizes(store, "before").drop("last_write_id")
+    before = materialize(_day_sizes(store, "before").drop("last_write_id"))
     store.table.compact()
+    store.table.clean_up(retention)
     sizes = before.join(_day_sizes(store, "after"), "day")
     return sizes.select("day", "rows_before", "rows_after", "last_write_id", "files_before", "files_after")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hearsay.functions import text
 from hearsay.operators.languages import resolve_language, scorable
+from hearsay.plans import groups, joins
 from hearsay.plans.lookup import WordIndex
 from hearsay.plans.shaping import computed_once
 
@@ -42,6 +43,16 @@ class Campaigns:
         """The languages that the campaigns work in; there are four at most."""
         return sorted(row.lang for row in self.launches.select("lang").distinct().collect())
 
+    @cached_property
+    def digest(self) -> str:
+        """A short name that stays the same as long as the launches do."""
+        return groups.digest(self.launches)
+
+    @cached_property
+    def size_in_bytes(self) -> int:
+        """The size of the launches, which bounds that of any table with an id and two numbers per campaign."""
+        return joins.size_in_bytes(self.launches)
+
     @cached_property
     def terms(self) -> DataFrame:
         """The distinct ``(campaign_id, lang, words)``; ``words`` is sorted, so spellings of a term merge."""

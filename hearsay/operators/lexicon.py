@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearsay.functions import scores, text
+from hearsay.plans import groups
 from hearsay.plans.lookup import WordIndex
 from hearsay.plans.shaping import computed_once
 
@@ -57,6 +58,11 @@ class Lexicon:
     def __init__(self, entries: DataFrame):
         self.entries = entries.select("lang", "kind", "word")
 
+    @cached_property
+    def digest(self) -> str:
+        """A short name that stays the same as long as the lists do."""
+        return groups.digest(self.entries)
+
     @cached_property
     def word_classes(self) -> DataFrame:
         """``(lang, word, word_class)`` for every listed word."""

@@ -18,6 +18,8 @@ SIDES = ("positive", "negative")
 # The polarity of the entry that stands for a whole row.
 ROW = "row"
 
+TALLY_SCHEMA = "polarity string, word string, n long, scored long, cents long, first_ts timestamp, last_ts timestamp"
+
 _TOP_LIST = "array<struct<word: string, n: long>>"
 REPORT_SCHEMA = (
     f"posts long, top_positive {_TOP_LIST}, top_negative {_TOP_LIST}, "
@@ -50,6 +52,13 @@ def tally(
     )
 
 
+def combined(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The tallies of several sets of rows as those of one."""
+    sums = (F.sum(name).alias(name) for name in ("n", "scored", "cents"))
+    ends = F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
+    return tallies.groupBy(*keys, "polarity", "word").agg(*sums, *ends)
+
+
 def leaders(tallies: DataFrame, keys: Sequence[str], top: int = TOP_WORDS) -> DataFrame:
     """The ``top`` tallies of each key and polarity. Ties go to the first word in code point order."""
     return top_rows(tallies, [*keys, "polarity"], [F.desc("n"), "word"], top)
@@ -79,9 +88,13 @@ def report(rows: DataFrame, keys: Sequence[str] = (), top: int = TOP_WORDS, sums
 
 def campaign_reports(rows: DataFrame, launches: DataFrame, top: int = TOP_WORDS) -> DataFrame:
     """One report per campaign that has rows or was launched; the latter may be empty."""
+    return from_campaign_tallies(tally(rows, ["campaign_id"]), launches, top)
+
+
+def from_campaign_tallies(tallies: DataFrame, launches: DataFrame, top: int = TOP_WORDS) -> DataFrame:
+    """``campaign_reports`` from the tallies of each campaign."""
     keys = ["campaign_id"]
-    leading = leaders(tally(rows, keys), keys, top)
-    return assemble(leading.unionByName(launches.select(*keys), allowMissingColumns=True), keys)
+    return assemble(leaders(tallies, keys, top).unionByName(launches.select(*keys), allowMissingColumns=True), keys)
 
 
 def report_text() -> Column:

@@ -22,7 +22,7 @@ def check_lists(campaigns: Campaigns, lexicon: Lexicon) -> None:
 
 def distinct_posts(posts: DataFrame) -> DataFrame:
     """One row per post, given that rows with the same ``post_id`` are copies."""
-    # Grouping by the short text columns too leaves only numbers to aggregate, so Spark hashes and need not sort.
+    # With the short text columns among the keys, Spark hashes instead of sorting, unless a text or list is kept.
     short_columns = [name for name in ("lang", "campaign_ids") if name in posts.columns]
     return posts.dropDuplicates(["post_id", *short_columns])
 

@@ -1,9 +1,7 @@
 """Reducing and ordering groups, without ever bringing a whole group into one task."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,18 +31,10 @@ def sum_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
 
 
-def without_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
-    """Keep one row per ``key`` in each run of a few thousand rows, with no shuffle and no state.
-
-    On a stream, ``dropDuplicates`` does nothing before its shuffle, so a row that is repeated very often would
-    flood one task. No built-in operator can thin a stream out in place.
-    """
-
-    def first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
-
-    return rows.mapInArrow(first_rows, rows.schema)
+def digest(rows: DataFrame) -> str:
+    """A short name for a table's distinct rows, whatever their order."""
+    hashes = rows.select(F.xxhash64(F.to_json(F.struct("*"))).alias("hash")).distinct()
+    return hashes.agg(F.format_string("%016x", F.coalesce(F.bit_xor("hash"), F.lit(0)))).first()[0]
 
 
 def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **values: Column) -> DataFrame:

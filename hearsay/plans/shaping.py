@@ -9,6 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Rows are dealt out by key, so a flood of one key meets in one task. This keeps it near the size of a split.
+_FEW_SPLITS = 4
+
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for a costly expression.
@@ -21,9 +24,9 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal out a scan that has too few splits to keep the cores busy. Large inputs pass untouched."""
+    """Deal out a scan of a few splits that would leave cores idle. Larger inputs pass untouched."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() <= min(cores // 2, _FEW_SPLITS) else rows
 
 
 def gathered(rows: DataFrame) -> DataFrame:

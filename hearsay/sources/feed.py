@@ -1,6 +1,8 @@
 """The raw feed: one JSON message per line, which may be a post, a notice or broken."""
 
-from functools import cache
+from collections import defaultdict
+from functools import cache, reduce
+from operator import getitem
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,9 @@ MESSAGE_FIELDS = {
     "withheld": ("limit.track", "bigint"),
 }
 
+# The feed's ids have the millisecond above their lowest 22 bits, so a range holds about 19 hours of posts.
+_ID_RANGE_BITS = 48
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -35,8 +40,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     A field that is absent or has another type is null; "12" is not taken for 12, nor 12 for "12".
     """
-    parsed = computed_once(lines, "wrapped", _wrapped_message())
-    parsed = computed_once(parsed, "fields", _fields()).select(*lines.columns, "fields.*")
+    parsed = computed_once(lines, "wrapped", _wrapped_message(*(path for path, _ in MESSAGE_FIELDS.values())))
+    parsed = computed_once(parsed, "is_read", _is_whole(F.col("wrapped")))
+    parsed = computed_once(parsed, "is_json", F.col("is_read") | _is_whole(_wrapped_message()))
+    parsed = computed_once(parsed, "fields", _fields()).select(*lines.columns, "is_json", "fields.*")
     parsed = parsed.withColumns({"ts": _post_time(), "arrived_at": F.col("received_at")})
     return parsed.withColumn("kind", _kind()).withColumn("reason", _reason()).drop("is_json", "timestamp_ms")
 
@@ -53,32 +60,47 @@ def first_lines(posts: DataFrame) -> DataFrame:
 
 def ingested_posts(spark: SparkSession, path: str) -> Table:
     """The table in which posts from the feed are kept, each from its lowest line even if that line comes last."""
-    return Table(spark, path, f"{schemas.POSTS}, line_id long", merge=first_lines)
+    return Table(spark, path, f"{schemas.POSTS}, line_id long, id_range long", ["id_range"], first_lines)
+
 
+def with_id_range(rows: DataFrame) -> DataFrame:
+    """Add the ``id_range`` by which the feed's tables are divided. Lines of one id may disagree on the day."""
+    return rows.withColumn("id_range", F.shiftright("post_id", _ID_RANGE_BITS))
 
-def _wrapped_message() -> Column:
+
+def _wrapped_message(*paths: str) -> Column:
     """The payload, and an object with its hash, parsed as a JSON array.
 
     The parser ignores whatever follows the first complete value, so finding the hash in second place is what
     proves that the payload was exactly one. Fields are read as variants, which keep their JSON type.
     """
-    top_level = sorted({path.partition(".")[0] for path, _ in MESSAGE_FIELDS.values()})
-    schema = ArrayType(StructType([StructField(name, VariantType()) for name in (*top_level, "payload_hash")]))
+    schema = ArrayType(_nested([*paths, "payload_hash"]))
     wrapped = F.concat(F.lit("["), "payload", F.lit(',{"payload_hash":'), F.xxhash64("payload"), F.lit("}]"))
     return F.from_json(wrapped, schema, _STRICT_JSON)
 
 
+def _nested(paths: list[str]) -> StructType:
+    """Objects that lead to a variant at each dotted path. The parser skips all else, so that can spoil nothing."""
+    inner = defaultdict(list)
+    for name, _, rest in (path.partition(".") for path in paths):
+        inner[name] += [rest] if rest else []
+    return StructType([StructField(name, _nested(rests) if rests else VariantType()) for name, rests in inner.items()])
+
+
+def _is_whole(wrapped: Column) -> Column:
+    return F.get(wrapped, 1)["payload_hash"].try_cast("long").eqNullSafe(F.xxhash64("payload"))
+
+
 @cache
 def _fields() -> Column:
+    """The typed fields. A value that no variant can hold stops the parser; each field is then parsed on its own."""
+
     def typed(path: str, data_type: str) -> Column:
-        name, _, inner_path = path.partition(".")
-        value = F.get("wrapped", 0)[name]
-        if inner_path:
-            value = F.try_variant_get(value, f"$.{inner_path}", "variant")
+        together, alone = (reduce(getitem, path.split("."), F.get(w, 0)) for w in ("wrapped", _wrapped_message(path)))
+        value = F.when(F.col("is_read"), together).when(F.col("is_json"), alone)
         return F.when(F.schema_of_variant(value) == data_type.upper(), value.try_cast(data_type))
 
-    is_json = F.get("wrapped", 1)["payload_hash"].try_cast("long").eqNullSafe(F.xxhash64("payload"))
-    return F.struct(is_json.alias("is_json"), *(typed(*field).alias(name) for name, field in MESSAGE_FIELDS.items()))
+    return F.struct(*(typed(*field).alias(name) for name, field in MESSAGE_FIELDS.items()))
 
 
 def _post_time() -> Column:

@@ -1,6 +1,10 @@
 """Small files and folder listings on whichever file system Spark is set up for."""
 
+import os
+import time
 import uuid
+from contextlib import suppress
+from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
@@ -42,6 +46,10 @@ class Folder:
         """Whether a name stands for a file."""
         return self._fs.isFile(self._at(name))
 
+    def age(self, name: str) -> timedelta:
+        """The time since a file or subfolder was last written to."""
+        return timedelta(seconds=time.time() - self._fs.getFileStatus(self._at(name)).getModificationTime() / 1000)
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._at(name))
@@ -58,11 +66,11 @@ class Folder:
         """Write a small new file, which appears whole or not at all. False if the name is taken."""
         target = self._at(name)
         draft = self._write_draft(target, content)
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
-            self._fs.delete(draft, False)
-            return False
-        self._made.add(name)
-        return True
+        is_created = self._claim(draft, target)
+        self._fs.delete(draft, False)
+        if is_created:
+            self._made.add(name)
+        return is_created
 
     def overwrite_text(self, name: str, text: str) -> None:
         """Give a small UTF-8 file new content. A folder is never overwritten."""
@@ -95,6 +103,14 @@ class Folder:
         self._made.remove(name)
         self._fs.deleteOnExit(self._at(name))
 
+    def _claim(self, draft, target) -> bool:
+        """Give a draft its name unless that is taken. A local rename would overwrite, so a link is tried first."""
+        if self._fs.getScheme() == "file":
+            with suppress(OSError):
+                os.link(*(self._fs.makeQualified(path).toUri().getPath() for path in (draft, target)))
+                return True
+        return not self._fs.exists(target) and self._fs.rename(draft, target)
+
     def _write_draft(self, target, content: bytes):
         draft = self._path_type(target.getParent(), f"_draft-{uuid.uuid4()}")
         stream = self._fs.create(draft, False)

@@ -2,7 +2,7 @@
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearsay.plans.shaping import spread
@@ -24,11 +24,12 @@ def read_any_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return read_table(spark, path, schema)
 
 
-def read_posts(spark: SparkSession, path: str) -> DataFrame:
-    """Read an archive of posts: plain Parquet, or the table that ingesting the feed has filled."""
+def read_posts(spark: SparkSession, path: str, where: Column) -> DataFrame:
+    """Some posts of an archive: plain Parquet, in which ids may be missing, or a table filled from the feed."""
     if published_columns(spark, path):
-        return first_lines(spread(ingested_posts(spark, path).read_unmerged(), "post_id")).drop("line_id")
-    return spread(read_table(spark, path, schemas.POSTS), "post_id")
+        lines = spread(ingested_posts(spark, path).read_unmerged(), "post_id")
+        return first_lines(lines).drop("line_id", "id_range").where(where)
+    return spread(with_ids(read_table(spark, path, schemas.POSTS).where(where), path), "post_id")
 
 
 def read_stream(
@@ -45,9 +46,26 @@ def read_stream(
     return reader.load(path)
 
 
-def complete_posts(posts: DataFrame) -> DataFrame:
-    """Fill in what a plain source may lack: one time from the other or from the clock, and an id from the rest."""
-    now = F.current_timestamp()
-    times = {"ts": F.coalesce("ts", "arrived_at", now), "arrived_at": F.coalesce("arrived_at", "ts", now)}
-    content_id = F.xxhash64("ts", "lang", "text", "author_id")
-    return posts.withColumns(times).withColumn("post_id", F.coalesce("post_id", content_id))
+def with_times(posts: DataFrame) -> DataFrame:
+    """Fill in one time from the other or from the clock.
+
+    ``replay_ts`` is a time that all copies of a post share even then, and is null for a post without an id.
+    """
+    now, given = F.current_timestamp(), F.coalesce("ts", "arrived_at")
+    return posts.withColumns(
+        {
+            "ts": F.coalesce(given, now),
+            "arrived_at": F.coalesce("arrived_at", "ts", now),
+            "replay_ts": F.when(F.col("post_id").isNotNull(), F.coalesce(given, F.timestamp_seconds(F.lit(0)))),
+        }
+    )
+
+
+def with_ids(posts: DataFrame, origin: object) -> DataFrame:
+    """Give each post without an id a negative one, from its place among the rows that came from ``origin``.
+
+    Equal texts then stay separate posts. Two rows get the same id once in 2^63 times, and that matters only within
+    one campaign and day.
+    """
+    by_place = F.xxhash64(F.lit(str(origin)), F.monotonically_increasing_id()).bitwiseOR(F.lit(-(2**63)))
+    return posts.withColumn("post_id", F.coalesce("post_id", by_place))

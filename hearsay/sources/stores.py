@@ -7,42 +7,58 @@ from pyspark.sql import functions as F
 
 from hearsay.functions import cells, times
 from hearsay.operators.history import current_writes
+from hearsay.plans.joins import lookup_join
+from hearsay.plans.shaping import computed_once
 from hearsay.sources import schemas
+from hearsay.sources.periods import period_of
 from hearsay.sources.table import Batch, Table
 
 # The folder for rows that are not divided by campaign. No campaign's own folder has this name.
 _SHARED_FOLDER = "shared"
 
+# The day of the writes whose keys name no time.
+_UNKNOWN_DAY = "unknown"
+
 
 class ScoredStore:
     """Typed scored rows, in a folder per UTC day of ``ts`` and, inside it, per campaign.
 
-    A file per campaign and micro-batch would be mostly overhead, so appended rows share one folder per day.
-    ``divide`` moves them to their campaigns' folders once the day is over.
+    A day holds each post of a campaign once, however often it is added, so any number of launches can share a
+    store and none has to remember what it stored. A file per campaign and micro-batch would be mostly overhead, so
+    appended rows share one folder per day. ``divide`` moves them to their campaigns' folders once the day is over.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str = schemas.CAMPAIGN_SCORES):
-        self.table = Table(spark, path, f"{schema}, day date, campaign string", ["day", "campaign"])
+        self.table = Table(spark, path, f"{schema}, day date, campaign string", ["day", "campaign"], _each_once)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows."""
-        self.table.append(_placed(rows, divided=False), batch)
+        """Add rows, one per campaign and post. Those that are stored already change nothing."""
+        self.table.append(_placed(rows, divided=False), batch, merged=True)
 
     def replace(self, rows: DataFrame, days: Collection[str] | None = None, divided: bool = True) -> None:
         """Put rows in the place of the whole store, or of all campaigns' rows of some days."""
         self.table.replace(_placed(rows, divided), days)
 
+    def replace_campaigns(self, rows: DataFrame, campaigns: DataFrame, days: Collection[str]) -> None:
+        """Put rows in the place of those that each ``campaign_id`` in a table has on some days."""
+
+        def with_others(stored: DataFrame) -> DataFrame:
+            others = lookup_join(stored, campaigns.select("campaign_id").distinct(), ["campaign_id"], "left_anti")
+            return _placed(others, divided=True).unionByName(_placed(rows, divided=True).select(*stored.columns))
+
+        self.table.rewrite(with_others, days)
+
     def divide(self, days: Collection[str]) -> None:
         """Rewrite some days as few files, in a folder per campaign."""
-        self.table.compact(days, lambda rows: _placed(rows, divided=True))
+        self.table.rewrite(lambda rows: _placed(rows, divided=True), days)
 
     def read(self, days: Collection[str] | None = None, campaign_id: str | None = None) -> DataFrame:
         """The stored rows. Naming days or a campaign skips the other folders."""
-        rows = self.table.read(days)
+        where = None
         if campaign_id is not None:
             in_folder = F.col("campaign").isin(cells.folder_name(F.lit(campaign_id)), F.lit(_SHARED_FOLDER))
-            rows = rows.where(in_folder & (F.col("campaign_id") == campaign_id))
-        return rows.drop("day", "campaign")
+            where = in_folder & (F.col("campaign_id") == campaign_id)
+        return self.table.read(days, where).drop("day", "campaign")
 
 
 class KeyedStore:
@@ -52,26 +68,32 @@ class KeyedStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, f"{schemas.STORE_WRITES}, day string", ["day"], merge=current_writes)
+        self.table = Table(spark, path, f"{schemas.STORE_WRITES}, period long, day string", ["day"], current_writes)
 
     def upsert(self, writes: DataFrame, batch: Batch | None = None) -> None:
         """Apply writes. Keys and cells are neither checked nor changed."""
-        self.table.upsert(with_key_day(writes), batch)
+        self.table.append(with_key_period(current_writes(writes)), batch, merged=True)
 
     def append(self, writes: DataFrame, batch: Batch | None = None) -> None:
         """Like ``upsert``, but all the writes stay in the files until the store is compacted."""
-        self.table.append(with_key_day(writes), batch)
+        self.table.append(with_key_period(writes), batch)
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """The current write of each key."""
-        return self.table.read(days).drop("day")
+        return self.table.read(days).drop("period", "day")
 
 
-def with_key_day(writes: DataFrame) -> DataFrame:
-    """Add the ``day`` under which a ``KeyedStore`` keeps each write."""
-    return writes.withColumn("day", cells.key_day(F.col("row_key")))
+def with_key_period(writes: DataFrame) -> DataFrame:
+    """Add the ``period`` and ``day`` under which a ``KeyedStore`` keeps each write."""
+    timed = computed_once(writes, "key_time", cells.key_time(F.col("row_key")))
+    day = F.coalesce(times.utc_day("key_time").cast("string"), F.lit(_UNKNOWN_DAY))
+    return timed.withColumns({"period": period_of("key_time"), "day": day}).drop("key_time")
 
 
 def _placed(rows: DataFrame, divided: bool) -> DataFrame:
     folder = cells.folder_name(F.col("campaign_id")) if divided else F.lit(_SHARED_FOLDER)
     return rows.withColumns({"day": times.utc_day(), "campaign": folder})
+
+
+def _each_once(rows: DataFrame) -> DataFrame:
+    return rows.dropDuplicates(["day", "campaign_id", "post_id" if "post_id" in rows.columns else "row_key"])

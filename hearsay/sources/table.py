@@ -9,9 +9,10 @@ import json
 import time
 from collections import Counter
 from collections.abc import Callable, Collection, Sequence
+from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hearsay.plans.groups import last_by_key, sum_by_key
@@ -21,11 +22,13 @@ from hearsay.sources.files import Folder
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# How long replaced files are left for readers that are still at work, and a write is taken to be under way.
+RETENTION = timedelta(days=1)
+
 _WRITE = "write="
 _VERSIONS = "versions"
-_VERSION_GRACE_SECONDS = 600
 
-# With folders inside each day, time goes by files and not by bytes: all tasks write, and days are listed at once.
+# With folders inside each division, time goes by files and not by bytes: all tasks write, and all are listed at once.
 _MANY_FOLDERS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1",
@@ -44,16 +47,19 @@ class ConcurrentChange(RuntimeError):
 
 
 class _Part(NamedTuple):
-    """What one write put into one day, whether it has one row per key, and how many folds it has been through."""
+    """What one write put into one division, whether it has one row per key, and whether it was added to others."""
 
-    folder: str
-    day: str | None
+    path: str
     merged: bool
-    folds: int
+    added: bool
 
     @property
-    def path(self) -> str:
-        return self.folder if self.day is None else f"{self.folder}/day={self.day}"
+    def folder(self) -> str:
+        return self.path.partition("/")[0]
+
+    @property
+    def division(self) -> str:
+        return self.path.partition("/")[2].partition("=")[2]
 
 
 class _Version(NamedTuple):
@@ -68,19 +74,13 @@ class _Version(NamedTuple):
 
 
 class Table:
-    """A lasting table. If it is partitioned, the first partition column must be ``day``.
+    """A lasting table. The values of its first partition column, such as days, are its divisions.
 
     A ``merge`` rule makes it a keyed table. The rule must reduce rows to one per key, in any order and any number
-    of steps, and a key must stay in one day. A change writes only its own rows, which are merged with the older
-    ones on reading. Whenever ``fold_at`` writes of similar age have gathered they are folded into one, so a row
-    is rewritten a logarithmic number of times.
+    of steps, and a key must stay in one division. A change writes only its own rows, which are merged with the
+    older ones on reading, until ``compact`` does that once and for all.
     """
 
-    fold_at = 16
-
-    # Folders that this object wrote and then replaced are kept this long, for readers that are still at work.
-    grace_seconds = 24 * 3600
-
     def __init__(
         self,
         spark: SparkSession,
@@ -95,115 +95,109 @@ class Table:
         self._partition_by = list(partition_by)
         self._merge_rule = merge
         self._settings = _MANY_FOLDERS if len(partition_by) > 1 else {}
-        self._retired: dict[str, float] = {}
+        self._replaced_at: dict[str, float] = {}
+
+    def divisions(self) -> list[str]:
+        """The divisions that have rows, in order."""
+        return sorted({part.division for part in self._parts()})
 
-    def days(self) -> list[str]:
-        """The days that have rows, in order."""
-        return sorted({part.day for part in self._parts()})
+    def read(self, divisions: Collection[str] | None = None, where: Column | None = None) -> DataFrame:
+        """The rows now in force, of all divisions or some. Later changes do not affect the result.
 
-    def read(self, days: Collection[str] | None = None) -> DataFrame:
-        """The rows now in force, of all days or some. Later changes do not affect the result."""
-        return self._scan_merged(self._parts(days))
+        ``where`` is applied to the files, so it must hold for all rows of a key or for none. Only the divisions
+        that need merging are shuffled.
+        """
+        return self._scan_merged(self._parts(divisions), where)
 
-    def read_unmerged(self) -> DataFrame:
+    def read_unmerged(self, divisions: Collection[str] | None = None) -> DataFrame:
         """The rows as they lie in the files, superseded ones included."""
-        return self._scan(self._parts())
+        return self._scan(self._parts(divisions))
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows as they are."""
-        self._add(self._conform(rows), self._merge_rule is None, batch)
+    def append(self, rows: DataFrame, batch: Batch | None = None, merged: bool = False) -> None:
+        """Add rows as they are. ``merged`` promises that they have one row per key."""
+        if not self._holds(batch):
+            self._publish(self._write(rows, merged, added=True), [], batch)
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Merge rows among themselves, and add them."""
-        self._add(self._merge(self._conform(rows)), True, batch)
-
-    def replace(self, rows: DataFrame, days: Collection[str] | None = None, batch: Batch | None = None) -> None:
-        """Put ``rows`` in the place of all that is stored, or of what is stored for some days."""
-        if self._skips(rows, batch):
-            return
-        replaced = self._parts(days)
-        if not self._publish(self._write(self._merge(self._conform(rows))), replaced, batch):
-            raise ConcurrentChange(self._folder.path)
-
-    def compact(self, days: Collection[str] | None = None, rearrange: Transform = lambda rows: rows) -> None:
-        """Rewrite days as few files without superseded rows; by default, all days that could gain from it."""
-        parts = self._parts(_unmerged_days(self._parts()) if days is None else days)
-        if parts and not self._fold(parts, rearrange(self._scan_merged(parts))):
-            raise ConcurrentChange(self._folder.path)
-
-    def _add(self, rows: DataFrame, merged: bool, batch: Batch | None) -> None:
-        if self._skips(rows, batch):
-            return
-        self._publish(self._write(rows, merged), [], batch)
-        while crowded := _crowded(self._parts(), self.fold_at):
-            self._fold(crowded, self._scan_merged(crowded))
-
-    def _skips(self, rows: DataFrame, batch: Batch | None) -> bool:
-        """Whether the table holds this batch already. Its rows are computed anyway, to advance any stream state."""
-        if batch is None or _newest_version(self._folder).batches.get(batch.stream, -1) < batch.number:
-            return False
-        rows.write.format("noop").mode("append").save()
-        return True
-
-    def _fold(self, parts: list[_Part], rows: DataFrame) -> bool:
-        return self._publish(self._write(rows, folds=1 + max(part.folds for part in parts)), parts)
-
-    def _parts(self, days: Collection[str] | None = None) -> list[_Part]:
-        return [part for part in _newest_version(self._folder).parts if days is None or part.day in days]
+        self.append(self._merge_rule(self._conform(rows)), batch, merged=True)
+
+    def replace(self, rows: DataFrame, divisions: Collection[str] | None = None, batch: Batch | None = None) -> None:
+        """Put rows, one per key, in the place of all that is stored, or of what is stored for some divisions."""
+        if not self._holds(batch):
+            self._swap(self._parts(divisions), rows, batch)
+
+    def rewrite(self, change: Transform, divisions: Collection[str] | None = None, batch: Batch | None = None) -> None:
+        """``replace`` the stored rows with what ``change`` makes of them. Rows that are added meanwhile stay."""
+        if not self._holds(batch):
+            parts = self._parts(divisions)
+            self._swap(parts, change(self._scan_merged(parts)), batch)
+
+    def compact(self, only_added: bool = False) -> None:
+        """Rewrite the divisions that could gain from it as few files without superseded rows.
+
+        ``only_added`` leaves alone what an earlier compaction wrote, which is cheap enough to do often.
+        """
+        parts = _unsettled([part for part in self._parts() if part.added or not only_added])
+        if parts:
+            self._swap(parts, self._scan_merged(parts))
+
+    def clean_up(self, retention: timedelta = RETENTION) -> None:
+        """Remove what this object wrote, and replaced at least ``retention`` ago. For the rest, see ``leftovers``."""
+        for name, replaced_at in list(self._replaced_at.items()):
+            if replaced_at <= time.monotonic() - retention.total_seconds():
+                self._folder.discard(name)
+                del self._replaced_at[name]
+
+    def _holds(self, batch: Batch | None) -> bool:
+        return batch is not None and batch.number <= _newest_version(self._folder).batches.get(batch.stream, -1)
+
+    def _parts(self, divisions: Collection[str] | None = None) -> list[_Part]:
+        return [part for part in _newest_version(self._folder).parts if divisions is None or part.division in divisions]
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"cast(`{f.name}` as {f.dataType.simpleString()})" for f in self._schema))
 
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        return self._merge_rule(rows).selectExpr(*self._schema.names) if self._merge_rule else rows
-
-    def _scan(self, parts: list[_Part]) -> DataFrame:
+    def _scan(self, parts: list[_Part], where: Column | None = None) -> DataFrame:
         if not parts:
             return no_rows(self._spark, self._schema)
         reader = self._spark.read.schema(self._schema).option("basePath", self._folder.path)
         with temporary_settings(self._spark, self._settings):
             rows = reader.parquet(*(f"{self._folder.path}/{part.path}" for part in parts))
-        return rows.selectExpr(*self._schema.names)
+        return (rows if where is None else rows.where(where)).selectExpr(*self._schema.names)
 
-    def _scan_merged(self, parts: list[_Part]) -> DataFrame:
-        """Only the days that need it are shuffled; the others are read as they lie."""
-        days = _unmerged_days(parts)
-        settled = self._scan([part for part in parts if part.day not in days])
-        unsettled = [part for part in parts if part.day in days]
-        return settled.unionByName(self._merge(self._scan(unsettled))) if unsettled else settled
+    def _scan_merged(self, parts: list[_Part], where: Column | None = None) -> DataFrame:
+        unsettled = _unsettled(parts) if self._merge_rule else []
+        settled = self._scan(sorted(set(parts) - set(unsettled)), where)
+        return settled.unionByName(self._merge_rule(self._scan(unsettled, where))) if unsettled else settled
 
-    def _write(self, rows: DataFrame, merged: bool = True, folds: int = 0) -> list[_Part]:
+    def _swap(self, parts: list[_Part], rows: DataFrame, batch: Batch | None = None) -> None:
+        self._publish(self._write(rows, merged=True, added=False), parts, batch)
+
+    def _write(self, rows: DataFrame, merged: bool, added: bool) -> list[_Part]:
         folder = self._folder.new_subfolder(_WRITE)
         # Rebalancing gathers each partition into few files, and splits one that is too large for a task.
-        writer = rows.hint("rebalance", *self._partition_by).write.partitionBy(self._partition_by)
+        writer = self._conform(rows).hint("rebalance", *self._partition_by).write.partitionBy(self._partition_by)
         with temporary_settings(rows.sparkSession, self._settings):
             writer.mode("append").parquet(f"{self._folder.path}/{folder}")
-        days = [name.removeprefix("day=") for name in self._folder.names(folder)] if self._partition_by else [None]
-        return [_Part(folder, day, merged, folds) for day in days]
+        paths = [f"{folder}/{name}" for name in self._folder.names(folder)] if self._partition_by else [folder]
+        return [_Part(path, merged or not self._merge_rule, added) for path in paths]
 
-    def _publish(self, added: list[_Part], removed: list[_Part], batch: Batch | None = None) -> bool:
-        """Add the next version, retrying if another writer takes its number. False if ``removed`` is gone."""
+    def _publish(self, added: list[_Part], removed: list[_Part], batch: Batch | None) -> None:
+        """Add the next version, trying again if another writer takes its number."""
         while True:
             old = _newest_version(self._folder)
             if old.number and old.columns != self._schema.names:
                 raise ValueError(f"{self._folder.path} holds another kind of table, with the columns {old.columns}")
             if not set(removed) <= set(old.parts):
-                return False
+                raise ConcurrentChange(self._folder.path)
             parts = sorted(set(old.parts) - set(removed)) + added
             batches = old.batches | ({batch.stream: batch.number} if batch else {})
             new = _Version(old.number + 1, self._schema.names, parts, batches)
             if self._folder.create_text(new.path, json.dumps(new._asdict())):
-                self._retire(old, new)
-                return True
-
-    def _retire(self, old: _Version, new: _Version) -> None:
-        now = time.monotonic()
-        unused = {part.folder for part in old.parts} - {part.folder for part in new.parts}
-        graces = dict.fromkeys(unused, self.grace_seconds) | {old.path: _VERSION_GRACE_SECONDS}
-        self._retired |= {name: now + grace for name, grace in graces.items() if self._folder.made(name)}
-        for name in [name for name, deadline in self._retired.items() if deadline <= now]:
-            self._folder.discard(name)
-            del self._retired[name]
+                break
+        unused = {old.path, *(part.folder for part in removed)} - {part.folder for part in parts}
+        self._replaced_at |= dict.fromkeys(filter(self._folder.made, unused), time.monotonic())
 
 
 def latest_batch(keys: Sequence[str]) -> Transform:
@@ -221,14 +215,15 @@ def published_columns(spark: SparkSession, path: str) -> list[str]:
     return _newest_version(Folder(spark, path)).columns
 
 
-def leftovers(spark: SparkSession, path: str) -> list[str]:
-    """The folders in a table that are not in force. A write that is still under way is among them."""
+def leftovers(spark: SparkSession, path: str, retention: timedelta = RETENTION) -> list[str]:
+    """The folders in a table that are not in force, but for those written to within ``retention``."""
     root = Folder(spark, path)
     parts = _newest_version(root).parts
     unused = {name for name in root.names() if name.startswith(_WRITE)} - {part.folder for part in parts}
-    for folder in {part.folder for part in parts if part.day is not None}:
-        unused |= {f"{folder}/{day}" for day in root.names(folder)}
-    return sorted(f"{root.path}/{name}" for name in unused - {part.path for part in parts})
+    for folder in {part.folder for part in parts if part.division}:
+        unused |= {f"{folder}/{division}" for division in root.names(folder)}
+    unused -= {part.path for part in parts}
+    return sorted(f"{root.path}/{name}" for name in unused if root.age(name) >= retention)
 
 
 def _newest_version(root: Folder) -> _Version:
@@ -239,15 +234,7 @@ def _newest_version(root: Folder) -> _Version:
     return _Version(**saved | {"parts": [_Part(*part) for part in saved["parts"]]})
 
 
-def _unmerged_days(parts: list[_Part]) -> set[str | None]:
-    """The days in which a key may have more than one row."""
-    writes = Counter(part.day for part in parts)
-    return {part.day for part in parts if writes[part.day] > 1 or not part.merged}
-
-
-def _crowded(parts: list[_Part], limit: int) -> list[_Part]:
-    """The least folded of the parts that share their day and number of folds with ``limit - 1`` others."""
-    peers = Counter((part.day, part.folds) for part in parts)
-    crowded = [part for part in parts if peers[part.day, part.folds] >= limit]
-    fewest = min((part.folds for part in crowded), default=0)
-    return [part for part in crowded if part.folds == fewest]
+def _unsettled(parts: list[_Part]) -> list[_Part]:
+    """The parts that share their division with another, or that may hold a key twice."""
+    writes = Counter(part.division for part in parts)
+    return [part for part in parts if writes[part.division] > 1 or not part.merged]

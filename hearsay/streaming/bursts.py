@@ -4,97 +4,109 @@ from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearsay.functions import times
 from hearsay.plans.joins import lookup_join
-from hearsay.plans.scratch import materialize
-from hearsay.plans.shaping import cached
+from hearsay.plans.scratch import materialize, materialize_measured
+from hearsay.sources.periods import days_of, period_of, read_periods, with_period
 from hearsay.sources.table import Batch, Table
-from hearsay.streaming.job import ScoringJob, distinct_days
+from hearsay.streaming.job import CountingJob, ScoringJob
 
-_SLOT = ["campaign_id", "slot", "day"]
-_FIGURES_SCHEMA = "first_ts timestamp, last_ts timestamp, posts long"
+_FIGURES = ["first_ts", "last_ts", "posts", "worst_score"]
 
 
 @dataclass
-class NegativeBursts(ScoringJob):
+class NegativeBursts(CountingJob, ScoringJob):
     """Keep a table of bursts: at least ``min_posts`` negative posts, each within ``gap`` of the one before.
 
-    Time is cut into slots as long as the gap, so the posts of a slot always share a burst. Bursts are then
-    chained from one row per slot, however many posts a campaign has, and a late post can extend a burst or
-    unite two. Authors are counted again only for the bursts that changed.
+    Time is cut into slots as long as the gap, so the posts of a slot always share a run. A batch chains its own
+    slots with the stored runs within its reach, so a late post can extend a burst or unite two. Only the runs that
+    changed are written, and only their authors are counted again.
     """
 
     gap: timedelta = timedelta(minutes=5)
     min_posts: int = 5
 
     @cached_property
-    def slots(self) -> Table:
-        """The figures of each campaign and slot."""
-        schema = f"campaign_id string, slot timestamp, day date, {_FIGURES_SCHEMA}, worst_score double"
-        return self._table("slots", schema, merge=lambda rows: _figures(rows, _SLOT))
+    def runs(self) -> Table:
+        """Runs of any length, under the day on which they end. One that has grown is marked as replaced."""
+        schema = (
+            "campaign_id string, first_ts timestamp, last_ts timestamp, posts long, worst_score double, "
+            "authors long, is_replaced boolean, period long, day date"
+        )
+        return self._table("runs", schema, ["day"], _replaced_or_not)
 
     @cached_property
     def slot_authors(self) -> Table:
         """Who wrote in each campaign and slot."""
-        schema = "campaign_id string, slot timestamp, author_id long, day date"
-        return self._table("slot_authors", schema, ["day"], merge=lambda rows: rows.distinct())
-
-    @cached_property
-    def bursts(self) -> Table:
-        """The published bursts."""
-        return self._table("bursts", f"campaign_id string, {_FIGURES_SCHEMA}, authors long, worst_score double")
-
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(self._as_slots(self._scores(rows).where(F.col("score") < 0))) as new:
-            self.slots.upsert(new, batch)
-            self.slot_authors.upsert(new.where(F.col("author_id").isNotNull()), batch)
-        # A burst only ever gains posts, so one with the same start and size as before has the same authors.
-        identity = ["campaign_id", "first_ts", "posts"]
-        known = self.bursts.read().select(*identity, "authors")
-        bursts = materialize(self._chain(self.slots.read()).join(known, identity, "left"))
-        recounted = self._count_authors(bursts.where(F.col("authors").isNull()))
-        authors = F.coalesce("authors", "recounted", F.lit(0))
-        updated = bursts.join(recounted, ["campaign_id", "first_ts"], "left").withColumn("authors", authors)
-        self.bursts.replace(updated, batch=batch)
+        schema = "campaign_id string, slot long, author_id long, period long, day date"
+        return self._table("slot_authors", schema, ["day"])
+
+    def rows_to_add(self, posts: DataFrame) -> DataFrame:
+        negative = self._scores(posts).where(F.col("score") < 0)
+        return negative.select("campaign_id", "post_id", "replay_ts", "ts", "author_id", "score")
+
+    def add(self, rows: DataFrame, batch: Batch) -> None:
+        reach = times.shifted(F.min("ts"), -self._gap_micros), times.shifted(F.max("ts"), self._gap_micros)
+        first_period, last_period = rows.agg(*map(period_of, reach)).first()
+        if first_period is None:
+            return
+        slotted = rows.withColumn("slot", self._slot("ts"))
+        authors = slotted.select("campaign_id", "slot", "author_id").dropna().distinct()
+        self.slot_authors.append(self._with_slot_period(authors), batch)
+
+        [first_day] = days_of([first_period])
+        in_reach = (F.col("period") >= first_period) & (period_of("first_ts") <= last_period)
+        stored = self.runs.read([day for day in self.runs.divisions() if day >= first_day], in_reach)
+        chained = materialize(self._chain(slotted, stored.where("not is_replaced")))
+        grown = self._with_authors(_figures(chained, ["campaign_id", "run"])).withColumn("is_replaced", F.lit(False))
+        replaced = chained.where("is_stored").withColumn("is_replaced", F.lit(True))
+        changes = with_period(grown.unionByName(replaced, allowMissingColumns=True), "last_ts")
+        self.runs.append(changes, batch, merged=True)
 
     def read(self) -> DataFrame:
-        return self.bursts.read()
+        bursts = self.runs.read(where=F.col("posts") >= self.min_posts).where("not is_replaced")
+        return bursts.select("campaign_id", "first_ts", "last_ts", "posts", "authors", "worst_score")
 
     @property
     def _gap_micros(self) -> int:
         return self.gap // timedelta(microseconds=1)
 
-    def _as_slots(self, negative: DataFrame) -> DataFrame:
-        slot = times.period_start("ts", self._gap_micros)
-        return negative.select(
-            "campaign_id",
-            "author_id",
-            slot.alias("slot"),
-            times.utc_day(slot).alias("day"),
-            F.col("ts").alias("first_ts"),
-            F.col("ts").alias("last_ts"),
-            F.lit(1).alias("posts"),
-            F.col("score").alias("worst_score"),
+    def _slot(self, ts: str) -> Column:
+        return times.period_number(ts, self._gap_micros)
+
+    def _with_slot_period(self, rows: DataFrame) -> DataFrame:
+        return with_period(rows, F.timestamp_micros(F.col("slot") * self._gap_micros))
+
+    def _chain(self, slotted: DataFrame, stored: DataFrame) -> DataFrame:
+        """The batch's slots and the stored runs that they touch, with the number of the ``run`` that they form."""
+        posts = slotted.select("campaign_id", "slot", "ts", "ts", F.lit(1), "score")
+        slots = _figures(posts.toDF("campaign_id", "slot", *_FIGURES), ["campaign_id", "slot"])
+        pieces = [
+            rows.select("campaign_id", *_FIGURES, F.lit(rows is stored).alias("is_stored")) for rows in (slots, stored)
+        ]
+        in_order = Window.partitionBy("campaign_id").orderBy("first_ts", "is_stored")
+        reached = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        return (
+            DataFrame.union(*pieces)
+            .withColumn("opens_run", times.micros_between(reached, "first_ts") > self._gap_micros)
+            .withColumn("run", F.count_if("opens_run").over(in_order))
+            .withColumn("is_untouched", F.bool_and("is_stored").over(Window.partitionBy("campaign_id", "run")))
+            .where("not is_untouched")
         )
 
-    def _chain(self, slots: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy("campaign_id").orderBy("slot")
-        pause = times.micros_between(F.lag("last_ts").over(in_order), "first_ts")
-        marked = slots.withColumn("opens_burst", pause > self._gap_micros)
-        numbered = marked.withColumn("burst", F.count_if("opens_burst").over(in_order))
-        return _figures(numbered, ["campaign_id", "burst"]).where(F.col("posts") >= self.min_posts)
-
-    def _count_authors(self, bursts: DataFrame) -> DataFrame:
-        numbers = F.sequence(*(times.period_number(end, self._gap_micros) for end in ("first_ts", "last_ts")))
-        slot = F.timestamp_micros(F.col("number") * self._gap_micros)
-        covered = bursts.withColumn("number", F.explode(numbers)).select(
-            "campaign_id", "first_ts", slot.alias("slot"), times.utc_day(slot).alias("day")
+    def _with_authors(self, runs: DataFrame) -> DataFrame:
+        """Add ``authors``, which is counted only for the runs that are bursts."""
+        slot = F.explode(F.sequence(self._slot("first_ts"), self._slot("last_ts"))).alias("slot")
+        covered, measured = materialize_measured(
+            self._with_slot_period(runs.where(F.col("posts") >= self.min_posts).select("campaign_id", "run", slot)),
+            periods=F.collect_set("period"),
         )
-        members = lookup_join(self.slot_authors.read(distinct_days(covered)), covered, _SLOT)
-        return members.groupBy("campaign_id", "first_ts").agg(F.count_distinct("author_id").alias("recounted"))
+        members = lookup_join(read_periods(self.slot_authors, measured["periods"]), covered, ["campaign_id", "slot"])
+        counts = members.groupBy("campaign_id", "run").agg(F.count_distinct("author_id").alias("authors"))
+        return runs.join(counts, ["campaign_id", "run"], "left").fillna({"authors": 0})
 
 
 def _figures(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -104,3 +116,9 @@ def _figures(rows: DataFrame, keys: list[str]) -> DataFrame:
         F.sum("posts").alias("posts"),
         F.min("worst_score").alias("worst_score"),
     )
+
+
+def _replaced_or_not(runs: DataFrame) -> DataFrame:
+    """A run only ever gains posts, so figures that were replaced never come back."""
+    versions = runs.groupBy("campaign_id", *_FIGURES, "period", "day")
+    return versions.agg(F.max("authors").alias("authors"), F.bool_or("is_replaced").alias("is_replaced"))

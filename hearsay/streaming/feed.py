@@ -12,6 +12,7 @@ from hearsay.operators.scoring import check_lists
 from hearsay.plans.groups import last_by_key
 from hearsay.plans.shaping import cached, spread
 from hearsay.sources import feed, schemas
+from hearsay.sources.files import Folder
 from hearsay.sources.table import Batch, Table
 from hearsay.streaming.job import StreamJob
 
@@ -33,10 +34,13 @@ class FeedIngest(StreamJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         with cached(feed.parse_lines(spread(rows, "line_id"))) as lines:
             self.quarantine.append(feed.lines_of_kind(lines, feed.BROKEN), batch)
-            self.posts.upsert(feed.lines_of_kind(lines, feed.POST), batch)
+            self._store(feed.with_id_range(feed.lines_of_kind(lines, feed.POST)), batch)
 
     def read(self) -> DataFrame:
-        return self.posts.read().drop("line_id")
+        return self.posts.read().drop("line_id", "id_range")
+
+    def _store(self, posts: DataFrame, batch: Batch) -> None:
+        self.posts.upsert(posts, batch)
 
 
 @dataclass
@@ -45,6 +49,7 @@ class WithdrawableScores(StreamJob):
 
     A notice overwrites the post's row with an empty one that outranks every line of the post, so a later copy
     cannot bring it back. Compacting ``scores`` then takes the post's words out of the files in force.
+    A row holds all campaigns of its post, so other campaigns need a folder of their own.
     """
 
     campaigns: Campaigns
@@ -52,17 +57,24 @@ class WithdrawableScores(StreamJob):
 
     def __post_init__(self):
         check_lists(self.campaigns, self.lexicon)
+        if set(Folder(self.spark, self.folder).names("checkpoints")) - {self.launch, FeedIngest.__name__}:
+            raise FileExistsError(f"{self.folder} belongs to another job or to other campaigns")
+
+    @property
+    def launch(self) -> str:
+        return f"{super().launch}-{self.campaigns.digest}"
 
     @cached_property
     def scores(self) -> Table:
         """One row per post with all its campaigns, so that one notice reaches them all."""
-        schema = f"{schemas.SCORED_POSTS}, campaign_ids array<string>, line_id long, withdrawn boolean"
-        return self._table("scores", schema, merge=_notice_or_first_line)
+        schema = f"{schemas.SCORED_POSTS}, campaign_ids array<string>, line_id long, withdrawn boolean, id_range long"
+        return self._table("scores", schema, ["id_range"], _notice_or_first_line)
 
     @cached_property
     def withdrawn(self) -> Table:
         """The record of withdrawn ids, each with its first notice."""
-        return self._table("withdrawn", "post_id long, line_id long, received_at timestamp", merge=feed.first_lines)
+        schema = "post_id long, line_id long, received_at timestamp, id_range long"
+        return self._table("withdrawn", schema, ["id_range"], feed.first_lines)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         with cached(feed.parse_lines(spread(rows, "line_id")).drop("payload")) as lines:
@@ -72,8 +84,8 @@ class WithdrawableScores(StreamJob):
             posts = self.campaigns.tag(feed.first_lines(feed.lines_of_kind(lines, feed.POST)))
             scored = self.lexicon.score(posts).withColumn("withdrawn", F.lit(False))
             removals = notices.withColumn("withdrawn", F.lit(True))
-            self.withdrawn.upsert(notices, batch)
-            self.scores.upsert(scored.unionByName(removals, allowMissingColumns=True), batch)
+            self.withdrawn.upsert(feed.with_id_range(notices), batch)
+            self.scores.upsert(feed.with_id_range(scored.unionByName(removals, allowMissingColumns=True)), batch)
 
     def read(self) -> DataFrame:
         standing = by_campaign(self.scores.read().where(~F.col("withdrawn")))

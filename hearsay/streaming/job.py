@@ -1,9 +1,16 @@
-"""What all streaming jobs share: starting, resuming, and taking each post once."""
+"""What all streaming jobs share: starting, resuming, upkeep, and taking each post once.
+
+No job keeps state in the executors. What it must remember is in its tables, of which a batch reads only the part
+that its own times name.
+"""
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import KW_ONLY, dataclass
-from typing import ClassVar, Self
+from contextlib import suppress
+from dataclasses import dataclass
+from datetime import timedelta
+from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,25 +19,19 @@ from pyspark.sql.streaming import StreamingQuery
 from hearsay.operators.campaigns import Campaigns, by_campaign
 from hearsay.operators.languages import scorable
 from hearsay.operators.lexicon import Lexicon
-from hearsay.operators.scoring import check_lists
-from hearsay.plans.groups import without_nearby_copies
-from hearsay.plans.scratch import scratch_scope
+from hearsay.operators.scoring import check_lists, distinct_posts
+from hearsay.plans.scratch import materialize, materialize_measured, scratch_scope
+from hearsay.plans.shaping import cached, spread
 from hearsay.session import local_defaults, temporary_settings, unless_set
-from hearsay.sources.table import Batch, Table, Transform
+from hearsay.sources.periods import days_of, read_periods, with_period
+from hearsay.sources.readers import with_ids, with_times
+from hearsay.sources.table import RETENTION, Batch, ConcurrentChange, Table, Transform
 
 BATCH_INTERVAL = "3 seconds"
+UPKEEP_INTERVAL = timedelta(minutes=5)
 
-# Settings for every stream, unless the session has its own.
-_STREAM_DEFAULTS = {
-    # State is kept on disk, where it can outgrow the memory of the executors.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Text costs far more to process than to read, so even a small batch is worth splitting.
-    "spark.sql.files.openCostInBytes": "1m",
-}
-_ADAPTIVE = "spark.sql.adaptive.enabled"
+# Text costs far more to process than to read, so even a small batch is worth splitting.
+_STREAM_DEFAULTS = {"spark.sql.files.openCostInBytes": "1m"}
 
 
 @dataclass
@@ -44,7 +45,16 @@ class StreamJob(ABC):
     spark: SparkSession
     folder: str
 
-    output_mode: ClassVar[str] = "append"
+    @property
+    def launch(self) -> str:
+        """The name of the job's checkpoint. Another job in the same folder has its own, and reads the source anew."""
+        return type(self).__name__
+
+    @property
+    def tables(self) -> list[Table]:
+        """The tables and stores that the job has used so far."""
+        held = (getattr(value, "table", value) for value in list(vars(self).values()))
+        return [value for value in held if isinstance(value, Table)]
 
     def plan(self, source: DataFrame) -> DataFrame:
         """The streaming part of the job; its output is handed to ``apply`` batch by batch."""
@@ -59,59 +69,89 @@ class StreamJob(ABC):
         """The result as it is published now."""
 
     def start(self, source: DataFrame, interval: str = BATCH_INTERVAL) -> StreamingQuery:
-        """Keep processing ``source`` until the returned query is stopped."""
+        """Keep processing ``source`` until the returned query is stopped. Call ``tidy`` now and then meanwhile."""
         return self._start(source, processingTime=interval)
 
+    def run(self, source: DataFrame, interval: str = BATCH_INTERVAL, upkeep: timedelta = UPKEEP_INTERVAL) -> None:
+        """``start``, and ``tidy`` at intervals, beside the micro-batches, until the stream is stopped or fails."""
+        query = self.start(source, interval)
+        while not query.awaitTermination(upkeep.total_seconds()):
+            self.tidy()
+
     def drain(self, source: DataFrame) -> Self:
         """Process all that ``source`` holds now, then stop."""
         self._start(source, availableNow=True).awaitTermination()
         return self
 
+    def tidy(self, retention: timedelta = RETENTION) -> None:
+        """Gather the small files of recent batches, and remove those that this job replaced ``retention`` ago."""
+        for table in self.tables:
+            with suppress(ConcurrentChange):
+                table.compact(only_added=True)
+            table.clean_up(retention)
+
     def _table(self, name: str, schema: str, partition_by: Sequence[str] = (), merge: Transform | None = None) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", schema, partition_by, merge)
 
     def _start(self, source: DataFrame, **trigger) -> StreamingQuery:
-        writer = self.plan(source).writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch)
+        writer = self.plan(source).writeStream.foreachBatch(self._run_batch).trigger(**trigger)
         with temporary_settings(self.spark, unless_set(self.spark, _STREAM_DEFAULTS | local_defaults(self.spark))):
-            return writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/checkpoint").start()
+            return writer.option("checkpointLocation", f"{self.folder}/checkpoints/{self.launch}").start()
 
     def _run_batch(self, rows: DataFrame, number: int) -> None:
-        stream = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        # Spark turns adaptive execution off for a stateful stream, but the work done per batch has no state.
-        with temporary_settings(rows.sparkSession, {_ADAPTIVE: self.spark.conf.get(_ADAPTIVE)}), scratch_scope():
-            self.apply(rows, Batch(stream, number))
+        with scratch_scope():
+            self.apply(rows, Batch(self.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
 
 @dataclass
 class FollowingJob(StreamJob, ABC):
     """A job on the posts that campaigns follow. However late a post comes, it is never dropped.
 
-    Replays are recognised by remembering post ids, by default for ever. A ``replay_horizon`` such as "7 days"
-    bounds that state: an id is then forgotten that long after the job first saw it.
+    Posts need only ``lang`` and ``text``. One without a time gets that of its batch, and one without an id is
+    never taken for a replay.
     """
 
     campaigns: Campaigns
-    _: KW_ONLY
-    replay_horizon: str | None = None
+
+    @property
+    def launch(self) -> str:
+        return f"{super().launch}-{self.campaigns.digest}"
 
     def plan(self, source: DataFrame) -> DataFrame:
-        """Each post once. Keywords that are too many to match on the stream are left to ``_followed``."""
-        return self._followed_stream(source) if self.campaigns.index.is_inline else self._first_copies(scorable(source))
+        return with_times(scorable(source))
 
-    def _followed(self, batch_rows: DataFrame) -> DataFrame:
-        """The followed posts in a batch of ``plan``."""
-        return batch_rows if self.campaigns.index.is_inline else self.campaigns.follow(batch_rows)
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
+        self.take(self._choose(spread(with_ids(rows, batch), "post_id")).drop("matches"), batch)
 
-    def _followed_stream(self, source: DataFrame) -> DataFrame:
-        return self._first_copies(self.campaigns.follow(source).drop("matches"))
+    @abstractmethod
+    def take(self, posts: DataFrame, batch: Batch) -> None:
+        """Bring the tables up to date with a batch's posts and their ``campaign_ids``. Replays are among them."""
 
-    def _first_copies(self, posts: DataFrame) -> DataFrame:
-        posts = without_nearby_copies(posts, "post_id")
-        if self.replay_horizon is None:
-            return posts.dropDuplicates(["post_id"])
-        # The watermark runs on the job's own clock, so no post is ever behind it.
-        seen = posts.withColumn("seen_at", F.current_timestamp()).withWatermark("seen_at", self.replay_horizon)
-        return seen.dropDuplicatesWithinWatermark(["post_id"]).drop("seen_at")
+    def _choose(self, posts: DataFrame) -> DataFrame:
+        return self.campaigns.follow(posts)
+
+
+@dataclass
+class Together(FollowingJob):
+    """Several jobs on the same campaigns' posts, which are then read and matched once. The result is the first's."""
+
+    jobs: Sequence[FollowingJob]
+
+    @property
+    def launch(self) -> str:
+        return "-".join([*(type(job).__name__ for job in self.jobs), self.campaigns.digest])
+
+    @property
+    def tables(self) -> list[Table]:
+        return [table for job in self.jobs for table in job.tables]
+
+    def take(self, posts: DataFrame, batch: Batch) -> None:
+        with cached(posts):
+            for job in self.jobs:
+                job.take(posts, batch)
+
+    def read(self) -> DataFrame:
+        return self.jobs[0].read()
 
 
 @dataclass
@@ -123,15 +163,40 @@ class ScoringJob(FollowingJob, ABC):
     def __post_init__(self):
         check_lists(self.campaigns, self.lexicon)
 
-    def _scores(self, batch_rows: DataFrame) -> DataFrame:
-        """One scored row per campaign and post in a batch of ``plan``, with lists and keywords of any size."""
-        return by_campaign(self.lexicon.score(self._followed(batch_rows)))
+    def _scores(self, posts: DataFrame) -> DataFrame:
+        """One scored row per campaign and post."""
+        return by_campaign(distinct_posts(self.lexicon.score(posts)))
 
-    def _score_stream(self, source: DataFrame) -> DataFrame:
-        """The same rows as a stream, to aggregate with state. Lists and keywords must be small enough to inline."""
-        return by_campaign(self.lexicon.score(self._followed_stream(source)))
 
+@dataclass
+class CountingJob(FollowingJob, ABC):
+    """A job that adds up, and so must know a replay from an earlier batch.
 
-def distinct_days(rows: DataFrame) -> set[str]:
-    """The values of ``day`` in a micro-batch, which name the folders that it concerns."""
-    return {str(row.day) for row in rows.select("day").distinct().collect()}
+    Copies of a post have the same time, so only the ids seen in the batch's own periods are looked at.
+    """
+
+    @cached_property
+    def seen(self) -> Table:
+        """The posts that have been added for each campaign."""
+        schema = "campaign_id string, post_id long, period long, day date"
+        return self._table(f"seen/{type(self).__name__}", schema, ["day"])
+
+    def take(self, posts: DataFrame, batch: Batch) -> None:
+        counted = with_period(self.rows_to_add(posts), "replay_ts")
+        new, measured = materialize_measured(counted, periods=F.collect_set("period"))
+        if not days_of(measured["periods"]).isdisjoint(self.seen.divisions()):
+            # The semi join can be a broadcast of a small batch, and then the stored ids are filtered where they lie.
+            seen = read_periods(self.seen, measured["periods"]).join(new.select("post_id"), "post_id", "left_semi")
+            is_replay = F.expr("new.post_id = seen.post_id and new.campaign_id <=> seen.campaign_id")
+            new = materialize(new.alias("new").join(seen.alias("seen"), is_replay, "left_anti"))
+        # The ids go last: if the batch is delivered again, the tables that lack it must get the same rows.
+        self.add(new, batch)
+        self.seen.append(new.where(F.col("period").isNotNull()), batch)
+
+    @abstractmethod
+    def rows_to_add(self, posts: DataFrame) -> DataFrame:
+        """The few columns needed of a batch, once per ``campaign_id`` and ``post_id``, with ``replay_ts``."""
+
+    @abstractmethod
+    def add(self, rows: DataFrame, batch: Batch) -> None:
+        """Add to the tables those of the ``rows_to_add`` that no earlier batch had. They are cheap to read again."""

@@ -8,22 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearsay.functions import times
-from hearsay.operators.campaigns import by_campaign
 from hearsay.operators.languages import is_scorable
+from hearsay.operators.scoring import distinct_posts
 from hearsay.plans.joins import lookup_join
-from hearsay.plans.scratch import materialize
-from hearsay.sources.table import Batch, Table, latest_batch
-from hearsay.streaming.job import ScoringJob, distinct_days
+from hearsay.plans.shaping import computed_once
+from hearsay.sources.periods import read_periods, widened, with_period
+from hearsay.sources.readers import with_times
+from hearsay.sources.table import Batch, Table
+from hearsay.streaming.job import CountingJob, ScoringJob
 
-_COMPLAINT = ["post_id", "ts", "author_id", "score", "campaign_ids", "day"]
+_COMPLAINT = ["campaign_id", "post_id", "ts", "author_id", "score", "period", "day"]
 
 
 @dataclass
-class ComplaintReplies(ScoringJob):
+class ComplaintReplies(CountingJob, ScoringJob):
     """Match each complaint (a negative post that is no repost) with the replies others write within ``patience``.
 
-    Complaints and replies wait for each other in tables by day, so either may arrive first or late. A batch
-    reads only the days within reach of its posts. A join of two streams would instead keep all the replies to a
+    Complaints and replies wait for each other in tables, so either may arrive first or late. A batch reads only
+    what lies within ``patience`` of its own posts. A join of two streams would instead keep all the replies to a
     viral post in the state of one task.
     """
 
@@ -31,44 +33,50 @@ class ComplaintReplies(ScoringJob):
 
     @cached_property
     def complaints(self) -> Table:
-        """Each complaint with its answers so far; each batch adds those that it finds."""
+        """Each campaign's complaints with their answers so far; each batch adds those that it finds."""
         schema = (
-            "post_id long, ts timestamp, author_id long, score double, campaign_ids array<string>, "
-            "answers long, first_answer struct<reply_ts: timestamp, reply_id: long>, day date"
+            "campaign_id string, post_id long, ts timestamp, author_id long, score double, "
+            "answers long, first_answer struct<reply_ts: timestamp, reply_id: long>, period long, day date"
         )
         return self._table("complaints", schema, ["day"], _add_up_answers)
 
     @cached_property
     def replies(self) -> Table:
         """Every reply, under the ``post_id`` that it answers."""
-        schema = "post_id long, reply_id long, reply_ts timestamp, replier_id long, day date"
+        schema = "post_id long, reply_id long, reply_ts timestamp, replier_id long, period long, day date"
         return self._table("replies", schema, ["day"])
 
     def plan(self, source: DataFrame) -> DataFrame:
-        """Each post once that may be a complaint or an answer."""
-        may_complain = is_scorable() & F.col("repost_of_id").isNull()
-        if self.campaigns.index.is_inline:
-            source = self.campaigns.tag(source).drop("matches")
-            may_complain &= F.size("campaign_ids") > 0
-        wanted = source.where(may_complain | F.col("reply_to_id").isNotNull())
-        return self._first_copies(wanted.withColumn("text", F.when(may_complain, F.col("text")).otherwise("")))
-
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        tagged = rows if self.campaigns.index.is_inline else self.campaigns.tag(rows)
-        scored = self.lexicon.score(tagged).withColumn("day", times.utc_day())
-        posts = materialize(scored.select(*_COMPLAINT, "reply_to_id"))
-        new_complaints = posts.where((F.col("score") < 0) & (F.size("campaign_ids") > 0)).select(*_COMPLAINT)
+        return with_times(source)
+
+    def rows_to_add(self, posts: DataFrame) -> DataFrame:
+        """A row for each campaign in which a post is a complaint, and one without a campaign if it is a reply."""
+        may_complain = is_scorable() & F.col("repost_of_id").isNull() & (F.size("campaign_ids") > 0)
+        is_reply = F.col("reply_to_id") != F.col("post_id")
+        wanted = computed_once(posts, "may_complain", may_complain).where(F.col("may_complain") | is_reply)
+        scored = self.lexicon.score(wanted.withColumn("text", F.expr("if(may_complain, text, '')")))
+        as_complaint = F.when(F.col("may_complain") & (F.col("score") < 0), F.col("campaign_ids")).otherwise(F.array())
+        as_reply = F.when(is_reply, F.array(F.lit(None))).otherwise(F.array())
+        roles = distinct_posts(scored.withColumn("campaign_ids", F.concat(as_complaint, as_reply)))
+        campaign_id = F.explode("campaign_ids").alias("campaign_id")
+        return roles.select(campaign_id, "post_id", "replay_ts", "ts", "author_id", "score", "reply_to_id")
+
+    def add(self, rows: DataFrame, batch: Batch) -> None:
+        rows, is_reply = with_period(rows, "ts"), F.col("campaign_id").isNull()
+        new_complaints = rows.where(~is_reply).select(*_COMPLAINT)
         new_replies = (
-            posts.where(F.col("reply_to_id") != F.col("post_id"))
-            .select("reply_to_id", "post_id", "ts", "author_id", "day")
-            .toDF("post_id", "reply_id", "reply_ts", "replier_id", "day")
+            rows.where(is_reply)
+            .select("reply_to_id", "post_id", "ts", "author_id", "period", "day")
+            .toDF("post_id", "reply_id", "reply_ts", "replier_id", "period", "day")
         )
-        days = self._days_in_reach(posts)
-        answered = new_replies.select("post_id").distinct()
-        old_complaints = self.complaints.read(days).select(*_COMPLAINT).join(answered, "post_id", "left_semi")
+        periods = (F.collect_set(F.when(role, F.col("period"))) for role in (~is_reply, is_reply))
+        of_complaints, of_replies = rows.agg(*periods).first()
+        old_replies = read_periods(self.replies, widened(of_complaints, after=self.patience))
+        old_complaints = read_periods(self.complaints, widened(of_replies, before=self.patience)).select(*_COMPLAINT)
+        answered = old_complaints.join(new_replies.select("post_id").distinct(), "post_id", "left_semi")
         changes = (
-            self._answers(new_complaints.unionByName(old_complaints), new_replies)
-            .unionByName(self._answers(new_complaints, self.replies.read(days)))
+            self._answers(new_complaints.unionByName(answered), new_replies)
+            .unionByName(self._answers(new_complaints, old_replies))
             .unionByName(new_complaints.withColumn("answers", F.lit(0)), allowMissingColumns=True)
         )
         # The complaints go first: they need the replies as they were, also when the batch is delivered again.
@@ -77,7 +85,7 @@ class ComplaintReplies(ScoringJob):
 
     def read(self) -> DataFrame:
         wait = times.micros_between("ts", "first_answer.reply_ts")
-        return by_campaign(self.complaints.read()).select(
+        return self.complaints.read().select(
             "campaign_id",
             "post_id",
             "score",
@@ -86,18 +94,13 @@ class ComplaintReplies(ScoringJob):
             F.floor(wait / times.MILLISECOND).alias("wait_ms"),
         )
 
-    @property
-    def _patience_micros(self) -> int:
-        return self.patience // timedelta(microseconds=1)
-
-    def _days_in_reach(self, posts: DataFrame) -> set[str]:
-        first, last = (times.utc_day(times.shifted("ts", sign * self._patience_micros)) for sign in (-1, 1))
-        return distinct_days(posts.select(F.explode(F.sequence(first, last)).alias("day")))
+    def _choose(self, posts: DataFrame) -> DataFrame:
+        return self.campaigns.tag(posts)
 
     def _answers(self, complaints: DataFrame, replies: DataFrame) -> DataFrame:
-        in_time = times.micros_between("ts", "reply_ts").between(0, self._patience_micros)
+        in_time = times.micros_between("ts", "reply_ts").between(0, self.patience // timedelta(microseconds=1))
         by_another = F.coalesce(F.col("replier_id") != F.col("author_id"), F.lit(True))
-        pairs = lookup_join(replies.drop("day"), complaints, ["post_id"]).where(in_time & by_another)
+        pairs = lookup_join(replies.drop("period", "day"), complaints, ["post_id"]).where(in_time & by_another)
         answer = F.struct("reply_ts", "reply_id").alias("first_answer")
         return pairs.select(*_COMPLAINT, F.lit(1).alias("answers"), answer)
 
@@ -107,38 +110,41 @@ def _add_up_answers(rows: DataFrame) -> DataFrame:
 
 
 @dataclass
-class AuthorTurns(ScoringJob):
+class AuthorTurns(CountingJob, ScoringJob):
     """List the authors whose first and latest opinion in a campaign have opposite signs.
 
-    The state is one short row per campaign and author, however much the author writes and in whatever order.
+    One short row is kept per campaign and author, however much the author writes and in whatever order.
     """
 
-    output_mode = "update"
-
     @cached_property
-    def turns(self) -> Table:
-        """One row per campaign and author. A row without a ``turn`` takes an author who turned back off the list."""
-        schema = (
-            "campaign_id string, author_id long, turn string, opinions long, "
-            "first_score double, latest_score double, latest_ts timestamp, batch long"
-        )
-        return self._table("turns", schema, merge=latest_batch(["campaign_id", "author_id"]))
+    def authors(self) -> Table:
+        """The number of each author's opinions in a campaign, and the first and latest of them."""
+        opinion = "struct<ts: timestamp, post_id: long, score: double>"
+        schema = f"campaign_id string, author_id long, opinions long, first {opinion}, latest {opinion}"
+        return self._table("authors", schema, merge=_first_and_latest)
 
-    def plan(self, source: DataFrame) -> DataFrame:
-        opinions = self._score_stream(source.where(F.col("author_id").isNotNull())).where(F.col("score") != 0)
-        in_order = F.struct("ts", "post_id")
-        authors = opinions.groupBy("campaign_id", "author_id").agg(
-            F.count("*").alias("opinions"),
-            F.min_by("score", in_order).alias("first_score"),
-            F.max_by("score", in_order).alias("latest_score"),
-            F.max("ts").alias("latest_ts"),
-        )
-        direction = F.when(F.col("latest_score") > 0, "won").otherwise("lost")
-        turn = F.when(F.col("first_score") * F.col("latest_score") < 0, direction)
-        return authors.where(F.col("opinions") > 1).withColumn("turn", turn)
+    def rows_to_add(self, posts: DataFrame) -> DataFrame:
+        opinions = self._scores(posts.where(F.col("author_id").isNotNull())).where(F.col("score") != 0)
+        return opinions.select("campaign_id", "post_id", "replay_ts", "ts", "author_id", "score")
 
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.turns.upsert(rows.withColumn("batch", F.lit(batch.number)), batch)
+    def add(self, rows: DataFrame, batch: Batch) -> None:
+        opinion = F.struct("ts", "post_id", "score")
+        self.authors.upsert(rows.withColumns({"opinions": F.lit(1), "first": opinion, "latest": opinion}), batch)
 
     def read(self) -> DataFrame:
-        return self.turns.read().where(F.col("turn").isNotNull()).drop("batch")
+        first, latest = F.col("first.score"), F.col("latest.score")
+        turned = self.authors.read().where(first * latest < 0)
+        return turned.select(
+            "campaign_id",
+            "author_id",
+            F.when(latest > 0, "won").otherwise("lost").alias("turn"),
+            "opinions",
+            first.alias("first_score"),
+            latest.alias("latest_score"),
+            F.col("latest.ts").alias("latest_ts"),
+        )
+
+
+def _first_and_latest(rows: DataFrame) -> DataFrame:
+    ends = F.min("first").alias("first"), F.max("latest").alias("latest")
+    return rows.groupBy("campaign_id", "author_id").agg(F.sum("opinions").alias("opinions"), *ends)

@@ -1,4 +1,4 @@
-"""Reports that stay current while a stream runs."""
+"""Reports that stay current while a stream runs. A batch ranks the words only of the campaigns that it touches."""
 
 from dataclasses import dataclass
 from functools import cached_property
@@ -8,47 +8,41 @@ from pyspark.sql import functions as F
 
 from hearsay.functions import scores, times
 from hearsay.operators import history, reports
-from hearsay.plans.groups import last_by_key
-from hearsay.plans.scratch import materialize
-from hearsay.sources.stores import KeyedStore, with_key_day
-from hearsay.sources.table import Batch, Table, adding_up
-from hearsay.streaming.job import ScoringJob, StreamJob, distinct_days
+from hearsay.plans.joins import FIELD_BYTES, LookupJoin
+from hearsay.plans.scratch import materialize, materialize_measured
+from hearsay.sources.periods import days_of, read_periods
+from hearsay.sources.stores import KeyedStore, with_key_period
+from hearsay.sources.table import Batch, Table, adding_up, latest_batch
+from hearsay.streaming.job import CountingJob, ScoringJob, StreamJob
 
 _CAMPAIGN = ["campaign_id"]
 _CAMPAIGN_AND_LANG = ["campaign_id", "lang"]
 
 
 @dataclass
-class RunningReport(ScoringJob):
-    """A report per campaign and language on all posts since the stream began.
-
-    The stream's state holds the tally of every word and emits those that changed. Tallies only grow, so the
-    new leaders are always among the old leaders and the changed tallies.
-    """
+class RunningReport(CountingJob, ScoringJob):
+    """A report per campaign and language on all posts since the stream began."""
 
     top: int = reports.TOP_WORDS
 
-    output_mode = "update"
-
     @cached_property
-    def leaders(self) -> Table:
-        """The tallies that the published reports were made from."""
-        tally = "polarity string, word string, n long, scored long, cents long, first_ts timestamp, last_ts timestamp"
-        return self._table("leaders", f"campaign_id string, lang string, {tally}, place int")
+    def tallies(self) -> Table:
+        """The tallies of each campaign and language; each batch adds its share."""
+        schema = f"campaign_id string, lang string, {reports.TALLY_SCHEMA}"
+        return self._table("tallies", schema, merge=lambda rows: reports.combined(rows, _CAMPAIGN_AND_LANG))
 
     @cached_property
     def published(self) -> Table:
         """The current reports."""
         return self._table("reports", f"campaign_id string, lang string, {reports.REPORT_SCHEMA}")
 
-    def plan(self, source: DataFrame) -> DataFrame:
-        return reports.tally(self._score_stream(source), _CAMPAIGN_AND_LANG)
+    def rows_to_add(self, posts: DataFrame) -> DataFrame:
+        counted = ["lang", "ts", "score", "positive_words", "negative_words"]
+        return self._scores(posts).select("campaign_id", "post_id", "replay_ts", *counted)
 
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        contenders = rows.unionByName(self.leaders.read().drop("place"))
-        tallies = last_by_key(contenders, [*_CAMPAIGN_AND_LANG, "polarity", "word"], "n")
-        self.leaders.replace(reports.leaders(tallies, _CAMPAIGN_AND_LANG, self.top), batch=batch)
-        self.published.replace(reports.assemble(self.leaders.read(), _CAMPAIGN_AND_LANG), batch=batch)
+    def add(self, rows: DataFrame, batch: Batch) -> None:
+        self.tallies.append(reports.tally(rows, _CAMPAIGN_AND_LANG), batch, merged=True)
+        _Touched(rows).publish(self.published, self.tallies.read(), _CAMPAIGN_AND_LANG, self.top, batch)
 
     def read(self) -> DataFrame:
         return self.published.read()
@@ -58,8 +52,8 @@ class RunningReport(ScoringJob):
 class IncrementalReport(StreamJob):
     """A report per campaign, kept current from the writes to a keyed store.
 
-    A write that replaces a row takes back what that row had added. Rows are tallied per minute, so the period
-    covered can shrink again too. A batch reads only the stored days that its keys name.
+    A write that replaces a row takes back what that row had added. Rows are counted per minute, so the period
+    covered can shrink again too, and the minutes of the days that a batch touches are summed up per day.
     """
 
     top: int = reports.TOP_WORDS
@@ -70,10 +64,22 @@ class IncrementalReport(StreamJob):
         return KeyedStore(self.spark, f"{self.folder}/cells")
 
     @cached_property
-    def tallies(self) -> Table:
-        """Occurrences per campaign and word, and rows and their scores per campaign and minute."""
-        schema = "campaign_id string, polarity string, word string, minute timestamp, n long, cents long"
-        return self._table("tallies", schema, merge=adding_up(["campaign_id", "polarity", "word", "minute"]))
+    def words(self) -> Table:
+        """Occurrences per campaign and word."""
+        schema = "campaign_id string, polarity string, word string, n long"
+        return self._table("words", schema, merge=adding_up(["campaign_id", "polarity", "word"]))
+
+    @cached_property
+    def minutes(self) -> Table:
+        """Rows and their scores per campaign and minute."""
+        schema = "campaign_id string, minute timestamp, n long, cents long, day date"
+        return self._table("minutes", schema, ["day"], adding_up(["campaign_id", "minute", "day"]))
+
+    @cached_property
+    def days(self) -> Table:
+        """One row per campaign and day, with the totals of its minutes and the first and last that have rows."""
+        schema = "campaign_id string, day date, n long, cents long, first_ts timestamp, last_ts timestamp, batch long"
+        return self._table("days", schema, merge=latest_batch(["campaign_id", "day"]))
 
     @cached_property
     def published(self) -> Table:
@@ -81,41 +87,60 @@ class IncrementalReport(StreamJob):
         return self._table("reports", f"campaign_id string, {reports.REPORT_SCHEMA}")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        writes = materialize(with_key_day(history.current_writes(rows)))
-        # The tallies go first: they need the store as it was, also when the batch is delivered again.
-        self.tallies.upsert(_tally_changes(writes.drop("day"), self.store.read(distinct_days(writes))), batch)
-        self.store.append(writes, batch)
-        leading = reports.leaders(_without_minutes(self.tallies.read()), _CAMPAIGN, self.top)
-        self.published.replace(reports.assemble(leading, _CAMPAIGN), batch=batch)
+        placed = with_key_period(history.current_writes(rows))
+        writes, measured = materialize_measured(placed, periods=F.collect_set("period"))
+        # Words and minutes go first: they need the store as it was, also when the batch is delivered again.
+        changes = materialize(_changes(writes, read_periods(self.store.table, measured["periods"])))
+        is_row = F.col("polarity") == reports.ROW
+        self.words.append(changes.where(~is_row), batch, merged=True)
+        self.minutes.append(changes.where(is_row).withColumn("day", times.utc_day("minute")), batch, merged=True)
+        self.store.table.append(writes, batch, merged=True)
+
+        touched = _Touched(history.validate(writes).where(F.col("ts").isNotNull()))
+        minutes = touched.among(self.minutes.read(days_of(measured["periods"])))
+        self.days.append(_per_day(minutes).withColumn("batch", F.lit(batch.number)), batch, merged=True)
+        as_tally = {"polarity": F.lit(reports.ROW), "word": F.lit(""), "scored": F.col("n")}
+        totals = reports.combined(self.days.read().withColumns(as_tally), _CAMPAIGN)
+        tallies = totals.unionByName(self.words.read(), allowMissingColumns=True).where(F.col("n") > 0)
+        touched.publish(self.published, tallies, _CAMPAIGN, self.top, batch)
 
     def read(self) -> DataFrame:
         return self.published.read()
 
 
-def _tally_changes(writes: DataFrame, stored: DataFrame) -> DataFrame:
-    """What the writes add to the tallies, and what they take back for the stored rows that they replace."""
+class _Touched:
+    """The campaigns that have rows in a batch."""
+
+    def __init__(self, rows: DataFrame):
+        size = F.sum(F.octet_length("campaign_id") + FIELD_BYTES)
+        self._campaigns, measured = materialize_measured(rows.select("campaign_id").distinct(), size=size)
+        self._bytes = measured["size"] or 0
+
+    def among(self, rows: DataFrame, how: str = "left_semi") -> DataFrame:
+        """The rows of these campaigns; with 'left_anti', those of the others."""
+        return LookupJoin(rows, _CAMPAIGN, self._bytes).join(self._campaigns, how)
+
+    def publish(self, published: Table, tallies: DataFrame, keys: list[str], top: int, batch: Batch) -> None:
+        """Replace these campaigns' reports with those that follow from all their tallies."""
+        new = reports.assemble(reports.leaders(self.among(tallies), keys, top), keys)
+        published.rewrite(lambda old: self.among(old, "left_anti").unionByName(new), batch=batch)
+
+
+def _changes(writes: DataFrame, stored: DataFrame) -> DataFrame:
+    """What the writes add per word and per minute, less what they take back for the stored rows that they replace."""
     new = writes.select("row_key", F.struct(*writes.columns, F.lit(1).alias("n")).alias("new"))
     old = stored.select("row_key", F.struct(*writes.columns, F.lit(-1).alias("n")).alias("old"))
     # The semi join can be a broadcast of a small batch, and then the stored rows are filtered where they lie.
     old = old.join(writes.select("row_key"), "row_key", "left_semi")
     effective = new.join(old, "row_key", "left").where("old is null or new.write_id > old.write_id")
     both = effective.select(F.inline(F.array_compact(F.array("new", "old"))))
-    signed = history.valid_rows(history.validate(both), "n")
-    is_row = F.col("polarity") == reports.ROW
-    return reports.entries(signed, ["campaign_id", "ts", "score", "n"]).withColumns(
-        {"minute": F.when(is_row, times.period_start("ts", times.MINUTE)), "cents": F.col("n") * scores.cents()}
-    )
-
-
-def _without_minutes(tallies: DataFrame) -> DataFrame:
-    return (
-        tallies.where(F.col("n") > 0)
-        .groupBy("campaign_id", "polarity", "word")
-        .agg(
-            F.sum("n").alias("n"),
-            F.sum("n").alias("scored"),
-            F.sum("cents").alias("cents"),
-            F.min("minute").alias("first_ts"),
-            F.max("minute").alias("last_ts"),
-        )
-    )
+    entries = reports.entries(history.valid_rows(history.validate(both), "n"), ["campaign_id", "ts", "score", "n"])
+    minute = F.when(F.col("polarity") == reports.ROW, times.period_start("ts", times.MINUTE)).alias("minute")
+    sums = F.sum("n").alias("n"), F.sum(F.col("n") * scores.cents()).alias("cents")
+    return entries.groupBy("campaign_id", "polarity", "word", minute).agg(*sums)
+
+
+def _per_day(minutes: DataFrame) -> DataFrame:
+    if_filled = F.when(F.col("n") > 0, F.col("minute"))
+    ends = F.min(if_filled).alias("first_ts"), F.max(if_filled).alias("last_ts")
+    return minutes.groupBy("campaign_id", "day").agg(F.sum("n").alias("n"), F.sum("cents").alias("cents"), *ends)

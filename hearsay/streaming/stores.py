@@ -5,11 +5,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from hearsay.operators.campaigns import Campaigns, by_campaign
+from hearsay.operators.campaigns import by_campaign
 from hearsay.operators.history import as_writes
-from hearsay.operators.lexicon import Lexicon
-from hearsay.operators.scoring import check_lists
-from hearsay.plans.shaping import spread
 from hearsay.sources.stores import KeyedStore, ScoredStore
 from hearsay.sources.table import Batch
 from hearsay.streaming.job import ScoringJob, StreamJob
@@ -17,41 +14,41 @@ from hearsay.streaming.job import ScoringJob, StreamJob
 
 @dataclass
 class ScoreStream(ScoringJob):
-    """The scoring job: follow each campaign's keywords in its language, and store every post's score once."""
+    """The scoring job: follow each campaign's keywords in its language, and store every post's score once.
+
+    The store ignores replays, so the job remembers nothing. Launches that name the same ``store_path`` share it.
+    """
+
+    store_path: str | None = None
 
     @cached_property
     def store(self) -> ScoredStore:
         """Where the scored rows go."""
-        return ScoredStore(self.spark, f"{self.folder}/scores")
+        return ScoredStore(self.spark, self.store_path or f"{self.folder}/scores")
 
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.store.append(self._scores(rows), batch)
+    def take(self, posts: DataFrame, batch: Batch) -> None:
+        self.store.append(self._scores(posts), batch)
 
     def read(self) -> DataFrame:
         return self.store.read()
 
 
 @dataclass
-class KeyedScoreStream(StreamJob):
+class KeyedScoreStream(ScoringJob):
     """The scoring job with text cells as output, under a key of campaign and millisecond.
 
-    Of posts that share a key the highest id wins. A replay rewrites its own row, so the job keeps no state.
+    Of posts that share a key the highest id wins, and a replay rewrites its own row.
     """
 
-    campaigns: Campaigns
-    lexicon: Lexicon
-
-    def __post_init__(self):
-        check_lists(self.campaigns, self.lexicon)
+    store_path: str | None = None
 
     @cached_property
     def store(self) -> KeyedStore:
         """Where the cells go."""
-        return KeyedStore(self.spark, f"{self.folder}/cells")
+        return KeyedStore(self.spark, self.store_path or f"{self.folder}/cells")
 
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        scored = self.lexicon.score(self.campaigns.follow(spread(rows, "post_id")))
-        self.store.upsert(as_writes(by_campaign(scored)), batch)
+    def take(self, posts: DataFrame, batch: Batch) -> None:
+        self.store.upsert(as_writes(by_campaign(self.lexicon.score(posts))), batch)
 
     def read(self) -> DataFrame:
         return self.store.read().drop("write_id")

@@ -1,18 +1,21 @@
 """Live views by time window: the preview, counts per window and the hourly curve."""
 
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearsay.functions import scores, times
-from hearsay.operators.campaigns import Campaigns, by_campaign
+from hearsay.operators.campaigns import by_campaign
+from hearsay.operators.scoring import distinct_posts
 from hearsay.operators.windows import PREVIEW_SIZE, WINDOW_SECONDS, preview_line, with_window
-from hearsay.plans.groups import last_by_key, sum_by_key, top_rows, without_nearby_copies
+from hearsay.plans.groups import last_by_key, top_rows
+from hearsay.plans.joins import LookupJoin
 from hearsay.plans.shaping import cached
-from hearsay.sources.table import Batch, Table, adding_up, latest_batch
-from hearsay.streaming.job import FollowingJob, ScoringJob, StreamJob
+from hearsay.sources.table import Batch, Table, adding_up
+from hearsay.streaming.job import CountingJob, FollowingJob, ScoringJob
 
 _WINDOW = ["campaign_id", "window_start", "window_end"]
 _WINDOW_SCHEMA = "campaign_id string, window_start timestamp, window_end timestamp"
@@ -22,39 +25,44 @@ _WINDOW_SCHEMA = "campaign_id string, window_start timestamp, window_end timesta
 class LatestPreview(FollowingJob):
     """Keep the first texts of each campaign's newest non-empty arrival window on show.
 
-    All that is remembered of a campaign is its published row, however many posts the window has.
+    Only the posts of that window are remembered. Those of older windows are discarded where they are read.
     """
 
     window_seconds: int = WINDOW_SECONDS
     size: int = PREVIEW_SIZE
 
+    @cached_property
+    def newest(self) -> Table:
+        """The posts in each campaign's newest window."""
+        schema = f"{_WINDOW_SCHEMA}, arrived_at timestamp, post_id long, text string"
+        return self._table(f"newest/{self.launch}", schema)
+
     @cached_property
     def previews(self) -> Table:
-        """One row per campaign."""
-        shown = "array<struct<arrived_at: timestamp, post_id: long, text: string>>"
-        return self._table("previews", f"{_WINDOW_SCHEMA}, posts long, preview string, shown {shown}")
-
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        published = self.previews.read()
-        posts = with_window(by_campaign(self._followed(rows)), "arrived_at", self.window_seconds)
-        with cached(posts.select(*_WINDOW, "arrived_at", "post_id", "text")) as new:
-            counts = new.select(*_WINDOW, F.lit(1).alias("posts")).unionByName(published.select(*_WINDOW, "posts"))
-            newest = last_by_key(sum_by_key(counts, _WINDOW), ["campaign_id"], "window_start")
-            candidates = new.unionByName(published.select(*_WINDOW, F.inline("shown")))
-            shown = (
-                top_rows(candidates, ["campaign_id"], [F.desc("window_start"), "arrived_at", "post_id"], self.size)
-                .groupBy(*_WINDOW)
-                .agg(F.sort_array(F.collect_list(F.struct("arrived_at", "post_id", "text"))).alias("shown"))
-            )
-            line = preview_line(F.transform("shown.text", lambda text: F.lower(text)), F.col("window_end"))
-            self.previews.replace(newest.join(shown, _WINDOW).withColumn("preview", line), batch=batch)
+        """One row per campaign of each launch that uses the folder."""
+        return self._table("previews", f"{_WINDOW_SCHEMA}, posts long, preview string, launch string", ["launch"])
+
+    def take(self, posts: DataFrame, batch: Batch) -> None:
+        known = self.newest.read()
+        new = with_window(by_campaign(posts), "arrived_at", self.window_seconds).select(*known.columns)
+        with cached(new.unionByName(known)) as candidates:
+            latest = candidates.groupBy("campaign_id").agg(F.max("window_start").alias("window_start"))
+            lookup = LookupJoin(candidates, latest.columns, self.campaigns.size_in_bytes)
+            self.newest.replace(lookup.join(latest, "left_semi").distinct(), batch=batch)
+        newest = self.newest.read()
+        texts = F.sort_array(F.collect_list(F.struct("place", F.lower("text").alias("text"))))["text"]
+        first = top_rows(newest, _WINDOW, ["arrived_at", "post_id"], self.size)
+        lines = first.groupBy(*_WINDOW).agg(preview_line(texts, F.col("window_end")).alias("preview"))
+        counts = newest.groupBy(*_WINDOW).agg(F.count("*").alias("posts"), F.lit(self.launch).alias("launch"))
+        self.previews.replace(lines.join(counts, _WINDOW), [self.launch], batch)
 
     def read(self) -> DataFrame:
-        return self.previews.read().select("campaign_id", "window_start", "posts", "preview")
+        shown = last_by_key(self.previews.read(), ["campaign_id"], F.struct("window_start", "posts", "launch"))
+        return shown.select("campaign_id", "window_start", "posts", "preview")
 
 
 @dataclass
-class WindowCounts(ScoringJob):
+class WindowCounts(CountingJob, ScoringJob):
     """Each campaign's count and reputation per window of post time, with late posts set aside.
 
     A post is late if it reached the collector more than ``grace_seconds`` after its window ended. That depends
@@ -75,14 +83,16 @@ class WindowCounts(ScoringJob):
         """The rows that came too late to count."""
         return self._table("late", f"{_WINDOW_SCHEMA}, post_id long, ts timestamp, arrived_at timestamp, score double")
 
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
+    def rows_to_add(self, posts: DataFrame) -> DataFrame:
+        return self._scores(posts).select("campaign_id", "post_id", "replay_ts", "ts", "arrived_at", "score")
+
+    def add(self, rows: DataFrame, batch: Batch) -> None:
         is_late = times.micros_between("window_end", "arrived_at") > self.grace_seconds * times.SECOND
         late = is_late.cast("long")
         shares = {"posts": 1 - late, "late_posts": late, "cents": (1 - late) * scores.cents()}
-        placed = with_window(self._scores(rows), "ts", self.window_seconds)
-        with cached(placed.select(*_WINDOW, "post_id", "ts", "arrived_at", "score")) as new:
-            self.late.append(new.where(is_late), batch)
-            self.windows.upsert(new.withColumns(shares).withColumn("day", times.utc_day("window_start")), batch)
+        placed = with_window(rows, "ts", self.window_seconds).withColumn("day", times.utc_day("window_start"))
+        self.late.append(placed.where(is_late), batch)
+        self.windows.upsert(placed.withColumns(shares), batch)
 
     def read(self) -> DataFrame:
         reputation = scores.mean_of(F.col("cents"), F.col("posts")).alias("reputation")
@@ -90,78 +100,82 @@ class WindowCounts(ScoringJob):
 
 
 @dataclass
-class ClosedWindows(StreamJob):
-    """Each campaign's posts per window of post time, for consumers that need every figure to be final.
+class ClosedWindows(CountingJob):
+    """Each campaign's posts per window of post time, for consumers that need figures to be final.
 
-    A window is published once, when a post ``delay`` past its end has been seen, so the state stays small. Posts
-    that lag more than ``delay`` behind those of earlier batches are not counted; ``WindowCounts`` keeps them all.
+    A window ``is_closed`` once a batch has had a post ``delay`` past its end, and its ``posts`` never change after
+    that. A post that still comes is counted under ``late_posts`` and kept in a side table, so every post is in a
+    closed window, in an open one, or late.
     """
 
-    campaigns: Campaigns
     window_seconds: int = WINDOW_SECONDS
-    delay: str = "30 seconds"
+    delay: timedelta = timedelta(seconds=30)
 
     @cached_property
     def windows(self) -> Table:
-        """One row per campaign and closed window."""
-        return self._table("windows", f"{_WINDOW_SCHEMA}, posts long")
-
-    def plan(self, source: DataFrame) -> DataFrame:
-        return (
-            self.campaigns.follow(source)
-            .select("post_id", "ts", "campaign_ids")
-            .transform(without_nearby_copies, "post_id")
-            .withWatermark("ts", self.delay)
-            .dropDuplicates(["post_id", "ts"])
-            .transform(by_campaign)
-            .groupBy("campaign_id", F.window("ts", f"{self.window_seconds} seconds"))
-            .agg(F.count("*").alias("posts"))
-            .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-        )
+        """Totals per campaign and window; each batch adds its share."""
+        schema = f"{_WINDOW_SCHEMA}, posts long, late_posts long, day date"
+        return self._table("windows", schema, ["day"], adding_up([*_WINDOW, "day"]))
 
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.windows.append(rows, batch)
+    @cached_property
+    def late(self) -> Table:
+        """The posts that came after their window was closed."""
+        return self._table("late", f"{_WINDOW_SCHEMA}, post_id long, ts timestamp")
+
+    @cached_property
+    def clock(self) -> Table:
+        """One row, with the time of the newest post so far."""
+        return self._table("clock", "ts timestamp")
+
+    def rows_to_add(self, posts: DataFrame) -> DataFrame:
+        return by_campaign(distinct_posts(posts)).select("campaign_id", "post_id", "replay_ts", "ts")
+
+    def add(self, rows: DataFrame, batch: Batch) -> None:
+        is_late = self._is_closed()
+        shares = {"posts": (~is_late).cast("long"), "late_posts": is_late.cast("long")}
+        placed = with_window(rows, "ts", self.window_seconds).withColumn("day", times.utc_day("window_start"))
+        self.late.append(placed.where(is_late), batch)
+        self.windows.upsert(placed.withColumns(shares), batch)
+        self.clock.rewrite(lambda before: before.union(rows.select("ts")).agg(F.max("ts").alias("ts")), batch=batch)
 
     def read(self) -> DataFrame:
-        return self.windows.read()
+        is_closed = self._is_closed()
+        return self.windows.read().select(*_WINDOW, "posts", "late_posts", is_closed.alias("is_closed"))
+
+    def _is_closed(self) -> Column:
+        newest = self.clock.read().select(F.max(F.unix_micros("ts"))).first()[0]
+        closes_at = F.unix_micros("window_end") + self.delay // timedelta(microseconds=1)
+        return F.coalesce(closes_at <= newest, F.lit(False))
 
 
 @dataclass
-class SlidingReputation(ScoringJob):
+class SlidingReputation(CountingJob, ScoringJob):
     """A live curve of each campaign's reputation in overlapping windows of post time.
 
-    No window is ever closed, so a late post corrects its windows. The state is one row per campaign and window.
+    No window is ever closed, so a late post corrects its windows.
     """
 
     length: str = "1 hour"
     slide: str = "15 minutes"
 
-    output_mode = "update"
-
     @cached_property
     def windows(self) -> Table:
-        """The latest figures of each campaign and window."""
+        """Totals per campaign and window; each batch adds its share."""
         schema = (
             "campaign_id string, window_start timestamp, posts long, positive_posts long, negative_posts long, "
-            "reputation double, batch long, day date"
-        )
-        return self._table("windows", schema, ["day"], latest_batch(["campaign_id", "window_start"]))
-
-    def plan(self, source: DataFrame) -> DataFrame:
-        return (
-            self._score_stream(source)
-            .groupBy("campaign_id", F.window("ts", self.length, self.slide))
-            .agg(
-                F.count("*").alias("posts"),
-                F.count_if(F.col("score") > 0).alias("positive_posts"),
-                F.count_if(F.col("score") < 0).alias("negative_posts"),
-                scores.mean_score().alias("reputation"),
-            )
-            .withColumns({"window_start": F.col("window.start"), "day": times.utc_day("window.start")})
+            "cents long, day date"
         )
+        return self._table("windows", schema, ["day"], adding_up(["campaign_id", "window_start", "day"]))
+
+    def rows_to_add(self, posts: DataFrame) -> DataFrame:
+        return self._scores(posts).select("campaign_id", "post_id", "replay_ts", "ts", "score")
 
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.windows.upsert(rows.withColumn("batch", F.lit(batch.number)), batch)
+    def add(self, rows: DataFrame, batch: Batch) -> None:
+        score = F.col("score")
+        shares = {"posts": F.lit(1), "positive_posts": score > 0, "negative_posts": score < 0, "cents": scores.cents()}
+        placed = rows.withColumn("window_start", F.window("ts", self.length, self.slide)["start"])
+        self.windows.upsert(placed.withColumns(shares).withColumn("day", times.utc_day("window_start")), batch)
 
     def read(self) -> DataFrame:
-        return self.windows.read().drop("batch", "day")
+        reputation = scores.mean_of(F.col("cents"), F.col("posts"))
+        return self.windows.read().withColumn("reputation", reputation).drop("cents", "day")

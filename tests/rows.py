@@ -2,11 +2,14 @@
 
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from hearsay.sources import schemas
+from hearsay.sources.readers import read_stream
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
 
@@ -52,3 +55,17 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[dict | tuple]) -> Dat
 def posts_frame(spark: SparkSession, posts: Iterable[dict]) -> DataFrame:
     """Posts as a DataFrame."""
     return frame(spark, schemas.POSTS, posts)
+
+
+class Inbox:
+    """A folder that a test adds input files to, and the stream over it."""
+
+    def __init__(self, spark, folder: Path, schema: str = schemas.POSTS):
+        self.folder, self.schema = folder / "inbox", schema
+        self.folder.mkdir()
+        self.stream = read_stream(spark, str(self.folder), schema)
+
+    def add(self, rows: list):
+        pq.write_table(arrow_table(self.schema, rows), self.folder / "_incoming")
+        (self.folder / "_incoming").rename(self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
+        return self.stream

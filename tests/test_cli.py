@@ -6,6 +6,7 @@ import pytest
 
 from hearsay import catalog
 from hearsay.cli import main
+from hearsay.jobs.report import report_store
 from hearsay.sources import schemas
 from hearsay.sources.readers import read_any_table
 from hearsay.sources.stores import ScoredStore
@@ -77,6 +78,30 @@ def test_from_json_posts_to_a_report(spark, tmp_path, lexicon, score_options, st
     assert rows_of(previews) == [("bad bad phone-2024-01-01-00:01:30/////",)]
 
 
+def test_every_post_of_a_plain_feed_is_scored_also_after_a_restart(spark, awkward_dir, tmp_path):
+    lines = [json.dumps({"lang": "en", "text": text}) for text in ["bad phone"] * 9 + ["good phone"]]
+    (tmp_path / "posts.json").write_text("\n".join(lines))
+    for _ in range(2):
+        main(
+            f"score --lang en --campaign c1 --keywords phone --lexicon {awkward_dir}/lexicon.parquet "
+            f"--source {tmp_path}/posts.json --format json --folder {tmp_path}/out --once".split()
+        )
+        outcome = report_store(spark, f"{tmp_path}/out/scores", f"{tmp_path}/report.json")
+        assert (outcome.rows, json.loads(outcome.text)["evaluation"]) == (10, -40.0)
+
+
+@pytest.mark.parametrize("command", ["score --once --folder {}/one", "score --once --folder {}/{}", "backfill"])
+def test_two_launches_give_one_report(spark, awkward_dir, tmp_path, command):
+    awkward.write_tables(tmp_path, {"posts": [post(1, "good phone"), post(2, "bad bad shop")]})
+    for keyword in ("phone", "shop"):
+        main(
+            f"{command.format(tmp_path, keyword)} --lang en --campaign {keyword} --keywords {keyword} --store "
+            f"{tmp_path}/store --lexicon {awkward_dir}/lexicon.parquet --source {tmp_path}/posts.parquet".split()
+        )
+    outcome = report_store(spark, f"{tmp_path}/store", f"{tmp_path}/report.json")
+    assert (outcome.rows, json.loads(outcome.text)["evaluation"]) == (2, -75.0)
+
+
 @pytest.mark.parametrize(
     "arguments",
     [

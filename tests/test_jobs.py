@@ -1,10 +1,11 @@
 """The batch jobs: what they leave behind, and what a second run does."""
 
-from datetime import date
+import json
+from datetime import date, timedelta
 
 import pytest
 
-from hearsay import Campaigns, Dataset, MissingWordList, catalog
+from hearsay import Campaigns, Dataset, Lexicon, MissingWordList, catalog
 from hearsay.jobs.backfill import backfill
 from hearsay.jobs.feed_report import feed_to_reports
 from hearsay.jobs.report import report_store
@@ -13,10 +14,11 @@ from hearsay.jobs.word_lists import load_word_lists, publish_edited_lists
 from hearsay.sources import schemas
 from hearsay.sources.files import Folder
 from hearsay.sources.stores import KeyedStore, ScoredStore
+from hearsay.sources.table import leftovers
 from hearsay.sources.word_lists import write_word_lists
 from tests import awkward
 from tests.compare import assert_same, rows_of, run_sql
-from tests.rows import at, frame, post, write
+from tests.rows import Inbox, at, frame, post, write
 
 DAY = 86_400
 
@@ -43,25 +45,42 @@ def test_report_counts_skipped_cells_and_overwrites_its_output(spark, tmp_path):
             report_store(spark, *arguments)
 
 
-def test_backfill_replaces_whole_days_and_leaves_the_others(spark, tmp_path, phone_campaign, lexicon):
+def test_backfill_replaces_only_its_own_campaigns_on_its_own_days(spark, tmp_path, phone_campaign, lexicon):
     posts = [post(1, "phone", DAY - 0.000001), post(2, "phone shop", DAY), post(3, "phone", 2 * DAY)]
     paths = f"{awkward.write_tables(tmp_path, {'posts': posts})}/posts.parquet", str(tmp_path / "store")
     store = backfill(spark, *paths, phone_campaign, lexicon)
     first_day_files = store.read(["2024-01-01"]).inputFiles()
-    other = Campaigns.single(spark, "c2", "en", "shop")
 
-    backfill(spark, *paths, other, lexicon, date(2024, 1, 2), date(2024, 1, 2))
-    assert rows_of(store.read().select("campaign_id", "post_id")) == [("c1", 1), ("c1", 3), ("c2", 2)]
-    backfill(spark, *paths, other, lexicon, first_day=date(2024, 1, 3))
+    backfill(spark, *paths, Campaigns.single(spark, "c2", "en", "shop"), lexicon, date(2024, 1, 2), date(2024, 1, 2))
+    assert rows_of(store.read().select("campaign_id", "post_id")) == [("c1", 1), ("c1", 2), ("c1", 3), ("c2", 2)]
+    backfill(spark, *paths, Campaigns.single(spark, "c1", "en", "tablet"), lexicon, first_day=date(2024, 1, 2))
     assert rows_of(store.read().select("campaign_id", "post_id")) == [("c1", 1), ("c2", 2)]
     assert store.read(["2024-01-01"]).inputFiles() == first_day_files
 
 
+def test_feed_to_reports_scores_only_the_days_that_changed(spark, tmp_path, phone_campaign, lexicon):
+    # Feed lines made up for the test.
+    message = '{"id": %d, "text": "good phone", "lang": "en", "timestamp_ms": "%d"}'
+    inbox, store = Inbox(spark, tmp_path, schemas.FEED_LINES), ScoredStore(spark, f"{tmp_path}/job/scores")
+
+    def after(*lines, lists=lexicon):
+        stream = inbox.add([(line_id, at(0), message % (post_id, day * DAY * 1000)) for line_id, post_id, day in lines])
+        [(_, posts, text)] = feed_to_reports(stream, f"{tmp_path}/job", phone_campaign, lists).collect()
+        return posts, json.loads(text)["evaluation"], set(store.read().inputFiles())
+
+    *_, first_files = after((10, 1, 0), (11, 2**50, 1), (12, 2**51, 2))
+    assert after() == (3, 50.0, first_files) and len(first_files) == 3
+    posts, _, files = after((5, 2**50, 3), (13, 2**52, 3))
+    assert (posts, len(files & first_files)) == (4, 2)
+    assert store.table.divisions() == ["1970-01-01", "1970-01-03", "1970-01-04"]
+    assert after(lists=Lexicon(lexicon.entries.where("word != 'good'")))[:2] == (4, 0.0)
+
+
 def test_feed_to_reports_can_be_stopped_between_stages(spark, awkward_dir, tmp_path):
     data = Dataset(spark, awkward_dir)
     arguments = data.stream("feed_lines"), str(tmp_path), data.campaigns, data.lexicon
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(ScoredStore, "read", stop)
+        patch.setattr("hearsay.operators.reports.tally", stop)
         feed_to_reports(*arguments)
     expected = run_sql(awkward_dir, catalog.sql_for("feed_to_report"))
     for _ in range(2):
@@ -105,11 +124,14 @@ def test_compaction_survives_a_stop_and_keeps_exactly_the_current_rows(spark, aw
         compact_keyed_store(store)
     assert_same(store.read(), current)
 
-    days = compact_keyed_store(store).collect()
+    [never_published] = leftovers(spark, str(tmp_path), timedelta())
+    days = compact_keyed_store(store, retention=timedelta()).collect()
+    on_disk = [file for file in tmp_path.rglob("*.parquet") if not file.is_relative_to(never_published)]
+    assert len(on_disk) == sum(day.files_after for day in days)
     assert sum(day.rows_before for day in days) == len(writes)
     assert {(day.files_before, day.files_after) for day in days} == {(3, 1)}
     assert all(day.rows_before == day.rows_after for day in compact_keyed_store(store).collect())
-    assert_same(store.table.read_unmerged().drop("day"), current)
+    assert_same(store.table.read_unmerged().drop("period", "day"), current)
 
 
 def test_loading_word_lists_needs_all_twelve(spark, tmp_path, lexicon):

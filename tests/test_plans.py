@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hearsay import Dataset, catalog
 from hearsay.plans import graphs, limits
-from hearsay.plans.groups import running_totals, top_rows, without_nearby_copies
+from hearsay.plans.groups import digest, running_totals, top_rows
 from hearsay.plans.joins import lookup_join
 from hearsay.plans.scratch import scratch_folder, scratch_scope
 from hearsay.session import temporary_settings
@@ -89,10 +89,11 @@ def test_lookup_join_spreads_a_hot_key(spark, large_scale):
     assert max(task_sizes.values()) < 1200
 
 
-def test_nearby_copies_are_dropped_where_they_lie(spark):
-    rows = spark.range(0, 6000, numPartitions=2).select(F.when(F.col("id") % 1000 == 1, F.col("id")).otherwise(0))
-    kept = Counter(row[0] for row in without_nearby_copies(rows.toDF("id"), "id").collect())
-    assert kept == {0: 2} | dict.fromkeys(range(1, 6000, 1000), 1)
+def test_a_digest_depends_on_the_distinct_rows_alone(spark):
+    def of(*rows):
+        return digest(frame(spark, "a string, b string", rows))
+
+    assert of(("x", None), ("y", "z")) == of(("y", "z"), ("x", None), ("x", None)) != of((None, "x"), ("y", "z"))
 
 
 def test_running_total_across_slices(spark, large_scale):
@@ -124,12 +125,6 @@ def test_results_are_the_same_when_nothing_may_be_broadcast(spark, awkward_dir,
     assert_same(catalog.queries()[name](spark, awkward_dir), run_sql(awkward_dir, catalog.sql_for(name)))
 
 
-def test_lists_beyond_the_limit_are_refused_on_a_stream(spark, awkward_dir):
-    data = Dataset(spark, awkward_dir)
-    with temporary_settings(spark, {limits.INLINE_WORDS.key: "3"}), pytest.raises(ValueError, match="inlineWords"):
-        data.lexicon.score(data.stream("posts"))
-
-
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="set spark.checkpoint.dir"):

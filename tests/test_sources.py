@@ -1,12 +1,16 @@
 """Lasting tables, the two stores, word-list files and readers."""
 
+from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from hearsay.sources import schemas
+from hearsay.sources.feed import parse_lines
 from hearsay.sources.files import Folder
-from hearsay.sources.readers import complete_posts, read_any_table
+from hearsay.sources.readers import read_any_table, with_ids, with_times
 from hearsay.sources.stores import KeyedStore, ScoredStore
 from hearsay.sources.table import Batch, ConcurrentChange, Table, adding_up, leftovers, published_columns
 from hearsay.sources.word_lists import read_list_files, read_word_lists, write_word_lists
@@ -15,6 +19,7 @@ from tests.rows import at, frame, post, posts_frame, write
 
 COUNTS = "key string, n long"
 DAY = 86_400
+AT_ONCE = timedelta()
 
 
 def counts(spark, **values):
@@ -46,19 +51,42 @@ def test_a_failed_write_changes_nothing(spark, tmp_path):
     assert rows_of(table.read()) == [("a", 1)]
 
 
-def test_appends_are_folded_and_only_own_leftovers_are_removed(spark, tmp_path):
+def test_clean_up_removes_only_what_was_written_here_and_replaced_long_enough_ago(spark, tmp_path):
     Table(spark, str(tmp_path), COUNTS).append(counts(spark, a=1))
-    of_earlier_run = list(tmp_path.glob("write=*"))
+    [of_earlier_run] = tmp_path.glob("write=*")
     table = Table(spark, str(tmp_path), COUNTS, merge=adding_up(["key"]))
-    table.fold_at, table.grace_seconds = 2, 0
     for _ in range(3):
         table.append(counts(spark, a=1))
+    (tmp_path / "write=under-way").mkdir()
+    table.compact()
+    table.clean_up()
+    assert len(list(tmp_path.glob("write=*"))) == 6 and leftovers(spark, str(tmp_path)) == []
+    table.clean_up(AT_ONCE)
     assert rows_of(table.read_unmerged()) == [("a", 4)]
-    assert len(list(tmp_path.glob("write=*"))) == 2 and of_earlier_run[0].exists()
+    assert set(leftovers(spark, str(tmp_path), AT_ONCE)) == {str(of_earlier_run), str(tmp_path / "write=under-way")}
+
+
+def test_compacting_only_what_was_added_leaves_older_files_alone(spark, tmp_path):
+    table = Table(spark, str(tmp_path), COUNTS, merge=adding_up(["key"]))
+    for _ in range(2):
+        table.upsert(counts(spark, a=1))
+        table.upsert(counts(spark, a=2))
+        table.compact(only_added=True)
+    assert (rows_of(table.read_unmerged()), rows_of(table.read())) == ([("a", 3), ("a", 3)], [("a", 6)])
+
+
+def test_of_writers_that_race_for_a_name_exactly_one_wins(spark, tmp_path):
+    def claim_all(writer: int) -> list[int]:
+        folder = Folder(spark, str(tmp_path))
+        return [number for number in range(30) if folder.create_text(str(number), str(writer))]
+
+    with ThreadPoolExecutor(6) as pool:
+        claims = [(number, writer) for writer, won in enumerate(pool.map(claim_all, range(6))) for number in won]
+    assert sorted(claims) == [(number, int((tmp_path / str(number)).read_text())) for number in range(30)]
 
 
 @pytest.mark.parametrize("other_change", ["append", "replace"])
-def test_compaction_gives_way_to_a_concurrent_change(spark, tmp_path, other_change):
+def test_a_rewrite_gives_way_to_a_concurrent_change(spark, tmp_path, other_change):
     table, other = (Table(spark, str(tmp_path), COUNTS) for _ in range(2))
     table.append(counts(spark, a=1))
     table.append(counts(spark, b=1))
@@ -68,11 +96,11 @@ def test_compaction_gives_way_to_a_concurrent_change(spark, tmp_path, other_chan
         return rows
 
     if other_change == "append":
-        table.compact(rearrange=interfere)
+        table.rewrite(interfere)
         assert rows_of(table.read()) == [("a", 1), ("b", 1), ("c", 1)]
     else:
         with pytest.raises(ConcurrentChange):
-            table.compact(rearrange=interfere)
+            table.rewrite(interfere)
         assert rows_of(table.read()) == [("c", 1)]
 
 
@@ -87,7 +115,7 @@ def test_scored_store_keeps_odd_ids_apart_and_reads_one_campaign(spark, tmp_path
     assert len(store.read(["2024-01-01"]).inputFiles()) == len(ids)
     assert len(store.read(["2024-01-02"]).inputFiles()) == 1
     assert rows_of(store.read(campaign_id="7").select("campaign_id", "post_id")) == [("7", 0), ("7", 1)]
-    assert [path.rpartition("/")[2] for path in leftovers(spark, str(tmp_path))] == ["day=2024-01-01"]
+    assert [path.rpartition("/")[2] for path in leftovers(spark, str(tmp_path), AT_ONCE)] == ["day=2024-01-01"]
     assert_same(read_any_table(spark, str(tmp_path), schemas.CAMPAIGN_SCORES), rows)
 
 
@@ -97,7 +125,7 @@ def test_keyed_store_holds_the_highest_write_whole(spark, tmp_path):
     for writes in ([write(2, key, score=None), write(3, "probe")], [write(1, key, score="1.0")], [write(3, "probe")]):
         store.upsert(frame(spark, schemas.STORE_WRITES, writes))
     assert rows_of(store.read().select("row_key", "score", "neutral_words")) == [(key, None, ""), ("probe", "0.0", "")]
-    assert store.table.days() == ["2024-01-01", "unknown"]
+    assert store.table.divisions() == ["2024-01-01", "unknown"]
 
 
 def test_a_single_append_to_the_keyed_store_is_merged_too(spark, tmp_path):
@@ -107,7 +135,7 @@ def test_a_single_append_to_the_keyed_store_is_merged_too(spark, tmp_path):
     [appended] = tmp_path.glob("write=*")
     store.table.compact()
     assert rows_of(store.table.read_unmerged().select("write_id")) == [(2,)]
-    assert leftovers(spark, str(tmp_path)) == [str(appended)]
+    assert leftovers(spark, str(tmp_path), AT_ONCE) == [str(appended)]
 
 
 def test_word_lists_come_back_exactly_as_written(spark, tmp_path):
@@ -127,14 +155,32 @@ def test_list_files_may_lie_anywhere(spark, tmp_path):
 
 def test_missing_times_are_filled_in(spark):
     posts = [post(1, "a", 5, ts=None), post(2, "a", 6, arrived_at=None), post(3, "a", ts=None, arrived_at=None)]
-    rows = rows_of(complete_posts(posts_frame(spark, posts)).select("post_id", "ts", "arrived_at"))
+    rows = rows_of(with_times(posts_frame(spark, posts)).select("post_id", "ts", "arrived_at"))
     assert rows[:2] == [(1, at(5), at(5)), (2, at(6), at(6))]
     assert rows[2][1] == rows[2][2] > at(DAY)
 
 
-def test_posts_without_an_id_are_told_apart_by_their_content(spark):
-    posts = posts_frame(spark, [post(None, "a"), post(None, "a"), post(None, "b"), post(None, "a", 1)])
-    assert complete_posts(posts).select("post_id").distinct().count() == 3
+def test_equal_posts_without_an_id_stay_apart(spark):
+    posts = posts_frame(spark, [post(None, "a"), post(None, "a"), post(7, "a")])
+    ids = [row.post_id for origin in ("here", "there") for row in with_ids(posts, origin).collect()]
+    assert ids.count(7) == 2 and len({post_id for post_id in ids if post_id < 0}) == 4
+
+
+def test_repeated_keys_in_unknown_fields_spoil_nothing(spark):
+    # Feed lines made up for the test.
+    payloads = [
+        '{"id":1,"text":"a","timestamp_ms":"5","user":{"id":7,"x":1,"x":2,"followers_count":3}}',
+        '{"delete":{"status":{"id":5,"u":1,"u":2}}}',
+        '{"user":[{"id":7}],"reposted_status":"none","id":2,"text":"a","timestamp_ms":"5"}',
+        '{"lang":{"x":{"y":1,"y":2},"id":9},"id":3,"text":"a","timestamp_ms":"5","user":{"id":8}}',
+    ]
+    lines = parse_lines(frame(spark, schemas.FEED_LINES, [(n, at(0), payload) for n, payload in enumerate(payloads)]))
+    assert rows_of(lines.select("line_id", "kind", "post_id", "author_id", "followers", "withdrawn_id")) == [
+        (0, "post", 1, 7, 3, None),
+        (1, "delete", None, None, None, 5),
+        (2, "post", 2, None, None, None),
+        (3, "post", 3, 8, None, None),
+    ]
 
 
 def test_a_table_refuses_a_writer_with_other_columns(spark, tmp_path):

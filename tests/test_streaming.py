@@ -2,16 +2,17 @@
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from hearsay import Dataset, Lexicon, MissingWordList, catalog
+from hearsay import Campaigns, Dataset, Lexicon, MissingWordList, catalog
 from hearsay.dataset import TABLES
+from hearsay.plans.limits import INLINE_WORDS
+from hearsay.session import temporary_settings
 from hearsay.sources import schemas
-from hearsay.sources.readers import read_stream
 from hearsay.sources.table import Table
 from hearsay.streaming.bursts import NegativeBursts
 from hearsay.streaming.feed import FeedIngest, WithdrawableScores
@@ -21,7 +22,7 @@ from hearsay.streaming.stores import KeyedScoreStream, ScoreStream, UpsertStream
 from hearsay.streaming.windows import ClosedWindows, LatestPreview, SlidingReputation, WindowCounts
 from tests import awkward
 from tests.compare import assert_same, rows_of, run_sql
-from tests.rows import arrow_table, at, post
+from tests.rows import Inbox, at, frame, post, write
 
 # The SQL that states each job's result, with the job, the table that it streams and what else it is given.
 BOTH = ("campaigns", "lexicon")
@@ -41,19 +42,9 @@ JOBS = {
     "report_incremental": (IncrementalReport, "store_writes", ()),
 }
 
-
-class Inbox:
-    """A folder that a test adds input files to, and the stream over it."""
-
-    def __init__(self, spark, folder: Path, schema: str = schemas.POSTS):
-        self.folder, self.schema = folder / "inbox", schema
-        self.folder.mkdir()
-        self.stream = read_stream(spark, str(self.folder), schema)
-
-    def add(self, rows: list):
-        pq.write_table(arrow_table(self.schema, rows), self.folder / "_incoming")
-        (self.folder / "_incoming").rename(self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
-        return self.stream
+# These are also run as if their word lists and keywords were too many to look up inside the row.
+LONG_LISTS = ["stream_sliding_reputation", "stream_running_report", "stream_author_turns"]
+DAY = 86_400
 
 
 @pytest.fixture
@@ -71,15 +62,15 @@ def troubled_runs(request, spark, awkward_dir, tmp_path_factory):
     """Each job over shuffled rows in three batches. In the second it fails after every change that it publishes."""
     publish = Table._publish
 
-    def publish_and_fail(table, added, removed, batch=None):
-        published = publish(table, added, removed, batch)
+    def publish_and_fail(table, added, removed, batch):
+        publish(table, added, removed, batch)
         if batch and batch.number == 1:
             raise ConnectionError("simulated failure")
-        return published
 
-    def run(name: str, folder: Path):
+    def run(name: str, inline_words: int, folder: Path):
         job_type, source, inputs = JOBS[name]
         data = Dataset(spark.newSession(), awkward_dir)
+        data.spark.conf.set(INLINE_WORDS.key, inline_words)
         inbox, rows, failures = Inbox(data.spark, folder, TABLES[source]), awkward.tables()[source], 0
         for third in range(3):
             inbox.add(rows[third::3])
@@ -91,31 +82,38 @@ def troubled_runs(request, spark, awkward_dir, tmp_path_factory):
                 except StreamingQueryException as error:
                     assert "simulated failure" in str(error)
                     failures += 1
+            if third == 1:
+                restarted.tidy()
         return restarted.read().toArrow(), failures
 
-    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    selected = [item.callspec.params for item in request.session.items if item.cls is request.cls]
+    cases = [(case["name"], case["inline_words"]) for case in selected]
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(os.cpu_count()) as pool:
         patch.setattr(Table, "_publish", publish_and_fail)
-        yield {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in names}
+        yield {case: pool.submit(run, *case, tmp_path_factory.mktemp(case[0])) for case in cases}
 
 
 class TestRecovery:
-    @pytest.mark.parametrize("name", JOBS)
-    def test_no_row_is_lost_or_doubled(self, troubled_runs, awkward_dir, name):
-        result, failures = troubled_runs[name].result()
+    @pytest.mark.parametrize(
+        ("name", "inline_words"), [(name, INLINE_WORDS.default) for name in JOBS] + [(name, 3) for name in LONG_LISTS]
+    )
+    def test_no_row_is_lost_or_doubled(self, troubled_runs, awkward_dir, name, inline_words):
+        result, failures = troubled_runs[name, inline_words].result()
         expected = run_sql(awkward_dir, catalog.sql_for(name))
         assert failures > 0
         assert_same(result.select(expected.column_names), expected)
 
 
-def test_scoring_runs_until_it_is_stopped(job, inbox):
+def test_scoring_runs_until_it_is_stopped_and_can_be_tidied_meanwhile(job, inbox, tmp_path):
     scoring = job(ScoreStream)
     query = scoring.start(inbox.stream, "100 milliseconds")
     try:
         for post_id in (1, 2):
             inbox.add([post(post_id, "good phone"), post(1, "good phone")])
             query.processAllAvailable()
+            scoring.tidy(retention=timedelta())
             assert query.isActive and scoring.read().count() == post_id
+        assert len(list(tmp_path.glob("job/scores/**/*.parquet"))) == 1
     finally:
         query.stop()
 
@@ -126,11 +124,52 @@ def test_scoring_does_not_start_without_a_list(spark, tmp_path, inbox, phone_cam
         ScoreStream(spark, str(tmp_path), phone_campaign, incomplete).start(inbox.stream)
 
 
-def test_a_replay_horizon_drops_replays_but_not_late_posts(job, inbox):
-    scoring = job(ScoreStream, replay_horizon="1 hour")
-    scoring.drain(inbox.add([post(1, "phone", 10**6)]))
+def test_scoring_keeps_no_state_and_takes_a_flood_once(job, inbox, tmp_path):
+    scoring = job(ScoreStream).drain(inbox.add([post(1, "phone", 10**6)] * 5_000))
     scoring.drain(inbox.add([post(1, "phone", 10**6), post(2, "phone", 0)]))
     assert rows_of(scoring.read().select("post_id")) == [(1,), (2,)]
+    assert scoring.store.table.read_unmerged().count() == 3 and not list(tmp_path.rglob("state"))
+
+
+def test_posts_without_ids_all_count_and_replays_without_times_do_not(job, inbox):
+    plain = [{"lang": "en", "text": "bad phone"}] * 3 + [{"post_id": 1, "lang": "en", "text": "good phone"}] * 2
+    for expected in ((4, -25.0), (7, -35.71)):
+        assert rows_of(job(RunningReport).drain(inbox.add(plain)).read().select("posts", "evaluation")) == [expected]
+
+
+def test_a_further_campaign_catches_up_without_doubling_the_first(spark, tmp_path, inbox, job, lexicon):
+    job(SlidingReputation).drain(inbox.add([post(1, "good phone shop")]))
+    both = Campaigns(frame(spark, schemas.CAMPAIGNS, [("c1", "en", "phone"), ("c2", "en", "shop")]))
+    curve = SlidingReputation(spark, str(tmp_path / "job"), both, lexicon).drain(inbox.stream).read()
+    assert rows_of(curve.select("campaign_id", "posts")) == [("c1", 1)] * 4 + [("c2", 1)] * 4
+
+
+@pytest.mark.parametrize("job_type", [NegativeBursts, ComplaintReplies, WindowCounts, ScoreStream, IncrementalReport])
+def test_a_small_batch_neither_reads_nor_rewrites_other_days(spark, tmp_path, job, job_type):
+    def rows_at(day: int, seconds: range) -> list[dict]:
+        if job_type is IncrementalReport:
+            return [write(s, f"c12024010{day + 1}1200{s:02}07", negative_words="bad", score="-50.0") for s in seconds]
+        moments = [day * DAY + DAY // 2 + second for second in seconds]
+        return [post(n, "bad phone", n, author_id=n, reply_to_id=n - 1) for n in moments]
+
+    inbox = Inbox(spark, tmp_path, schemas.STORE_WRITES if job_type is IncrementalReport else schemas.POSTS)
+    stream = job_type(spark, str(tmp_path / "job")) if job_type is IncrementalReport else job(job_type)
+    before = rows_of(stream.drain(inbox.add([row for day in range(9) for row in rows_at(day, range(6))])).read())
+    of_other_days = {file: file.read_bytes() for file in tmp_path.glob("job/**/day=2024-01-0[1-8]/**/*.parquet")}
+    for file in of_other_days:
+        file.write_bytes(b"made unreadable for the test")
+    stream.drain(inbox.add(rows_at(8, range(5, 7))))
+    assert set(tmp_path.glob("job/**/day=2024-01-0[1-8]/**/*.parquet")) == of_other_days.keys() != set()
+    for file, content in of_other_days.items():
+        file.write_bytes(content)
+    assert rows_of(stream.read()) != before
+
+
+def test_a_repost_is_no_complaint_even_if_the_empty_word_is_negative(spark, tmp_path, inbox, phone_campaign, lexicon):
+    harsh = Lexicon(lexicon.entries.union(frame(spark, schemas.LEXICON, [("en", "negative", "")])))
+    posts = [post(1, "bad phone"), post(2, "good phone", 5, repost_of_id=9, reply_to_id=1)]
+    complaints = ComplaintReplies(spark, str(tmp_path / "job"), phone_campaign, harsh).drain(inbox.add(posts))
+    assert rows_of(complaints.read()) == [("c1", 1, -50.0, 1, 2, 5_000)]
 
 
 def test_a_preview_stands_until_a_newer_window_has_posts(spark, tmp_path, inbox, phone_campaign):
@@ -199,12 +238,22 @@ def test_broken_lines_are_quarantined_with_a_reason(spark, tmp_path):
     assert dict(rows_of(ingest.quarantine.read().select("payload", "reason"))) == reasons
 
 
-def test_closed_windows_are_published_once_the_watermark_has_passed(spark, tmp_path, inbox, phone_campaign):
-    def after(*seconds):
-        stream = inbox.add([post(int(second), "phone", second) for second in seconds])
-        windows = ClosedWindows(spark, str(tmp_path / "job"), phone_campaign).drain(stream).read()
-        return dict(rows_of(windows.select("window_start", "posts")))
+def test_other_campaigns_cannot_share_a_folder_of_withdrawable_scores(spark, tmp_path, job, lexicon):
+    job(WithdrawableScores).drain(Inbox(spark, tmp_path, schemas.FEED_LINES).add([]))
+    with pytest.raises(FileExistsError):
+        WithdrawableScores(spark, str(tmp_path / "job"), Campaigns.single(spark, "c2", "en", "shop"), lexicon)
+
 
-    assert after(0, 29.999, 30) == {}
-    assert after(10, 30, 125) == {at(0): 3, at(30): 1}
-    assert after(5, 300) == {at(0): 3, at(30): 1, at(120): 1}
+@pytest.mark.parametrize("inline_words", [INLINE_WORDS.default, 0])
+def test_every_post_is_in_a_closed_window_or_an_open_one_or_late(spark, tmp_path, inbox, inline_words):
+    job = ClosedWindows(spark, str(tmp_path / "job"), Campaigns.single(spark, "c1", "en", "phone"))
+
+    def after(*seconds):
+        windows = job.drain(inbox.add([post(int(second), "phone", second) for second in seconds])).read()
+        return {start: tuple(figures) for _, start, _, *figures in rows_of(windows)}
+
+    with temporary_settings(spark, {INLINE_WORDS.key: str(inline_words)}):
+        assert after(0, 29.999, 30) == {at(0): (2, 0, False), at(30): (1, 0, False)}
+        assert after(10, 30, 90) == {at(0): (3, 0, True), at(30): (1, 0, True), at(90): (1, 0, False)}
+        assert after(5, 10, 91) == {at(0): (3, 1, True), at(30): (1, 0, True), at(90): (2, 0, False)}
+    assert rows_of(job.late.read().select("post_id")) == [(5,)]
