@@ -47,6 +47,11 @@ class Dataset:
         """All posts, replays included."""
         return spread(self.table("posts"), "post_id")
 
+    @cached_property
+    def documents(self) -> DataFrame:
+        """All long documents."""
+        return spread(self.table("documents"), "doc_id")
+
     @cached_property
     def store_writes(self) -> DataFrame:
         """All writes to the keyed store, overwritten ones included."""

@@ -2,6 +2,7 @@
 
 import math
 import random
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from datetime import date
 from functools import reduce
@@ -11,10 +12,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearsay import score_posts
+from hearsay import catalog, score_posts
 from hearsay.analytics import estimates
 from hearsay.sources.readers import read_any_table
-from tests.compare import assert_same, rows_of
+from tests.compare import assert_same, rows_of, run_sql
 from tests.rows import at, frame, post, posts_frame
 
 DAY = 86_400
@@ -75,3 +76,60 @@ def test_sampled_reputation(spark, tmp_path, phone_campaign, lexicon):
     assert abs(result.estimate - fmean(everything)) < 5 * pstdev(everything) / math.sqrt(1000)
     assert_same(run("reordered", posts[::-1] + posts[:99])[1], sample)
     assert tuple(run("small", posts[:3])[0]) == ("c1", 3, 3, pytest.approx(-250 / 3), 0.0)
+
+
+@pytest.fixture
+def against_exact(spark, sample_dir):
+    """A query's rows and those of an exact statement, each by the first few columns."""
+
+    def both(name: str, key_columns: int, statement: str) -> list[dict]:
+        results = catalog.queries()[name](spark, sample_dir), run_sql(sample_dir, catalog.complete_sql(statement))
+        return [{row[:key_columns]: row[key_columns:] for row in rows_of(result)} for result in results]
+
+    return both
+
+
+def test_audience_of_the_sample(against_exact):
+    statement = """-- uses: campaign_posts
+        SELECT campaign_id, ts::DATE, count(*), count(DISTINCT author_id) FROM campaign_posts GROUP BY ALL
+    """
+    estimated, exact = against_exact("approx_audience", 2, statement)
+    assert estimated.keys() == exact.keys() != set()
+    for key, (posts, authors) in exact.items():
+        assert estimated[key][:2] == (posts, pytest.approx(authors, rel=0.05, abs=2))
+
+
+def test_dominant_words_of_the_sample(against_exact):
+    statement = """-- uses: history
+        SELECT campaign_id, word, count(*), (sum(count(*)) OVER (PARTITION BY campaign_id))::BIGINT
+        FROM (SELECT campaign_id, unnest(neutral_words) AS word FROM history)
+        WHERE word != '' GROUP BY campaign_id, word
+    """
+    estimated, exact = against_exact("approx_top_words", 2, statement)
+    assert estimated.keys() >= {key for key, (n, total) in exact.items() if n >= total / 200} != set()
+    for key, (n, total) in estimated.items():
+        assert exact[key] == (pytest.approx(n, abs=total / 1000), total) and exact[key][0] >= total / 400
+
+
+def test_score_quantiles_of_the_sample(against_exact):
+    statement = """-- uses: scored_posts
+        SELECT lang, ts::DATE, list(score ORDER BY score) FROM scored_posts WHERE score != 0 GROUP BY ALL
+    """
+    estimated, exact = against_exact("approx_score_quantiles", 2, statement)
+    assert estimated.keys() == exact.keys() != set()
+    for key, (posts, *quantiles) in estimated.items():
+        [scores] = exact[key]
+        assert posts == len(scores)
+        for value, q in zip(quantiles, estimates.QUANTILES.values(), strict=True):
+            assert bisect_left(scores, value) / posts - 0.01 <= q <= bisect_right(scores, value) / posts + 0.01
+
+
+def test_sampled_reputation_of_the_sample(against_exact):
+    statement = """-- uses: campaign_scores
+        SELECT campaign_id, count(*), avg(score), stddev_pop(score) FROM campaign_scores GROUP BY ALL
+    """
+    estimated, exact = against_exact("sampled_reputation", 1, statement)
+    assert estimated.keys() == exact.keys() != set()
+    for key, (posts, mean, deviation) in exact.items():
+        allowed = 5 * deviation / math.sqrt(1000) if posts > 1000 else 1e-9
+        assert estimated[key][:3] == (posts, min(posts, 1000), pytest.approx(mean, abs=allowed))

@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearsay import Dataset, Lexicon
-from hearsay.learning.classifier import TEST_EVERY, classify_posts
+from hearsay.learning import queries
+from hearsay.learning.classifier import TEST_EVERY, classify_posts, train
 from hearsay.learning.ratings import labelled_posts, labels, word_polarity, write_learned_lists
 from hearsay.learning.similarity import similar_words
 from hearsay.learning.topics import MISCELLANEOUS, complaint_topics
 from hearsay.sources import schemas
 from hearsay.sources.word_lists import read_word_lists
+from tests import awkward
 from tests.compare import assert_same, rows_of
 from tests.rows import frame, post, posts_frame
 
@@ -66,6 +68,13 @@ def test_classifier_with_one_label_or_none_to_learn_from(spark, tmp_path, lexico
     assert rows_of(outcome.predictions.select("predicted")) == [(verdict,)] * 4
 
 
+def test_classifier_keeps_every_shared_term_of_a_bounded_sample(spark, lexicon):
+    posts = posts_frame(spark, [post(n, f"w{n // 2}") for n in range(2_000)])
+    labelled = lexicon.score(posts).withColumn("label", F.expr("if(post_id < 500, 'positive', 'negative')"))
+    whole, sampled = (train(labelled, limit).stages[0].vocabulary for limit in (2_000, 100))
+    assert {f"en w{n}" for n in range(1_000)} <= set(whole) and len(sampled) < 50
+
+
 def test_complaint_topics_recover_planted_themes(spark, phone_campaign, lexicon):
     rng = random.Random(1)
     themes = {90: ["battery", "charge", "drain"], 60: ["screen", "glass", "crack"], 30: ["parcel", "late", "courier"]}
@@ -83,6 +92,27 @@ def test_complaint_topics_recover_planted_themes(spark, phone_campaign, lexicon)
     ]
 
 
+def test_most_complaints_of_the_sample_get_a_theme(spark, sample_dir):
+    themes = queries.complaint_topics(spark, sample_dir).collect()
+    complaints = Dataset(spark, sample_dir).campaign_scores.where("score < 0").count()
+    assert sum(row.posts for row in themes) == complaints
+    assert sum(row.posts for row in themes if row.theme == MISCELLANEOUS) < 0.15 * complaints
+    assert all(row.leading_words for row in themes if row.theme != MISCELLANEOUS)
+
+
+def test_calibrated_reputation_weighs_what_people_said_of_each_score(spark, tmp_path):
+    texts = ["good phone"] * 6 + ["bad phone"] * 2
+    verdicts = {0: "positive", 1: "positive", 2: "positive", 3: "neutral", 6: "negative", 7: "neutral"}
+    tables = {
+        "posts": [post(number, text) for number, text in enumerate(texts)],
+        "post_ratings": [(number, number, 1, verdict) for number, verdict in verdicts.items()],
+        "campaigns": [("c1", "en", "phone")],
+        "lexicon": awkward.LEXICON,
+    }
+    [shares] = rows_of(queries.calibrated_reputation(spark, awkward.write_tables(tmp_path, tables)))
+    assert shares == ("c1", 8, pytest.approx(6 / 8 * 3 / 4), pytest.approx(2 / 8 * 1 / 2))
+
+
 def test_similar_words_finds_variants_and_slips(spark, lexicon):
     # "awfol" is one letter off a listed word too, but that word is never used, so it can hardly be mistyped.
     texts = ["great"] * 20 + ["graet", "grat", "greeeeat", "gooooood", "¡áwful…", "awfol", "phone", "x" * 5000]
