@@ -181,9 +181,11 @@ def _stored_columns(spark: SparkSession, path: str) -> list[str]:
 def _run_stream(job: StreamJob, schema: str, args: Namespace) -> None:
     source = read_stream(job.spark, args.source, schema, args.format, args.files_per_batch)
     if args.once:
-        job.drain(source).tidy()
+        job.drain(source)
     else:
         job.run(source, args.interval)
+    if args.compact:
+        job.tidy(fully=True)
 
 
 def _parser() -> ArgumentParser:
@@ -236,6 +238,7 @@ def _stream_options() -> ArgumentParser:
     options.add_argument("--interval", default=BATCH_INTERVAL, help="time between batches (default: %(default)s)")
     options.add_argument("--files-per-batch", type=int, help="the most input files to take in one batch")
     options.add_argument("--once", action="store_true", help="process what is there now, then stop")
+    options.add_argument("--compact", action="store_true", help="after --once, compact the tables that it changed")
     return options
 
 

@@ -28,6 +28,9 @@ RETENTION = timedelta(days=1)
 _WRITE = "write="
 _VERSIONS = "versions"
 
+# Old version files are needed only for a moment, and every read lists them.
+_VERSION_RETENTION = timedelta(minutes=10)
+
 # With folders inside each division, time goes by files and not by bytes: all tasks write, and all are listed at once.
 _MANY_FOLDERS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -97,6 +100,11 @@ class Table:
         self._settings = _MANY_FOLDERS if len(partition_by) > 1 else {}
         self._replaced_at: dict[str, float] = {}
 
+    @property
+    def is_merged_whole(self) -> bool:
+        """Whether any read has to merge all that is stored, because the table has keys but no divisions."""
+        return bool(self._merge_rule) and not self._partition_by
+
     def divisions(self) -> list[str]:
         """The divisions that have rows, in order."""
         return sorted({part.division for part in self._parts()})
@@ -138,14 +146,14 @@ class Table:
 
         ``only_added`` leaves alone what an earlier compaction wrote, which is cheap enough to do often.
         """
-        parts = _unsettled([part for part in self._parts() if part.added or not only_added])
-        if parts:
+        if parts := _unsettled([part for part in self._parts() if part.added or not only_added]):
             self._swap(parts, self._scan_merged(parts))
 
     def clean_up(self, retention: timedelta = RETENTION) -> None:
         """Remove what this object wrote, and replaced at least ``retention`` ago. For the rest, see ``leftovers``."""
         for name, replaced_at in list(self._replaced_at.items()):
-            if replaced_at <= time.monotonic() - retention.total_seconds():
+            kept_for = min(retention, _VERSION_RETENTION) if name.startswith(_VERSIONS) else retention
+            if replaced_at <= time.monotonic() - kept_for.total_seconds():
                 self._folder.discard(name)
                 del self._replaced_at[name]
 
@@ -181,6 +189,8 @@ class Table:
         with temporary_settings(rows.sparkSession, self._settings):
             writer.mode("append").parquet(f"{self._folder.path}/{folder}")
         paths = [f"{folder}/{name}" for name in self._folder.names(folder)] if self._partition_by else [folder]
+        if not paths:
+            self._folder.discard(folder)
         return [_Part(path, merged or not self._merge_rule, added) for path in paths]
 
     def _publish(self, added: list[_Part], removed: list[_Part], batch: Batch | None) -> None:

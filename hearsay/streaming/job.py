@@ -83,11 +83,11 @@ class StreamJob(ABC):
         self._start(source, availableNow=True).awaitTermination()
         return self
 
-    def tidy(self, retention: timedelta = RETENTION) -> None:
-        """Gather the small files of recent batches, and remove those that this job replaced ``retention`` ago."""
+    def tidy(self, retention: timedelta = RETENTION, fully: bool = False) -> None:
+        """Compact recent batches, or ``fully`` all, and remove the files that this job replaced ``retention`` ago."""
         for table in self.tables:
             with suppress(ConcurrentChange):
-                table.compact(only_added=True)
+                table.compact(only_added=not (fully or table.is_merged_whole))
             table.clean_up(retention)
 
     def _table(self, name: str, schema: str, partition_by: Sequence[str] = (), merge: Transform | None = None) -> Table:

@@ -47,7 +47,7 @@ def stream_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each campaign's posts per 30 seconds, for the windows that a 30-second watermark has closed."""
+    """Each campaign's posts per 30 seconds, and whether a post 30 seconds past its end has closed the window."""
     data = Dataset(spark, data_dir)
     return ClosedWindows(spark, scratch_folder(spark, "stream"), data.campaigns).drain(data.stream("posts")).read()
 

@@ -22,7 +22,7 @@ def shared_session(spark, monkeypatch):
 
 
 def test_from_keyed_writes_to_a_typed_store(spark, awkward_dir, tmp_path):
-    main(f"upsert --source {awkward_dir}/store_writes.parquet --folder {tmp_path} --once".split())
+    main(f"upsert --source {awkward_dir}/store_writes.parquet --folder {tmp_path} --once --compact".split())
     main(f"import-store --source {tmp_path}/cells --store {tmp_path}/typed --quarantine {tmp_path}/bad".split())
     main(f"divide --store {tmp_path}/typed 2023-12-28".split())
     imported = ScoredStore(spark, f"{tmp_path}/typed", schemas.HISTORY).read()

@@ -118,6 +118,25 @@ def test_scoring_runs_until_it_is_stopped_and_can_be_tidied_meanwhile(job, inbox
         query.stop()
 
 
+def test_running_tidies_until_the_stream_is_stopped(spark, job, inbox, monkeypatch):
+    scoring = job(ScoreStream)
+
+    def stop_once_stored():
+        if scoring.read().count():
+            spark.streams.active[0].stop()
+
+    monkeypatch.setattr(scoring, "tidy", stop_once_stored)
+    scoring.run(inbox.add([post(1, "good phone")]), "100 milliseconds", upkeep=timedelta(seconds=1))
+    assert not spark.streams.active and rows_of(scoring.read().select("score")) == [(50.0,)]
+
+
+def test_batches_run_with_adaptive_execution(job, inbox, monkeypatch):
+    scoring, settings = job(ScoreStream), []
+    monkeypatch.setattr(scoring, "take", lambda rows, _: settings.append(rows.sparkSession.conf.getAll))
+    scoring.drain(inbox.add([post(1, "phone")]))
+    assert settings[0].get("spark.sql.adaptive.enabled", "true") == "true"
+
+
 def test_scoring_does_not_start_without_a_list(spark, tmp_path, inbox, phone_campaign, lexicon):
     incomplete = Lexicon(lexicon.entries.where("kind != 'negative'"))
     with pytest.raises(MissingWordList, match="en/negative$"):
