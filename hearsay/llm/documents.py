@@ -66,7 +66,10 @@ class Identity:
 
     def rows(self) -> DataFrame:
         """``KEY`` and the whole ``row`` as a struct, once for each document."""
-        rows = self._docs.select(*self.columns, F.struct("*").alias("row"))
+        return self.each_once(self._docs.select(*self.columns, F.struct("*").alias("row")))
+
+    def each_once(self, rows: DataFrame) -> DataFrame:
+        """Rows that were made from the table's, with ``KEY`` among their columns, without the repeated ones."""
         return rows.dropDuplicates(KEY) if self._is_ambiguous else rows
 
     def take(self, counts: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ def _verdicts(docs: DataFrame, identity: Identity, width: int, percent: int, mis
             .agg(*_smallest(F.struct(*KEY)), F.first("buckets").alias("buckets"), F.count("*").alias("rows"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        components = _linked(nodes, texts, width, percent)
+        components = _linked(nodes, identity.each_once(texts), width, percent)
         members = components.label(nodes.drop("buckets"))
         shared = members.groupBy("component").agg(*_smallest("first"), F.sum("rows").alias("rows")).where("rows > 1")
         named = _join_counted(members.select("set_low", "set_high", "component"), shared, "component")

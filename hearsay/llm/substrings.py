@@ -44,11 +44,13 @@ def remove_repeats(docs: DataFrame, width: int = 20, run_bytes: int = 6 * MEGABY
     """
     if width < 1:
         raise ValueError(f"a window needs at least one word, not {width}")
-    texts = docs.select(*Identity(docs).columns, "doc_id", whole_text())
+    identity = Identity(docs)
+    texts = docs.select(*identity.columns, "doc_id", whole_text())
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     search = _Search(width, text_bytes // run_bytes + 1, run_bytes)
     with freeing_shuffles(docs.sparkSession):
-        with_hits = _with_marks(texts, search.hits(texts), "inner")
+        distinct = identity.each_once(texts.drop("doc_id"))
+        with_hits = _with_marks(distinct, search.hits(distinct), "inner")
         with_repeats = _with_marks(texts, search.repeated_windows(with_hits), "left")
     return map_runs(with_repeats.select("doc_id", "text", "marks"), search.cut, RESULT)
 
@@ -102,7 +104,9 @@ class _Search:
             marks = lists(positions[order].astype(np.int32), np.append(starts, len(order)))
             return {"id": ids[order[starts]], "variant": variants[order[starts]], "marks": marks}
 
-        found = map_shards(map_runs(rows, send, PARCELS, self._run_bytes), self._shards, mark, _MARKS)
+        # Where a record goes depends on the other texts of its run, so a task that is tried again must cut the same.
+        sent = map_runs(rows.sortWithinPartitions(KEY), send, PARCELS, self._run_bytes)
+        found = map_shards(sent, self._shards, mark, _MARKS)
         return found.groupBy(*KEY).agg(F.sort_array(F.flatten(F.collect_list("marks"))).alias("marks"))
 
     def _probes(self, run: pa.RecordBatch) -> Columns:
