@@ -8,6 +8,7 @@ no copies in the mix. Repeated rows leave the exact filter as one. An empty tabl
 """
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,7 @@ from hearsay.llm.exact_duplicates import drop_exact_duplicates
 from hearsay.llm.mixing import mix_sources
 from hearsay.llm.near_duplicates import drop_near_duplicates
 from hearsay.llm.toxicity import drop_toxic
-from hearsay.plans.scratch import materialize
+from hearsay.plans.scratch import materialize, scratch_scope, staged
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -56,11 +57,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result goes to ``spark.checkpoint.dir`` as Parquet and is reread."""
+    """Apply the stages to ``documents``.
+
+    Each result goes to ``spark.checkpoint.dir`` as Parquet, is reread, and is removed once the next is written.
+    """
     docs = read_documents(spark, data_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir))
-    return docs
+    *filters, encode = (stage for _, stage in STAGES)
+    with ExitStack() as in_use:
+        for stage in filters:
+            with ExitStack() as written, scratch_scope():
+                docs = written.enter_context(staged(stage(spark, docs, data_dir)))
+                in_use.close()
+                in_use.push(written.pop_all())
+        return materialize(encode(spark, docs, data_dir))
 
 
 if __name__ == "__main__":
