@@ -93,7 +93,11 @@ class Vocabulary:
 
 
 class Tokenizer:
-    """Encodes and decodes tables. Every method returns one row for each row that it is given."""
+    """Encodes and decodes tables, texts of any length whole.
+
+    Every method returns one row for each that it is given, repeated rows and null ids included, and none for an empty
+    table. Other columns are ignored. Of pairs with equal rank, the leftmost merges first.
+    """
 
     def __init__(self, spark: SparkSession, rank_file: str, folder: str | None = None):
         """``rank_file`` is a path on the submitting machine, relative to ``folder`` or else to ``$TOKENIZER_DIR``."""

@@ -20,7 +20,8 @@ _SIEVE_WORDS = 1 << 20
 def exact_duplicates(docs: DataFrame, *extra: Column, prefix_bytes: int = PREFIX_BYTES) -> DataFrame:
     """``(doc_id, keep_id, group_size, kept)`` and any ``extra`` columns, for every row.
 
-    Repeated rows all count in ``group_size``, and get the same verdict.
+    Repeated rows all count in ``group_size``, and get the same verdict. Texts of any length are compared whole.
+    Other columns are ignored, and an empty table gives no rows.
     """
     identity = Identity(docs)
     copies, count = materialize_counted(_copies(docs, identity, prefix_bytes).drop("doc_id"))
@@ -37,7 +38,7 @@ def exact_duplicates(docs: DataFrame, *extra: Column, prefix_bytes: int = PREFIX
 
 
 def drop_exact_duplicates(docs: DataFrame, prefix_bytes: int = PREFIX_BYTES) -> DataFrame:
-    """One row, with all its columns, for each distinct text."""
+    """One row, with all its columns unchanged, for each distinct text. Of repeated rows, one stays."""
     identity = Identity(docs)
     return identity.without(_copies(docs, identity, prefix_bytes).where("not doc_id <=> keep_id"))
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import SparkFiles
 
-from hearsay.llm.arrays import group_starts, lists, offsets_of, row_hashes
+from hearsay.llm.arrays import group_starts, offsets_of, row_hashes
 
 _BUCKET_ENTRIES = 16
 _ALIGNMENT = 64

@@ -74,7 +74,8 @@ class LanguageModel:
         """Count all texts, repeated rows as often as they occur, into a shared folder that holds no model yet.
 
         Without a folder the model lasts until the application ends. ``shard_entries`` bounds a task's memory and
-        does not change the model. A null or empty text is one end mark.
+        does not change the model. A null or empty text is one end mark, and a long one counts whole. No column but
+        ``text`` is read, and an empty table gives a model that knows no token.
         """
         if order < 1:
             raise ValueError(f"the order must be at least 1, not {order}")

@@ -35,7 +35,8 @@ def plan_mix(docs: DataFrame, weights: Weights, budget: float = 1.0, max_copies:
     its own, and comes last.
 
     A source's words ``taken`` are within half a document of its ``target``. Documents without words get no
-    copies. Repeated rows each count. The same rows and seed give the same plan, however they are partitioned.
+    copies. Repeated rows each count. The same rows and seed give the same plan, however they are partitioned:
+    ties are settled by a hash of id and text, null or not. Other columns are ignored; an empty table gives no rows.
     """
     return _plan(docs, [], weights, budget, max_copies, seed)
 

@@ -41,7 +41,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss_rat
     false. A text with fewer words is one shingle; one without words is linked with nothing.
 
     ``component_id`` is the smallest id that links lead to, and ``kept`` says whether that is the row's own. Repeated
-    rows get the same verdict. A null id is the smallest only where there is no other.
+    rows get the same verdict. A null id is the smallest only where there is no other. Texts of any length are shingled
+    whole, null as empty. Other columns are ignored, and an empty table gives no rows.
     """
     return _verdicts(docs, Identity(docs), width, percent, miss_rate).select(
         "doc_id", "n_shingles", "component_id", F.expr("doc_id <=> component_id").alias("kept")

@@ -79,7 +79,10 @@ class QualityModel:
         return cls(views, Logistic.fit(measures, sample.labels[unseen], sample.weights[unseen]))
 
     def score(self, text: Column | str) -> Column:
-        """The chance that a text is good. A null text, or one without words, scores 0."""
+        """The chance that a whole text, however long, is good. A null text, or one without words, scores 0.
+
+        The score depends on no other row or column, so equal texts tie, and an empty table simply has no scores.
+        """
         text = valid_text(text)
         chance = of_text(text, self._chances, "double") if self.views else F.lit(1.0)
         return F.when(text.rlike(WORD), chance).otherwise(0.0)

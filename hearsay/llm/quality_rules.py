@@ -51,7 +51,9 @@ CURRENT = Policy(3, (*LAYOUT.rules, "odd_word_length", "shouting", "few_letters"
 def rule_ledger(docs: DataFrame) -> DataFrame:
     """``doc_id``, the measurements and ``failure_bits``, for every row.
 
-    A null or empty text measures 0 throughout, and fails ``too_few_words`` alone.
+    A null or empty text measures 0 throughout, and fails ``too_few_words`` alone. A long text is measured whole, and
+    one right at a rule's bound passes. Repeated rows and null ids are rows like any other. Other columns are ignored,
+    and an empty table gives an empty ledger.
     """
     text = F.col("text")
     rows = computed_once(docs.select("doc_id", whole_text()), "words", words_of(text))

@@ -35,7 +35,8 @@ def plan_shards(
     Under the law ``bytes``, a shard's size differs from the mean by at most the largest document; under ``rows``,
     row counts are at most one apart. Slots count from 0 in each shard. Each dimension has ``2 ** bits`` cells,
     with nulls in the first. Rows in one cell are ordered by their values, then so that equal texts are neighbours,
-    then by id; repeated rows get successive slots. With fewer rows than shards, some shards stay empty.
+    then by id; repeated rows get successive slots. With fewer rows than shards, some shards stay empty, and so
+    may one beside a document larger than a shard. Other columns are ignored, and an empty table gives no rows.
     """
     if shards < 1 or law not in ("bytes", "rows"):
         raise ValueError(f"expected at least one shard and the law 'bytes' or 'rows', not {shards} and {law!r}")

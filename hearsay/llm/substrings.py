@@ -39,8 +39,11 @@ def remove_repeats(docs: DataFrame, width: int = 20, run_bytes: int = 6 * MEGABY
 
     A span ends before its ``end``. It is cut out along with the white space after it, and the rest of the text stays
     as it was; a null text comes back empty. Words are compared as they are, and windows are judged on the input.
-    Repeated rows are one document, so neither is earlier than the other. ``run_bytes`` is the text per run and per
-    shard, which bounds a task's memory and does not change the result.
+    Repeated rows are one document, so neither is earlier than the other. Null ids come last, and different texts
+    with one id are ordered by hash. Other columns are ignored, and an empty table gives no rows.
+
+    ``run_bytes`` is the text per run and per shard, which bounds a task's memory and does not change the result.
+    A longer text is still processed whole.
     """
     if width < 1:
         raise ValueError(f"a window needs at least one word, not {width}")

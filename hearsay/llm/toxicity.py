@@ -99,7 +99,7 @@ class ToxicityModel:
         return cls(vocabulary.dictionaries(np.ones(len(folds), bool)), evidence, calibration)
 
     def score(self, text: Column | str) -> Column:
-        """The chance that a text is toxic. A null text, or one without words, scores 0."""
+        """The chance that a whole text is toxic; nothing else affects it. A null or wordless text scores 0."""
         return of_text(valid_text(text), self._chances, "double") if self.dictionaries else F.lit(0.0)
 
     def _chances(self, texts: pa.Array) -> pa.Array:
@@ -108,7 +108,11 @@ class ToxicityModel:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows, with all their columns, whose text scores below ``threshold``."""
+    """The rows whose text scores below ``threshold``; one that scores just that goes.
+
+    Repeated rows stay or go together. All other columns pass unchanged, whatever their names and nulls, and an empty
+    table stays empty.
+    """
     return docs.where(model.score("text") < threshold)
 
 
