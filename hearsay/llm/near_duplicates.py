@@ -5,6 +5,7 @@ a small bucket are compared directly. The nodes of crowded buckets, which come f
 boilerplate, are never paired up as they are, and never dropped either: ``_Crowd`` finds all their links exactly.
 """
 
+import math
 import operator
 from functools import reduce
 
@@ -99,39 +100,37 @@ def _linked(nodes: DataFrame, texts: DataFrame, width: int, percent: int) -> Com
     is_small = F.col("count") <= SMALL_BUCKET.of(nodes.sparkSession)
     candidates = sharing.groupBy("node").agg(F.bool_or(~is_small).alias("is_crowded"))
     wanted = _join_counted(nodes.select("node", "first.*"), candidates, "node")
-    sets = _Sets(_join_counted(texts, wanted, *KEY), width, percent)
+    sets = materialize(_whole_sets(_join_counted(texts, wanted, *KEY), width))
 
     small = sharing.where(is_small).groupBy("bucket").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     firsts = small.select("nodes", F.explode("nodes").alias("a"))
     mates = firsts.select("a", F.explode(F.filter("nodes", lambda node: node > F.col("a"))).alias("b"))
-    around_hubs, doubtful = _Crowd(sets, percent).search()
-    return Components(around_hubs.links.union(sets.confirmed(mates.union(doubtful).distinct())))
+    around_hubs, doubtful = _Crowd(sets.where("is_crowded"), percent).search()
+    return Components(around_hubs.links.union(_confirmed(mates.union(doubtful).distinct(), sets, percent)))
 
 
-class _Sets:
-    """The whole shingle sets of the nodes that share a bucket, in a ``table`` with their size ``n`` and parity."""
+def _whole_sets(texts: DataFrame, width: int) -> DataFrame:
+    """The ``shingles`` of some nodes, with their number ``n`` and their ``parity`` bitmap."""
 
-    def __init__(self, texts: DataFrame, width: int, percent: int):
-        def step(run: pa.RecordBatch) -> Columns:
-            sets = ShingleSets(run["text"], width)
-            shingles = lists(sets.values.view(np.int64), sets.offsets)
-            measured = {"n": sets.sizes, "parity": _rows(sets.parities()), "shingles": shingles}
-            return {"node": run["node"], "is_crowded": run["is_crowded"]} | measured
+    def step(run: pa.RecordBatch) -> Columns:
+        sets = ShingleSets(run["text"], width)
+        shingles = lists(sets.values.view(np.int64), sets.offsets)
+        measured = {"n": sets.sizes, "parity": _rows(sets.parities()), "shingles": shingles}
+        return {"node": run["node"], "is_crowded": run["is_crowded"]} | measured
+
+    schema = "node long, is_crowded boolean, n long, parity array<long>, shingles array<long>"
+    return map_runs(texts.select("node", "is_crowded", "text"), step, schema, _RUN_BYTES)
 
-        schema = "node long, is_crowded boolean, n long, parity array<long>, shingles array<long>"
-        sets = map_runs(texts.select("node", "is_crowded", "text"), step, schema, _RUN_BYTES)
-        self.table, measured = materialize_measured(sets, fields=F.sum(F.col("n") + 2))
-        self._bytes, self._percent = (measured["fields"] or 0) * FIELD_BYTES, percent
 
-    def confirmed(self, pairs: DataFrame) -> DataFrame:
-        """Those of the pairs ``(a, b)`` that are links."""
-        pairs = materialize(pairs)
-        # The end ``a`` may be a hub with very many partners, so it is the one that is joined with salts.
-        with_b = pairs.join(self.table.select("node", "shingles").toDF("b", "of_b"), "b")
-        both = LookupJoin(with_b, ["a"], self._bytes).join(self.table.select("node", "shingles").toDF("a", "of_a"))
-        common = F.size(F.array_intersect("of_a", "of_b")).cast("long")
-        sizes = F.size("of_a").cast("long") + F.size("of_b")
-        return both.where((100 + self._percent) * common >= self._percent * sizes).select("a", "b")
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs ``(a, b)`` that are links. Sets are as large as texts, so they are never broadcast."""
+    shingles = sets.select("node", "shingles").hint("merge")
+    with_b = materialize(pairs).join(shingles.toDF("b", "of_b"), "b")
+    # The end ``a`` may be a hub with very many partners, so it is the one that is joined with salts.
+    both = LookupJoin(with_b, ["a"], lookup_bytes=math.inf).join(shingles.toDF("a", "of_a"))
+    common = F.size(F.array_intersect("of_a", "of_b")).cast("long")
+    sizes = F.size("of_a").cast("long") + F.size("of_b")
+    return both.where((100 + percent) * common >= percent * sizes).select("a", "b")
 
 
 class _Crowd:
@@ -142,31 +141,30 @@ class _Crowd:
     only across the components that this leaves, and only where the bounds on their overlap still allow a link.
     """
 
-    def __init__(self, sets: _Sets, percent: int):
+    def __init__(self, sets: DataFrame, percent: int):
         self._sets, self._percent = sets, percent
-        self._nodes = sets.table.where("is_crowded")
 
     def search(self) -> tuple[Components, DataFrame]:
         """The components around hubs, and all pairs ``(a, b)`` that might link two of them."""
-        entries, links, before = materialize(self._prefixes()).withColumn("component", F.col("node")), [], None
-        entries = self._open(entries)
+        entries = self._open(materialize(self._prefixes()).withColumn("component", F.col("node")))
+        links, before = [], math.inf
         while True:
             best_hub = F.max_by("hub", F.struct("members", "shingle")).alias("a")
             spokes = entries.where("component != hub_component").groupBy(F.col("node").alias("b")).agg(best_hub)
-            components = Components(reduce(DataFrame.union, links, self._sets.confirmed(spokes.select("a", "b"))))
+            components = Components(reduce(DataFrame.union, links, _confirmed(spokes, self._sets, self._percent)))
             entries, left = materialize_measured(
                 self._open(components.label(entries.select("shingle", "node", "n", "place"))),
                 entries=F.count("*"),
                 pairs=F.sum(F.when(F.col("component") != F.col("hub_component"), F.col("members").cast("double"))),
             )
             pairs = left["pairs"] or 0
-            if pairs <= _PAIRS_PER_ENTRY * left["entries"] or before is not None and 2 * pairs > before:
+            if pairs <= _PAIRS_PER_ENTRY * left["entries"] or 2 * pairs > before:
                 return components, self._pairs_across(entries)
             links, before = [components.links], pairs
 
     def _prefixes(self) -> DataFrame:
         """``(node, n, shingle, place)`` for the rarest shingles of each set, but for those of one set alone."""
-        uses = self._nodes.select("node", "n", F.explode("shingles").alias("shingle"))
+        uses = self._sets.select("node", "n", F.explode("shingles").alias("shingle"))
         shared = _join_counted(uses, uses.groupBy("shingle").count().where("count > 1"), "shingle")
         ordered = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
         by_node = shared.groupBy("node", "n").agg(ordered.alias("ordered"), (F.col("n") - F.count("*")).alias("own"))
@@ -192,7 +190,7 @@ class _Crowd:
 
     def _pairs_across(self, entries: DataFrame) -> DataFrame:
         """Pair the nodes outside a hub's component with the other members, which are dealt over many tasks."""
-        entries = entries.join(self._nodes.select("node", "parity"), "node")
+        entries = entries.join(self._sets.select("node", "parity"), "node")
         salts = F.ceil(F.col("members") / _NODES_PER_SALT)
         entry = F.struct("node", "n", "place", "component", "parity")
         members = entries.select("shingle", F.pmod(F.xxhash64("node"), salts).alias("salt"), entry.alias("x"))
