@@ -30,8 +30,8 @@ from hearsay.plans.scratch import materialize_measured
 
 RESULT = "doc_id long, text string, n_words long, n_removed long, spans array<struct<start: long, end: long>>"
 
-_MARKS = "id long, variant long, marks array<int>"
-_MARK_BYTES = 4
+_MARKS = "id long, variant long, firsts array<int>, lasts array<int>"
+_FIELDS_PER_TEXT = 8
 
 
 def remove_repeats(docs: DataFrame, width: int = 20, run_bytes: int = 6 * MEGABYTE) -> DataFrame:
@@ -55,7 +55,7 @@ def remove_repeats(docs: DataFrame, width: int = 20, run_bytes: int = 6 * MEGABY
         distinct = identity.each_once(texts.drop("doc_id"))
         with_hits = _with_marks(distinct, search.hits(distinct), "inner")
         with_repeats = _with_marks(texts, search.repeated_windows(with_hits), "left")
-    return map_runs(with_repeats.select("doc_id", "text", "marks"), search.cut, RESULT)
+    return map_runs(with_repeats.drop(*KEY), search.cut, RESULT)
 
 
 class _Search:
@@ -66,19 +66,17 @@ class _Search:
 
     def hits(self, texts: DataFrame) -> DataFrame:
         """Marks on blocks that equal an anchor elsewhere, and on those anchors. A few more marks do no harm."""
-        return self._marks(texts, self._probes, _equal_to_an_anchor)
+        return self._marks(texts, self._probes, _equal_to_an_anchor, self._block)
 
     def repeated_windows(self, with_hits: DataFrame) -> DataFrame:
         """Marks on the windows that also start earlier."""
-        return self._marks(with_hits, self._windows_around_hits, _after_an_equal)
+        return self._marks(with_hits, self._windows_around_hits, _after_an_equal, self._width)
 
     def cut(self, run: pa.RecordBatch) -> Columns:
         """Remove the marked windows from their texts."""
         words = Words(run["text"])
-        text_of_mark, marks = _marked_words(run, words)
-        is_first = np.ones(len(marks), bool)
-        is_first[1:] = (np.diff(marks) > self._width) | (np.diff(text_of_mark) > 0)
-        text, starts, ends = text_of_mark[is_first], marks[is_first], marks[np.roll(is_first, -1)] + self._width
+        text, starts, last_starts = _marked_words(run, words)
+        ends = last_starts + self._width
         span_offsets = np.searchsorted(text, np.arange(run.num_rows + 1))
         spans = pa.record_batch({"start": starts - words.offsets[text], "end": ends - words.offsets[text]})
 
@@ -95,22 +93,33 @@ class _Search:
             "spans": lists(spans.to_struct_array(), span_offsets),
         }
 
-    def _marks(self, rows: DataFrame, send: Callable, judge: Callable) -> DataFrame:
+    def _marks(self, rows: DataFrame, send: Callable, judge: Callable, reach: int) -> DataFrame:
+        """Per text, the ``firsts`` and ``lasts`` of the chains of marks that are at most ``reach`` words apart."""
+
         def mark(shard: pa.Table) -> Columns:
             ids, variants, positions, is_marked, *keys = unpack(shard["parcel"])
             place, is_marked = [ids, variants, positions], is_marked.astype(bool)
             unsettled = np.flatnonzero(~is_marked)
             is_marked[unsettled] = judge([column[unsettled] for column in place], *(key[unsettled] for key in keys))
-            ids, variants, positions = (column[is_marked].astype(np.int64) for column in place)
-            order = np.lexsort([variants, ids])
-            starts = group_starts(ids[order], variants[order])
-            marks = lists(positions[order].astype(np.int32), np.append(starts, len(order)))
-            return {"id": ids[order[starts]], "variant": variants[order[starts]], "marks": marks}
+            marked = [column[is_marked] for column in place]
+            return pack(marked, self._shard_of(row_hashes(marked[:2])))
+
+        def chain(shard: pa.Table) -> Columns:
+            place = unpack(shard["parcel"])
+            order = np.lexsort(place[::-1])
+            ids, variants, positions = (column[order].astype(np.int64) for column in place)
+            is_first = np.diff(positions, prepend=0) > reach
+            is_first[group_starts(ids, variants)] = True
+            texts = group_starts(ids[is_first], variants[is_first])
+            firsts, lasts = (
+                lists(positions[is_end].astype(np.int32), np.append(texts, is_first.sum()))
+                for is_end in (is_first, np.roll(is_first, -1))
+            )
+            return {"id": ids[is_first][texts], "variant": variants[is_first][texts], "firsts": firsts, "lasts": lasts}
 
         # Where a record goes depends on the other texts of its run, so a task that is tried again must cut the same.
         sent = map_runs(rows.sortWithinPartitions(KEY), send, PARCELS, self._run_bytes)
-        found = map_shards(sent, self._shards, mark, _MARKS)
-        return found.groupBy(*KEY).agg(F.sort_array(F.flatten(F.collect_list("marks"))).alias("marks"))
+        return map_shards(map_shards(sent, self._shards, mark, PARCELS), self._shards, chain, _MARKS)
 
     def _probes(self, run: pa.RecordBatch) -> Columns:
         words = Words(run["text"])
@@ -126,9 +135,9 @@ class _Search:
     def _windows_around_hits(self, run: pa.RecordBatch) -> Columns:
         words = Words(run["text"])
         text, firsts = words.windows(self._width)
-        _, hits = _marked_words(run, words)
+        _, first_hits, last_hits = _marked_words(run, words)
         # A window's first anchor starts within its first block, so no window further to the left is needed.
-        is_near = _covered(len(words.starts), np.maximum(hits - self._block + 1, 0), hits + 1)[firsts]
+        is_near = _covered(len(words.starts), np.maximum(first_hits - self._block + 1, 0), last_hits + 1)[firsts]
         text, firsts, blocks = text[is_near], firsts[is_near], words.window_hashes(self._block).view(np.int64)
         halves, place = [blocks[firsts], blocks[firsts + self._width - self._block]], _places(run, words, text, firsts)
         is_repeat = _after_an_equal(place, *halves)
@@ -140,7 +149,10 @@ class _Search:
         is_marked = np.arange(len(rows)) < len(marked)
         routes = np.concatenate([row_hashes([column[marked] for column in place[:2]]), hashes[asking]])
         columns = [*(column[rows] for column in place), is_marked, *(key[rows] * ~is_marked for key in keys)]
-        return pack(columns, ((routes >> 32) * self._shards >> 32).view(np.int64))
+        return pack(columns, self._shard_of(routes))
+
+    def _shard_of(self, hashes: np.ndarray) -> np.ndarray:
+        return ((hashes >> 32) * self._shards >> 32).view(np.int64)
 
 
 def _equal_to_an_anchor(place: list[np.ndarray], keys: np.ndarray, is_anchor: np.ndarray) -> np.ndarray:
@@ -161,10 +173,10 @@ def _places(run: pa.RecordBatch, words: Words, text: np.ndarray, firsts: np.ndar
     return [*(narrowed(run[name].to_numpy())[text] for name in KEY), (firsts - words.offsets[text]).astype(np.int32)]
 
 
-def _marked_words(run: pa.RecordBatch, words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The text of each mark, and the word that it is on."""
-    text = pc.list_parent_indices(run["marks"]).to_numpy()
-    return text, words.offsets[text] + run["marks"].flatten().to_numpy()
+def _marked_words(run: pa.RecordBatch, words: Words) -> tuple[np.ndarray, ...]:
+    """The text of each chain of marks, and the words that its first and last mark are on."""
+    text = pc.list_parent_indices(run["firsts"]).to_numpy()
+    return text, *(words.offsets[text] + run[end].flatten().to_numpy() for end in ("firsts", "lasts"))
 
 
 def _covered(length: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -176,5 +188,5 @@ def _covered(length: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def _with_marks(texts: DataFrame, marks: DataFrame, how: str) -> DataFrame:
-    marks, measured = materialize_measured(marks, size=F.sum(F.size("marks") * _MARK_BYTES + 4 * FIELD_BYTES))
+    marks, measured = materialize_measured(marks, size=F.sum(F.size("firsts") + _FIELDS_PER_TEXT) * FIELD_BYTES)
     return LookupJoin(texts, KEY, measured["size"] or 0).join(marks, how)
