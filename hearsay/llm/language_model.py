@@ -29,7 +29,7 @@ from hearsay.sources.files import Folder
 SCORES = "struct<n_tokens: long, n_known: long, unigram_score: double, score: double, perplexity: double>"
 SHARD_ENTRIES = 2_000_000
 
-_RUN_BYTES = 4 * MEGABYTE
+_COUNTING_RUN_BYTES, _SCORING_RUN_BYTES = 8 * MEGABYTE, 4 * MEGABYTE
 _MANIFEST = "model.json"
 
 # An unknown token has the number 0. Known ones follow the start mark, commonest first, which compresses well.
@@ -45,9 +45,6 @@ _FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 # For a context: the sum of its n-grams' counts, and how many have the count 1, 2, and 3 or more.
 _CONTEXT_COUNTS = 4
 
-# A task that stores a shard returns its file and count of counts, and parcels for the tables that are built next.
-_SHARD_OUTPUT = f"part string, {PARCELS}, file string, count_of_counts array<long>"
-
 
 @dataclass(frozen=True)
 class Order:
@@ -109,7 +106,7 @@ class LanguageModel:
         All unknown words are one token. ``unigram_score`` is the same under token counts with 0.1 added to each.
         A model trained on no rows knows only the unknown token, so it gives every text the score 0.
         """
-        return of_text(F.coalesce(text, F.lit("")), self._score_run, SCORES, _RUN_BYTES)
+        return of_text(F.coalesce(text, F.lit("")), self._score_run, SCORES, _SCORING_RUN_BYTES)
 
     def _score_run(self, texts: pa.Array) -> pa.StructArray:
         tokens = _Tokens(texts, self.vocabulary, len(self.orders))
@@ -172,31 +169,25 @@ class _Counter:
             grams = [narrowed(tokens.numbers)[tokens.at - back] for back in reversed(range(order))]
             return self._parcels(grams, [np.ones(len(tokens.at), np.uint8)])
 
-        return map_runs(texts, step, PARCELS, _RUN_BYTES)
+        return map_runs(texts, step, PARCELS, _COUNTING_RUN_BYTES)
 
     def orders(self, parcels: DataFrame, n: int) -> list[Order]:
         """The orders up to ``n``, from parcels with the counts of order ``n``."""
         if n == 0:
             return []
 
-        def store_grams(shard: pa.Table) -> Columns:
-            grams, (counts,), stored = self._store(shard, n)
-            of_contexts = [counts, counts == 1, counts == 2, counts >= 3]
-            parts = {"stored": stored, "contexts": self._parcels(grams[:-1], of_contexts)}
-            if n > 1:
-                parts["lower"] = self._parcels(grams[1:], [np.ones(len(counts), np.uint8)])
-            return _stacked(parts)
-
-        def store_contexts(shard: pa.Table) -> Columns:
-            return _stacked({"stored": self._store(shard, n - 1)[2]})
-
-        with staged(map_shards(parcels, 1 << self.shard_bits[n], store_grams, _SHARD_OUTPUT)) as output:
-            stored = output.where("part = 'stored'").drop("parcel").collect()
-            to_contexts, to_lower = (
-                output.where(F.col("part") == part).select("shard", "parcel") for part in ("contexts", "lower")
-            )
-            lower = self.orders(to_lower, n - 1)
-            contexts = map_shards(to_contexts, 1 << self.shard_bits[n - 1], store_contexts, _SHARD_OUTPUT).collect()
+        def to_lower(run: pa.RecordBatch) -> Columns:
+            *grams, counts = unpack(run["parcel"])
+            return self._parcels(grams[1:], [np.ones(len(counts), np.uint8)])
+
+        def to_contexts(run: pa.RecordBatch) -> Columns:
+            *grams, counts = unpack(run["parcel"])
+            return self._parcels(grams[:-1], [counts, counts == 1, counts == 2, counts >= 3])
+
+        with staged(self._stored(parcels, n, with_content=True)) as shards:
+            stored, content = shards.drop("parcel").collect(), shards.select("parcel")
+            lower = self.orders(map_runs(content, to_lower, PARCELS), n - 1)
+            contexts = self._stored(map_runs(content, to_contexts, PARCELS), n - 1, with_content=False).collect()
         this = Order(
             HashTable(self.shard_bits[n], 1, {row.shard: row.file for row in stored}),
             HashTable(self.shard_bits[n - 1], _CONTEXT_COUNTS, {row.shard: row.file for row in contexts}),
@@ -206,18 +197,24 @@ class _Counter:
 
     def _parcels(self, keys: list[np.ndarray], counts: list[np.ndarray]) -> Columns:
         hashes, keys, sums = _summed(keys, counts)
-        return pack(keys + sums, shard_of(hashes, self.shard_bits[len(keys)]))
-
-    def _store(self, shard: pa.Table, n: int) -> tuple[list[np.ndarray], list[np.ndarray], Columns]:
-        """Add up a shard's parcels and write its file. Returns the keys, their counts and a row about the file."""
-        columns = unpack(shard["parcel"])
-        hashes, keys, sums = _summed(columns[:n], columns[n:])
-        stored = {
-            "shard": [shard["shard"][0].as_py()],
-            "file": [write_shard(self.folder, self.shard_bits[n], hashes, sums)],
-            "count_of_counts": [[int((sums[0] == count).sum()) for count in range(1, 5)]],
-        }
-        return keys, sums, stored
+        return _sorted_parcels(keys + sums, shard_of(hashes, self.shard_bits[len(keys)]))
+
+    def _stored(self, parcels: DataFrame, n: int, with_content: bool) -> DataFrame:
+        """Add up the parcels of each shard and write its file. Keys have ``n`` tokens."""
+
+        def store(shard: pa.Table) -> Columns:
+            columns = unpack(shard["parcel"])
+            hashes, keys, sums = _summed(columns[:n], columns[n:])
+            content = _sorted_parcels(keys + sums, np.zeros(len(hashes), int))["parcel"] if with_content else [None]
+            return {
+                "shard": shard["shard"][:1],
+                "parcel": content,
+                "file": [write_shard(self.folder, self.shard_bits[n], hashes, sums)],
+                "count_of_counts": [[int((sums[0] == count).sum()) for count in range(1, 5)]],
+            }
+
+        schema = f"{PARCELS}, file string, count_of_counts array<long>"
+        return map_shards(parcels, 1 << self.shard_bits[n], store, schema)
 
 
 def discounts(count_of_counts: list[int]) -> list[float]:
@@ -248,7 +245,7 @@ def _count_vocabulary(texts: DataFrame, folder: str, shard_entries: int) -> tupl
         return {"shard": shard["shard"][:1], "file": [file]}
 
     with scratch_scope():
-        partial = map_runs(texts, count_run, "hash long, count long", 2 * _RUN_BYTES)
+        partial = map_runs(texts, count_run, "hash long, count long", _COUNTING_RUN_BYTES)
         counted, totals = materialize_measured(
             partial.groupBy("hash").agg(F.sum("count").alias("count")), tokens=F.sum("count"), distinct=F.count("*")
         )
@@ -275,10 +272,6 @@ def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     return hashes[firsts], [column[firsts] for column in keys], sums
 
 
-def _stacked(parts: dict[str, Columns]) -> Columns:
-    """The rows of several named parts as ``_SHARD_OUTPUT``, null in the columns that a part lacks."""
-    columns = {name: [] for name in ("part", "shard", "parcel", "file", "count_of_counts")}
-    for label, part in parts.items():
-        for name, values in columns.items():
-            values += part.get(name, [label if name == "part" else None] * len(part["shard"]))
-    return columns
+def _sorted_parcels(columns: list[np.ndarray], shards: np.ndarray) -> Columns:
+    order = np.argsort(columns[0])
+    return pack([column[order] for column in columns], shards[order])

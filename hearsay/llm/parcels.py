@@ -4,7 +4,7 @@ A Spark row costs more than the few numbers that are known about one word of a c
 records for one shard into one compressed row, a parcel, and Spark shuffles the parcels.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -25,13 +25,19 @@ _MOST_TASKS = 100_000
 
 
 def pack(columns: Sequence[np.ndarray], shards: np.ndarray) -> Columns:
-    """Records, given as integer columns, as one parcel for each shard that some record goes to."""
+    """Records, given as integer columns, as one parcel for each shard that some record goes to.
+
+    The first column is stored as differences, so it takes next to no room if the records are sorted by it.
+    """
     order = np.argsort(narrowed(shards), kind="stable")
     columns, shards = [narrowed(column)[order] for column in columns], shards[order]
+    starts, compressor = group_starts(shards), zstandard.ZstdCompressor(level=1)
+    previous = np.roll(columns[0], 1)
+    previous[starts] = 0
+    columns[0] -= previous
     types = "".join(column.dtype.char for column in columns).encode()
     # The first bytes of a column's values come first, then their second bytes, and so on.
     planes = np.vstack([column.view(np.uint8).reshape(-1, column.itemsize).T for column in columns])
-    starts, compressor = group_starts(shards), zstandard.ZstdCompressor(level=1)
     parcels = [
         types + b" " + _compressed(np.ascontiguousarray(planes[:, start:end]), compressor)
         for start, end in pairwise([*starts, len(shards)])
@@ -41,7 +47,7 @@ def pack(columns: Sequence[np.ndarray], shards: np.ndarray) -> Columns:
 
 def unpack(parcels: pa.ChunkedArray) -> list[np.ndarray]:
     """The columns of the records in some parcels."""
-    return [np.concatenate(parts) for parts in zip(*(list(_columns(parcel.as_py())) for parcel in parcels))]
+    return [np.concatenate(parts) for parts in zip(*(_columns(parcel.as_py()) for parcel in parcels))]
 
 
 def map_shards(rows: DataFrame, shards: int, step: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
@@ -63,10 +69,10 @@ def _compressed(planes: np.ndarray, compressor: zstandard.ZstdCompressor) -> byt
     return b"".join([*blocks, stream.flush()])
 
 
-def _columns(parcel: bytes) -> Iterator[np.ndarray]:
+def _columns(parcel: bytes) -> list[np.ndarray]:
     letters, _, content = parcel.partition(b" ")
     types = [np.dtype(letter) for letter in letters.decode()]
     edges = offsets_of([each.itemsize for each in types])
     planes = np.frombuffer(zstandard.decompress(content), np.uint8).reshape(edges[-1], -1)
-    for each, (start, end) in zip(types, pairwise(edges)):
-        yield np.stack(planes[start:end], axis=1).view(each).ravel()
+    first, *others = (np.stack(planes[a:b], axis=1).view(each).ravel() for each, (a, b) in zip(types, pairwise(edges)))
+    return [np.cumsum(first, dtype=first.dtype), *others]
