@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from hearsay.llm.arrays import group_starts, narrowed, offsets_of, ranges, row_hashes, scramble, sums_between
 from hearsay.llm.documents import whole_text
 from hearsay.llm.hash_tables import HashTable, shard_of, write_shard
-from hearsay.llm.parcels import PARCELS, map_shards, pack, unpack
+from hearsay.llm.parcels import PARCELS, Route, by_first, map_shards, pack, unpack
 from hearsay.llm.tasks import MEGABYTE, Columns, freeing_shuffles, map_runs, of_text
 from hearsay.llm.words import Words
 from hearsay.plans.groups import running_totals
@@ -84,7 +84,7 @@ class LanguageModel:
         with freeing_shuffles(spark):
             vocabulary, tokens, distinct = _count_vocabulary(texts, tables, shard_entries)
             shard_bits = [_shard_bits(spark, min(tokens, (distinct + 1) ** n), shard_entries) for n in range(order + 1)]
-            counter = _Counter(tables, shard_bits)
+            counter = _Counter(tables, shard_bits, [Route.to(spark, 1 << bits) for bits in shard_bits])
             model = cls(tokens, distinct, vocabulary, counter.orders(counter.longest_grams(texts, vocabulary), order))
         home.create_text(_MANIFEST, json.dumps(asdict(model)))
         return model
@@ -159,6 +159,7 @@ class _Counter:
 
     folder: str
     shard_bits: list[int]
+    routes: list[Route]
 
     def longest_grams(self, texts: DataFrame, vocabulary: HashTable) -> DataFrame:
         """Parcels with the counts of the highest order."""
@@ -197,7 +198,8 @@ class _Counter:
 
     def _parcels(self, keys: list[np.ndarray], counts: list[np.ndarray]) -> Columns:
         hashes, keys, sums = _summed(keys, counts)
-        return _sorted_parcels(keys + sums, shard_of(hashes, self.shard_bits[len(keys)]))
+        *columns, shards = by_first([*keys, *sums, shard_of(hashes, self.shard_bits[len(keys)])])
+        return self.routes[len(keys)].send(columns, shards)
 
     def _stored(self, parcels: DataFrame, n: int, with_content: bool) -> DataFrame:
         """Add up the parcels of each shard and write its file. Keys have ``n`` tokens."""
@@ -205,7 +207,7 @@ class _Counter:
         def store(shard: pa.Table) -> Columns:
             columns = unpack(shard["parcel"])
             hashes, keys, sums = _summed(columns[:n], columns[n:])
-            content = _sorted_parcels(keys + sums, np.zeros(len(hashes), int))["parcel"] if with_content else [None]
+            content = pack(by_first(keys + sums), np.zeros(len(hashes), int))["parcel"] if with_content else [None]
             return {
                 "shard": shard["shard"][:1],
                 "parcel": content,
@@ -214,7 +216,7 @@ class _Counter:
             }
 
         schema = f"{PARCELS}, file string, count_of_counts array<long>"
-        return map_shards(parcels, 1 << self.shard_bits[n], store, schema)
+        return self.routes[n].receive(parcels, store, schema)
 
 
 def discounts(count_of_counts: list[int]) -> list[float]:
@@ -270,8 +272,3 @@ def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     firsts, lasts = order[starts], np.append(starts[1:], len(order)) - 1
     sums = [narrowed(np.diff(np.cumsum(column[order], dtype=np.int64)[lasts], prepend=0)) for column in counts]
     return hashes[firsts], [column[firsts] for column in keys], sums
-
-
-def _sorted_parcels(columns: list[np.ndarray], shards: np.ndarray) -> Columns:
-    order = np.argsort(columns[0])
-    return pack([column[order] for column in columns], shards[order])

@@ -5,18 +5,25 @@ records for one shard into one compressed row, a parcel, and Spark shuffles the
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearsay.llm.arrays import group_starts, narrowed, offsets_of
 from hearsay.llm.tasks import Columns, arrow_schema, ship_library
+from hearsay.plans.limits import Limit
 
 PARCELS = "shard int, parcel binary"
 
+# The most parcels that one run of records is split into.
+PARCELS_PER_RUN = Limit("spark.hearsay.parcelsPerRun", 512)
+
 # Smaller parcels are compressed as a whole, since a code for each byte plane would cost more than it saves.
 _FEWEST_FOR_OWN_CODES = 64
 
@@ -24,6 +31,36 @@ _FEWEST_FOR_OWN_CODES = 64
 _MOST_TASKS = 100_000
 
 
+@dataclass(frozen=True)
+class Route:
+    """The way of records to one of so many ``shards``.
+
+    With very many shards, a run would have only a record or two for each. Parcels then go to ranges of shards first,
+    where they are pooled and packed again, so that they are as full in a huge corpus as in a small one. ``spans``
+    has the number of shards in a range at each hop, ending with 1.
+    """
+
+    shards: int
+    spans: tuple[int, ...]
+
+    @classmethod
+    def to(cls, spark: SparkSession, shards: int) -> "Route":
+        """The route with the fewest hops."""
+        per_hop = max(PARCELS_PER_RUN.of(spark).bit_length() - 1, 1)
+        return cls(shards, (*(1 << bits for bits in range((shards - 1).bit_length() - per_hop, 0, -per_hop)), 1))
+
+    def send(self, columns: Sequence[np.ndarray], shards: np.ndarray) -> Columns:
+        """Parcels that start some records on the way to their shards."""
+        return _to_ranges(columns, shards, self.spans[0])
+
+    def receive(self, parcels: DataFrame, step: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
+        """Apply ``step`` to the parcels with all records that were sent to each shard."""
+        for span, next_span in pairwise(self.spans):
+            pooled = parcels.withColumn("shard", F.col("shard") + F.spark_partition_id() % span)
+            parcels = map_shards(pooled, self.shards, partial(_relayed, span, next_span), PARCELS)
+        return map_shards(parcels, self.shards, step, schema)
+
+
 def pack(columns: Sequence[np.ndarray], shards: np.ndarray) -> Columns:
     """Records, given as integer columns, as one parcel for each shard that some record goes to.
 
@@ -61,6 +98,22 @@ def map_shards(rows: DataFrame, shards: int, step: Callable[[pa.Table], Columns]
     return rows.repartitionById(min(shards, _MOST_TASKS), "shard").groupBy("shard").applyInArrow(apply, schema)
 
 
+def by_first(columns: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """Records sorted by their first column."""
+    order = np.argsort(columns[0])
+    return [column[order] for column in columns]
+
+
+def _to_ranges(columns: Sequence[np.ndarray], shards: np.ndarray, span: int) -> Columns:
+    """A parcel for the first shard of each range, in which a last column says how much further each record goes."""
+    return pack([*columns, shards % span], shards // span * span) if span > 1 else pack(columns, shards)
+
+
+def _relayed(span: int, next_span: int, pool: pa.Table) -> Columns:
+    *columns, further = by_first(unpack(pool["parcel"]))
+    return _to_ranges(columns, pool["shard"][0].as_py() // span * span + further.astype(np.int64), next_span)
+
+
 def _compressed(planes: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
     if planes.shape[1] < _FEWEST_FOR_OWN_CODES:
         return compressor.compress(planes.tobytes())

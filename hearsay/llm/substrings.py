@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from hearsay.llm.arrays import byte_strings, group_starts, lists, narrowed, offsets_of, row_hashes, sums_between
 from hearsay.llm.documents import KEY, Identity, whole_text
-from hearsay.llm.parcels import PARCELS, map_shards, pack, unpack
+from hearsay.llm.parcels import PARCELS, Route, unpack
 from hearsay.llm.tasks import MEGABYTE, Columns, freeing_shuffles, map_runs
 from hearsay.llm.words import Words
 from hearsay.plans.joins import FIELD_BYTES, LookupJoin
@@ -50,7 +50,7 @@ def remove_repeats(docs: DataFrame, width: int = 20, run_bytes: int = 6 * MEGABY
     identity = Identity(docs)
     texts = docs.select(*identity.columns, "doc_id", whole_text())
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    search = _Search(width, text_bytes // run_bytes + 1, run_bytes)
+    search = _Search(width, Route.to(docs.sparkSession, text_bytes // run_bytes + 1), run_bytes)
     with freeing_shuffles(docs.sparkSession):
         distinct = identity.each_once(texts.drop("doc_id"))
         with_hits = _with_marks(distinct, search.hits(distinct), "inner")
@@ -61,8 +61,8 @@ def remove_repeats(docs: DataFrame, width: int = 20, run_bytes: int = 6 * MEGABY
 class _Search:
     """The steps for one window width. A record is a place ``(id, variant, position)``, a flag, and key columns."""
 
-    def __init__(self, width: int, shards: int, run_bytes: int):
-        self._width, self._block, self._shards, self._run_bytes = width, (width + 1) // 2, shards, run_bytes
+    def __init__(self, width: int, route: Route, run_bytes: int):
+        self._width, self._block, self._route, self._run_bytes = width, (width + 1) // 2, route, run_bytes
 
     def hits(self, texts: DataFrame) -> DataFrame:
         """Marks on blocks that equal an anchor elsewhere, and on those anchors. A few more marks do no harm."""
@@ -102,7 +102,7 @@ class _Search:
             unsettled = np.flatnonzero(~is_marked)
             is_marked[unsettled] = judge([column[unsettled] for column in place], *(key[unsettled] for key in keys))
             marked = [column[is_marked] for column in place]
-            return pack(marked, self._shard_of(row_hashes(marked[:2])))
+            return self._send(marked, row_hashes(marked[:2]))
 
         def chain(shard: pa.Table) -> Columns:
             place = unpack(shard["parcel"])
@@ -119,7 +119,7 @@ class _Search:
 
         # Where a record goes depends on the other texts of its run, so a task that is tried again must cut the same.
         sent = map_runs(rows.sortWithinPartitions(KEY), send, PARCELS, self._run_bytes)
-        return map_shards(map_shards(sent, self._shards, mark, PARCELS), self._shards, chain, _MARKS)
+        return self._route.receive(self._route.receive(sent, mark, PARCELS), chain, _MARKS)
 
     def _probes(self, run: pa.RecordBatch) -> Columns:
         words = Words(run["text"])
@@ -147,12 +147,12 @@ class _Search:
         """The records that are still ``asking`` go to their key's shard; those ``marked`` already, to their text's."""
         rows = np.concatenate([marked, asking])
         is_marked = np.arange(len(rows)) < len(marked)
-        routes = np.concatenate([row_hashes([column[marked] for column in place[:2]]), hashes[asking]])
+        addresses = np.concatenate([row_hashes([column[marked] for column in place[:2]]), hashes[asking]])
         columns = [*(column[rows] for column in place), is_marked, *(key[rows] * ~is_marked for key in keys)]
-        return pack(columns, self._shard_of(routes))
+        return self._send(columns, addresses)
 
-    def _shard_of(self, hashes: np.ndarray) -> np.ndarray:
-        return ((hashes >> 32) * self._shards >> 32).view(np.int64)
+    def _send(self, columns: list[np.ndarray], hashes: np.ndarray) -> Columns:
+        return self._route.send(columns, ((hashes >> 32) * self._route.shards >> 32).view(np.int64))
 
 
 def _equal_to_an_anchor(place: list[np.ndarray], keys: np.ndarray, is_anchor: np.ndarray) -> np.ndarray:

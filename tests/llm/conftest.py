@@ -4,17 +4,19 @@ import pytest
 
 from hearsay.llm.components import LINKS_PER_TASK
 from hearsay.llm.near_duplicates import SMALL_BUCKET
+from hearsay.llm.parcels import PARCELS_PER_RUN
 from hearsay.plans.limits import BROADCAST_BYTES, HOT_KEY_ROWS
 from hearsay.session import temporary_settings
 
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Make small tables take the plans of huge ones: shuffled and salted joins, many slices, many batches."""
+    """Make small tables take the plans of huge ones: salted joins, relayed parcels, many slices and batches."""
     settings = {
         BROADCAST_BYTES.key: "0",
         HOT_KEY_ROWS.key: "5",
         LINKS_PER_TASK.key: "60",
+        PARCELS_PER_RUN.key: "8",
         SMALL_BUCKET.key: "2",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

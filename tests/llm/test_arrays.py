@@ -8,9 +8,10 @@ from pyarrow import fs
 
 from hearsay.llm.arrays import scramble
 from hearsay.llm.hash_tables import HashTable, mappable_path, shard_of, write_shard
-from hearsay.llm.parcels import pack, unpack
-from hearsay.llm.tasks import runs
+from hearsay.llm.parcels import PARCELS, PARCELS_PER_RUN, Route, pack, unpack
+from hearsay.llm.tasks import map_runs, runs
 from hearsay.llm.words import Words
+from hearsay.session import temporary_settings
 from tests.llm.corpus import words_in
 
 
@@ -39,6 +40,23 @@ def test_parcels_of_different_widths_unpack_together():
     assert list(values) == [*small[::3], *wide] and list(flags) == [*(small[::3] % 2 == 0), *(wide > 0)]
 
 
+def test_relayed_records_reach_their_shards(spark):
+    with temporary_settings(spark, {PARCELS_PER_RUN.key: "4"}):
+        route = Route.to(spark, 19)
+    assert route.spans == (8, 2, 1)
+
+    def send(run):
+        return route.send([run["id"].to_numpy()], run["id"].to_numpy() % 19)
+
+    def receive(shard):
+        return {"shard": shard["shard"][:1], "ids": [np.sort(*unpack(shard["parcel"])).tolist()]}
+
+    sent = map_runs(spark.range(0, 2_000, numPartitions=5), send, PARCELS)
+    assert sent.count() == 5 * 3
+    received = route.receive(sent, receive, "shard int, ids array<long>").collect()
+    assert dict(received) == {shard: list(range(shard, 2_000, 19)) for shard in range(19)}
+
+
 def test_hash_table_finds_what_it_holds_and_nothing_else(tmp_path):
     hashes = np.sort(scramble(np.arange(60_000)))
     counts = np.column_stack([np.arange(60_000) % 700 + 1, np.arange(60_000) % 5 * 2**40])

@@ -66,7 +66,7 @@ def scored(spark, model, texts):
 
 
 @pytest.mark.parametrize("order, shard_entries", [(1, 10**7), (3, 3_000), (4, 10**7)])
-def test_scores_follow_the_formulas(spark, order, shard_entries):
+def test_scores_follow_the_formulas(spark, as_if_huge, order, shard_entries):
     model = LanguageModel.train(docs_frame(spark, numbered(TRAINING)), order, shard_entries=shard_entries)
     textbook, texts = Textbook(TRAINING, order), [*TRAINING[:40], *UNSEEN, "never seen " + UNSEEN[0]]
     assert (model.tokens, model.distinct_tokens) == (textbook.raw.total(), len(textbook.raw))
