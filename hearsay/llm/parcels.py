@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearsay.llm.arrays import group_starts, narrowed, offsets_of
-from hearsay.llm.tasks import Columns, arrow_schema, ship_library
+from hearsay.llm.tasks import Columns, arrow_schema, prepare
 from hearsay.plans.limits import Limit
 
 PARCELS = "shard int, parcel binary"
@@ -89,7 +89,7 @@ def unpack(parcels: pa.ChunkedArray) -> list[np.ndarray]:
 
 def map_shards(rows: DataFrame, shards: int, step: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """Apply ``step`` to all rows of each ``shard``. The caller picks enough shards for one to fit in memory."""
-    ship_library(rows.sparkSession)
+    prepare(rows.sparkSession)
     layout = arrow_schema(schema)
 
     def apply(shard: pa.Table) -> pa.Table:

@@ -18,13 +18,17 @@ from pyspark.sql.types import DataType
 import hearsay
 from hearsay.llm.arrays import offsets_of
 from hearsay.plans.scratch import lasting_scratch_folder
-from hearsay.session import temporary_settings
+from hearsay.session import temporary_settings, unless_set
 from hearsay.sources.files import Folder
 
 MEGABYTE = 1024 * 1024
 
 # What a row counts for besides its texts and lists, so that a run of empty texts is bounded too.
 _ROW_BYTES = 32
+
+# A batch is held several times over, outside the heap, on its way to Python. By default it may have 64 MB.
+_TASK_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 _ARCHIVE = "hearsay.zip"
 _shipping = Lock()
 
@@ -35,7 +39,7 @@ def map_runs(
     rows: DataFrame, step: Callable[[pa.RecordBatch], Columns], schema: str, run_bytes: int = MEGABYTE
 ) -> DataFrame:
     """Apply ``step`` to runs of rows of about ``run_bytes``."""
-    ship_library(rows.sparkSession)
+    prepare(rows.sparkSession)
     layout = arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,7 +53,7 @@ def of_text(
     text: Column | str, compute: Callable[[pa.Array], pa.Array], data_type: str, run_bytes: int = MEGABYTE
 ) -> Column:
     """A column with one small value per text, which ``compute`` makes from runs of about ``run_bytes``."""
-    ship_library(SparkSession.active())
+    prepare(SparkSession.active())
 
     @F.arrow_udf(data_type)
     def apply(texts: pa.Array) -> pa.Array:
@@ -86,7 +90,14 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
     return temporary_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare(spark: SparkSession) -> None:
+    """Make a session ready to run this package's tasks. Settings that it has of its own are left as they are."""
+    _ship_library(spark)
+    for key, value in unless_set(spark, _TASK_DEFAULTS).items():
+        spark.conf.set(key, value)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Send this library's code to the executors, once per application, so that it need not be installed there."""
     with _shipping:
         if any(name.endswith(f"/{_ARCHIVE}") for name in spark.sparkContext.listFiles):
