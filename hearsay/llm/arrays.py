@@ -10,16 +10,21 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND_MULTIPLIER = np.uint64(0x94D049BB133111EB)
 
+# So many values stay in the processor's cache from one step to the next.
+_CACHED_VALUES = 16_384
+
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """Map 64-bit integers one to one onto values that look random."""
-    mixed = values.astype(np.uint64)
-    mixed += GOLDEN
-    mixed ^= mixed >> 30
-    mixed *= _FIRST_MULTIPLIER
-    mixed ^= mixed >> 27
-    mixed *= _SECOND_MULTIPLIER
-    mixed ^= mixed >> 31
+    mixed = values.astype(np.uint64, order="C")
+    for start in range(0, mixed.size, _CACHED_VALUES):
+        block = mixed.reshape(-1)[start : start + _CACHED_VALUES]
+        block += GOLDEN
+        block ^= block >> 30
+        block *= _FIRST_MULTIPLIER
+        block ^= block >> 27
+        block *= _SECOND_MULTIPLIER
+        block ^= block >> 31
     return mixed
 
 
@@ -37,6 +42,28 @@ def narrowed(values: np.ndarray) -> np.ndarray:
     return values.astype(np.min_scalar_type(highest) if lowest == 0 and highest < 1 << 32 else np.int64, copy=False)
 
 
+def sort_order(keys: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of unsigned 64-bit keys. Sorting values with the position in their last bits is faster."""
+    position_bits = len(keys).bit_length()
+    lost_bits = max(int(keys.max(initial=0)).bit_length() + position_bits - 64, 0)
+    packed = keys >> lost_bits << position_bits | np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    packed &= (1 << position_bits) - 1
+    order = packed.view(np.int64)
+    if lost_bits and ((nearly_sorted := keys.take(order))[1:] < nearly_sorted[:-1]).any():
+        return order.take(np.argsort(nearly_sorted, kind="stable"))
+    return order
+
+
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones among unsigned 64-bit keys in ascending order, and which of them each key is."""
+    order = sort_order(keys)
+    ordered = keys.take(order)
+    starts, places = group_starts(ordered), np.empty(len(keys), np.int32)
+    places[order] = np.repeat(np.arange(len(starts), dtype=np.int32), np.diff(starts, append=len(keys)))
+    return ordered.take(starts), places
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive stretches of some lengths start, followed by the end of the last."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

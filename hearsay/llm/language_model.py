@@ -16,10 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearsay.llm.arrays import group_starts, narrowed, offsets_of, ranges, row_hashes, scramble, sums_between
+from hearsay.llm import arrays
 from hearsay.llm.documents import whole_text
 from hearsay.llm.hash_tables import HashTable, shard_of, write_shard
-from hearsay.llm.parcels import PARCELS, Route, by_first, map_shards, pack, unpack
+from hearsay.llm.parcels import PARCELS, Route, map_shards, pack, unpack
 from hearsay.llm.tasks import MEGABYTE, Columns, freeing_shuffles, map_runs, of_text
 from hearsay.llm.words import Words
 from hearsay.plans.groups import running_totals
@@ -113,7 +113,7 @@ class LanguageModel:
         chances = np.full(len(tokens.at), 1 / (self.distinct_tokens + 1))
         contexts, context_at = np.zeros(1, np.uint64), np.zeros(len(tokens.at), np.int64)
         for order, hashes in zip(self.orders, tokens.gram_hashes()):
-            grams, gram_ending = np.unique(hashes, return_inverse=True)
+            grams, gram_ending = arrays.distinct(hashes)
             counts, totals = order.grams.look_up(grams)[:, 0], order.contexts.look_up(contexts)
             discounted = counts - np.array([0, *order.discounts])[np.minimum(counts, 3)]
             share = 1 / np.maximum(totals[:, 0], 1)
@@ -122,11 +122,11 @@ class LanguageModel:
             contexts, context_at = grams, gram_ending[tokens.at - 1]
 
         unigram = (tokens.counts + _ADDED_COUNT) / (self.tokens + _ADDED_COUNT * (self.distinct_tokens + 1))
-        lengths, score = np.diff(tokens.offsets), sums_between(np.log10(chances), tokens.offsets)
+        lengths, score = np.diff(tokens.offsets), arrays.sums_between(np.log10(chances), tokens.offsets)
         columns = {
             "n_tokens": lengths,
-            "n_known": sums_between((tokens.counts > 0).astype(np.int64), tokens.offsets),
-            "unigram_score": sums_between(np.log10(unigram), tokens.offsets),
+            "n_known": arrays.sums_between((tokens.counts > 0).astype(np.int64), tokens.offsets),
+            "unigram_score": arrays.sums_between(np.log10(unigram), tokens.offsets),
             "score": score,
             "perplexity": 10 ** (-score / lengths),
         }
@@ -138,19 +138,19 @@ class _Tokens:
 
     def __init__(self, texts: pa.Array, vocabulary: HashTable, order: int):
         hashes, self.offsets = _token_hashes(texts)
-        encoded = pa.array(hashes).dictionary_encode()
-        distinct, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-        numbers, self.counts = vocabulary.look_up(distinct).take(places[encoded.indices.to_numpy()], axis=0).T
-        self.at = ranges(self.offsets[:-1] + (order - 1) * np.arange(1, len(texts) + 1), np.diff(self.offsets))
-        self.numbers = np.full(self.at[-1] + 1, _START, np.uint64)
-        self.numbers[self.at] = numbers
+        distinct, places = arrays.distinct(hashes)
+        numbers, self.counts = vocabulary.look_up(distinct).take(places, axis=0).T
+        self.at = arrays.ranges(self.offsets[:-1] + (order - 1) * np.arange(1, len(texts) + 1), np.diff(self.offsets))
+        padded = np.full(self.at[-1] + 1, _START)
+        padded[self.at] = numbers
+        self.numbers = arrays.narrowed(padded)
 
     def gram_hashes(self) -> Iterator[np.ndarray]:
         """For n = 1, 2, ..., the ``row_hashes`` of the n tokens that end at each position."""
-        hashes = scramble(self.numbers)
+        hashes = arrays.scramble(self.numbers)
         while True:
             yield hashes
-            hashes = scramble(np.roll(hashes, 1) ^ self.numbers)
+            hashes = arrays.scramble(np.roll(hashes, 1) ^ self.numbers.astype(np.uint64))
 
 
 @dataclass(frozen=True)
@@ -167,7 +167,7 @@ class _Counter:
 
         def step(run: pa.RecordBatch) -> Columns:
             tokens = _Tokens(run["text"], vocabulary, order)
-            grams = [narrowed(tokens.numbers)[tokens.at - back] for back in reversed(range(order))]
+            grams = [tokens.numbers.take(tokens.at - back) for back in reversed(range(order))]
             return self._parcels(grams, [np.ones(len(tokens.at), np.uint8)])
 
         return map_runs(texts, step, PARCELS, _COUNTING_RUN_BYTES)
@@ -198,8 +198,7 @@ class _Counter:
 
     def _parcels(self, keys: list[np.ndarray], counts: list[np.ndarray]) -> Columns:
         hashes, keys, sums = _summed(keys, counts)
-        *columns, shards = by_first([*keys, *sums, shard_of(hashes, self.shard_bits[len(keys)])])
-        return self.routes[len(keys)].send(columns, shards)
+        return self.routes[len(keys)].send(keys + sums, shard_of(hashes, self.shard_bits[len(keys)]))
 
     def _stored(self, parcels: DataFrame, n: int, with_content: bool) -> DataFrame:
         """Add up the parcels of each shard and write its file. Keys have ``n`` tokens."""
@@ -207,7 +206,7 @@ class _Counter:
         def store(shard: pa.Table) -> Columns:
             columns = unpack(shard["parcel"])
             hashes, keys, sums = _summed(columns[:n], columns[n:])
-            content = pack(by_first(keys + sums), np.zeros(len(hashes), int))["parcel"] if with_content else [None]
+            content = pack(keys + sums, np.zeros(len(hashes), int))["parcel"] if with_content else [None]
             return {
                 "shard": shard["shard"][:1],
                 "parcel": content,
@@ -230,7 +229,7 @@ def discounts(count_of_counts: list[int]) -> list[float]:
 
 def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = Words(pc.ascii_lower(texts))
-    return np.insert(words.hashes, words.offsets[1:], _END_HASH), offsets_of(words.counts + 1)
+    return np.insert(words.hashes, words.offsets[1:], _END_HASH), arrays.offsets_of(words.counts + 1)
 
 
 def _count_vocabulary(texts: DataFrame, folder: str, shard_entries: int) -> tuple[HashTable, int, int]:
@@ -266,9 +265,11 @@ def _shard_bits(spark: SparkSession, entries: int, shard_entries: int) -> int:
 
 def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
     """The hashes of the distinct keys in ascending order, those keys, and the sums of their counts."""
-    hashes = row_hashes(keys) if keys else np.zeros(len(counts[0]), np.uint64)
-    order = np.argsort(hashes)
-    starts = group_starts(hashes[order])
-    firsts, lasts = order[starts], np.append(starts[1:], len(order)) - 1
-    sums = [narrowed(np.diff(np.cumsum(column[order], dtype=np.int64)[lasts], prepend=0)) for column in counts]
-    return hashes[firsts], [column[firsts] for column in keys], sums
+    hashes = arrays.row_hashes(keys) if keys else np.zeros(len(counts[0]), np.uint64)
+    order = arrays.sort_order(hashes)
+    hashes = hashes.take(order)
+    starts = arrays.group_starts(hashes)
+    examples, lasts = order.take(starts), np.roll(starts, -1) - 1
+    totals = (column.take(order).astype(np.int64).cumsum().take(lasts) for column in counts)
+    sums = [arrays.narrowed(np.diff(so_far, prepend=0)) for so_far in totals]
+    return hashes.take(starts), [column.take(examples) for column in keys], sums

@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearsay.llm.arrays import group_starts, narrowed, offsets_of
+from hearsay.llm.arrays import group_starts, narrowed, offsets_of, sort_order
 from hearsay.llm.tasks import Columns, arrow_schema, prepare
 from hearsay.plans.limits import Limit
 
@@ -64,17 +64,17 @@ class Route:
 def pack(columns: Sequence[np.ndarray], shards: np.ndarray) -> Columns:
     """Records, given as integer columns, as one parcel for each shard that some record goes to.
 
-    The first column is stored as differences, so it takes next to no room if the records are sorted by it.
+    Records are sorted by their first column, which is stored as differences and then takes next to no room.
     """
-    order = np.argsort(narrowed(shards), kind="stable")
-    columns, shards = [narrowed(column)[order] for column in columns], shards[order]
+    order = sort_order(shards.astype(np.uint64) << 32 | columns[0].astype(np.uint32))
+    columns, shards = [narrowed(column).take(order) for column in columns], narrowed(shards).take(order)
     starts, compressor = group_starts(shards), zstandard.ZstdCompressor(level=1)
     previous = np.roll(columns[0], 1)
     previous[starts] = 0
     columns[0] -= previous
     types = "".join(column.dtype.char for column in columns).encode()
     # The first bytes of a column's values come first, then their second bytes, and so on.
-    planes = np.vstack([column.view(np.uint8).reshape(-1, column.itemsize).T for column in columns])
+    planes = np.array([plane for column in columns for plane in column.view(np.uint8).reshape(-1, column.itemsize).T])
     parcels = [
         types + b" " + _compressed(np.ascontiguousarray(planes[:, start:end]), compressor)
         for start, end in pairwise([*starts, len(shards)])
@@ -98,19 +98,13 @@ def map_shards(rows: DataFrame, shards: int, step: Callable[[pa.Table], Columns]
     return rows.repartitionById(min(shards, _MOST_TASKS), "shard").groupBy("shard").applyInArrow(apply, schema)
 
 
-def by_first(columns: Sequence[np.ndarray]) -> list[np.ndarray]:
-    """Records sorted by their first column."""
-    order = np.argsort(columns[0])
-    return [column[order] for column in columns]
-
-
 def _to_ranges(columns: Sequence[np.ndarray], shards: np.ndarray, span: int) -> Columns:
     """A parcel for the first shard of each range, in which a last column says how much further each record goes."""
     return pack([*columns, shards % span], shards // span * span) if span > 1 else pack(columns, shards)
 
 
 def _relayed(span: int, next_span: int, pool: pa.Table) -> Columns:
-    *columns, further = by_first(unpack(pool["parcel"]))
+    *columns, further = unpack(pool["parcel"])
     return _to_ranges(columns, pool["shard"][0].as_py() // span * span + further.astype(np.int64), next_span)
 
 

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyarrow import fs
 
-from hearsay.llm.arrays import scramble
+from hearsay.llm.arrays import distinct, scramble, sort_order
 from hearsay.llm.hash_tables import HashTable, mappable_path, shard_of, write_shard
 from hearsay.llm.parcels import PARCELS, PARCELS_PER_RUN, Route, pack, unpack
 from hearsay.llm.tasks import map_runs, runs
@@ -25,6 +25,13 @@ def test_words_have_equal_hashes_just_when_they_are_equal(texts):
     assert len(set(zip(expected, words.hashes))) == len(set(expected)) == len(set(words.hashes))
 
 
+@given(st.lists(st.integers(0, 40) | st.integers(2**64 - 40, 2**64 - 1) | st.integers(0, 2**64 - 1)))
+def test_sorting_and_distinct_keys_agree_with_numpy(values):
+    keys = np.array(values, np.uint64)
+    assert list(sort_order(keys)) == list(np.argsort(keys, kind="stable"))
+    assert list(map(list, distinct(keys))) == list(map(list, np.unique(keys, return_inverse=True)))
+
+
 def test_runs_keep_every_row_and_stay_near_their_size():
     texts = ["x" * (n * 37 % 500) for n in range(300)] + [None, "y" * 9_000, ""]
     cut = list(runs(pa.table({"text": texts}).to_batches(70), 2_000))
@@ -37,7 +44,7 @@ def test_parcels_of_different_widths_unpack_together():
     first, second = pack([small, small % 2 == 0], small % 3), pack([wide, wide > 0], np.zeros(10, int))
     assert first["shard"] == [0, 1, 2] and pack([small[:0]], small[:0])["shard"] == []
     values, flags = unpack(pa.chunked_array([[first["parcel"][0]], second["parcel"]]))
-    assert list(values) == [*small[::3], *wide] and list(flags) == [*(small[::3] % 2 == 0), *(wide > 0)]
+    assert sorted(zip(values, flags)) == sorted([*zip(small[::3], small[::3] % 2 == 0), *zip(wide, wide > 0)])
 
 
 def test_relayed_records_reach_their_shards(spark):
