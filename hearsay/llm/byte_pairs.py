@@ -21,8 +21,7 @@ from hearsay.llm.documents import valid_text
 from hearsay.llm.pretokenizer import split_pieces
 from hearsay.llm.tasks import MEGABYTE, Columns, map_runs
 
-_RUN_BYTES = 2 * MEGABYTE
-_CACHED_PIECES = 400_000
+_CACHED_PIECES = 250_000
 _LONGEST_CACHED_PIECE = 64
 
 # The ranks are sent to every executor. Public vocabularies have 1 to 4 MB.
@@ -117,7 +116,7 @@ class Tokenizer:
             starts = shared.value.starts(ids, offsets)
             return {"doc_id": run["doc_id"], "token_ids": lists(ids, offsets), "token_starts": lists(starts, offsets)}
 
-        return map_runs(_texts(docs), step, "doc_id long, token_ids array<int>, token_starts array<int>", _RUN_BYTES)
+        return map_runs(_texts(docs), step, "doc_id long, token_ids array<int>, token_starts array<int>")
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """``(doc_id, decoded)`` from ``(doc_id, token_ids)``. It is binary, as ids may end within a character."""
@@ -128,7 +127,7 @@ class Tokenizer:
             offsets = offsets_of(pc.list_value_length(run["token_ids"]).fill_null(0).to_numpy())
             return {"doc_id": run["doc_id"], "decoded": shared.value.decode(ids, offsets)}
 
-        return map_runs(encoded.select("doc_id", "token_ids"), step, "doc_id long, decoded binary", _RUN_BYTES)
+        return map_runs(encoded.select("doc_id", "token_ids"), step, "doc_id long, decoded binary")
 
     def round_trip(self, docs: DataFrame) -> DataFrame:
         """``(doc_id, n_tokens, packed_ids, decoded)``: the ids as little-endian 32-bit integers, and what they spell.
@@ -146,7 +145,7 @@ class Tokenizer:
                 "decoded": shared.value.decode(ids, offsets),
             }
 
-        return map_runs(_texts(docs), step, "doc_id long, n_tokens long, packed_ids binary, decoded binary", _RUN_BYTES)
+        return map_runs(_texts(docs), step, "doc_id long, n_tokens long, packed_ids binary, decoded binary")
 
 
 def _texts(docs: DataFrame) -> DataFrame:
