@@ -34,7 +34,7 @@ _MARKS = "id long, variant long, firsts array<int>, lasts array<int>"
 _FIELDS_PER_TEXT = 8
 
 
-def remove_repeats(docs: DataFrame, width: int = 20, run_bytes: int = 6 * MEGABYTE) -> DataFrame:
+def remove_repeats(docs: DataFrame, width: int = 20, run_bytes: int = 3 * MEGABYTE) -> DataFrame:
     """``RESULT`` for every row: the text without its repeats, and the removed ``spans`` as word positions from 0.
 
     A span ends before its ``end``. It is cut out along with the white space after it, and the rest of the text stays
