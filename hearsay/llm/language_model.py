@@ -27,9 +27,9 @@ from hearsay.plans.scratch import materialize_measured, scratch_folder, scratch_
 from hearsay.sources.files import Folder
 
 SCORES = "struct<n_tokens: long, n_known: long, unigram_score: double, score: double, perplexity: double>"
-SHARD_ENTRIES = 2_000_000
+SHARD_ENTRIES = 1_000_000
 
-_COUNTING_RUN_BYTES, _SCORING_RUN_BYTES = 8 * MEGABYTE, 4 * MEGABYTE
+_RUN_BYTES = 4 * MEGABYTE
 _MANIFEST = "model.json"
 
 # An unknown token has the number 0. Known ones follow the start mark, commonest first, which compresses well.
@@ -106,7 +106,7 @@ class LanguageModel:
         All unknown words are one token. ``unigram_score`` is the same under token counts with 0.1 added to each.
         A model trained on no rows knows only the unknown token, so it gives every text the score 0.
         """
-        return of_text(F.coalesce(text, F.lit("")), self._score_run, SCORES, _SCORING_RUN_BYTES)
+        return of_text(F.coalesce(text, F.lit("")), self._score_run, SCORES, _RUN_BYTES)
 
     def _score_run(self, texts: pa.Array) -> pa.StructArray:
         tokens = _Tokens(texts, self.vocabulary, len(self.orders))
@@ -170,7 +170,7 @@ class _Counter:
             grams = [tokens.numbers.take(tokens.at - back) for back in reversed(range(order))]
             return self._parcels(grams, [np.ones(len(tokens.at), np.uint8)])
 
-        return map_runs(texts, step, PARCELS, _COUNTING_RUN_BYTES)
+        return map_runs(texts, step, PARCELS, _RUN_BYTES)
 
     def orders(self, parcels: DataFrame, n: int) -> list[Order]:
         """The orders up to ``n``, from parcels with the counts of order ``n``."""
@@ -246,7 +246,7 @@ def _count_vocabulary(texts: DataFrame, folder: str, shard_entries: int) -> tupl
         return {"shard": shard["shard"][:1], "file": [file]}
 
     with scratch_scope():
-        partial = map_runs(texts, count_run, "hash long, count long", _COUNTING_RUN_BYTES)
+        partial = map_runs(texts, count_run, "hash long, count long", _RUN_BYTES)
         counted, totals = materialize_measured(
             partial.groupBy("hash").agg(F.sum("count").alias("count")), tokens=F.sum("count"), distinct=F.count("*")
         )
