@@ -12,6 +12,7 @@ from hearsay.curation.edits import DatedLexicon
 from hearsay.jobs.backfill import backfill
 from hearsay.jobs.feed_report import feed_to_reports
 from hearsay.jobs.report import report_store
+from hearsay.jobs.retention import ExpiredDays, expire
 from hearsay.jobs.upkeep import compact_keyed_store, import_keyed_store, rescore_history
 from hearsay.jobs.word_lists import load_word_lists, publish_edited_lists
 from hearsay.operators.campaigns import Campaigns
@@ -53,7 +54,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("hearsay").setLevel(logging.INFO)
     try:
         args.run(build_session(f"hearsay {args.command}"), args)
-    except (MissingWordList, FileNotFoundError, FileExistsError) as error:
+    except (MissingWordList, ExpiredDays, FileNotFoundError, FileExistsError) as error:
         parser.exit(1, f"hearsay: error: {error}\n")
 
 
@@ -121,8 +122,12 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 def _divide(spark: SparkSession, args: Namespace) -> None:
     """Rewrite finished days of a scored store as few files, in a folder per campaign."""
-    schema = schemas.HISTORY if "row_key" in _stored_columns(spark, args.store) else schemas.CAMPAIGN_SCORES
-    ScoredStore(spark, args.store, schema).divide([day.isoformat() for day in args.days])
+    ScoredStore.at(spark, args.store).divide([day.isoformat() for day in args.days])
+
+
+def _expire(spark: SparkSession, args: Namespace) -> None:
+    """Replace a scored store's old rows with daily summaries. The command leftovers lists the old files."""
+    expire(ScoredStore.at(spark, args.store), args.before)
 
 
 def _leftovers(spark: SparkSession, args: Namespace) -> None:
@@ -219,6 +224,8 @@ def _parser() -> ArgumentParser:
     add("rescore", _rescore, scoring, store="the imported store", output="the copy to write")
     add("compact", _compact, store="the keyed store")
     add("divide", _divide, store="the scored store").add_argument("days", nargs="+", type=date.fromisoformat)
+    command = add("expire", _expire, store="the scored store")
+    command.add_argument("--before", required=True, type=date.fromisoformat, help="the first UTC day to keep as rows")
     command = add("leftovers", _leftovers, table="a store or other published table")
     command.add_argument("--hours", type=float, default=24, help="leave out younger folders (default: %(default)s)")
     add("load-lists", _load_lists, source="the folder of word lists", output="the table to publish")

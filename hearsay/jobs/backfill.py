@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearsay.functions import scores, times
+from hearsay.jobs.retention import check_not_expired
 from hearsay.operators.campaigns import Campaigns
 from hearsay.operators.languages import is_scorable
 from hearsay.operators.lexicon import POLARITIES, Lexicon
@@ -26,12 +27,13 @@ def backfill(
     """Score the archive's posts of a range of UTC days, both ends included, in place of what was stored for them.
 
     Either end may be left open. Other days are not touched, other campaigns keep their rows, and the range is
-    pushed down to the archive scan.
+    pushed down to the archive scan. A range with expired days is refused, as their posts would count twice.
     """
     if first_day and last_day and first_day > last_day:
         raise ValueError(f"the range of days ends on {last_day}, before it starts on {first_day}")
     check_lists(campaigns, lexicon)
     store = ScoredStore(spark, store_path)
+    check_not_expired(store, first_day, last_day)
     wanted, days = is_scorable(), store.table.divisions()
     if first_day:
         wanted &= F.col("ts") >= datetime.combine(first_day, time.min, UTC)

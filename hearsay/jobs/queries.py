@@ -1,6 +1,6 @@
 """The batch jobs as queries: each runs over a data folder, and returns what it reads back from its output."""
 
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +9,14 @@ from hearsay.dataset import Dataset
 from hearsay.jobs.backfill import backfill, daily_totals
 from hearsay.jobs.feed_report import feed_to_reports
 from hearsay.jobs.report import report_store
+from hearsay.jobs.retention import all_time_reports, expire
+from hearsay.jobs.shared_store import SharedStore, launch_in_turn
 from hearsay.jobs.upkeep import import_keyed_store, rescore_history
 from hearsay.jobs.word_lists import publish_edited_lists
 from hearsay.plans.scratch import scratch_folder
 
+_CUT_OFFS = (date(2024, 2, 5), date(2024, 2, 19))
+
 
 def report_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON report on the whole keyed store."""
@@ -51,6 +55,22 @@ def store_import(spark: SparkSession, data_dir: str) -> DataFrame:
     return import_keyed_store(writes, f"{folder}/store", f"{folder}/quarantine").store.read()
 
 
+def shared_store_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of one store and its JSON report after each language's launch, and after a backfill of one campaign."""
+    data = Dataset(spark, data_dir)
+    shared = SharedStore(spark, scratch_folder(spark, "shared"), data.lexicon)
+    return launch_in_turn(shared, data.table("campaigns"), data.path("posts"))
+
+
+def store_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each campaign's all-time report on the imported store, after expiring it up to 5 and then 19 February 2024."""
+    folder = scratch_folder(spark, "retention")
+    store = import_keyed_store(Dataset(spark, data_dir).store_writes, f"{folder}/store", f"{folder}/quarantine").store
+    for cut_off in _CUT_OFFS:
+        expire(store, cut_off, retention=timedelta())
+    return all_time_reports(store)
+
+
 def history_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows whose score changes under the present word lists."""
     data = Dataset(spark, data_dir)

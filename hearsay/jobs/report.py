@@ -7,8 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearsay.jobs.retention import rows_and_summaries
 from hearsay.operators import history
-from hearsay.operators.reports import TOP_WORDS, report, report_text
+from hearsay.operators.reports import TOP_WORDS, report, report_text, report_with_tallies
 from hearsay.plans.shaping import spread
 from hearsay.sources import schemas
 from hearsay.sources.files import Folder
@@ -31,13 +32,21 @@ class ReportOutcome:
     skipped: dict[str, int]
 
 
-def write_report(rows: DataFrame, output_path: str, top: int = TOP_WORDS) -> ReportOutcome:
-    """Overwrite the file ``output_path`` with the report on scored rows. All its fields come from one scan."""
+def write_report(
+    rows: DataFrame, output_path: str, top: int = TOP_WORDS, summaries: DataFrame | None = None
+) -> ReportOutcome:
+    """Overwrite the file ``output_path`` with the report on scored rows, and on any summaries of expired ones.
+
+    All its fields come from one scan.
+    """
     if not output_path:
         raise ValueError("the report needs an output path")
     flags = {f"skipped_{cell}": F.isnull(column).cast("long") for cell, column in _CELLS.items()}
-    summary = report(rows.withColumns(flags), top=top, sums=list(flags))
-    text, count, *skipped = summary.select(report_text(), "posts", *flags).first()
+    if summaries is None:
+        fields = report(rows.withColumns(flags), top=top, sums=list(flags))
+    else:
+        fields = report_with_tallies(rows.withColumns(flags), summaries, top=top, sums=list(flags))
+    text, count, *skipped = fields.select(report_text(), "posts", *flags).first()
     folder, name = posixpath.split(output_path)
     Folder(rows.sparkSession, folder or ".").overwrite_text(name, text)
     outcome = ReportOutcome(text, count, dict(zip(_CELLS, skipped)))
@@ -51,6 +60,7 @@ def report_store(spark: SparkSession, store_path: str, output_path: str, top: in
     if not store_path:
         raise ValueError("the report needs the path of a store")
     if "ts" in published_columns(spark, store_path):
-        return write_report(ScoredStore(spark, store_path).read(), output_path, top)
+        rows, summaries = rows_and_summaries(ScoredStore.at(spark, store_path))
+        return write_report(rows, output_path, top, summaries)
     writes = spread(read_any_table(spark, store_path, schemas.STORE_WRITES), "row_key")
     return write_report(history.readable_cells(writes), output_path, top)

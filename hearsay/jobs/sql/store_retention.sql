@@ -1,0 +1,8 @@
+-- uses: history as report_rows, reports
+WITH shares AS (
+    SELECT campaign_id, count(*) FILTER (NOT is_expired) AS kept, count(*) FILTER (is_expired) AS expired,
+           count(DISTINCT day) FILTER (is_expired) AS expired_days
+    FROM (SELECT *, day < DATE '2024-02-19' AS is_expired FROM report_rows)
+    GROUP BY campaign_id
+)
+SELECT * EXCLUDE (posts) FROM shares JOIN reports USING (campaign_id)

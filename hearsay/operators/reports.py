@@ -52,11 +52,11 @@ def tally(
     )
 
 
-def combined(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
+def combined(tallies: DataFrame, keys: Sequence[str], sums: Sequence[str] = ()) -> DataFrame:
     """The tallies of several sets of rows as those of one."""
-    sums = (F.sum(name).alias(name) for name in ("n", "scored", "cents"))
+    totals = (F.sum(name).alias(name) for name in ("n", "scored", "cents", *sums))
     ends = F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
-    return tallies.groupBy(*keys, "polarity", "word").agg(*sums, *ends)
+    return tallies.groupBy(*keys, "polarity", "word").agg(*totals, *ends)
 
 
 def leaders(tallies: DataFrame, keys: Sequence[str], top: int = TOP_WORDS) -> DataFrame:
@@ -86,6 +86,14 @@ def report(rows: DataFrame, keys: Sequence[str] = (), top: int = TOP_WORDS, sums
     return assemble(leaders(tally(rows, keys, sums=sums), keys, top), keys, sums)
 
 
+def report_with_tallies(
+    rows: DataFrame, earlier: DataFrame, keys: Sequence[str] = (), top: int = TOP_WORDS, sums: Sequence[str] = ()
+) -> DataFrame:
+    """``report`` on some rows together with others of which only the tallies, ``earlier``, are left."""
+    tallies = tally(rows, keys, sums=sums).unionByName(earlier, allowMissingColumns=True)
+    return assemble(leaders(combined(tallies, keys, sums), keys, top), keys, sums)
+
+
 def campaign_reports(rows: DataFrame, launches: DataFrame, top: int = TOP_WORDS) -> DataFrame:
     """One report per campaign that has rows or was launched; the latter may be empty."""
     return from_campaign_tallies(tally(rows, ["campaign_id"]), launches, top)

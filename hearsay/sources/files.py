@@ -90,12 +90,15 @@ class Folder:
         return name
 
     def made(self, name: str) -> bool:
-        """Whether this object made a file or subfolder itself. It can discard no others."""
-        return name in self._made
+        """Whether this object made a file or subfolder, or the subfolder right above it. It can discard no others."""
+        parent, _, last = name.rpartition("/")
+        return name in self._made or (parent in self._made and last not in ("", ".", ".."))
 
     def discard(self, name: str) -> None:
         """Remove something that this object made."""
-        self._made.remove(name)
+        if not self.made(name):
+            raise KeyError(name)
+        self._made.discard(name)
         self._fs.delete(self._at(name), True)
 
     def discard_at_exit(self, name: str) -> None:

@@ -4,6 +4,7 @@ import posixpath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hearsay.plans.shaping import spread
 from hearsay.sources import schemas
@@ -46,6 +47,12 @@ def read_stream(
     return reader.load(path)
 
 
+def as_posts(rows: DataFrame) -> DataFrame:
+    """Add, as nulls, the columns of a post that a feed does not have."""
+    absent = [field for field in StructType.fromDDL(schemas.POSTS) if field.name not in rows.columns]
+    return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
+
+
 def with_times(posts: DataFrame) -> DataFrame:
     """Fill in one time from the other or from the clock.
 

@@ -4,6 +4,7 @@ POSTS = (
     "post_id long, ts timestamp, lang string, text string, author_id long, followers long, "
     "reply_to_id long, repost_of_id long, arrived_at timestamp"
 )
+PLAIN_POSTS = "lang string, text string"
 FEED_LINES = "line_id long, received_at timestamp, payload string"
 DOCUMENTS = "doc_id long, text string, lang string"
 CAMPAIGNS = "campaign_id string, lang string, keywords string"

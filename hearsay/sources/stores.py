@@ -11,7 +11,7 @@ from hearsay.plans.joins import lookup_join
 from hearsay.plans.shaping import computed_once
 from hearsay.sources import schemas
 from hearsay.sources.periods import period_of
-from hearsay.sources.table import Batch, Table
+from hearsay.sources.table import Batch, Table, published_columns
 
 # The folder for rows that are not divided by campaign. No campaign's own folder has this name.
 _SHARED_FOLDER = "shared"
@@ -31,6 +31,14 @@ class ScoredStore:
     def __init__(self, spark: SparkSession, path: str, schema: str = schemas.CAMPAIGN_SCORES):
         self.table = Table(spark, path, f"{schema}, day date, campaign string", ["day", "campaign"], _each_once)
 
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> "ScoredStore":
+        """The store that lies at a path, whether it holds scored posts or imported history."""
+        columns = published_columns(spark, path)
+        if not {"campaign", "ts", "score"} <= set(columns):
+            raise FileNotFoundError(f"no store of typed scored rows has been published at {path}")
+        return cls(spark, path, schemas.HISTORY if "row_key" in columns else schemas.CAMPAIGN_SCORES)
+
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, one per campaign and post. Those that are stored already change nothing."""
         self.table.append(_placed(rows, divided=False), batch, merged=True)

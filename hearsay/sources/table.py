@@ -55,6 +55,7 @@ class _Part(NamedTuple):
     path: str
     merged: bool
     added: bool
+    is_summary: bool = False
 
     @property
     def folder(self) -> str:
@@ -109,6 +110,10 @@ class Table:
         """The divisions that have rows, in order."""
         return sorted({part.division for part in self._parts()})
 
+    def summarised_divisions(self) -> list[str]:
+        """The divisions that have summaries, in order."""
+        return sorted({part.division for part in self._all_parts() if part.is_summary})
+
     def read(self, divisions: Collection[str] | None = None, where: Column | None = None) -> DataFrame:
         """The rows now in force, of all divisions or some. Later changes do not affect the result.
 
@@ -121,6 +126,12 @@ class Table:
         """The rows as they lie in the files, superseded ones included."""
         return self._scan(self._parts(divisions))
 
+    def read_with_summaries(self, schema: str) -> tuple[DataFrame, DataFrame]:
+        """The rows in force and, as of the same moment, what ``summarise`` has left of the others."""
+        parts = _newest_version(self._folder).parts
+        rows = self._scan_merged([part for part in parts if not part.is_summary])
+        return rows, self._scan([part for part in parts if part.is_summary], schema=StructType.fromDDL(schema))
+
     def append(self, rows: DataFrame, batch: Batch | None = None, merged: bool = False) -> None:
         """Add rows as they are. ``merged`` promises that they have one row per key."""
         if not self._holds(batch):
@@ -133,7 +144,7 @@ class Table:
     def replace(self, rows: DataFrame, divisions: Collection[str] | None = None, batch: Batch | None = None) -> None:
         """Put rows, one per key, in the place of all that is stored, or of what is stored for some divisions."""
         if not self._holds(batch):
-            self._swap(self._parts(divisions), rows, batch)
+            self._swap(self._all_parts(divisions), rows, batch)
 
     def rewrite(self, change: Transform, divisions: Collection[str] | None = None, batch: Batch | None = None) -> None:
         """``replace`` the stored rows with what ``change`` makes of them. Rows that are added meanwhile stay."""
@@ -141,6 +152,12 @@ class Table:
             parts = self._parts(divisions)
             self._swap(parts, change(self._scan_merged(parts)), batch)
 
+    def summarise(self, summary: Transform, divisions: Collection[str]) -> None:
+        """Keep of some divisions' rows only what ``summary`` makes of them. Rows that are added meanwhile stay."""
+        if parts := self._parts(divisions):
+            paths = self._write_files(summary(self._scan_merged(parts)), self._partition_by[:1])
+            self._publish([_Part(path, merged=True, added=False, is_summary=True) for path in paths], parts, None)
+
     def compact(self, only_added: bool = False) -> None:
         """Rewrite the divisions that could gain from it as few files without superseded rows.
 
@@ -161,18 +178,22 @@ class Table:
         return batch is not None and batch.number <= _newest_version(self._folder).batches.get(batch.stream, -1)
 
     def _parts(self, divisions: Collection[str] | None = None) -> list[_Part]:
+        return [part for part in self._all_parts(divisions) if not part.is_summary]
+
+    def _all_parts(self, divisions: Collection[str] | None = None) -> list[_Part]:
         return [part for part in _newest_version(self._folder).parts if divisions is None or part.division in divisions]
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"cast(`{f.name}` as {f.dataType.simpleString()})" for f in self._schema))
 
-    def _scan(self, parts: list[_Part], where: Column | None = None) -> DataFrame:
+    def _scan(self, parts: list[_Part], where: Column | None = None, schema: StructType | None = None) -> DataFrame:
+        schema = schema or self._schema
         if not parts:
-            return no_rows(self._spark, self._schema)
-        reader = self._spark.read.schema(self._schema).option("basePath", self._folder.path)
+            return no_rows(self._spark, schema)
+        reader = self._spark.read.schema(schema).option("basePath", self._folder.path)
         with temporary_settings(self._spark, self._settings):
             rows = reader.parquet(*(f"{self._folder.path}/{part.path}" for part in parts))
-        return (rows if where is None else rows.where(where)).selectExpr(*self._schema.names)
+        return (rows if where is None else rows.where(where)).selectExpr(*schema.names)
 
     def _scan_merged(self, parts: list[_Part], where: Column | None = None) -> DataFrame:
         unsettled = _unsettled(parts) if self._merge_rule else []
@@ -183,15 +204,19 @@ class Table:
         self._publish(self._write(rows, merged=True, added=False), parts, batch)
 
     def _write(self, rows: DataFrame, merged: bool, added: bool) -> list[_Part]:
+        paths = self._write_files(self._conform(rows), self._partition_by)
+        return [_Part(path, merged or not self._merge_rule, added) for path in paths]
+
+    def _write_files(self, rows: DataFrame, partition_by: list[str]) -> list[str]:
         folder = self._folder.new_subfolder(_WRITE)
         # Rebalancing gathers each partition into few files, and splits one that is too large for a task.
-        writer = self._conform(rows).hint("rebalance", *self._partition_by).write.partitionBy(self._partition_by)
+        writer = rows.hint("rebalance", *partition_by).write.partitionBy(partition_by)
         with temporary_settings(rows.sparkSession, self._settings):
             writer.mode("append").parquet(f"{self._folder.path}/{folder}")
-        paths = [f"{folder}/{name}" for name in self._folder.names(folder)] if self._partition_by else [folder]
+        paths = [f"{folder}/{name}" for name in self._folder.names(folder)] if partition_by else [folder]
         if not paths:
             self._folder.discard(folder)
-        return [_Part(path, merged or not self._merge_rule, added) for path in paths]
+        return paths
 
     def _publish(self, added: list[_Part], removed: list[_Part], batch: Batch | None) -> None:
         """Add the next version, trying again if another writer takes its number."""
@@ -206,7 +231,8 @@ class Table:
             new = _Version(old.number + 1, self._schema.names, parts, batches)
             if self._folder.create_text(new.path, json.dumps(new._asdict())):
                 break
-        unused = {old.path, *(part.folder for part in removed)} - {part.folder for part in parts}
+        in_use = {part.folder for part in parts}
+        unused = {old.path, *(part.path if part.folder in in_use else part.folder for part in removed)}
         self._replaced_at |= dict.fromkeys(filter(self._folder.made, unused), time.monotonic())
 
 

@@ -24,7 +24,7 @@ from hearsay.plans.scratch import materialize, materialize_measured, scratch_sco
 from hearsay.plans.shaping import cached, spread
 from hearsay.session import local_defaults, temporary_settings, unless_set
 from hearsay.sources.periods import days_of, read_periods, with_period
-from hearsay.sources.readers import with_ids, with_times
+from hearsay.sources.readers import as_posts, with_ids, with_times
 from hearsay.sources.table import RETENTION, Batch, ConcurrentChange, Table, Transform
 
 BATCH_INTERVAL = "3 seconds"
@@ -118,7 +118,7 @@ class FollowingJob(StreamJob, ABC):
         return f"{super().launch}-{self.campaigns.digest}"
 
     def plan(self, source: DataFrame) -> DataFrame:
-        return with_times(scorable(source))
+        return with_times(as_posts(scorable(source)))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         self.take(self._choose(spread(with_ids(rows, batch), "post_id")).drop("matches"), batch)

@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from hearsay.curation.edits import DatedLexicon
 from hearsay.dataset import Dataset
 from hearsay.operators.lexicon import POLARITIES
+from hearsay.operators.reports import campaign_reports
 from hearsay.plans.scratch import scratch_folder
+from hearsay.sources import schemas
+from hearsay.sources.readers import read_stream
 from hearsay.streaming.bursts import NegativeBursts
 from hearsay.streaming.feed import FeedIngest, WithdrawableScores
 from hearsay.streaming.job import StreamJob
@@ -26,6 +29,14 @@ def stream_keyed_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(KeyedScoreStream, spark, data_dir)
 
 
+def plain_feed_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each campaign's report on a feed of only languages and texts, in which equal rows all count."""
+    data = Dataset(spark, data_dir)
+    job = ScoreStream(spark, scratch_folder(spark, "stream"), data.campaigns, data.lexicon)
+    stored = job.drain(read_stream(spark, data.path("posts"), schemas.PLAIN_POSTS)).read()
+    return campaign_reports(stored, data.campaigns.launches).drop("start_date", "stop_date")
+
+
 def stream_lexicon_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's posts, scored with the word lists that were in force when they were written."""
     data = Dataset(spark, data_dir)
