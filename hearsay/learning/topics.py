@@ -1,6 +1,7 @@
 """Themes in each campaign's complaints, found by spherical k-means run for all campaigns at once.
 
-While it is being learned, a theme goes by its ``seed``, the word that it started from.
+While it is being learned, a theme goes by its ``seed``, the word that it started from, and a word by its ``term``,
+its place in the sorted vocabulary of the campaign and language.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -8,22 +9,23 @@ from pyspark.sql import functions as F
 
 from hearsay.analytics.keywords import typical_words
 from hearsay.functions.scores import mean_score
+from hearsay.learning import kmeans
 from hearsay.operators.campaigns import Campaigns, by_campaign
 from hearsay.operators.languages import scorable
 from hearsay.operators.lexicon import Lexicon
 from hearsay.operators.scoring import distinct_posts
 from hearsay.plans.groups import top_rows
-from hearsay.plans.joins import FIELD_BYTES, LookupJoin, lookup_join
-from hearsay.plans.scratch import materialize, materialize_measured
+from hearsay.plans.joins import long_tail_join, lookup_join
+from hearsay.plans.limits import BLOCK_WORDS
+from hearsay.plans.scratch import materialize
 from hearsay.plans.shaping import cached
 
 # The theme of complaints that have no telling word.
 MISCELLANEOUS = 0
 
-_GROUP = ["campaign_id", "lang"]
+_GROUP = kmeans.GROUP
 _COMPLAINT = [*_GROUP, "post_id"]
 _THEME = [*_GROUP, "seed"]
-_SPLINTER_SHARE = 1 / 3
 
 
 def complaint_topics(
@@ -47,60 +49,40 @@ def complaint_topics(
     scored = materialize(distinct_posts(scored))
     complaints = by_campaign(scored)
     typical = typical_words(scored.where("is_original"), campaigns, min_inside=2)
-    weights = materialize(typical.select(*_GROUP, "word", "inside", F.log("lift").alias("weight")))
+    term = (F.row_number().over(Window.partitionBy(*_GROUP).orderBy("word")) - 1).alias("term")
+    weights = materialize(typical.select(*_GROUP, "word", term, "inside", F.log("lift").alias("weight")))
     words = complaints.select(*_COMPLAINT, "is_original", F.explode("neutral_words").alias("word"))
+    vectors = materialize(_vectors(long_tail_join(words, weights, [*_GROUP, "word"], "inside")))
 
-    with cached(lookup_join(words, weights, [*_GROUP, "word"]).repartition(*_COMPLAINT)) as uses:
-        assigned, seen = _seed(uses.where("is_original"), themes), set()
-        while True:
-            counts, measured = materialize_measured(
-                _word_counts(uses, assigned),
-                state=F.bit_xor(F.xxhash64(*_THEME, "word", "n")),
-                size=F.sum(F.octet_length(F.concat(*_THEME, "word")) + 5 * FIELD_BYTES),
-            )
-            assigned = _assign(LookupJoin(uses, [*_GROUP, "word"], measured["size"] or 0).join(_centroids(counts)))
-            if measured["state"] in seen:
-                leading = top_rows(counts, _THEME, [F.desc("mass"), "word"], top)
-                return materialize(_describe(complaints, assigned, leading))
-            seen.add(measured["state"])
+    with cached(kmeans.pack(_seed(vectors, themes))) as blocks:
+        fitted = kmeans.fit(blocks)
+        leading = materialize(top_rows(kmeans.masses(fitted), _THEME, [F.desc("mass"), "term"], top))
+        leading = lookup_join(weights, leading, [*_GROUP, "term"])
+        return materialize(_describe(complaints, kmeans.members(fitted), leading))
 
 
-def _seed(uses: DataFrame, themes: int) -> DataFrame:
-    """Put each complaint under its most salient word; the words that draw most complaints start the themes."""
-    salience = F.struct(F.col("weight") * F.col("inside"), "word")
-    drawn = uses.groupBy(*_COMPLAINT).agg(F.max_by("word", salience).alias("seed"))
-    seeds = top_rows(drawn.groupBy(*_THEME).count(), _GROUP, [F.desc("count"), "seed"], themes)
-    return lookup_join(drawn, materialize(seeds.select(*_THEME)), _THEME, "left_semi")
-
-
-def _word_counts(uses: DataFrame, assigned: DataFrame) -> DataFrame:
-    """Every word of each theme with its ``mass``: its weight times the ``n`` original posts that hold it."""
-    members = uses.where("is_original").join(assigned.hint("shuffle_hash"), _COMPLAINT)
-    counts = members.groupBy(*_THEME, "word", "weight").agg(F.count("*").alias("n"))
-    return counts.withColumn("mass", F.col("n") * F.col("weight"))
-
-
-def _centroids(word_counts: DataFrame) -> DataFrame:
-    """Each theme as a vector of unit length. One whose seed is common in larger themes is dissolved into them."""
-    theme = Window.partitionBy(*_THEME)
-    larger = Window.partitionBy(*_GROUP, "word").orderBy(F.desc("size"), "seed")
-    is_splinter = (F.col("word") == F.col("seed")) & (F.col("in_larger") >= _SPLINTER_SHARE * F.col("n"))
-    return (
-        word_counts.repartition(*_GROUP)
-        .withColumns({"size": F.max("n").over(theme), "length": F.sqrt(F.sum(F.col("mass") ** 2).over(theme))})
-        .withColumn("in_larger", F.sum("n").over(larger.rowsBetween(Window.unboundedPreceding, -1)))
-        .withColumn("dissolved", F.count_if(is_splinter).over(theme) > 0)
-        .where("not dissolved")
-        .select(*_THEME, "word", (F.col("mass") / F.col("length")).alias("pull"))
+def _vectors(uses: DataFrame) -> DataFrame:
+    """Each complaint with its ``terms``, their ``weights``, and as ``seed`` the most salient of them."""
+    salience = F.struct(F.col("weight") * F.col("inside"), "term")
+    vectors = uses.groupBy(*_COMPLAINT, "is_original").agg(
+        F.collect_list(F.struct("term", "weight")).alias("words"), F.max_by("term", salience).alias("seed")
     )
+    return vectors.withColumns({"terms": F.col("words.term"), "weights": F.col("words.weight")}).drop("words")
 
 
-def _assign(pulls: DataFrame) -> DataFrame:
-    """The ``seed`` of the nearest centroid, from the ``pull`` of each on the words of a complaint."""
-    # Summed as whole millionths, so that ties do not depend on the order of the rows.
-    closeness = F.sum((F.col("weight") * F.col("pull") * 1e6).cast("long")).alias("closeness")
-    options = pulls.groupBy(*_COMPLAINT, "seed").agg(closeness)
-    return options.groupBy(*_COMPLAINT).agg(F.max_by("seed", F.struct("closeness", "seed")).alias("seed"))
+def _seed(vectors: DataFrame, themes: int) -> DataFrame:
+    """Give each complaint a block and a theme to start in; the words that draw most originals start the themes."""
+    drawn = vectors.where("is_original").groupBy(*_THEME).count()
+    seeds = top_rows(drawn, _GROUP, [F.desc("count"), "seed"], themes)
+    seeds = seeds.groupBy(*_GROUP).agg(F.sort_array(F.collect_list("seed")).alias("seeds"))
+    sizes = vectors.groupBy(*_GROUP).agg(
+        F.ceil(F.sum(F.size("terms")) / BLOCK_WORDS.of(vectors.sparkSession)).alias("blocks"),
+        (F.max(F.array_max("terms")) + 1).alias("vocabulary"),
+    )
+    block = F.pmod(F.xxhash64("post_id"), F.col("blocks"))
+    start = (F.array_position("seeds", F.col("seed")) - 1).cast("int")
+    seeded = lookup_join(vectors, materialize(seeds.join(sizes, _GROUP)), _GROUP)
+    return seeded.withColumns({"block": block, "start": start}).drop("blocks", "seed")
 
 
 def _describe(complaints: DataFrame, assigned: DataFrame, leading_words: DataFrame) -> DataFrame:

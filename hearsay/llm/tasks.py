@@ -1,11 +1,7 @@
 """Running array code on the executors, a bounded run of rows at a time."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager
-from pathlib import Path
-from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
-import hearsay
 from hearsay.llm.arrays import offsets_of
-from hearsay.plans.scratch import lasting_scratch_folder
+from hearsay.plans.shipping import ship_library
 from hearsay.session import temporary_settings, unless_set
-from hearsay.sources.files import Folder
 
 MEGABYTE = 1024 * 1024
 
@@ -29,9 +23,6 @@ _ROW_BYTES = 32
 # A batch is held several times over, outside the heap, on its way to Python. By default it may have 64 MB.
 _TASK_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
-_ARCHIVE = "hearsay.zip"
-_shipping = Lock()
-
 Columns = dict[str, np.ndarray | pa.Array | list]
 
 
@@ -92,25 +83,11 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
 
 def prepare(spark: SparkSession) -> None:
     """Make a session ready to run this package's tasks. Settings that it has of its own are left as they are."""
-    _ship_library(spark)
+    ship_library(spark)
     for key, value in unless_set(spark, _TASK_DEFAULTS).items():
         spark.conf.set(key, value)
 
 
-def _ship_library(spark: SparkSession) -> None:
-    """Send this library's code to the executors, once per application, so that it need not be installed there."""
-    with _shipping:
-        if any(name.endswith(f"/{_ARCHIVE}") for name in spark.sparkContext.listFiles):
-            return
-        package, content = Path(hearsay.__file__).parent, io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
-            for module in sorted(package.rglob("*.py")):
-                archive.write(module, module.relative_to(package.parent))
-        folder = Folder(spark, lasting_scratch_folder(spark, "code"))
-        folder.create_bytes(_ARCHIVE, content.getvalue())
-        spark.sparkContext.addPyFile(f"{folder.uri}/{_ARCHIVE}")
-
-
 def _value_bytes(column: pa.Array) -> np.ndarray | int:
     if pa.types.is_list(column.type):
         return pc.list_value_length(column).fill_null(0).to_numpy() * np.int64(column.type.value_type.byte_width)

@@ -18,15 +18,13 @@ _SALTED_KEYS = 1_000
 # Salts reach tasks by hash. With only one salt per task, some tasks would get several and others none.
 _SALTS_PER_TASK = 4
 
+# Keys are measured in ranks of like frequency, of which there are then a few hundred at most.
+_RANKS_PER_DOUBLING = 4
+
 
 def size_in_bytes(rows: DataFrame) -> int:
     """Measure a table with one scan."""
-    lengths = [
-        F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-        for field in rows.schema
-        if isinstance(field.dataType, (StringType, ArrayType, MapType, StructType))
-    ]
-    return rows.agg(F.sum(sum(lengths, F.lit(FIELD_BYTES * len(rows.columns))))).first()[0] or 0
+    return rows.agg(F.sum(_row_bytes(rows))).first()[0] or 0
 
 
 class LookupJoin:
@@ -73,6 +71,33 @@ def lookup_join(many: DataFrame, one: DataFrame, keys: Sequence[str], how: str =
     return LookupJoin(many, keys, size_in_bytes(one)).join(one, how)
 
 
+def long_tail_join(many: DataFrame, one: DataFrame, keys: Sequence[str], frequency: str) -> DataFrame:
+    """An inner ``lookup_join`` for keys such as words, of which a small share has most of the rows.
+
+    ``one`` has one row per key, whose positive ``frequency`` says how common the key is in ``many``. The commonest
+    keys are broadcast, as many as the limit allows, and only the rows of the others are shuffled.
+    """
+    rank = F.floor(F.log2(frequency) * _RANKS_PER_DOUBLING)
+    sizes = dict(one.groupBy(rank).agg(F.sum(_row_bytes(one))).collect())
+    room = BROADCAST_BYTES.of(many.sparkSession)
+    while sizes and sizes[max(sizes)] <= room:
+        room -= sizes.pop(max(sizes))
+    if not sizes:
+        return many.join(F.broadcast(one), list(keys))
+    common, rare = F.broadcast(one.where(rank > max(sizes))), one.where(rank <= max(sizes))
+    tail = LookupJoin(many.join(common, list(keys), "left_anti"), keys, sum(sizes.values()))
+    return many.join(common, list(keys)).unionByName(tail.join(rare))
+
+
+def _row_bytes(rows: DataFrame) -> Column:
+    lengths = [
+        F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+        for field in rows.schema
+        if isinstance(field.dataType, (StringType, ArrayType, MapType, StructType))
+    ]
+    return sum(lengths, F.lit(FIELD_BYTES * len(rows.columns)))
+
+
 def _salts_per_key(many: DataFrame, keys: Sequence[str]) -> Column | None:
     """Into how many parts the rows of a key are cut; None if no key is busy enough to be cut."""
     spark, key_hash = many.sparkSession, F.xxhash64(*keys)

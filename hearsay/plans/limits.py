@@ -25,3 +25,6 @@ INLINE_WORDS = Limit("spark.hearsay.inlineWords", 250_000)
 
 # A join key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = Limit("spark.hearsay.hotKeyRows", 50_000)
+
+# A campaign whose complaints hold more words than this learns its themes in several blocks.
+BLOCK_WORDS = Limit("spark.hearsay.blockWords", 500_000)

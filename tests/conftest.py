@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from hearsay import Campaigns, Lexicon, build_session
+from hearsay.plans import scratch
 from hearsay.sources import schemas
 from tests import awkward
 from tests.rows import frame
@@ -57,3 +58,16 @@ def lexicon(spark) -> Lexicon:
 def phone_campaign(spark) -> Campaigns:
     """One English campaign that follows the word 'phone'."""
     return Campaigns.single(spark, "c1", "en", "phone")
+
+
+@pytest.fixture
+def written(monkeypatch) -> list:
+    """The scratch tables that are written during a test."""
+    tables, write = [], scratch._written
+
+    def record(*arguments):
+        tables.append(write(*arguments))
+        return tables[-1]
+
+    monkeypatch.setattr(scratch, "_written", record)
+    return tables

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hearsay import Dataset, catalog
 from hearsay.plans import graphs, limits
 from hearsay.plans.groups import digest, running_totals, top_rows
-from hearsay.plans.joins import lookup_join
+from hearsay.plans.joins import long_tail_join, lookup_join
 from hearsay.plans.scratch import scratch_folder, scratch_scope
 from hearsay.session import temporary_settings
 from tests.compare import assert_same, rows_of, run_sql
@@ -89,6 +89,14 @@ def test_lookup_join_spreads_a_hot_key(spark, large_scale):
     assert max(task_sizes.values()) < 1200
 
 
+@pytest.mark.parametrize("room", [0, 100, 10_000], ids=["none fits", "some fit", "all fit"])
+def test_long_tail_join_loses_no_row(spark, room):
+    many = spark.range(1, 500).select(F.expr("nullif(500 div id, 7)").alias("key"), "id")
+    one = many.where("key != 3").groupBy("key").count()
+    with temporary_settings(spark, NOTHING_IS_SMALL | {limits.BROADCAST_BYTES.key: str(room)}):
+        assert_same(long_tail_join(many, one, ["key"], "count"), many.join(one, "key"))
+
+
 def test_a_digest_depends_on_the_distinct_rows_alone(spark):
     def of(*rows):
         return digest(frame(spark, "a string, b string", rows))
