@@ -9,8 +9,9 @@ from hearsay.operators.languages import scorable
 from hearsay.operators.lexicon import KINDS, NEUTRAL, POLARITIES, Lexicon
 from hearsay.operators.reports import SIDES
 from hearsay.plans.groups import last_by_key, sum_by_key
-from hearsay.plans.joins import lookup_join
+from hearsay.plans.joins import long_tail_join, lookup_join
 from hearsay.plans.scratch import materialize, materialize_measured
+from hearsay.plans.shaping import computed_once
 
 # A context counts as if it had also been seen this often with words of all kinds in their usual mix.
 _SMOOTHING = 50
@@ -38,8 +39,10 @@ def similar_words(posts: DataFrame, lexicon: Lexicon, min_uses: int = 5, min_evi
     - 'slip': it is one letter off a much commoner ``listed_word``, and its contexts do not disagree;
     - 'usage': its contexts alone give ``min_evidence``.
     """
-    contexts = materialize(_contexts(lexicon.classify(scorable(posts).where(F.col("repost_of_id").isNull()))))
-    fits = materialize(_fits(contexts))
+    originals = scorable(posts).where(F.col("repost_of_id").isNull()).select("post_id", "lang", "text")
+    # Replays are dropped first, since a text is much smaller than its tokens and their classes.
+    pairs = materialize(_pairs(lexicon.classify(originals.dropDuplicates(["post_id"]))))
+    fits = materialize(_fits(_contexts(pairs)))
     unlisted = fits.where(F.col("word_class") == NEUTRAL)
     options = unlisted.unpivot(["lang", "word", "uses"], list(KINDS), "kind", "evidence")
     options = options.join(_near_spellings(unlisted, lexicon, fits), ["lang", "word", "kind"], "left")
@@ -56,23 +59,28 @@ def similar_words(posts: DataFrame, lexicon: Lexicon, min_uses: int = 5, min_evi
     return best.select("lang", "word", "kind", "grounds", listed_word, "uses", "evidence")
 
 
-def _contexts(classified: DataFrame) -> DataFrame:
-    """How often, ``n``, each word of each class is used in each context."""
-    balance = (F.col("positives") - F.col("negatives")).alias("balance")
-    posts = classified.select("post_id", "lang", "tokens", "classes", balance).dropDuplicates(["post_id"])
+def _pairs(classified: DataFrame) -> DataFrame:
+    """How often, ``n``, each token has each ``context``: the next token with its class, or a tone with none."""
+    balance = F.col("positives") - F.col("negatives")
+    posts = computed_once(classified, "balance", balance).select("lang", "tokens", "classes", "balance")
     position = F.col("position")
     word_class = F.col("classes")[position]
     own_positive, own_negative = (word_class.isin(*POLARITIES[side]).cast("int") for side in SIDES)
-    uses = posts.select("*", F.posexplode("tokens").alias("position", "word")).where(F.col("word") != "")
-    contexts = uses.select(
-        "lang",
-        "word",
-        word_class.alias("word_class"),
-        F.get("tokens", position - 1).alias("previous"),
-        F.get("tokens", position + 1).alias("next"),
-        tone(F.col("balance") - own_positive + own_negative).alias("tone"),
-    ).unpivot(["lang", "word", "word_class"], None, "slot", "context")
-    return contexts.dropna().groupBy(*contexts.columns).agg(F.count("*").alias("n"))
+    following = F.get("tokens", position + 1), F.get("classes", position + 1)
+    rest = tone(F.col("balance") - own_positive + own_negative), F.lit(None).cast("int")
+    uses = posts.select("*", F.posexplode("tokens").alias("position", "word"))
+    contexts = F.stack(F.lit(2), *following, *rest).alias("context", "context_class")
+    pairs = uses.select("lang", "word", word_class.alias("word_class"), contexts)
+    return pairs.dropna(subset="context").groupBy(*pairs.columns).agg(F.count("*").alias("n"))
+
+
+def _contexts(pairs: DataFrame) -> DataFrame:
+    """How often, ``n``, each word of each class is used in each context. Two neighbours are each other's context."""
+    are_neighbours = F.col("context_class").isNotNull()
+    forwards = "word", "word_class", F.when(are_neighbours, "next").otherwise("tone"), "context"
+    backwards = "context", "context_class", F.when(are_neighbours, "previous"), "word"
+    both_ways = F.stack(F.lit(2), *forwards, *backwards).alias("word", "word_class", "slot", "context")
+    return pairs.select("lang", both_ways, "n").where(F.col("slot").isNotNull() & (F.col("word") != ""))
 
 
 def _fits(contexts: DataFrame) -> DataFrame:
@@ -80,7 +88,7 @@ def _fits(contexts: DataFrame) -> DataFrame:
     of_kind = {kind: F.when(F.col("word_class") == value, F.col("n")).otherwise(0) for kind, value in KINDS.items()}
     context = ["lang", "slot", "context"]
     counted = contexts.withColumns(of_kind).select(*context, F.col("n").alias("total"), *KINDS)
-    seen = materialize(sum_by_key(counted, context))
+    seen = materialize(sum_by_key(counted.withColumn("words", F.lit(1)), context))
     usual = seen.groupBy("lang", "slot").agg(
         F.sum("total").alias("slot_total"), *((F.sum(kind) / F.sum("total")).alias(f"usual_{kind}") for kind in KINDS)
     )
@@ -93,7 +101,7 @@ def _fits(contexts: DataFrame) -> DataFrame:
         return F.coalesce(F.sum(F.col("n") * F.log(ratio)) + F.sum("n") * F.log(rest_of_mix), F.lit(0.0)).alias(kind)
 
     # There are three rows of usual shares per supported language.
-    placed = lookup_join(contexts, seen, context).join(F.broadcast(usual), ["lang", "slot"])
+    placed = long_tail_join(contexts, seen, context, "words").join(F.broadcast(usual), ["lang", "slot"])
     uses = F.sum(F.when(F.col("slot") == "tone", F.col("n"))).alias("uses")
     words = placed.groupBy("lang", "word", "word_class").agg(uses, *map(support, KINDS))
     rivals = {kind: F.greatest(F.lit(0.0), *(other for other in KINDS if other != kind)) for kind in KINDS}
