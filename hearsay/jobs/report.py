Scan a shared store once per report, and its word lists once

Symptom: shared_store_report repeated two scans in every run: the whole store again just to count its campaigns, and the word lists again to see that none is missing.
Evidence: On 1,000,000 posts it read 22,863,960 rows in 188 stages; each of the ten reports had two stages that read every stored row.
Fix: The report's own scan now counts the campaigns, with one extra tally per campaign and none per word, and a lexicon remembers which lists it has.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2653 -> 2188 s, shuffle 9.16 -> 8.53 GB, spill 0.00 -> 0.00 GB, read 9.84 -> 9.16 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 11689 -> 7984 s, shuffle 54.74 -> 50.92 GB, spill 0.00 -> 0.00 GB, read 58.86 -> 54.93 GB, longest task 31 -> 22 s, peak JVM execution memory of a task 940 -> 906 MB; with hot keys, at 1 GB of input CPU 2732 -> 1959 s, shuffle 9.16 -> 8.53 GB, spill 0.00 -> 0.00 GB, read 9.81 -> 9.16 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -25,11 +25,15 @@ _CELLS = {"date_stamp": "ts", "positive_words": "positive_words", "negative_word
 
 @dataclass(frozen=True)
 class ReportOutcome:
-    """What was written, from how many rows, and how many null or malformed cells of each kind were skipped."""
+    """What was written, from how many rows, and how many null or malformed cells of each kind were skipped.
+
+    A report on a ``ScoredStore``'s rows and summaries also has the number of ``campaigns`` that it covers.
+    """
 
     text: str
     rows: int
     skipped: dict[str, int]
+    campaigns: int | None = None
 
 
 def write_report(
@@ -42,14 +46,17 @@ def write_report(
     if not output_path:
         raise ValueError("the report needs an output path")
     flags = {f"skipped_{cell}": F.isnull(column).cast("long") for cell, column in _CELLS.items()}
+    flagged = rows.withColumns(flags)
     if summaries is None:
-        fields = report(rows.withColumns(flags), top=top, sums=list(flags))
+        fields = report(flagged, top=top, sums=list(flags))
+        campaigns = F.lit(None)
     else:
-        fields = report_with_tallies(rows.withColumns(flags), summaries, top=top, sums=list(flags))
-    text, count, *skipped = fields.select(report_text(), "posts", *flags).first()
+        fields = report_with_tallies(flagged, summaries, top=top, sums=list(flags), distinct=["campaign_id"])
+        campaigns = F.col("campaign_id")
+    text, count, campaign_count, *skipped = fields.select(report_text(), "posts", campaigns, *flags).first()
     folder, name = posixpath.split(output_path)
     Folder(rows.sparkSession, folder or ".").overwrite_text(name, text)
-    outcome = ReportOutcome(text, count, dict(zip(_CELLS, skipped)))
+    outcome = ReportOutcome(text, count, dict(zip(_CELLS, skipped)), campaign_count)
     level = logging.WARNING if any(skipped) else logging.INFO
     _LOG.log(level, "reported on %d rows; null or malformed cells skipped: %s", count, outcome.skipped)
     return outcome

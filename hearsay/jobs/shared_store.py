@@ -60,11 +60,14 @@ class SharedStore:
     def report(self) -> DataFrame:
         """Overwrite the report. One row, which later runs leave as it is, has the counts and the file's text."""
         rows, summaries = rows_and_summaries(self.store)
-        stored = write_report(rows, f"{self.folder}/{_REPORT}", summaries=summaries).rows
+        outcome = write_report(rows, f"{self.folder}/{_REPORT}", summaries=summaries)
         text = Folder(self.spark, self.folder).read_text(_REPORT)
-        counts = F.lit(stored).cast("long").alias("stored"), F.count_distinct("campaign_id").alias("campaigns")
-        campaigns = self.campaign_ids().unionByName(summaries.select("campaign_id"))
-        return materialize(campaigns.agg(*counts, F.lit(text).alias("report")))
+        row = self.spark.range(1, numPartitions=1).select(
+            F.lit(outcome.rows).cast("long").alias("stored"),
+            F.lit(outcome.campaigns).cast("long").alias("campaigns"),
+            F.lit(text).alias("report"),
+        )
+        return materialize(row)
 
 
 def launch_in_turn(shared: SharedStore, launches: DataFrame, posts_path: str) -> DataFrame:

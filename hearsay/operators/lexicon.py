@@ -71,9 +71,7 @@ class Lexicon:
 
     def require(self, languages: Sequence[str]) -> "Lexicon":
         """Raise ``MissingWordList`` unless each of these languages has all three lists."""
-        wanted = self.entries.where(F.col("lang").isin(*languages) & F.col("kind").isin(*KINDS))
-        present = {tuple(row) for row in wanted.select("lang", "kind").distinct().collect()}
-        missing = [f"{lang}/{kind}" for lang in languages for kind in KINDS if (lang, kind) not in present]
+        missing = [f"{lang}/{kind}" for lang in languages for kind in KINDS if (lang, kind) not in self._lists]
         if missing:
             raise MissingWordList(f"missing or empty word lists: {', '.join(missing)}")
         return self
@@ -101,6 +99,12 @@ class Lexicon:
         """The class of each word, by language."""
         return WordIndex(self.word_classes.toDF("scope", "word", "value"), default=F.lit(NEUTRAL))
 
+    @cached_property
+    def _lists(self) -> set[tuple[str, str]]:
+        """The language and kind of each list that has entries."""
+        listed = self.entries.where(F.col("kind").isin(*KINDS))
+        return {tuple(row) for row in listed.select("lang", "kind").distinct().collect()}
+
     def _with_classes(self, rows: DataFrame, key: str) -> DataFrame:
         looked_up = self.index.look_up(rows, key, F.col("lang"), "tokens", "classes")
         return computed_once(looked_up, "classes", F.col("classes"))

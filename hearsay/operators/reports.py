@@ -35,12 +35,20 @@ def entries(rows: DataFrame, columns: Sequence[Column | str], polarities: Sequen
 
 
 def tally(
-    rows: DataFrame, keys: Sequence[str], polarities: Sequence[str] = SIDES, sums: Sequence[str] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    polarities: Sequence[str] = SIDES,
+    sums: Sequence[str] = (),
+    row_keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Add up the ``entries`` of scored rows per key, polarity and word. Null scores and times are skipped."""
+    """Add up the ``entries`` of scored rows per key, polarity and word. Null scores and times are skipped.
+
+    ``row_keys`` are further keys of the ``ROW`` tallies alone, and are null in those of words.
+    """
+    of_whole_rows = (F.when(F.col("polarity") == ROW, F.col(name)).alias(name) for name in row_keys)
     return (
-        entries(rows, [*keys, *sums, "ts", scores.cents().alias("cents")], polarities)
-        .groupBy(*keys, "polarity", "word")
+        entries(rows, [*keys, *row_keys, *sums, "ts", scores.cents().alias("cents")], polarities)
+        .groupBy(*keys, "polarity", "word", *of_whole_rows)
         .agg(
             F.count("*").alias("n"),
             F.count("cents").alias("scored"),
@@ -52,11 +60,14 @@ def tally(
     )
 
 
-def combined(tallies: DataFrame, keys: Sequence[str], sums: Sequence[str] = ()) -> DataFrame:
-    """The tallies of several sets of rows as those of one."""
+def combined(
+    tallies: DataFrame, keys: Sequence[str], sums: Sequence[str] = (), distinct: Sequence[str] = ()
+) -> DataFrame:
+    """The tallies of several sets of rows as those of one. Columns in ``distinct`` become their number of values."""
     totals = (F.sum(name).alias(name) for name in ("n", "scored", "cents", *sums))
     ends = F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
-    return tallies.groupBy(*keys, "polarity", "word").agg(*totals, *ends)
+    counts = (F.count_distinct(name).alias(name) for name in distinct)
+    return tallies.groupBy(*keys, "polarity", "word").agg(*totals, *ends, *counts)
 
 
 def leaders(tallies: DataFrame, keys: Sequence[str], top: int = TOP_WORDS) -> DataFrame:
@@ -87,11 +98,19 @@ def report(rows: DataFrame, keys: Sequence[str] = (), top: int = TOP_WORDS, sums
 
 
 def report_with_tallies(
-    rows: DataFrame, earlier: DataFrame, keys: Sequence[str] = (), top: int = TOP_WORDS, sums: Sequence[str] = ()
+    rows: DataFrame,
+    earlier: DataFrame,
+    keys: Sequence[str] = (),
+    top: int = TOP_WORDS,
+    sums: Sequence[str] = (),
+    distinct: Sequence[str] = (),
 ) -> DataFrame:
-    """``report`` on some rows together with others of which only the tallies, ``earlier``, are left."""
-    tallies = tally(rows, keys, sums=sums).unionByName(earlier, allowMissingColumns=True)
-    return assemble(leaders(combined(tallies, keys, sums), keys, top), keys, sums)
+    """``report`` on some rows together with others of which only the tallies, ``earlier``, are left.
+
+    Each column in ``distinct`` comes back as the number of different non-null values that it has in the two.
+    """
+    tallies = tally(rows, keys, sums=sums, row_keys=distinct).unionByName(earlier, allowMissingColumns=True)
+    return assemble(leaders(combined(tallies, keys, sums, distinct), keys, top), keys, [*sums, *distinct])
 
 
 def campaign_reports(rows: DataFrame, launches: DataFrame, top: int = TOP_WORDS) -> DataFrame:

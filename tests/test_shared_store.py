@@ -1,16 +1,22 @@
 """Launches that share a store, and feeds that have nothing but language and text."""
 
 import json
+from datetime import date
 from functools import partial
 
-from hearsay import Campaigns, catalog
+import pytest
+
+from hearsay import Campaigns, Dataset, MissingWordList, catalog
+from hearsay.jobs.retention import expire
 from hearsay.jobs.shared_store import SharedStore
 from hearsay.plans.shaping import concurrently
 from hearsay.sources import schemas
+from hearsay.sources.table import Table
 from tests import awkward
 from tests.compare import rows_of
-from tests.rows import Inbox, post
+from tests.rows import Inbox, at, frame, post
 
+DAY = 86_400
 WAVE = [("en", "bad phone")] * 9 + [("en", "good phone"), ("en", None), (None, "bad phone")]
 
 
@@ -34,6 +40,47 @@ def test_launches_may_run_at_the_same_time_and_again(spark, tmp_path, lexicon):
     assert rows_of(first_report.drop("report")) == [(5, 2)]
 
 
+def test_a_report_and_its_counts_take_one_scan_of_the_store(spark, tmp_path, phone_campaign, lexicon, monkeypatch):
+    shared = SharedStore(spark, f"{tmp_path}/shared", lexicon)
+    shared.launch(phone_campaign).drain(Inbox(spark, tmp_path).add([post(1, "good phone")]))
+    scanned, scan = [], Table._scan
+
+    def record(table, parts, *arguments, **options):
+        scanned.extend(parts)
+        return scan(table, parts, *arguments, **options)
+
+    monkeypatch.setattr(Table, "_scan", record)
+    assert rows_of(shared.report().drop("report")) == [(1, 1)]
+    assert len(scanned) == 1
+
+
+def test_campaigns_count_once_whether_their_rows_are_repeated_blank_or_expired(spark, tmp_path, lexicon):
+    shared = SharedStore(spark, str(tmp_path), lexicon)
+    assert rows_of(shared.report().drop("report")) == [(0, 0)]
+
+    days = [("old", 0), ("both", 0), ("both", 1), ("", 1), (None, 0), (None, 1)]
+    rows = [{"campaign_id": name, "post_id": day, "ts": at(day * DAY)} for name, day in days]
+    rows.append({"campaign_id": "both", "post_id": 2, "ts": at(0), "positive_words": ["good"], "score": 100.0})
+    for _ in range(2):
+        shared.store.append(frame(spark, schemas.CAMPAIGN_SCORES, rows))
+    [before] = rows_of(shared.report())
+    assert before[:2] == (7, 3)
+    for cut_off in (date(2024, 1, 2), date(2024, 1, 3)):
+        expire(shared.store, cut_off)
+        assert rows_of(shared.report()) == [before]
+
+
+def test_further_launches_check_their_word_lists_without_reading_them_again(spark, tmp_path):
+    entries = [entry for entry in awkward.LEXICON if entry[:2] != ("pt", "stop")]
+    lexicon = Dataset(spark, awkward.write_tables(tmp_path, {"lexicon": entries})).lexicon
+    shared = SharedStore(spark, f"{tmp_path}/shared", lexicon)
+    shared.launch(Campaigns.single(spark, "a", "en", "phone"))
+    (tmp_path / "lexicon.parquet").write_bytes(b"unreadable")  # Corrupted content, made up for the test.
+    shared.launch(Campaigns.single(spark, "a", "fr", "phone"))
+    with pytest.raises(MissingWordList, match="lists: pt/stop$"):
+        shared.launch(Campaigns.single(spark, "a", "pt", "phone"))
+
+
 def test_equal_rows_of_a_plain_feed_all_count_across_restarts(spark, tmp_path, phone_campaign, lexicon):
     inbox, shared = Inbox(spark, tmp_path, schemas.PLAIN_POSTS), SharedStore(spark, f"{tmp_path}/shared", lexicon)
     for rows, waves in ((WAVE, 1), ([], 1), (WAVE, 2)):
