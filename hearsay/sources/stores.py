Shuffle a plain feed's texts once, not its scored rows twice

Symptom: plain_feed_report shuffled 287 MB for 0.08 GB of posts.
Evidence: Scored rows with their three word lists were shuffled twice: 138 MB to drop replays, then 139 MB to gather them by day, although a batch without times has only one day.
Fix: The scoring stream drops replays while posts are still texts and scores them afterwards. For a feed without ids or times the same tasks write the rows, with no second shuffle and no sort by folder; a small batch still becomes one file.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 750 -> 575 s, shuffle 2.84 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 37 -> 24 s, peak JVM execution memory of a task 252 -> 151 MB; at 6 GB of input CPU 2997 -> 2458 s, shuffle 17.37 -> 5.22 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 3.85 GB, longest task 49 -> 20 s, peak JVM execution memory of a task 369 -> 135 MB; with hot keys, at 1 GB of input CPU 714 -> 550 s, shuffle 2.84 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 35 -> 22 s, peak JVM execution memory of a task 252 -> 151 MB.

@@ -39,9 +39,12 @@ class ScoredStore:
             raise FileNotFoundError(f"no store of typed scored rows has been published at {path}")
         return cls(spark, path, schemas.HISTORY if "row_key" in columns else schemas.CAMPAIGN_SCORES)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows, one per campaign and post. Those that are stored already change nothing."""
-        self.table.append(_placed(rows, divided=False), batch, merged=True)
+    def append(self, rows: DataFrame, batch: Batch | None = None, rebalance: bool = True) -> None:
+        """Add rows, one per campaign and post. Those that are stored already change nothing.
+
+        Evenly spread rows of a single day can do without the shuffle that ``rebalance`` takes.
+        """
+        self.table.append(_placed(rows, divided=False), batch, merged=True, rebalance=rebalance)
 
     def replace(self, rows: DataFrame, days: Collection[str] | None = None, divided: bool = True) -> None:
         """Put rows in the place of the whole store, or of all campaigns' rows of some days."""

@@ -37,6 +37,9 @@ _MANY_FOLDERS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1",
 }
 
+# Rows that all go to one folder need not be sorted by folder. Spark starts to sort once this many files are open.
+_ONE_FOLDER = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
+
 
 class Batch(NamedTuple):
     """A micro-batch of a stream. Tables remember the last one of each stream, and ignore it if it comes again."""
@@ -132,10 +135,13 @@ class Table:
         rows = self._scan_merged([part for part in parts if not part.is_summary])
         return rows, self._scan([part for part in parts if part.is_summary], schema=StructType.fromDDL(schema))
 
-    def append(self, rows: DataFrame, batch: Batch | None = None, merged: bool = False) -> None:
-        """Add rows as they are. ``merged`` promises that they have one row per key."""
+    def append(self, rows: DataFrame, batch: Batch | None = None, merged: bool = False, rebalance: bool = True) -> None:
+        """Add rows as they are. ``merged`` promises that they have one row per key.
+
+        Without ``rebalance`` each task writes the rows that it has, which suits evenly spread rows of one folder.
+        """
         if not self._holds(batch):
-            self._publish(self._write(rows, merged, added=True), [], batch)
+            self._publish(self._write(rows, merged, added=True, rebalance=rebalance), [], batch)
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Merge rows among themselves, and add them."""
@@ -203,15 +209,15 @@ class Table:
     def _swap(self, parts: list[_Part], rows: DataFrame, batch: Batch | None = None) -> None:
         self._publish(self._write(rows, merged=True, added=False), parts, batch)
 
-    def _write(self, rows: DataFrame, merged: bool, added: bool) -> list[_Part]:
-        paths = self._write_files(self._conform(rows), self._partition_by)
+    def _write(self, rows: DataFrame, merged: bool, added: bool, rebalance: bool = True) -> list[_Part]:
+        paths = self._write_files(self._conform(rows), self._partition_by, rebalance)
         return [_Part(path, merged or not self._merge_rule, added) for path in paths]
 
-    def _write_files(self, rows: DataFrame, partition_by: list[str]) -> list[str]:
+    def _write_files(self, rows: DataFrame, partition_by: list[str], rebalance: bool = True) -> list[str]:
         folder = self._folder.new_subfolder(_WRITE)
         # Rebalancing gathers each partition into few files, and splits one that is too large for a task.
-        writer = rows.hint("rebalance", *partition_by).write.partitionBy(partition_by)
-        with temporary_settings(rows.sparkSession, self._settings):
+        writer = (rows.hint("rebalance", *partition_by) if rebalance else rows).write.partitionBy(partition_by)
+        with temporary_settings(rows.sparkSession, self._settings if rebalance else _ONE_FOLDER):
             writer.mode("append").parquet(f"{self._folder.path}/{folder}")
         paths = [f"{folder}/{name}" for name in self._folder.names(folder)] if partition_by else [folder]
         if not paths:

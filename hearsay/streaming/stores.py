@@ -1,12 +1,13 @@
 """Streams that fill the stores of scored posts."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from hearsay.operators.campaigns import by_campaign
 from hearsay.operators.history import as_writes
+from hearsay.operators.scoring import distinct_posts
 from hearsay.sources.stores import KeyedStore, ScoredStore
 from hearsay.sources.table import Batch
 from hearsay.streaming.job import ScoringJob, StreamJob
@@ -20,18 +21,31 @@ class ScoreStream(ScoringJob):
     """
 
     store_path: str | None = None
+    _is_plain_feed: bool = field(default=False, init=False, repr=False)
 
     @cached_property
     def store(self) -> ScoredStore:
         """Where the scored rows go."""
         return ScoredStore(self.spark, self.store_path or f"{self.folder}/scores")
 
+    def plan(self, source: DataFrame) -> DataFrame:
+        self._is_plain_feed = {"post_id", "ts", "arrived_at"}.isdisjoint(source.columns)
+        return super().plan(source)
+
     def take(self, posts: DataFrame, batch: Batch) -> None:
-        self.store.append(self._scores(posts), batch)
+        if self._is_plain_feed:
+            # The whole batch has one time, so there are no days to gather. The one shuffle of the texts also sizes
+            # the files: Spark merges its small partitions, even if the batch was spread over all cores before.
+            posts = posts.repartition("post_id", "lang")
+        self.store.append(self._scores(posts), batch, rebalance=not self._is_plain_feed)
 
     def read(self) -> DataFrame:
         return self.store.read()
 
+    def _scores(self, posts: DataFrame) -> DataFrame:
+        """Replays are dropped before scoring, as a text is smaller than the word lists that are stored for it."""
+        return by_campaign(self.lexicon.score(distinct_posts(posts)))
+
 
 @dataclass
 class KeyedScoreStream(ScoringJob):

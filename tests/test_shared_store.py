@@ -1,10 +1,12 @@
 """Launches that share a store, and feeds that have nothing but language and text."""
 
 import json
+import re
 from datetime import date
 from functools import partial
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hearsay import Campaigns, Dataset, MissingWordList, catalog
 from hearsay.jobs.retention import expire
@@ -90,6 +92,34 @@ def test_equal_rows_of_a_plain_feed_all_count_across_restarts(spark, tmp_path, p
         assert (stored, report["evaluation"], report["top5Neg"]) == (10 * waves, -40.0, [{"bad": 9 * waves}])
 
 
+def test_a_plain_feed_shuffles_its_texts_and_no_scored_rows(
+    spark, tmp_path, phone_campaign, lexicon, monkeypatch, capsys
+):
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        writer._df.explain("formatted")
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    posts = Inbox(spark, tmp_path, schemas.PLAIN_POSTS).add(WAVE * 10)
+    stored = SharedStore(spark, f"{tmp_path}/shared", lexicon).launch(phone_campaign).drain(posts).read()
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert shuffled and all("text#" in columns and "_words#" not in columns for columns in shuffled)
+    assert (stored.count(), len(stored.inputFiles())) == (100, 1)
+
+
+@pytest.mark.parametrize(
+    ("schema", "praised"), [(schemas.PLAIN_POSTS, 3), (f"post_id long, {schemas.PLAIN_POSTS}", 1), (schemas.POSTS, 1)]
+)
+def test_only_rows_with_the_same_id_are_stored_once(spark, tmp_path, lexicon, schema, praised):
+    odd = [post(2, ""), post(3, "?!"), post(4, None), post(5, "good", lang=None)]
+    posts = Inbox(spark, tmp_path, schema).add([post(1, "good phone")] * 3 + [post(None, "bad phone")] * 2 + odd)
+    job = SharedStore(spark, f"{tmp_path}/shared", lexicon).launch(Campaigns.single(spark, "all", "en", ""))
+    stored = rows_of(job.drain(posts).read().select("score", "neutral_words"))
+    assert sorted(stored) == [(-50.0, ["phone"])] * 2 + [(0.0, []), (0.0, [""])] + [(50.0, ["phone"])] * praised
+
+
 def test_plain_feed_report_ignores_ids_and_lists_campaigns_without_posts(spark, tmp_path):
     tables = {
         "posts": [post(1, text, lang=lang) for lang, text in WAVE],
