@@ -13,6 +13,7 @@ from hearsay.operators.scoring import distinct_posts
 from hearsay.operators.windows import PREVIEW_SIZE, WINDOW_SECONDS, preview_line, with_window
 from hearsay.plans.groups import last_by_key, top_rows
 from hearsay.plans.joins import LookupJoin
+from hearsay.plans.scratch import materialize
 from hearsay.plans.shaping import cached
 from hearsay.sources.table import Batch, Table, adding_up
 from hearsay.streaming.job import CountingJob, FollowingJob, ScoringJob
@@ -46,7 +47,8 @@ class LatestPreview(FollowingJob):
         known = self.newest.read()
         new = with_window(by_campaign(posts), "arrived_at", self.window_seconds).select(*known.columns)
         with cached(new.unionByName(known)) as candidates:
-            latest = candidates.groupBy("campaign_id").agg(F.max("window_start").alias("window_start"))
+            # This step fills the cache. Left to the join, both its sides would read and match the batch at once.
+            latest = materialize(candidates.groupBy("campaign_id").agg(F.max("window_start").alias("window_start")))
             lookup = LookupJoin(candidates, latest.columns, self.campaigns.size_in_bytes)
             self.newest.replace(lookup.join(latest, "left_semi").distinct(), batch=batch)
         newest = self.newest.read()

@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hearsay import Campaigns, Lexicon, build_session
 from hearsay.plans import scratch
@@ -71,3 +72,17 @@ def written(monkeypatch) -> list:
 
     monkeypatch.setattr(scratch, "_written", record)
     return tables
+
+
+@pytest.fixture
+def written_plans(monkeypatch, capsys) -> list[str]:
+    """The plan of each Parquet write during a test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        writer._df.explain("formatted")
+        plans.append(capsys.readouterr().out)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans

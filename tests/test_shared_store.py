@@ -6,7 +6,6 @@ from datetime import date
 from functools import partial
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from hearsay import Campaigns, Dataset, MissingWordList, catalog
 from hearsay.jobs.retention import expire
@@ -92,19 +91,11 @@ def test_equal_rows_of_a_plain_feed_all_count_across_restarts(spark, tmp_path, p
         assert (stored, report["evaluation"], report["top5Neg"]) == (10 * waves, -40.0, [{"bad": 9 * waves}])
 
 
-def test_a_plain_feed_shuffles_its_texts_and_no_scored_rows(
-    spark, tmp_path, phone_campaign, lexicon, monkeypatch, capsys
-):
-    write = DataFrameWriter.parquet
-
-    def explain_and_write(writer, path):
-        writer._df.explain("formatted")
-        write(writer, path)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+def test_a_plain_feed_shuffles_its_texts_and_no_scored_rows(spark, tmp_path, phone_campaign, lexicon, written_plans):
     posts = Inbox(spark, tmp_path, schemas.PLAIN_POSTS).add(WAVE * 10)
     stored = SharedStore(spark, f"{tmp_path}/shared", lexicon).launch(phone_campaign).drain(posts).read()
-    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    [plan] = written_plans
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plan)
     assert shuffled and all("text#" in columns and "_words#" not in columns for columns in shuffled)
     assert (stored.count(), len(stored.inputFiles())) == (100, 1)
 

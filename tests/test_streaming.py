@@ -202,6 +202,25 @@ def test_a_preview_stands_until_a_newer_window_has_posts(spark, tmp_path, inbox,
     assert after(post(6, "phone\n!", 60)) == [(1, "phone\n!-2024-01-01-00:01:30/////")]
 
 
+def test_no_step_of_a_preview_asks_for_the_batch_twice(spark, tmp_path, inbox, phone_campaign, written_plans):
+    LatestPreview(spark, str(tmp_path / "job"), phone_campaign).drain(inbox.add([post(1, "phone")]))
+    assert max(plan.count(") InMemoryTableScan") for plan in written_plans) == 1
+
+
+def test_a_preview_takes_replays_once_and_outlasts_empty_batches(spark, tmp_path, inbox):
+    campaigns = Campaigns(frame(spark, schemas.CAMPAIGNS, [("", "en", ""), (None, "en", "")]))
+
+    def after(*posts):
+        return rows_of(LatestPreview(spark, str(tmp_path / "job"), campaigns).drain(inbox.add(list(posts))).read())
+
+    end = "-2024-01-01-00:00:30/////"
+    shown = [("", at(0), 4, f"a{end}{end}b{end}b{end}")]
+    assert after() == []
+    assert after(post(1, "A"), post(1, "A"), post(2, "", 1), post(None, "B", 2), post(None, "B", 2)) == shown
+    assert after(post(1, "A"), post(3, None, 40), post(4, "C", 40, lang=None)) == shown
+    assert after() == shown
+
+
 def test_late_rows_go_to_a_side_table(job, inbox):
     posts = [post(1, "good phone", 29, arrived_at=at(60)), post(2, "bad phone", 0, arrived_at=at(60.000001))]
     counts = job(WindowCounts).drain(inbox.add(posts))
