Match only posts in a launch's own languages

Symptom: In shared_store_report every launch and the backfill searched the texts of all four languages for keywords again, although each can follow only its own.
Evidence: On 1,000,000 posts the ten stages that read and match them took 73 of 151 task CPU seconds, 6 s even for a launch that kept 1,754 posts.
Fix: The scoring stream asks its source only for its campaigns' languages and the columns it uses, and a backfill drops other languages before matching.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2653 -> 2188 s, shuffle 9.16 -> 8.53 GB, spill 0.00 -> 0.00 GB, read 9.84 -> 9.16 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 11689 -> 7984 s, shuffle 54.74 -> 50.92 GB, spill 0.00 -> 0.00 GB, read 58.86 -> 54.93 GB, longest task 31 -> 22 s, peak JVM execution memory of a task 940 -> 906 MB; with hot keys, at 1 GB of input CPU 2732 -> 1959 s, shuffle 9.16 -> 8.53 GB, spill 0.00 -> 0.00 GB, read 9.81 -> 9.16 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -41,7 +41,7 @@ def backfill(
     if last_day:
         wanted &= F.col("ts") <= datetime.combine(last_day, time.max, UTC)
         days = [day for day in days if day <= last_day.isoformat()]
-    scored = campaign_scores(read_posts(spark, archive_path, wanted), campaigns, lexicon)
+    scored = campaign_scores(campaigns.in_own_languages(read_posts(spark, archive_path, wanted)), campaigns, lexicon)
     store.replace_campaigns(scored, campaigns.launches, days)
     return store
 

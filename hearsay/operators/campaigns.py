@@ -69,6 +69,10 @@ class Campaigns:
         """The terms that are filed under each word, by language."""
         return self._index_by(F.col("lang"))
 
+    def in_own_languages(self, posts: DataFrame) -> DataFrame:
+        """The posts in one of the campaigns' ``languages``. No other is ever followed, so none needs matching."""
+        return posts.where(F.col("lang").isin(self.languages))
+
     def match(self, posts: DataFrame, any_language: bool = False) -> DataFrame:
         """Add ``matches``, the rows of ``terms`` in the post's language (or in any) that match its text.
 

@@ -30,7 +30,8 @@ class ScoreStream(ScoringJob):
 
     def plan(self, source: DataFrame) -> DataFrame:
         self._is_plain_feed = {"post_id", "ts", "arrived_at"}.isdisjoint(source.columns)
-        return super().plan(source)
+        # What is done to a batch never reaches the scan, so rows and columns of no use are left out here.
+        return super().plan(self.campaigns.in_own_languages(source)).select("post_id", "ts", "lang", "text")
 
     def take(self, posts: DataFrame, batch: Batch) -> None:
         if self._is_plain_feed:

@@ -82,6 +82,29 @@ def test_further_launches_check_their_word_lists_without_reading_them_again(spar
         shared.launch(Campaigns.single(spark, "a", "pt", "phone"))
 
 
+def test_launches_and_backfills_match_only_posts_in_their_own_languages(spark, tmp_path, lexicon, written_plans):
+    inbox, shared = Inbox(spark, tmp_path), SharedStore(spark, f"{tmp_path}/shared", lexicon)
+    posts = [post(number, "phone", lang=lang) for number, lang in enumerate(["en", "fr", "es", "de", "EN", "", None])]
+    campaigns = Campaigns(frame(spark, schemas.CAMPAIGNS, [("a", "de", "phone"), ("b", "fr", "")]))
+    job = shared.launch(campaigns)
+    planned = job.plan(frame(spark, schemas.POSTS, posts))
+    assert rows_of(planned) == [(0, at(0), "en", "phone"), (1, at(0), "fr", "phone")]
+
+    expected = [("a", 0), ("b", 1)]
+    assert rows_of(job.drain(inbox.add(posts * 2)).read().select("campaign_id", "post_id")) == expected
+    shared.backfill(str(inbox.folder), campaigns)
+    assert rows_of(shared.store.read().select("campaign_id", "post_id")) == expected
+    assert "IN (en,fr)" in written_plans[-1]
+
+
+def test_a_launch_or_backfill_without_campaigns_stores_nothing(spark, tmp_path, lexicon):
+    inbox, shared = Inbox(spark, tmp_path), SharedStore(spark, f"{tmp_path}/shared", lexicon)
+    campaigns = Dataset(spark, awkward.write_tables(tmp_path, {"campaigns": []})).campaigns
+    shared.launch(campaigns).drain(inbox.add([post(1, "phone")]))
+    shared.backfill(str(inbox.folder), campaigns)
+    assert rows_of(shared.report().drop("report")) == [(0, 0)]
+
+
 def test_equal_rows_of_a_plain_feed_all_count_across_restarts(spark, tmp_path, phone_campaign, lexicon):
     inbox, shared = Inbox(spark, tmp_path, schemas.PLAIN_POSTS), SharedStore(spark, f"{tmp_path}/shared", lexicon)
     for rows, waves in ((WAVE, 1), ([], 1), (WAVE, 2)):
